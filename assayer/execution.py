@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -54,10 +54,12 @@ def pinned(df: DataFrame) -> DataFrame:
 
 
 def pinned_with(df: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
-    """Like :func:`pinned`, and evaluate the given SQL aggregates in the same pass."""
-    observation = Observation()
-    aggregates = [F.expr(f"{sql} AS {name}") for name, sql in measures.items()]
-    return pinned(df.observe(observation, *aggregates)), observation.get
+    """Like :func:`pinned`, and evaluate the given SQL aggregates over the checkpoint."""
+    # An Observation would save this scan, but in Spark 4.1 it leaves the session unserialisable,
+    # which breaks MLlib models that are fitted in it later.
+    table = pinned(df)
+    (found,) = table.selectExpr(*(f"{sql} AS {name}" for name, sql in measures.items())).collect()
+    return table, found.asDict()
 
 
 def sized(df: DataFrame) -> DataFrame:
@@ -70,7 +72,7 @@ def sized(df: DataFrame) -> DataFrame:
 
 
 def sized_with(df: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
-    """Like :func:`sized`, and evaluate the given SQL aggregates in the same pass."""
+    """Like :func:`sized`, and evaluate the given SQL aggregates while weighing the table."""
     row_bytes = " + ".join(["32L", *map(_field_bytes, df.schema.fields)])
     table, found = pinned_with(df, table_bytes=f"coalesce(sum({row_bytes}), 0)", **measures)
     return (F.broadcast(table) if found["table_bytes"] <= BROADCAST_BYTES else table), found

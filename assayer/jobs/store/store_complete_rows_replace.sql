@@ -1,2 +1,3 @@
 SELECT * FROM store_orders
-WHERE COLUMNS(*) IS NOT NULL AND NOT isnan(sales + discount + profit + shipping_cost)
+WHERE COLUMNS(*) IS NOT NULL
+    AND NOT (isnan(sales) OR isnan(discount) OR isnan(profit) OR isnan(shipping_cost))

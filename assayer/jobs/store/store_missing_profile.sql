@@ -3,7 +3,7 @@ WITH counts AS (
         SELECT count(COLUMNS(*))
         FROM (
             SELECT * EXCLUDE (sales, discount, profit, shipping_cost),
-                nullif(COLUMNS('^(sales|discount|profit|shipping_cost)$'), 'NaN'::DOUBLE)
+                CASE WHEN NOT isnan(COLUMNS('^(sales|discount|profit|shipping_cost)$')) THEN 1 END
             FROM store_orders
         )
     ) ON COLUMNS(*) INTO NAME column_name VALUE known

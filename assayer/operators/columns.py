@@ -121,6 +121,12 @@ def melt(df: DataFrame, columns: Sequence[str], as_type: str, keep: Sequence[str
     return df.selectExpr(*quoted_all(keep), stack_sql(cells, "column_name", "value"))
 
 
+def with_blank_rows(df: DataFrame, column: str, values: Sequence[Any]) -> DataFrame:
+    """Add an otherwise null row for each value, so that grouping by ``column`` omits none."""
+    one_row = df.sparkSession.range(1, numPartitions=1)
+    return union_by_name(df, one_row.selectExpr(f"explode({sql_literal(values)}) AS {quoted(column)}"))
+
+
 def union_by_name(*parts: DataFrame) -> DataFrame:
     """Append rows by column name. Absent columns are null and repeated rows stay."""
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), parts)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from assayer.execution import TooLargeError, pinned, pinned_with
 from assayer.functions.sql import quoted, quoted_all, sql_list, sql_literal
 from assayer.functions.tails import chi_square_tail
-from assayer.operators.columns import melt
+from assayer.operators.columns import melt, with_blank_rows
 from assayer.operators.joins import attach, with_group_totals
 
 MAX_ROW_LEVELS = 10_000
@@ -114,13 +114,8 @@ def missingness_test(
     yes, no = (f"{quoted(label)} = {sql_literal(value)}" for value in classes)
     marked = f"value = {sql_literal(token)}"
     labelled = df.where(f"{quoted(label)} IN ({sql_list(classes)})")
-    # One blank cell per column keeps the columns without any usable row in the result.
-    blanks = df.sparkSession.range(1, numPartitions=1).selectExpr(
-        f"explode({sql_literal(columns)}) AS column_name"
-    )
     counts = (
-        melt(labelled, columns, "STRING", keep=[label])
-        .unionByName(blanks, allowMissingColumns=True)
+        with_blank_rows(melt(labelled, columns, "STRING", keep=[label]), "column_name", columns)
         .groupBy("column_name")
         .agg(
             F.expr(f"count_if(NOT {marked} AND {yes}) AS known_yes"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from assayer.functions.levels import round_half_even
 from assayer.functions.sql import known_sql, sql_literal, stack_sql
+from assayer.operators.columns import with_blank_rows
 from assayer.operators.ranking import top_k
 
 
@@ -18,13 +19,11 @@ def correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
         for i, (a, b) in enumerate(pairs)
     ]
     known = df.selectExpr(stack_sql(values, "pair", "x", "y")).dropna()
-    # One blank row per pair keeps the pairs without any known values in the result.
-    blanks = df.sparkSession.range(len(pairs), numPartitions=1).selectExpr("INT(id) AS pair")
     r = """IF(min(x) < max(x) AND min(y) < max(y),
               greatest(least(try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y)), 1), -1),
               NULL)"""
     measured = (
-        known.unionByName(blanks, allowMissingColumns=True)
+        with_blank_rows(known, "pair", range(len(pairs)))
         .groupBy("pair")
         .agg(F.expr("count(x) AS n"), F.expr(f"{r} AS r"))
     )

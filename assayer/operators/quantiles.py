@@ -115,7 +115,7 @@ def _narrowed(i: int, is_long: bool) -> str:
 
 def _pick(i: int) -> str:
     return f"""CASE
-        WHEN b{i}.rank < 1 OR b{i}.rank > n THEN NULL
+        WHEN (b{i}.rank BETWEEN 1 AND n) IS NOT TRUE THEN NULL
         WHEN b{i}.rank <= below{i} THEN b{i}.lo
         WHEN b{i}.rank > below{i} + size(inside{i}) THEN b{i}.hi
         ELSE inside{i}[INT(b{i}.rank - below{i} - 1)]

@@ -30,13 +30,17 @@ def duckdb_views(tables_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def write_tables(folder: Path, tables: Mapping[str, Sequence[Sequence]]) -> str:
-    """Write rows as the input tables of jobs, and return the folder."""
+def write_tables(
+    folder: Path, tables: Mapping[str, Sequence[Sequence]], added_to: str | None = None
+) -> str:
+    """Write rows as input tables, alone or after those of another folder; return the folder."""
     folder.mkdir(exist_ok=True)
     for name, rows in tables.items():
         schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
         records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-        pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")
+        before = [pq.read_table(f"{added_to}/{name}.parquet").cast(schema)] if added_to else []
+        whole = pa.concat_tables([*before, pa.Table.from_pylist(records, schema)])
+        pq.write_table(whole, folder / f"{name}.parquet")
     return str(folder)
 
 
