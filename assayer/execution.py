@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from assayer.functions.sql import quoted
 
 BROADCAST_BYTES = 32 << 20
+INLINE_ROWS = 2000
 
 
 class TooLargeError(ValueError):
@@ -73,20 +74,40 @@ def sized(df: DataFrame) -> DataFrame:
 
 def sized_with(df: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`sized`, and evaluate the given SQL aggregates while weighing the table."""
-    row_bytes = " + ".join(["32L", *map(_field_bytes, df.schema.fields)])
+    row_bytes = " + ".join(["32L", *(_bytes_sql(quoted(f.name), f.dataType) for f in df.schema)])
     table, found = pinned_with(df, table_bytes=f"coalesce(sum({row_bytes}), 0)", **measures)
     return (F.broadcast(table) if found["table_bytes"] <= BROADCAST_BYTES else table), found
 
 
-def _field_bytes(field: T.StructField) -> str:
-    name, kind = quoted(field.name), field.dataType
+def inlined(df: DataFrame) -> DataFrame:
+    """Like :func:`sized`, for statistics that are nearly always tiny, such as one row per class.
+
+    Up to ``INLINE_ROWS`` rows become part of the plan, which spares the checkpoint and lets Spark
+    filter them without a job. A table that turns out larger is computed a second time.
+    """
+    rows = df.limit(INLINE_ROWS + 1).toArrow()
+    if len(rows) > INLINE_ROWS or rows.nbytes > BROADCAST_BYTES:
+        return sized(df)
+    return df.sparkSession.createDataFrame(rows, df.schema)
+
+
+def _bytes_sql(value: str, kind: T.DataType) -> str:
+    """SQL for about the room that a value takes in a row."""
+    if (fixed := _fixed_bytes(kind)) is not None:
+        return str(fixed)
     if isinstance(kind, T.StringType | T.BinaryType):
-        return f"16 + coalesce(octet_length({name}), 0)"
-    if isinstance(kind, T.AtomicType):
-        return "8"
-    if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
-        return f"24 + 8L * coalesce(array_size({name}), 0)"
-    return f"24 + 8L * coalesce(octet_length(CAST({name} AS STRING)), 0)"
+        return f"16 + coalesce(octet_length({value}), 0)"
+    if isinstance(kind, T.ArrayType) and (each := _fixed_bytes(kind.elementType)):
+        return f"24 + {each}L * coalesce(array_size({value}), 0)"
+    return f"24 + 8L * coalesce(octet_length(CAST({value} AS STRING)), 0)"
+
+
+def _fixed_bytes(kind: T.DataType) -> int | None:
+    if isinstance(kind, T.StructType):
+        sizes = [_fixed_bytes(field.dataType) for field in kind]
+        return None if None in sizes else 16 + sum(sizes)
+    is_fixed = isinstance(kind, T.AtomicType) and not isinstance(kind, T.StringType | T.BinaryType)
+    return 8 if is_fixed else None
 
 
 def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:

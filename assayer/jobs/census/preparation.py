@@ -73,7 +73,7 @@ def parse_census(spark: SparkSession, tables_dir: str, strict: bool = False) ->
 
 
 def categorise(parsed: DataFrame, rules: DataFrame) -> DataFrame:
-    """Keep the complete rows and make every feature a category, computed once and checked."""
+    """Keep the complete rows and make every feature a category, computed once."""
     mappings = load_rules(rules, list(RECODED_BY))
     investment = [(F.expr("capital_gain > 0"), "Gain"), (F.expr("capital_loss > 0"), "Loss")]
     categories = drop_missing(parsed).withColumns(
@@ -84,7 +84,7 @@ def categorise(parsed: DataFrame, rules: DataFrame) -> DataFrame:
             **{name: apply(name, mappings[name]) for name, apply in RECODED_BY.items()},
         }
     )
-    return pinned(require_complete(categories.select("line_no", *FEATURES.names, "income")))
+    return pinned(categories.select("line_no", *FEATURES.names, "income"))
 
 
 def categorised_census(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,7 +108,8 @@ def census_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = categorised_census(spark, tables_dir)
     numbered, count = side_by_side(spark, lambda: with_row_number(rows, ["line_no"]), rows.count)
     split = f"IF(row_no <= {int(TRAIN_SHARE * count)}, 'train', 'test') AS split"
-    return numbered.selectExpr("line_no", "row_no", split, *FEATURES.names, "income")
+    checked = require_complete(numbered, [*FEATURES.names, "income"])
+    return checked.selectExpr("line_no", "row_no", split, *FEATURES.names, "income")
 
 
 def census_class_shares(spark: SparkSession, tables_dir: str) -> DataFrame:

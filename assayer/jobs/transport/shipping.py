@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from assayer.execution import pinned, sized
+from assayer.execution import pinned, sized, spread
 from assayer.operators.joins import with_group_totals
 from assayer.outputs import JobOutput
 from assayer.plans.transport import NETWORK, Networks, leftovers
@@ -64,4 +64,4 @@ def transport_flow_report(
 
 
 def _networks(spark: SparkSession, tables_dir: str) -> Networks:
-    return Networks.flatten(read_table(spark, tables_dir, "transport_sites"))
+    return Networks.flatten(spread(read_table(spark, tables_dir, "transport_sites")))

@@ -61,15 +61,28 @@ class NaiveBayes:
 
     def transform_each(self, df: DataFrame, strengths: Sequence[float]) -> DataFrame:
         """:meth:`transform` once per smoothing strength, named in column ``laplace``."""
-        rows = df
+        rows, variants = df, list(product(strengths, enumerate(self.class_rows)))
+        if self.fold:
+            rows = rows.selectExpr("*", f"INT({quoted(self.fold)} - 1) * {len(self.classes)} AS _slot")
+        if self.features.categorical:
+            levels = f"{sql_literal(self.levels)}[feature]"
+            factors = ", ".join(
+                f"coalesce(ln(try_divide(counts[{slot}] + {float(laplace)}D,"
+                f" {size} + {float(laplace)}D * {levels})), ln({ZERO_FLOOR}D))"
+                for laplace, (slot, size) in variants
+            )
+            logs = self.level_counts.selectExpr("cell", f"CAST(array({factors}) AS ARRAY<DOUBLE>)")
         for i, name in enumerate(self.features.categorical):
             # Every feature joins the same table, so a broadcast of it is built only once.
-            counts = self.level_counts.selectExpr("cell AS _cell", f"counts AS _counts{i}")
-            matches = F.expr(f"_cell = concat('{i}:', STRING({quoted(name)}))")
-            rows = rows.join(counts, matches, "left").drop("_cell")
-        rows = rows.selectExpr("*", f"explode({sql_literal(strengths)}) AS laplace")
-        scores = ", ".join(self._log_score(df, place) for place in range(len(self.classes)))
-        scored = rows.selectExpr("*", f"CAST(array({scores}) AS ARRAY<DOUBLE>) AS _scores")
+            matches = F.expr(f"_cell{i} = concat('{i}:', STRING({quoted(name)}))")
+            rows = rows.join(logs.toDF(f"_cell{i}", f"_logs{i}"), matches, "left")
+
+        def scores(variant: int) -> str:
+            listed = (self._log_score(df, variant, place) for place in range(len(self.classes)))
+            return f"CAST(array({', '.join(listed)}) AS ARRAY<DOUBLE>)"
+
+        each = [(sql_literal(laplace), scores(i)) for i, laplace in enumerate(strengths)]
+        scored = rows.selectExpr(*quoted_all(df.columns), stack_sql(each, "laplace", "_scores"))
         return choose_class(scored, self.classes, self.label_type, [*df.columns, "laplace"])
 
     def table(self, strengths: Sequence[float]) -> DataFrame:
@@ -87,18 +100,14 @@ class NaiveBayes:
             " AS probability",
         )
 
-    def _log_score(self, df: DataFrame, place: int) -> str:
+    def _log_score(self, df: DataFrame, variant: int, place: int) -> str:
         width = len(self.classes)
-        slot = f"({quoted(self.fold)} - 1) * {width} + {place}" if self.fold else str(place)
+        slot = f"_slot + {place}" if self.fold else str(place)
         sizes = self.class_rows
         priors = [n / (sum(sizes[i - i % width :][:width]) or 1) for i, n in enumerate(sizes)]
         terms = [f"ln({sql_literal(priors)}[{slot}])"]
-        for i, levels in enumerate(self.levels):
-            share = (
-                f"try_divide(_counts{i}[{slot}] + DOUBLE(laplace),"
-                f" {sql_literal(sizes)}[{slot}] + DOUBLE(laplace) * {levels})"
-            )
-            terms.append(f"IF(_counts{i} IS NULL, 0D, coalesce(ln({share}), ln({ZERO_FLOOR}D)))")
+        for i in range(len(self.levels)):
+            terms.append(f"coalesce(get(_logs{i}, {variant * len(sizes)} + {slot}), 0D)")
         for name, fits in self.gaussians.items():
             mean, deviation = (f"DOUBLE({sql_literal(fits)}[{slot}][{j}])" for j in (0, 1))
             distance = f"({known_sql(df, name)} - {mean}) / {deviation}"

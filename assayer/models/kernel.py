@@ -78,19 +78,22 @@ def tune_svm(
     drawn = points.orderBy(F.expr(f"xxhash64({seed}L, point)")).limit(LANDMARKS).collect()
     landmarks = np.array([row.point for row in drawn]).reshape(-1, len(terms))
 
-    problems = [_problem(landmarks, **setting) for setting in settings]
-    columns = [*terms, "split = 'train'", binary_label_sql(label)]
-    with Blocks(rows, columns, tasks=len(problems)) as blocks:
-        weights = [fit.weights for fit in minimise(blocks, problems, tolerance=1e-3)]
-        counts = np.array(blocks.total(_hits, list(zip(problems, weights, strict=True))))
-    scores = HoldoutScores(settings, counts[:, 0], counts[0, 1], last_wins=True)
-    best = KernelClassifier(design, landmarks, scores.best["gamma"], weights[scores.best_index])
-    return Tuned(scores, best)
+    train_rows = {
+        gamma: partial(_train_rows, landmarks=landmarks, gamma=gamma)
+        for gamma in (setting["gamma"] for setting in settings)
+    }
 
+    def problem(c: float, gamma: float) -> Problem:
+        ridge = np.pad(_similarities(landmarks, landmarks, gamma)[:, 1:] / c, (1, 0))
+        return Problem(train_rows[gamma], hinge_loss, ridge)
 
-def _problem(landmarks: np.ndarray, c: float, gamma: float) -> Problem:
-    ridge = np.pad(_similarities(landmarks, landmarks, gamma)[:, 1:] / c, (1, 0))
-    return Problem(partial(_train_rows, landmarks=landmarks, gamma=gamma), hinge_loss, ridge)
+    columns = [*terms, "split = 'train'", binary_label_sql(label)]
+    with Blocks(rows, columns, tasks=len(train_rows)) as blocks:
+        fits = minimise(blocks, [problem(**setting) for setting in settings], tolerance=1e-3)
+        models = [(s["gamma"], fit.weights) for s, fit in zip(settings, fits, strict=True)]
+        counts = np.array(blocks.total(partial(_hits, landmarks=landmarks), models))
+    scores = HoldoutScores(settings, counts[:, 0], counts[0, 1], last_wins=True)
+    return Tuned(scores, KernelClassifier(design, landmarks, *models[scores.best_index]))
 
 
 def _similarities(points: np.ndarray, landmarks: np.ndarray, gamma: float) -> np.ndarray:
@@ -104,13 +107,15 @@ def _similarities(points: np.ndarray, landmarks: np.ndarray, gamma: float) -> np
 def _train_rows(
     block: Block, landmarks: np.ndarray, gamma: float
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    points, is_train, labels = block.values[:, :-2], block.values[:, -2], block.values[:, -1]
-    return _similarities(points, landmarks, gamma), labels, block.weights * is_train
+    is_train = block.values[:, -2] == 1
+    values = block.values[is_train]
+    return _similarities(values[:, :-2], landmarks, gamma), values[:, -1], block.weights[is_train]
 
 
-def _hits(block: Block, task: tuple[Problem, np.ndarray]) -> np.ndarray:
+def _hits(block: Block, model: tuple[float, np.ndarray], landmarks: np.ndarray) -> np.ndarray:
     """Right predictions on the train and the valid rows, then the numbers of those rows."""
-    problem, weights = task
-    terms, labels, train = problem.rows(block)
-    counts = np.stack([train, block.weights - train])
-    return np.stack([counts @ ((terms @ weights > 0) == labels), counts.sum(axis=1)])
+    gamma, weights = model
+    points, is_train, labels = block.values[:, :-2], block.values[:, -2], block.values[:, -1]
+    is_right = (_similarities(points, landmarks, gamma) @ weights > 0) == labels
+    counts = np.stack([is_train, 1 - is_train]) * block.weights
+    return np.stack([counts @ is_right, counts.sum(axis=1)])

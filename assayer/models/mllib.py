@@ -9,7 +9,6 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assayer.execution import task_count
 from assayer.functions.sql import quoted, quoted_all
 from assayer.models.features import Design, Features, binary_label_sql, with_prediction
 from assayer.operators.columns import drop_missing
@@ -43,7 +42,7 @@ def mllib_classifier(
     features.check_label(label)
     rows = drop_missing(df, [label, *features.names])
     design = Design.fit(rows, features, standardise=True)
-    laid_out = rows.repartition(task_count(df.sparkSession), quoted(key))
+    laid_out = rows.repartition(quoted(key))
     examples = laid_out.sortWithinPartitions(quoted(key)).select(
         _vector(design).alias("features"), F.expr(f"{binary_label_sql(label)} AS label")
     )
@@ -70,5 +69,5 @@ def mlp_classifier(
 
 def _vector(design: Design) -> Column:
     """A missing number counts as its mean, and an unseen level as the first."""
-    terms = ", ".join(f"coalesce({term}, 0D)" for term in design.terms.values())
+    terms = ", ".join(design.with_gaps_as_zero().terms.values())
     return array_to_vector(F.expr(f"array({terms})"))

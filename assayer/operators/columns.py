@@ -76,6 +76,12 @@ def derive(df: DataFrame, /, **expressions: Column | str) -> DataFrame:
     return df.withColumns({name: _expression(value) for name, value in expressions.items()})
 
 
+def aggregate(df: DataFrame, by: Sequence[str], /, **measures: str) -> DataFrame:
+    """One row per group, or one in all without ``by``, with a column for each SQL aggregate."""
+    columns = [F.expr(f"{sql} AS {quoted(name)}") for name, sql in measures.items()]
+    return df.groupBy(*quoted_all(by)).agg(*columns)
+
+
 def update_where(df: DataFrame, column: str, condition: Column | str, value: Any) -> DataFrame:
     """Assign ``value`` on matching rows; the others keep theirs, or are null in a new column."""
     before = as_column(column) if column in df.columns else None
@@ -89,11 +95,9 @@ def drop_rows(df: DataFrame, condition: Column | str) -> DataFrame:
 
 def drop_missing(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Keep the rows without null or NaN in ``columns`` (default: all of them)."""
-    tests = [
-        f"{quoted(name)} IS NOT NULL AND {known_sql(df, name)} IS NOT NULL"
-        for name in columns or df.columns
-    ]
-    return df.where(" AND ".join(tests))
+    # Testing the plain column as well lets the scan skip nulls.
+    values = (sql for name in columns or df.columns for sql in (quoted(name), known_sql(df, name)))
+    return df.where(" AND ".join(f"{value} IS NOT NULL" for value in dict.fromkeys(values)))
 
 
 def require_complete(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from assayer.execution import sized
 from assayer.functions.sql import known_sql, quoted, sql_list, sql_literal, stack_sql
-from assayer.operators.columns import derive
+from assayer.operators.columns import aggregate, derive, melt, with_blank_rows
 from assayer.operators.joins import attach
 from assayer.operators.ranking import top_k, with_row_number
 
@@ -94,11 +94,13 @@ def lump_rare(
 
 def moments(df: DataFrame, columns: Sequence[str]) -> dict[str, tuple[float | None, float | None]]:
     """Each column's mean and sample deviation; the deviation is None unless values differ."""
-    values = [f"DOUBLE({known_sql(df, name)})" for name in columns]
-    found = df.selectExpr(
-        *(f"array(avg({v}), IF(min({v}) < max({v}), stddev_samp({v}), NULL))" for v in values)
-    ).first()
-    return {name: tuple(pair) for name, pair in zip(columns, found, strict=True)}
+    found = aggregate(
+        with_blank_rows(melt(df, columns, "DOUBLE"), "column_name", columns),
+        ["column_name"],
+        mean="avg(value)",
+        deviation="IF(min(value) < max(value), stddev_samp(value), NULL)",
+    )
+    return {name: (mean, deviation) for name, mean, deviation in found.collect()}
 
 
 def zscore(df: DataFrame, columns: Sequence[str], fit_on: DataFrame | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assayer.execution import side_by_side, sized_with
+from assayer.execution import inlined, side_by_side
 from assayer.functions.sql import known_sql, quoted, quoted_all, sql_literal, stack_sql
 from assayer.operators.columns import derive
 from assayer.operators.joins import attach
@@ -124,14 +124,12 @@ def _medians(
         for i, rule in enumerate(rules)
     ]
     known = df.selectExpr(stack_sql(cells, "_rule", *keys, "_value")).where("_value IS NOT NULL")
-    is_grouped = sql_literal([bool(rule.by) for rule in rules])
-    medians, found = sized_with(
-        exact_quantiles(known, "_value", {"_fill": 0.5}, ["_rule", *keys]),
-        ungrouped=f"collect_list(IF({is_grouped}[_rule], NULL, array(_rule, _fill)))",
-    )
+    medians = inlined(exact_quantiles(known, "_value", {"_fill": 0.5}, ["_rule", *keys]))
+    is_ungrouped = f"{sql_literal([not rule.by for rule in rules])}[_rule]"
+    values = {rules[row[0]]: row[-1] for row in medians.where(is_ungrouped).collect()}
     tables = {
         rule: medians.where(f"_rule = {i}").select(*quoted_all(rule.by), "_fill")
         for i, rule in enumerate(rules)
         if rule.by
     }
-    return {rules[int(i)]: median for i, median in found["ungrouped"]}, tables
+    return values, tables

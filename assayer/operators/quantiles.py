@@ -3,18 +3,18 @@
 A quantile sketch has a guaranteed rank error, so one scan yields two values that enclose each
 wanted rank. Further scans count what lies below such a bracket and sketch only its inside, which
 shrinks it over a hundredfold each time. Once few values are left inside, the last scan gathers
-them and picks the answer. Two scans serve groups of tens of millions of rows, and five serve a
-trillion. Repeated values end up on a bracket's edge, where they are only counted.
+them and picks the answer. Two scans serve groups of tens of millions of rows, and four serve a
+trillion. A much repeated value ends up on a bracket's edge, where it is only counted.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from assayer.execution import sized, sized_with
+from assayer.execution import inlined
 from assayer.functions.sql import known_sql, quoted_all, sql_literal
+from assayer.operators.columns import aggregate
 from assayer.operators.joins import attach
 
 GATHERED_VALUES = 1_000_000
@@ -25,47 +25,60 @@ _SHARES = f"from_json('{[step / _STEPS for step in range(_STEPS + 1)]}', 'array<
 
 
 def values_at_ranks(
-    df: DataFrame, column: str, ranks: Sequence[str], by: Sequence[str] = (), **measures: str
+    df: DataFrame,
+    column: str,
+    ranks: Sequence[str],
+    by: Sequence[str] = (),
+    run: int = 1,
+    **measures: str,
 ) -> DataFrame:
     """The values of a numeric column at given places in its ascending order, per group.
 
     ``ranks`` are SQL expressions over the group's count ``n`` and its keys, counted from 1. The
-    result has the keys, ``n``, and ``picked`` with one value per rank, null where the rank is
-    outside 1..n. Null and NaN are skipped. ``measures`` are further SQL aggregates of ``value``.
+    result has the keys, ``n``, and the array ``picked``: for each rank, ``run`` consecutive values
+    from there on, null outside 1..n. Null and NaN are skipped. ``measures`` are further SQL
+    aggregates of ``value``.
     """
     keys, slots = quoted_all(by), range(len(ranks))
+    ranks = [f"BIGINT({rank})" for rank in ranks]
     rows = df.selectExpr(*keys, f"{known_sql(df, column)} AS value")
     is_long = isinstance(rows.schema["value"].dataType, T.LongType)
 
-    sketches = rows.groupBy(*keys).agg(
-        F.expr("count(value) AS n"), F.expr(f"{_sketch('value')} AS grid")
-    )
-    first = [_bracket(f"CAST({rank} AS BIGINT)", "0", "n", "grid", is_long) for rank in ranks]
-    brackets, found = sized_with(
-        sketches.selectExpr(*keys, "n", *(f"{first[i]} AS b{i}" for i in slots)), largest="max(n)"
-    )
+    def bracket_table(sketches: DataFrame, brackets: Iterable[str]) -> DataFrame:
+        paired = sketches.selectExpr(*keys, "n", f"array({', '.join(brackets)}) AS ends")
+        ends = [f"ends[{i}][{j}] AS {end}{i}" for i in slots for j, end in enumerate(("lo", "hi"))]
+        return inlined(paired.selectExpr(*keys, "n AS _size", *ends))
 
-    def scan(*aggregates: str) -> DataFrame:
-        carried = [f"any_value(b{i}) AS b{i}" for i in slots]
-        below = [f"count_if(value <= b{i}.lo) AS below{i}" for i in slots]
-        grouped = attach(rows, brackets, by).groupBy(*keys)
-        return grouped.agg(*map(F.expr, ["count(value) AS n", *carried, *below, *aggregates]))
-
-    inside = [f"IF(value > b{i}.lo AND value < b{i}.hi, value, NULL)" for i in slots]
-    most_inside = (found["largest"] or 0) * _BRACKET_SHARE * len(ranks)
-    while most_inside > GATHERED_VALUES:
-        sketches = scan(
-            *(f"count({inside[i]}) AS inside{i}" for i in slots),
-            *(f"{_sketch(inside[i])} AS grid{i}" for i in slots),
+    brackets = bracket_table(
+        aggregate(rows, by, n="count(value)", grid=_sketch("value")),
+        (_bracket(rank, run, "n", "grid", is_long) for rank in ranks),
+    )
+    inside = [f"value > lo{i} AND value < hi{i}" for i in slots]
+    carried = {f"{end}{i}": f"any_value({end}{i})" for i in slots for end in ("lo", "hi")}
+    largest_group = GATHERED_VALUES / _BRACKET_SHARE / len(ranks)
+    while not brackets.where(f"_size > {largest_group}D").isEmpty():
+        sketches = aggregate(
+            attach(rows, brackets, by),
+            by,
+            n="count(value)",
+            **carried,
+            **{f"below{i}": f"count_if(value <= lo{i})" for i in slots},
+            **{f"inside{i}": f"count_if({inside[i]})" for i in slots},
+            **{f"grid{i}": _sketch(f"IF({inside[i]}, value, NULL)") for i in slots},
         )
-        brackets = sized(sketches.selectExpr(*keys, *(_narrowed(i, is_long) for i in slots)))
-        most_inside *= _BRACKET_SHARE
-
-    gathered = scan(
-        *(f"sort_array(collect_list({inside[i]})) AS inside{i}" for i in slots),
-        *(f"{sql} AS {name}" for name, sql in measures.items()),
+        brackets = bracket_table(sketches, (_narrowed(i, ranks[i], run, is_long) for i in slots))
+        largest_group /= _BRACKET_SHARE
+
+    gathered = aggregate(
+        attach(rows, brackets, by).selectExpr("*", f"IF({' OR '.join(inside)}, value, NULL) AS kept"),
+        by,
+        n="count(value)",
+        gathered="sort_array(collect_list(kept))",
+        **carried,
+        **{f"skipped{i}": f"count_if(kept IS NULL AND value <= lo{i})" for i in slots},
+        **measures,
     )
-    picked = ", ".join(_pick(i) for i in slots)
+    picked = ", ".join(_pick(i, f"({ranks[i]} + {step})") for i in slots for step in range(run))
     return gathered.selectExpr(*keys, "n", *measures, f"array({picked}) AS picked")
 
 
@@ -77,13 +90,13 @@ def exact_quantiles(
     The quantile at share p is the value at position p * (n - 1) of the sorted values, from 0.
     """
     positions = [f"({sql_literal(float(share))} * (n - 1))" for share in shares.values()]
-    ranks = [f"{side}{position} + 1" for position in positions for side in ("floor", "ceil")]
+    ranks = [f"floor{position} + 1" for position in positions]
     quantiles = [
         f"picked[{2 * i}] + ({position} - floor{position})"
-        f" * (DOUBLE(picked[{2 * i + 1}]) - picked[{2 * i}]) AS {name}"
+        f" * coalesce(DOUBLE(picked[{2 * i + 1}]) - picked[{2 * i}], 0) AS {name}"
         for i, (name, position) in enumerate(zip(shares, positions, strict=True))
     ]
-    picked = values_at_ranks(df, column, ranks, by, **measures)
+    picked = values_at_ranks(df, column, ranks, by, run=2, **measures)
     return picked.selectExpr(*quoted_all(by), "n", *measures, *quantiles)
 
 
@@ -91,32 +104,29 @@ def _sketch(value: str) -> str:
     return f"percentile_approx({value}, {_SHARES}, {4 * _STEPS})"
 
 
-def _bracket(rank: str, skipped: str, count: str, grid: str, is_long: bool) -> str:
-    """Grid values a full step to either side of the rank, four times the sketch's error."""
-    step = f"try_divide({rank} - {skipped}, {count}) * {_STEPS}"
-    lo = f"get({grid}, INT(least(greatest(floor({step}) - 1, 0), {_STEPS})))"
-    hi = f"get({grid}, INT(greatest(least(ceil({step}) + 1, {_STEPS}), 0)))"
+def _bracket(rank: str, run: int, count: str, grid: str, is_long: bool) -> str:
+    """Grid values a full step, four times the sketch's error, to either side of the ranks."""
+    first, last = (f"try_divide({rank} + {step}, {count}) * {_STEPS}" for step in (0, run - 1))
+    lo = f"get({grid}, INT(least(greatest(floor({first}) - 1, 0), {_STEPS})))"
+    hi = f"get({grid}, INT(greatest(least(ceil({last}) + 1, {_STEPS}), 0)))"
     if is_long:
         # The sketch holds doubles, which blur integers beyond 53 bits by up to this much.
         lo = f"coalesce(try_subtract({lo}, abs({lo} div {2**52})), {-(2**63)}L)"
         hi = f"coalesce(try_add({hi}, abs({hi} div {2**52})), {2**63 - 1}L)"
-    return f"named_struct('rank', {rank}, 'lo', {lo}, 'hi', {hi})"
-
-
-def _narrowed(i: int, is_long: bool) -> str:
-    return f"""CASE
-        WHEN b{i}.rank <= below{i}
-            THEN named_struct('rank', b{i}.rank, 'lo', b{i}.lo, 'hi', b{i}.lo)
-        WHEN b{i}.rank > below{i} + inside{i}
-            THEN named_struct('rank', b{i}.rank, 'lo', b{i}.hi, 'hi', b{i}.hi)
-        ELSE {_bracket(f"b{i}.rank", f"below{i}", f"inside{i}", f"grid{i}", is_long)}
-    END AS b{i}"""
-
-
-def _pick(i: int) -> str:
-    return f"""CASE
-        WHEN (b{i}.rank BETWEEN 1 AND n) IS NOT TRUE THEN NULL
-        WHEN b{i}.rank <= below{i} THEN b{i}.lo
-        WHEN b{i}.rank > below{i} + size(inside{i}) THEN b{i}.hi
-        ELSE inside{i}[INT(b{i}.rank - below{i} - 1)]
-    END"""
+    return f"array({lo}, {hi})"
+
+
+def _narrowed(i: int, rank: str, run: int, is_long: bool) -> str:
+    """A bracket within the last one. Ranks that fall outside its inside keep the old edge."""
+    within = f"({rank} - below{i})"
+    inner = _bracket(within, run, f"inside{i}", f"grid{i}", is_long)
+    lo = f"IF({within} < 1, lo{i}, greatest(lo{i}, {inner}[0]))"
+    hi = f"IF({within} + {run - 1} > inside{i}, hi{i}, least(hi{i}, {inner}[1]))"
+    return f"array({lo}, {hi})"
+
+
+def _pick(i: int, rank: str) -> str:
+    """A place before or after the bracket's own gathered values means that edge of the bracket."""
+    place = f"INT(least(greatest({rank} - skipped{i} - 1, -1), size(gathered)))"
+    found = f"IF({place} < 0, lo{i}, greatest(lo{i}, least(get(gathered, {place}), hi{i})))"
+    return f"IF({rank} >= 1 AND {rank} <= n, {found}, NULL)"

@@ -1,12 +1,14 @@
 """Row numbers, running totals and top rows, none of which sorts a whole group in one task."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from assayer.execution import pinned
-from assayer.functions.sql import ColumnOrName, as_column, known_sql, quoted, quoted_all
+from assayer.functions.sql import ColumnOrName, as_column, known_sql, quoted, quoted_all, sql_literal
+from assayer.operators.columns import aggregate, derive
 from assayer.operators.joins import attach
 
 # Up to this rank, Spark keeps only each group's leading rows before it shuffles for a window.
@@ -87,21 +89,24 @@ def _add_carried(
     summed: DataFrame, ranges: DataFrame, by: Sequence[str], amounts: dict[str, str]
 ) -> DataFrame:
     """Add to sums within ranges what the same group holds in earlier ranges."""
-    keys, slots = quoted_all(by), range(len(amounts))
-    sums = ", ".join(f"sum({amount}) AS c{i}" for i, amount in enumerate(amounts.values()))
-    subtotals = ranges.groupBy(*keys, "_range").agg(F.expr(f"struct({sums}) AS own"))
-    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    carried = subtotals.select(
-        *keys,
-        "_range",
-        F.count("*").over(earlier).alias("_earlier"),
-        *(F.sum(f"own.c{i}").over(earlier).alias(f"_carried{i}") for i in slots),
-    )
-    # Only the first group of a range can have begun earlier: at most one row per partition.
-    carried = F.broadcast(carried.where("_earlier > 0").drop("_earlier"))
+    sums = {f"_own{i}": f"coalesce(sum({sql}), 0)" for i, sql in enumerate(amounts.values())}
+    subtotals = aggregate(ranges, [*by, "_range"], **sums)
+    if by:
+        earlier = f"""OVER (PARTITION BY {", ".join(quoted_all(by))} ORDER BY _range
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+        before = subtotals.withColumns({name: F.expr(f"sum({name}) {earlier}") for name in sums})
+        # Only the first group of a range can have begun earlier: at most one row per partition.
+        summed = attach(summed, F.broadcast(before.where("_own0 IS NOT NULL")), [*by, "_range"])
+        carried = [f"coalesce({name}, 0)" for name in sums]
+    else:
+        found = {row[0]: row for row in subtotals.collect()}
+        in_order = [found.get(number) for number in range(max(found, default=0))]
+        carried = [
+            f"{sql_literal(accumulate((row[name] if row else 0 for row in in_order), initial=0))}[_range]"
+            for name in sums
+        ]
     totals = {
-        name: F.expr(f"coalesce({quoted(name)} + _carried{i}, {quoted(name)}, _carried{i})")
-        for i, name in enumerate(amounts)
+        name: f"coalesce({quoted(name)}, 0) + {before}"
+        for name, before in zip(amounts, carried, strict=True)
     }
-    joined = attach(summed, carried, [*by, "_range"])
-    return joined.withColumns(totals).drop("_range", *(f"_carried{i}" for i in slots))
+    return derive(summed, **totals).drop("_range", *sums)

@@ -11,7 +11,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assayer.execution import sized
+from assayer.execution import inlined
 from assayer.functions.sql import quoted, quoted_all, sql_literal
 from assayer.operators.joins import attach
 from assayer.operators.quantiles import values_at_ranks
@@ -109,7 +109,7 @@ def undersample(df: DataFrame, label: str, key: str, seed: int) -> DataFrame:
 def contiguous_folds(df: DataFrame, key: str, folds: int) -> DataFrame:
     """Add ``fold``: consecutive runs in ``key`` order, numbered from 1, the longer ones first."""
     cuts = values_at_ranks(df, key, _fold_ends(folds))
-    fold = f"{_fold(quoted(key), '_cuts', folds)} AS fold"
+    fold = f"{_fold(quoted(key), '_cuts')} AS fold"
     return _with_cuts(df, cuts).selectExpr(*quoted_all(df.columns), fold)
 
 
@@ -130,10 +130,9 @@ def stratified_folds(
         .groupBy(quoted(label), "n")
         .agg(F.expr("sort_array(collect_list(struct(_repeat, picked))).picked AS picked"))
     )
-    fold = _fold("draw", "cuts", folds)
+    placed = ", ".join(_fold(draw, f"_cuts[{repeat}]") for repeat, draw in enumerate(draws))
     return _with_cuts(labelled, cuts, [label]).selectExpr(
-        *quoted_all(df.columns),
-        f"zip_with(array({', '.join(draws)}), _cuts, (draw, cuts) -> {fold}) AS folds",
+        *quoted_all(df.columns), f"array({placed}) AS folds"
     )
 
 
@@ -158,15 +157,16 @@ def _fold_ends(folds: int) -> list[str]:
     return [f"{fold} * (n div {folds}) + least({fold}, n % {folds})" for fold in range(1, folds)]
 
 
-def _fold(value: str, cuts: str, folds: int) -> str:
-    return " + ".join(["1", *(f"INT({value} > {cuts}[{i}])" for i in range(folds - 1))])
+def _fold(value: str, cuts: str) -> str:
+    """One more than the number of cuts below the value."""
+    return f"INT(array_position(sort_array(concat({cuts}, array({value}))), {value}))"
 
 
 def _with_cuts(df: DataFrame, cuts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Give every row its group's size ``_rows`` and cut values ``_cuts``."""
     cuts = cuts.withColumnsRenamed({"n": "_rows", "picked": "_cuts"})
     if by:
-        return attach(df, sized(cuts), by)
+        return attach(df, inlined(cuts), by)
     rows, values = cuts.first()
     kind = cuts.schema["_cuts"].dataType.simpleString()
     return df.selectExpr("*", f"{rows}L AS _rows", f"CAST({sql_literal(values)} AS {kind}) AS _cuts")

@@ -31,7 +31,8 @@ class JobOutput:
     def report(self, **tables: DataFrame) -> None:
         """Keep each table as Parquet, under its keyword."""
         for name, table in tables.items():
-            self._writes.append(partial(table.write.parquet, self.path(name)))
+            rows = table.coalesce(1) if table.isLocal() else table
+            self._writes.append(partial(rows.write.parquet, self.path(name)))
 
     def predictions(self, name: str, df: DataFrame, key: str, prediction: str) -> None:
         """Keep ids and predicted labels as headed CSV."""

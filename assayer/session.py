@@ -15,6 +15,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Jobs have many stages that repeat from pass to pass; keep their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM only interprets longer methods, so let Spark split such a stage instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

@@ -78,13 +78,15 @@ def parse_lines(
     Other columns of ``lines``, such as a line number, are kept.
     """
     fields, line = T.StructType.fromDDL(schema), quoted(text)
-    trimmed = [f"btrim(get(_pieces, {i}), '{_PADDING}')" for i in range(len(fields))]
     values = [
-        f"IF({piece} IN ({sql_list(na_values)}), NULL, {piece}) AS {quoted(field.name)}"
-        for piece, field in zip(trimmed, fields, strict=True)
+        f"IF(get(_pieces, {i}) IN ({sql_list(na_values)}), NULL, get(_pieces, {i})) AS {name}"
+        for i, name in enumerate(quoted_all(fields.names))
     ]
+    pad = _PADDING.replace(sep, "")
+    # The look-behind tries each run of padding once, however long it is.
+    padded_sep = sql_literal(f"(?:[{pad}](?<![{pad}]{{2}})[{pad}]*+)?{regex_quote(sep)}[{pad}]*+")
+    pieces = lines.selectExpr("*", f"split(btrim({line}, '{pad}'), {padded_sep}) AS _pieces")
     # A generator keeps later filters from being pushed down, where each would split the line anew.
-    pieces = lines.selectExpr("*", f"split({line}, {sql_literal(regex_quote(sep))}) AS _pieces")
     split = pieces.selectExpr(
         *quoted_all(lines.columns),
         f"inline(array(struct(size(_pieces) AS _count, {', '.join(values)})))",
