@@ -16,7 +16,8 @@ WITH folds AS (
 ), scores AS (
     SELECT laplace, fold, line_no, income, class, any_value(class_rows) * product(coalesce(
         nullif(coalesce(n, 0) + laplace, 0) / (class_rows + laplace * levels), 0.001)) AS score
-    FROM cells JOIN classes ON held = fold LEFT JOIN counts USING (held, class, feature, level_name),
+    FROM cells JOIN classes ON held = fold LEFT JOIN counts
+        USING (held, class, feature, level_name),
         (VALUES (0), (1)) s(laplace)
     GROUP BY ALL
 ), verdicts AS (

@@ -10,6 +10,7 @@ from assayer.jobs.census.preparation import (
     parse_census,
 )
 from assayer.models.bayes import NaiveBayes, naive_bayes
+from assayer.models.selection import permutation_importance
 from assayer.models.tuning import FoldScores
 from assayer.operators.aggregates import class_proportions
 from assayer.operators.metrics import binary_metrics, confusion_counts, confusion_matrix
@@ -53,6 +54,13 @@ def census_income_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return binary_metrics(predictions, "actual", "predicted", ">50K", ["laplace"])
 
 
+def census_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rank the features by the smoothed model's loss of test accuracy when each is shuffled."""
+    rows, model = _fitted(spark, tables_dir)
+    tested = rows.where("split = 'test'")
+    return permutation_importance(model, tested, "income", FEATURES.names, "line_no")
+
+
 def census_bayes_cross_validation(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -71,7 +79,7 @@ def census_bayes_cross_validation(
 
 def _fitted(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, NaiveBayes]:
     rows = ordered_split(categorised_census(spark, tables_dir), "line_no", TRAIN_SHARE)
-    return rows, naive_bayes(rows, "income", FEATURES, train="split = 'train'")
+    return rows, naive_bayes(rows, "income", FEATURES, laplace=1, train="split = 'train'")
 
 
 def _test_predictions(rows: DataFrame, model: NaiveBayes) -> DataFrame:

@@ -11,6 +11,7 @@ from assayer.models.features import Features
 from assayer.models.splits import split_scores
 from assayer.operators.aggregates import class_proportions
 from assayer.operators.columns import Screened, cast_columns, drop_missing, require_complete
+from assayer.operators.profile import missing_profile
 from assayer.operators.ranking import with_row_number
 from assayer.operators.sampling import ordered_split
 from assayer.outputs import JobOutput
@@ -103,6 +104,12 @@ def census_parsed(
     return parsed
 
 
+def census_missing_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fields that have gaps, and how many: what dropping incomplete rows will cost."""
+    profile = missing_profile(parse_census(spark, tables_dir).valid, only_missing=True)
+    return profile.select("column_name", "row_count", "missing", "missing_pct")
+
+
 def census_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Complete rows as categorical features, renumbered and split in file order."""
     rows = categorised_census(spark, tables_dir)
@@ -114,7 +121,9 @@ def census_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def census_class_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Income shares in the train and test rows, to check that splitting in file order is fair."""
-    incomes = pinned(drop_missing(parse_census(spark, tables_dir).valid).select("line_no", "income"))
+    incomes = pinned(
+        drop_missing(parse_census(spark, tables_dir).valid).select("line_no", "income")
+    )
     shares = class_proportions(ordered_split(incomes, "line_no", TRAIN_SHARE), "income", ["split"])
     return shares.withColumnRenamed("group_rows", "split_rows")
 

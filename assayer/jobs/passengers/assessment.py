@@ -4,7 +4,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from assayer.execution import pinned
+from assayer.execution import pinned, side_by_side
+from assayer.functions.sql import sql_literal
 from assayer.jobs.passengers.features import (
     CANDIDATES,
     IS_LABELLED,
@@ -30,8 +31,6 @@ from assayer.operators.columns import derive, stack_tagged
 from assayer.operators.metrics import accuracy, binary_metrics
 from assayer.operators.ranking import with_row_number
 from assayer.outputs import JobOutput
-from assayer.execution import side_by_side
-from assayer.functions.sql import sql_literal
 
 LOGIT_FEATURES = Features(("pclass", "sex", "age_group", "family_size"), ("fare_per_head",))
 ASSESSED_TREES = 500
@@ -39,7 +38,7 @@ KNN_FOLDS = 5
 
 
 def forest_importance(features: DataFrame) -> DataFrame:
-    """The candidates ranked by a forest's Gini decrease and by out-of-bag accuracy when shuffled."""
+    """The candidates ranked by Gini decrease, and by out-of-bag accuracy when shuffled."""
     votes = out_of_bag(
         features, LABEL, CANDIDATES, KEY, ASSESSED_TREES, FOREST_GROWTH, shuffle_features=True
     )
@@ -64,7 +63,8 @@ def passenger_shadow_selection(spark: SparkSession, tables_dir: str) -> DataFram
 def passenger_oob_confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A forest's confusion counts and class errors from out-of-bag votes, without any holdout."""
     rows = feature_rows(spark, tables_dir)
-    return out_of_bag(rows, LABEL, MODEL_FEATURES, KEY, ASSESSED_TREES, FOREST_GROWTH).confusion(spark)
+    votes = out_of_bag(rows, LABEL, MODEL_FEATURES, KEY, ASSESSED_TREES, FOREST_GROWTH)
+    return votes.confusion(spark)
 
 
 def passenger_tree_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,12 +76,16 @@ def passenger_tree_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 def passenger_logit_coefficients(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Coefficients, their ranking, deviances and AIC of an unpenalised logit of survival."""
+    """Coefficients, their ranking, deviances and AIC of an unpenalised logit of survival.
+
+    There are no rows unless a unique, finite fit to all labelled passengers exists.
+    """
     rows = feature_rows(spark, tables_dir).where(IS_LABELLED)
     logit = logistic_regression(rows, LABEL, LOGIT_FEATURES, penalty="none")
     with JobOutput(spark, "passenger_logit_coefficients", output_dir) as output:
         output.report(training_metrics=binary_metrics(logit.transform(rows), LABEL, "predicted", 1))
-    return logit.summary(spark)
+    table = logit.summary(spark)
+    return table if logit.class_rows.sum() == rows.count() else table.limit(0)
 
 
 def passenger_linear_classifiers(spark: SparkSession, tables_dir: str) -> DataFrame:

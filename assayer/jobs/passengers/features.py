@@ -41,13 +41,17 @@ CANDIDATES = Features(
 MODEL_FEATURES = CANDIDATES.without({"pay_no_fare", "social_class"})
 CODED_FEATURES = Features(numeric=MODEL_FEATURES.names)
 NUMERIC_FEATURES = Features(
-    numeric=("pclass", "sex", "embarked", "title", "deck", "age_class", "family_z", "age_z", "fare_z")
+    numeric=(
+        "pclass", "sex", "embarked", "title", "deck", "age_class", "family_z", "age_z", "fare_z"
+    )
 )
 
 # Titles as they appear in names, and the groups that they are merged into.
 ROYAL_TITLES = ("Lady", "the Countess", "Sir", "Jonkheer", "Master")
 RANK_TITLES = ("Capt", "Col", "Dr", "Major", "Rev")
-COMMON_TITLES = {"Mr": "Mr", "Mrs": "Mrs", "Mme": "Mrs", "Miss": "Miss", "Mlle": "Miss", "Ms": "Miss"}
+COMMON_TITLES = {
+    "Mr": "Mr", "Mrs": "Mrs", "Mme": "Mrs", "Miss": "Miss", "Mlle": "Miss", "Ms": "Miss"
+}
 FEATURE_TITLES = COMMON_TITLES | {"Master": "Master"}
 SOCIAL_CLASSES = dict.fromkeys(ROYAL_TITLES, "royal") | dict.fromkeys(RANK_TITLES, "rank")
 BAND_TITLES = (
@@ -93,7 +97,7 @@ def with_age_group(df: DataFrame) -> DataFrame:
 
 
 def derive_features(passengers: DataFrame, fill_age: bool = True) -> DataFrame:
-    """Fill fares, ports and optionally ages, and derive the family, fare, title and age features."""
+    """Fill fares, ports and optionally ages, and derive family, fare, title and age features."""
     raw_title = extract_title("full_name")
     described = passengers.withColumns(
         {
@@ -108,7 +112,9 @@ def derive_features(passengers: DataFrame, fill_age: bool = True) -> DataFrame:
         fills += [_AGE_OF_PEERS, Median("age")]
     fare_per_head = round_half_even(F.expr("fare / total_family"))
     filled = impute(described, *fills)
-    return with_age_group(derive(filled, fare_per_head=fare_per_head, pay_no_fare=fare_per_head == 0))
+    return with_age_group(
+        derive(filled, fare_per_head=fare_per_head, pay_no_fare=fare_per_head == 0)
+    )
 
 
 def feature_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -219,7 +225,7 @@ def passenger_numeric_features(
 
 
 def passenger_coded_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per passenger and model feature, its ``code`` and that code ``scaled`` by the labelled rows."""
+    """Per passenger and model feature, its ``code``, also ``scaled`` by the labelled rows."""
     codes = encode_labels(feature_rows(spark, tables_dir), MODEL_FEATURES.categorical)
     names = MODEL_FEATURES.names
     both = _scaled(derive(codes, **{f"{name}_code": f"DOUBLE({name})" for name in names}))

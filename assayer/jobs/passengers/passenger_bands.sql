@@ -12,7 +12,8 @@ WITH titled AS (
         coalesce(age, median(age) OVER (PARTITION BY sex, pclass, title)) AS age)
     FROM titled
 )
-SELECT passenger_id, survived, pclass, sex, coalesce(embarked, commonest_port) AS embarked, fare, age,
+SELECT passenger_id, survived, pclass, sex, coalesce(embarked, commonest_port) AS embarked, fare,
+    age,
     total_family, title, coalesce(nullif(left(cabin, 1), ''), 'U') AS deck,
     CASE WHEN total_family = 1 THEN '1.Loner' WHEN total_family <= 3 THEN '2.Small'
         ELSE '3.Big' END AS family_band,

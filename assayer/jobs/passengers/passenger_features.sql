@@ -1,12 +1,14 @@
 -- uses: passenger_known_values
 WITH titled AS (
     SELECT *, CASE WHEN raw_title IN ('Mlle', 'Ms') THEN 'Miss' WHEN raw_title = 'Mme' THEN 'Mrs'
-        WHEN raw_title IN ('Mr', 'Mrs', 'Miss', 'Master') THEN raw_title ELSE 'RareTitle' END AS title
+        WHEN raw_title IN ('Mr', 'Mrs', 'Miss', 'Master') THEN raw_title
+            ELSE 'RareTitle' END AS title
     FROM passenger_known_values
 ), filled AS (
     SELECT * REPLACE (
         coalesce(fare, median(if(pclass = 3 AND embarked = 'S', fare, NULL)) OVER ()) AS fare,
-        coalesce(age, median(age) OVER (PARTITION BY sex, pclass, title), median(age) OVER ()) AS age)
+        coalesce(age, median(age) OVER (PARTITION BY sex, pclass, title), median(age) OVER ())
+            AS age)
     FROM titled
 )
 SELECT passenger_id, survived, pclass, sex, if(cabin IS NULL, 'UNASSIGNED', 'ASSIGNED') AS cabin,

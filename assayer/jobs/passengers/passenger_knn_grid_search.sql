@@ -8,12 +8,14 @@ WITH points AS (
         GROUP BY ALL
     )
 ), pairs AS (
-    SELECT q.passenger_id, v.survived AS vote, round(list_distance(q.point, v.point) ** 2) AS distance
+    SELECT q.passenger_id, v.survived AS vote,
+        round(list_distance(q.point, v.point) ** 2) AS distance
     FROM points q JOIN points v ON q.fold <> v.fold
 ), votes AS (
     SELECT passenger_id, k, (avg(vote) > 0.5)::INT AS predicted
     FROM pairs
-    JOIN (SELECT passenger_id, min(distance, 24) AS radii FROM pairs GROUP BY ALL) USING (passenger_id),
+    JOIN (SELECT passenger_id, min(distance, 24) AS radii FROM pairs GROUP BY ALL)
+        USING (passenger_id),
         range(1, 25) r(k)
     WHERE distance <= radii[-1] AND distance <= radii[least(k, len(radii))]
     GROUP BY ALL

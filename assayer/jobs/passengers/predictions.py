@@ -41,8 +41,8 @@ from assayer.models.trees import decision_tree, tune_tree
 from assayer.models.tuning import compare_models, grid
 from assayer.operators.aggregates import class_proportions
 from assayer.operators.columns import derive
-from assayer.operators.metrics import accuracy, confusion_counts
 from assayer.operators.correlation import correlations
+from assayer.operators.metrics import accuracy, confusion_counts
 from assayer.outputs import JobOutput
 
 TREE_GROWTH = Growth(max_depth=30, min_leaf=7, min_gain=0.0005)
@@ -86,7 +86,9 @@ def passenger_tree_predictions(
     """Predict survival by a decision tree whose size is tuned by repeated cross-validation."""
     rows = split_in_order(feature_rows(spark, tables_dir))
     train = with_repeated_folds(rows.where(_TRAIN))
-    scores, tree = tune_tree(train, LABEL, MODEL_FEATURES, TREE_GROWTH, TREE_MIN_GAINS, FOLDS, REPEATS)
+    scores, tree = tune_tree(
+        train, LABEL, MODEL_FEATURES, TREE_GROWTH, TREE_MIN_GAINS, FOLDS, REPEATS
+    )
     scored = pinned(tree.transform(rows))
     with JobOutput(spark, "passenger_tree_predictions", output_dir) as output:
         output.report(cross_validation=scores.per_setting(spark), rules=tree.rules(spark))
@@ -98,7 +100,9 @@ def passenger_forest_predictions(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Predict survival by a random forest of 2,000 trees, grown on all labelled passengers."""
-    rows = derive(feature_rows(spark, tables_dir), split=f"IF({IS_LABELLED}, 'train', 'unlabelled')")
+    rows = derive(
+        feature_rows(spark, tables_dir), split=f"IF({IS_LABELLED}, 'train', 'unlabelled')"
+    )
     forest = random_forest(rows, LABEL, MODEL_FEATURES, trees=2000, growth=FOREST_GROWTH)
     scored = pinned(forest.transform(rows))
     with JobOutput(spark, "passenger_forest_predictions", output_dir) as output:
@@ -143,7 +147,9 @@ def passenger_network_predictions(
     """Predict survival by a regression network of five hidden units."""
     scored = pinned(score_by_network(split_in_order(feature_rows(spark, tables_dir))))
     with JobOutput(spark, "passenger_network_predictions", output_dir) as output:
-        output.report(correlation=correlations(scored.where("split = 'holdout'"), [("score", LABEL)]))
+        output.report(
+            correlation=correlations(scored.where("split = 'holdout'"), [("score", LABEL)])
+        )
         file_predictions(output, scored)
     return scored.select(KEY, "split", "score", "predicted")
 
@@ -182,4 +188,6 @@ def passenger_best_model_predictions(
         output.report(leaderboard=scores.per_setting(spark))
         file_predictions(output, scored)
     on_valid = [f"IF(split = 'valid', {name}, NULL) AS {name}" for name in trainers]
-    return scored.selectExpr(KEY, "split", *on_valid, f"{sql_literal(best)} AS best_model", "predicted")
+    return scored.selectExpr(
+        KEY, "split", *on_valid, f"{sql_literal(best)} AS best_model", "predicted"
+    )

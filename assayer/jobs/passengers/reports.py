@@ -17,9 +17,9 @@ from assayer.jobs.passengers.features import (
 )
 from assayer.operators.aggregates import group_mean, target_rate
 from assayer.operators.columns import derive, drop_missing, select_columns
-from assayer.operators.contingency import cell_residuals, crosstab
+from assayer.operators.contingency import cell_residuals, chi_square, crosstab
 from assayer.operators.correlation import correlated_pairs, top_correlated
-from assayer.operators.encode import encode_labels
+from assayer.operators.encode import encode_labels, lump_rare
 from assayer.operators.joins import with_group_totals
 from assayer.operators.profile import grouped_distribution
 
@@ -51,6 +51,13 @@ def passenger_title_crosstab(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def passenger_title_survival_test(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A chi-square test of title against survival, with titles of under ten bearers lumped."""
+    labelled = read_passengers(spark, tables_dir).where(IS_LABELLED)
+    titled = derive(labelled, title=extract_title("full_name"))
+    return chi_square(lump_rare(titled, "title", "RareTitle", min_count=10), LABEL, "title")
+
+
 def passenger_family_residuals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A chi-square test of family size against survival, with each cell's residual."""
     size = bin_numeric("total_family", (1, 4), ("singleton", "small", "large"), closed="right")

@@ -25,7 +25,9 @@ SEED = 1234
 
 def split_in_order(rows: DataFrame) -> DataFrame:
     """Add ``split``: train and then holdout in id order, or unlabelled."""
-    return _or_unlabelled(ordered_split(rows, KEY, ORDERED_SHARE, ("train", "holdout"), IS_LABELLED))
+    return _or_unlabelled(
+        ordered_split(rows, KEY, ORDERED_SHARE, ("train", "holdout"), IS_LABELLED)
+    )
 
 
 def split_at_random(rows: DataFrame) -> DataFrame:

@@ -20,5 +20,6 @@ SELECT proposal_id, con_name, model_id, if(abs(total) >= 0.0001, total, 0) AS us
     lowest > -0.0001 AND min(slack) OVER (PARTITION BY proposal_id) >= 0 AS is_feasible
 FROM constraints
 LEFT JOIN uses USING (proposal_id, con_name)
-JOIN (SELECT proposal_id, sum(profit * amount) AS earned, min(amount) AS lowest FROM amounts GROUP BY ALL)
+JOIN (SELECT proposal_id, sum(profit * amount) AS earned, min(amount) AS lowest FROM amounts
+    GROUP BY ALL)
     USING (proposal_id)

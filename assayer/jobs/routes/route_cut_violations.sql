@@ -8,7 +8,8 @@ WITH arcs AS (
     GROUP BY graph_id, list_id
     HAVING len(members) < any_value(cities)
 )
-SELECT graph_id, 'degree' AS rule_name, city AS first_id, NULL::BIGINT AS second_id, sum(weight) AS total
+SELECT graph_id, 'degree' AS rule_name, city AS first_id, NULL::BIGINT AS second_id,
+    sum(weight) AS total
 FROM (SELECT *, unnest([src, dst]) AS city FROM arcs)
 GROUP BY graph_id, city HAVING abs(total - 2) > 0.0001
 UNION ALL

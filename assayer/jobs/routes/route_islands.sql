@@ -4,7 +4,8 @@ WITH RECURSIVE links AS (
 ), reached(graph_id, origin, city) AS (
     SELECT graph_id, city, city FROM route_cities
     UNION
-    SELECT graph_id, origin, other FROM reached JOIN links USING (graph_id, city) WHERE other > origin
+    SELECT graph_id, origin, other FROM reached JOIN links USING (graph_id, city)
+        WHERE other > origin
 )
 SELECT *, count(*) OVER (PARTITION BY graph_id, island) AS island_size,
     count(DISTINCT island) OVER (PARTITION BY graph_id) AS island_count

@@ -2,7 +2,8 @@
 -- by the marks U+10FFFE and U+10FFFF, and a stop word must stand between the fences of two of them.
 WITH stop_words AS (
     SELECT string_agg(
-        regexp_escape(regexp_replace(old_text, '([^\pL\pM_])', chr(1114110) || '\1' || chr(1114111), 'g')),
+        regexp_escape(regexp_replace(old_text, '([^\pL\pM_])',
+            chr(1114110) || '\1' || chr(1114111), 'g')),
         '|' ORDER BY length(old_text) DESC) AS choices
     FROM recode_rules
     WHERE rule_set = 'stop_word'
@@ -18,7 +19,8 @@ WITH stop_words AS (
     FROM lowered
 ), stripped AS (
     SELECT message_id,
-        regexp_replace(text, '\x{10FFFF}(' || coalesce(choices, '') || ')\x{10FFFE}', '', 'g') AS text
+        regexp_replace(text, '\x{10FFFF}(' || coalesce(choices, '') || ')\x{10FFFE}', '', 'g')
+            AS text
     FROM fenced, stop_words
 )
 SELECT message_id, regexp_replace(regexp_replace(text, '[\pP\pS\x{10FFFE}\x{10FFFF}]', '', 'g'),

@@ -11,7 +11,8 @@ WITH classes AS (
         ln(if(p = 0, 0.001, p)) AS present, ln(if(p = 1, 0.001, 1 - p)) AS absent
     FROM classes, sms_vocabulary
 ), scores AS (
-    SELECT laplace, message_id, class, ln(messages) + coalesce(base, 0) + coalesce(shift, 0) AS score
+    SELECT laplace, message_id, class,
+        ln(messages) + coalesce(base, 0) + coalesce(shift, 0) AS score
     FROM (SELECT * FROM sms_messages, classes)
     LEFT JOIN (SELECT laplace, class, sum(absent) AS base FROM factors GROUP BY ALL)
         USING (laplace, class)

@@ -86,7 +86,9 @@ def sms_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = SpamFilter(spark, tables_dir).model
     counts = {name: f"documents[{place}]" for place, name in enumerate(model.class_rows)}
     return model.vocabulary.selectExpr(
-        "term", "total", *(f"{counts.get(name, '0L')} AS {name}_messages" for name in ("ham", "spam"))
+        "term", "total", *(
+            f"{counts.get(name, '0L')} AS {name}_messages" for name in ("ham", "spam")
+        )
     )
 
 

@@ -17,7 +17,9 @@ CLOUD_TERMS = 40
 
 def read_stop_words(spark: SparkSession, tables_dir: str) -> list[str]:
     """The words that cleaning removes."""
-    return list(load_rules(read_table(spark, tables_dir, "recode_rules"), ["stop_word"])["stop_word"])
+    return list(
+        load_rules(read_table(spark, tables_dir, "recode_rules"), ["stop_word"])["stop_word"]
+    )
 
 
 def clean_messages(messages: DataFrame, stop_words: list[str]) -> DataFrame:

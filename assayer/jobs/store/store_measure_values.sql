@@ -4,4 +4,5 @@ FROM (
     SELECT row_number() OVER () AS line, market, sales, quantity::DOUBLE AS quantity, discount,
         profit, shipping_cost
     FROM store_orders
-) UNPIVOT INCLUDE NULLS (value FOR column_name IN (sales, quantity, discount, profit, shipping_cost))
+) UNPIVOT INCLUDE NULLS (value FOR column_name IN (sales, quantity, discount, profit,
+    shipping_cost))

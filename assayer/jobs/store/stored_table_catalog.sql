@@ -10,4 +10,5 @@ JOIN (
 UNION ALL
 SELECT 'players', *, 0
 FROM (VALUES ('player_id', 1, 'integer', TRUE), ('dob', 2, 'date', TRUE),
-    ('field_position', 3, 'text', TRUE), ('salary', 4, 'float', TRUE), ('clubname', 5, 'text', FALSE))
+    ('field_position', 3, 'text', TRUE), ('salary', 4, 'float', TRUE),
+        ('clubname', 5, 'text', FALSE))

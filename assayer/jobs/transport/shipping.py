@@ -31,7 +31,7 @@ def transport_network_balance(
 def transport_least_cost_plan(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """The cheapest shipments that meet all demand within supply. Unsolvable networks are reported."""
+    """The cheapest shipments that meet demand within supply. Unsolvable networks are reported."""
     networks = _networks(spark, tables_dir)
     balance = sized(networks.balance())
     with JobOutput(spark, "transport_least_cost_plan", output_dir) as output:

@@ -63,7 +63,9 @@ class NaiveBayes:
         """:meth:`transform` once per smoothing strength, named in column ``laplace``."""
         rows, variants = df, list(product(strengths, enumerate(self.class_rows)))
         if self.fold:
-            rows = rows.selectExpr("*", f"INT({quoted(self.fold)} - 1) * {len(self.classes)} AS _slot")
+            rows = rows.selectExpr(
+                "*", f"INT({quoted(self.fold)} - 1) * {len(self.classes)} AS _slot"
+            )
         if self.features.categorical:
             levels = f"{sql_literal(self.levels)}[feature]"
             factors = ", ".join(

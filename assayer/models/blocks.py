@@ -48,7 +48,9 @@ class Blocks:
     there are fewer blocks than cores, they are repeated so that up to ``tasks`` share the cores.
     """
 
-    def __init__(self, df: DataFrame, columns: Sequence[str], key: str | None = None, tasks: int = 1):
+    def __init__(
+        self, df: DataFrame, columns: Sequence[str], key: str | None = None, tasks: int = 1
+    ):
         self._width = len(columns) + 1
         rows, self.rows = _weighted_rows(df, columns, key)
         cores = df.sparkSession.sparkContext.defaultParallelism
@@ -77,7 +79,7 @@ class Blocks:
         self._table.unpersist()
 
     def class_rows(self) -> np.ndarray:
-        """How many rows have 0, and how many 1, in the last column, where trainers put the label."""
+        """How many rows have 0, and how many 1, in the last column, which is the label."""
 
         def count(block: Block, _task: None) -> np.ndarray:
             return np.bincount(block.values[:, -1].astype(int), block.weights, minlength=2)
@@ -175,7 +177,9 @@ def _measure_partition(
 def _adder(tasks: Sequence[Any], finish: Finish) -> Callable[[pa.Table], pa.Table]:
     def add(partials: pa.Table) -> pa.Table:
         index, target = partials["task"][0].as_py(), partials["target"][0].as_py()
-        total = sum(pickle.loads(value.as_buffer()) for value in partials.sort_by("source")["value"])
+        total = sum(
+            pickle.loads(value.as_buffer()) for value in partials.sort_by("source")["value"]
+        )
         return pa.Table.from_batches([_partial_row(index, target, finish(total, tasks[index]))])
 
     return add

@@ -135,12 +135,16 @@ def permutation_importance(
         feature: f"IF(_shuffled = {sql_literal(feature)}, _lent.{name}, {name})"
         for feature, name in zip(features, names, strict=True)
     }
-    scores = accuracy(model.transform(derive(variants, **swapped)), label, "predicted", ["_shuffled"])
+    scores = accuracy(
+        model.transform(derive(variants, **swapped)), label, "predicted", ["_shuffled"]
+    )
     right = {row[0]: row.accuracy for row in scores.collect()}
     base = right.pop(None, None)
     ranked = enumerate(sorted(right, key=lambda name: (right[name], name)), start=1)
     rows = [(name, base, base - right[name], place) for place, name in ranked]
-    return from_rows(spark, rows, "feature STRING, accuracy DOUBLE, accuracy_drop DOUBLE, place INT")
+    return from_rows(
+        spark, rows, "feature STRING, accuracy DOUBLE, accuracy_drop DOUBLE, place INT"
+    )
 
 
 def _run_forests(

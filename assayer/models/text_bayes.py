@@ -97,10 +97,12 @@ class TextBayes:
 
 
 def text_naive_bayes(df: DataFrame, key: str, label: str, text: str, min_count: int) -> TextBayes:
-    """Fit on cleaned, labelled texts. The vocabulary is the terms with ``min_count`` occurrences."""
+    """Fit on cleaned, labelled texts, over the terms that occur at least ``min_count`` times."""
     labelled = df.selectExpr(quoted(key), f"STRING({quoted(label)}) AS _label", quoted(text))
     labelled = labelled.where("_label IS NOT NULL")
-    sizes = dict(sorted(collect_bounded(labelled.groupBy("_label").count(), MAX_CLASSES, "classes")))
+    sizes = dict(
+        sorted(collect_bounded(labelled.groupBy("_label").count(), MAX_CLASSES, "classes"))
+    )
     documents = ", ".join(f"count_if(_label = {sql_literal(name)})" for name in sizes)
     vocabulary = frequent_terms(
         term_counts(labelled, [key, "_label"], text),

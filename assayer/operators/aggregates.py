@@ -7,15 +7,14 @@ from pyspark.sql import functions as F
 
 from assayer.functions.levels import year_of
 from assayer.functions.sql import known_sql, quoted, quoted_all, sql_literal, stack_sql
-from assayer.operators.columns import melt
+from assayer.operators.columns import aggregate, melt
 
 _Z_95 = 1.96
 
 
 def group_sum(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """Per group, ``line_count`` and the sum of ``value``. It also works on a stream."""
-    total = F.expr(f"sum({known_sql(df, value)}) AS {quoted(value)}")
-    return df.groupBy(*quoted_all(by)).agg(F.expr("count(*) AS line_count"), total)
+    return aggregate(df, by, line_count="count(*)", **{value: f"sum({known_sql(df, value)})"})
 
 
 def sums_by_dimension(df: DataFrame, dimensions: Sequence[str], value: str) -> DataFrame:
@@ -35,10 +34,8 @@ def yearly_trend(
 def group_mean(df: DataFrame, by: Sequence[str], value: str, **measures: str) -> DataFrame:
     """Per group: rows ``n``, ``missing`` values, their ``mean``, and any further SQL aggregates."""
     known = known_sql(df, value)
-    wanted = {"n": "count(*)", "missing": f"count(*) - count({known})", "mean": f"avg({known})"}
-    return df.groupBy(*quoted_all(by)).agg(
-        *(F.expr(f"{sql} AS {name}") for name, sql in (wanted | measures).items())
-    )
+    missing = f"count(*) - count({known})"
+    return aggregate(df, by, n="count(*)", missing=missing, mean=f"avg({known})", **measures)
 
 
 def class_proportions(df: DataFrame, label: str, by: Sequence[str]) -> DataFrame:

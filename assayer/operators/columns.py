@@ -119,7 +119,9 @@ def screen_rows(df: DataFrame, faults: Mapping[str, str]) -> Screened:
     )
 
 
-def melt(df: DataFrame, columns: Sequence[str], as_type: str, keep: Sequence[str] = ()) -> DataFrame:
+def melt(
+    df: DataFrame, columns: Sequence[str], as_type: str, keep: Sequence[str] = ()
+) -> DataFrame:
     """Long form: ``keep``, ``column_name`` and ``value`` for each cell, with NaN as null."""
     cells = [(sql_literal(name), f"CAST({known_sql(df, name)} AS {as_type})") for name in columns]
     return df.selectExpr(*quoted_all(keep), stack_sql(cells, "column_name", "value"))
@@ -128,7 +130,9 @@ def melt(df: DataFrame, columns: Sequence[str], as_type: str, keep: Sequence[str
 def with_blank_rows(df: DataFrame, column: str, values: Sequence[Any]) -> DataFrame:
     """Add an otherwise null row for each value, so that grouping by ``column`` omits none."""
     one_row = df.sparkSession.range(1, numPartitions=1)
-    return union_by_name(df, one_row.selectExpr(f"explode({sql_literal(values)}) AS {quoted(column)}"))
+    return union_by_name(
+        df, one_row.selectExpr(f"explode({sql_literal(values)}) AS {quoted(column)}")
+    )
 
 
 def union_by_name(*parts: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ TASK_LINKS = 250_000
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Add to each (``graph``, ``node``) its ``component``, the least node in it, and that one's size.
+    """Add to each (``graph``, ``node``) its ``component``, named by its least node, and its size.
 
     ``links`` has ``graph``, ``a`` and ``b``, and its direction is ignored. All are integers.
     """
@@ -36,7 +36,9 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
         merged, links = _contract(keep_keys(links, heavy, ["graph"]), step)
         merges.append(merged)
 
-    packed = union_by_name(*finished).groupBy("graph").agg(F.expr("collect_list(array(a, b)) AS ends"))
+    packed = union_by_name(*finished).groupBy("graph").agg(
+        F.expr("collect_list(array(a, b)) AS ends")
+    )
     roots = packed.mapInArrow(_label_graphs, "graph BIGINT, node BIGINT, target BIGINT")
     placed = nodes.withColumn("_root", F.col("node"))
     for targets in [*merges, roots]:
@@ -62,7 +64,9 @@ def _contract(links: DataFrame, step: int) -> tuple[DataFrame, DataFrame]:
     target = F.expr(f"min_by(near, xxhash64({step}, near)) AS target")
     merged = pinned(around.groupBy("graph", "node").agg(target))
     moved = _followed(_followed(links, "a", merged), "b", merged).where("a <> b")
-    return merged, pinned(moved.selectExpr("graph", "least(a, b) AS a", "greatest(a, b) AS b").distinct())
+    return merged, pinned(
+        moved.selectExpr("graph", "least(a, b) AS a", "greatest(a, b) AS b").distinct()
+    )
 
 
 def _followed(df: DataFrame, column: str, targets: DataFrame) -> DataFrame:

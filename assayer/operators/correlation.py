@@ -45,7 +45,7 @@ def corr_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def correlated_pairs(
     df: DataFrame, columns: Sequence[str], threshold: float = 0.5, digits: int = 2
 ) -> DataFrame:
-    """Rounded ``abs_r`` of every pair of features, and whether it ``is_strong`` (above threshold)."""
+    """Every pair's rounded ``abs_r``, and whether it ``is_strong``: above the threshold."""
     pairs = correlations(df, list(combinations(sorted(columns), 2)))
     return pairs.withColumn("abs_r", round_half_even(F.abs("r"), digits)).selectExpr(
         "column_a AS feature_a",

@@ -8,7 +8,6 @@ from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from assayer.execution import sized
 from assayer.functions.sql import known_sql, quoted, sql_list, sql_literal, stack_sql
@@ -86,7 +85,7 @@ def lump_rare(
     name = quoted(column)
     is_rare = f"{name} IN ({sql_list(levels)})" if levels else "FALSE"
     if min_count > 1:
-        counts = df.groupBy(name).agg(F.expr("count(*) AS _rows"))
+        counts = aggregate(df, [column], _rows="count(*)")
         df = attach(df, sized(counts.where(f"_rows >= {min_count}")), [column])
         is_rare += f" OR (_rows IS NULL AND {name} IS NOT NULL)"
     return derive(df, **{column: f"IF({is_rare}, {sql_literal(other)}, {name})"}).drop("_rows")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from assayer.execution import sized
 from assayer.functions.sql import quoted, quoted_all
+from assayer.operators.columns import aggregate
 
 
 def attach(df: DataFrame, summary: DataFrame, by: Sequence[str], how: str = "left") -> DataFrame:
@@ -28,8 +29,7 @@ def with_group_totals(df: DataFrame, by: Sequence[str], **totals: str) -> DataFr
 
     A window would sort a whole group in one task. This aggregates map-side and joins back.
     """
-    aggregates = [F.expr(f"{sql} AS {name}") for name, sql in totals.items()]
-    summary = df.groupBy(*quoted_all(by)).agg(*aggregates)
+    summary = aggregate(df, by, **totals)
     return attach(df, sized(summary) if by else summary, by)
 
 
@@ -67,7 +67,7 @@ def shard_hot_keys(
     Each key's rows in ``split`` are dealt by ``row_key`` into shards of about ``shard_rows``.
     Its rows in ``copied`` are repeated for every shard, so only hot keys pay for the salting.
     """
-    shards = sized(split.groupBy(*on).agg(F.expr(f"ceil(count(*) / {shard_rows}) AS _shards")))
+    shards = sized(aggregate(split, on, _shards=f"ceil(count(*) / {shard_rows})"))
     dealt = split.join(shards, list(on)).selectExpr(
         "* EXCEPT (_shards)", f"pmod(xxhash64({quoted(row_key)}), _shards) AS shard"
     )

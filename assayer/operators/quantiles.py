@@ -70,7 +70,9 @@ def values_at_ranks(
         largest_group /= _BRACKET_SHARE
 
     gathered = aggregate(
-        attach(rows, brackets, by).selectExpr("*", f"IF({' OR '.join(inside)}, value, NULL) AS kept"),
+        attach(rows, brackets, by).selectExpr(
+            "*", f"IF({' OR '.join(inside)}, value, NULL) AS kept"
+        ),
         by,
         n="count(value)",
         gathered="sort_array(collect_list(kept))",

@@ -7,7 +7,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from assayer.execution import pinned
-from assayer.functions.sql import ColumnOrName, as_column, known_sql, quoted, quoted_all, sql_literal
+from assayer.functions.sql import (
+    ColumnOrName,
+    as_column,
+    known_sql,
+    quoted,
+    quoted_all,
+    sql_literal,
+)
 from assayer.operators.columns import aggregate, derive
 from assayer.operators.joins import attach
 
@@ -99,12 +106,10 @@ def _add_carried(
         summed = attach(summed, F.broadcast(before.where("_own0 IS NOT NULL")), [*by, "_range"])
         carried = [f"coalesce({name}, 0)" for name in sums]
     else:
-        found = {row[0]: row for row in subtotals.collect()}
-        in_order = [found.get(number) for number in range(max(found, default=0))]
-        carried = [
-            f"{sql_literal(accumulate((row[name] if row else 0 for row in in_order), initial=0))}[_range]"
-            for name in sums
-        ]
+        found, carried = {row[0]: row for row in subtotals.collect()}, []
+        for name in sums:
+            own = (found[i][name] if i in found else 0 for i in range(max(found, default=0)))
+            carried.append(f"{sql_literal(accumulate(own, initial=0))}[_range]")
     totals = {
         name: f"coalesce({quoted(name)}, 0) + {before}"
         for name, before in zip(amounts, carried, strict=True)

@@ -169,4 +169,6 @@ def _with_cuts(df: DataFrame, cuts: DataFrame, by: Sequence[str] = ()) -> DataFr
         return attach(df, inlined(cuts), by)
     rows, values = cuts.first()
     kind = cuts.schema["_cuts"].dataType.simpleString()
-    return df.selectExpr("*", f"{rows}L AS _rows", f"CAST({sql_literal(values)} AS {kind}) AS _cuts")
+    return df.selectExpr(
+        "*", f"{rows}L AS _rows", f"CAST({sql_literal(values)} AS {kind}) AS _cuts"
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assayer.functions.sql import quoted, quoted_all
+from assayer.operators.columns import aggregate
 from assayer.operators.joins import keep_keys
 from assayer.operators.ranking import top_k, with_row_number
 
@@ -33,9 +34,7 @@ def frequent_terms(counts: DataFrame, min_count: int, **measures: str) -> DataFr
 
     ``measures`` are further SQL aggregates over each term's documents.
     """
-    aggregates = [F.expr(f"{sql} AS {name}") for name, sql in measures.items()]
-    totals = counts.groupBy("term").agg(F.expr("sum(n) AS total"), *aggregates)
-    return totals.where(f"total >= {min_count}")
+    return aggregate(counts, ["term"], total="sum(n)", **measures).where(f"total >= {min_count}")
 
 
 def term_presence(counts: DataFrame, vocabulary: DataFrame) -> DataFrame:

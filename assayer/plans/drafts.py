@@ -42,14 +42,18 @@ def cut_violations(arcs: DataFrame, stops: DataFrame) -> DataFrame:
     least 2 across the boundary of each chosen subset (subset).
     """
     ends = arcs.selectExpr("*", "explode(array(src, dst)) AS city")
-    degrees = pinned(ends.groupBy(*GRAPH, "city").agg(F.expr(f"sum(IF({_IS_USED}, draft, 0)) AS total")))
+    degrees = pinned(
+        ends.groupBy(*GRAPH, "city").agg(F.expr(f"sum(IF({_IS_USED}, draft, 0)) AS total"))
+    )
     used = arcs.where(_IS_USED)
     pairs = used.groupBy(
         *GRAPH, F.expr("least(src, dst) AS first_id"), F.expr("greatest(src, dst) AS second_id")
     ).agg(F.expr("sum(draft) AS total"))
 
     members = proper_subsets(stops, degrees.drop("total"))
-    both_ways = used.selectExpr("graph_id", "draft", "stack(2, src, dst, dst, src) AS (city, other)")
+    both_ways = used.selectExpr(
+        "graph_id", "draft", "stack(2, src, dst, dst, src) AS (city, other)"
+    )
     leaving = drop_keys(
         members.join(both_ways, [*GRAPH, "city"]),
         members.selectExpr("list_id", "city AS other"),
@@ -61,8 +65,12 @@ def cut_violations(arcs: DataFrame, stops: DataFrame) -> DataFrame:
         .agg(F.expr("coalesce(sum(draft), 0D) AS total"))
     )
     broken = {
-        "degree": degrees.where(f"abs(total - 2) > {TOLERANCE}D").withColumnRenamed("city", "first_id"),
+        "degree": degrees.where(f"abs(total - 2) > {TOLERANCE}D").withColumnRenamed(
+            "city", "first_id"
+        ),
         "pair": pairs.where(f"total - 1 > {TOLERANCE}D"),
         "subset": boundaries.where(f"2 - total > {TOLERANCE}D"),
     }
-    return stack_tagged(broken, "rule_name").select(*GRAPH, "rule_name", "first_id", "second_id", "total")
+    return stack_tagged(broken, "rule_name").select(
+        *GRAPH, "rule_name", "first_id", "second_id", "total"
+    )

@@ -19,7 +19,9 @@ class DualSimplex:
         self._values = np.where(cost < 0, upper, 0.0)
         # Which way a variable can move: 1 from its lower limit, -1 from its upper, 0 if basic.
         self._way = np.where(cost < 0, -1.0, 1.0)
-        self._reduced = np.stack([cost, self._way * np.random.default_rng(0).uniform(1, 2, len(cost))])
+        self._reduced = np.stack(
+            [cost, self._way * np.random.default_rng(0).uniform(1, 2, len(cost))]
+        )
         self._rows = self._columns = self._basis = np.empty(0, dtype=int)
         self._coefs, self._inverse = np.empty(0), np.empty((0, 0))
 
@@ -34,7 +36,12 @@ class DualSimplex:
         return self._reduced[0, self._count :].copy()
 
     def add_rows(
-        self, rows: np.ndarray, columns: np.ndarray, coefs: np.ndarray, low: np.ndarray, high: np.ndarray
+        self,
+        rows: np.ndarray,
+        columns: np.ndarray,
+        coefs: np.ndarray,
+        low: np.ndarray,
+        high: np.ndarray,
     ) -> None:
         """Require each new row, given by entries numbered from 0, to sum to ``low`` .. ``high``."""
         old, new = len(self._basis), np.arange(len(low))
@@ -62,7 +69,9 @@ class DualSimplex:
         """Pivot until all limits hold; False if they cannot."""
         while True:
             basic = self._values[self._basis]
-            excess = basic - np.minimum(np.maximum(basic, self._low[self._basis]), self._high[self._basis])
+            excess = basic - np.minimum(
+                np.maximum(basic, self._low[self._basis]), self._high[self._basis]
+            )
             row = np.abs(excess).argmax()
             if abs(excess[row]) <= _ZERO:
                 return True

@@ -4,12 +4,13 @@ Shipping plans and tour bounds are both problems of this kind. A problem with fe
 by one task. For a larger one, the task sees only a working set of a few edges per node. Spark then
 prices every other edge against that solution, and checks every other subset; what would improve or
 break the solution joins the working set. When nothing does, the solution is exactly optimal
-(Bixby et al., 1992).
+(Bixby et al., 1992). The task's basis still grows with the nodes, so their number is checked.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from assayer.execution import pinned, sized, sized_with, task_count
-from assayer.operators.columns import union_by_name
+from assayer.execution import TooLargeError, pinned, sized, sized_with, task_count
+from assayer.operators.columns import aggregate, union_by_name
 from assayer.operators.components import label_components
 from assayer.operators.joins import drop_keys, keep_keys
 from assayer.operators.ranking import top_k
@@ -28,6 +29,7 @@ from assayer.plans.dual_simplex import DualSimplex
 TASK_EDGES = 20_000
 TASK_SUBSETS = 200
 EDGES_PER_NODE = 8
+MAX_NODES = 20_000
 
 _SLACK = 1e-6
 _PROBLEM = ["problem"]
@@ -47,7 +49,7 @@ class EdgeProblems:
     subsets: DataFrame
 
     @classmethod
-    def of(cls, nodes: DataFrame, edges: DataFrame, subsets: DataFrame | None = None):
+    def of(cls, nodes: DataFrame, edges: DataFrame, subsets: DataFrame | None = None) -> Self:
         """Select the needed columns; there may be no subsets."""
         if subsets is None:
             subsets = nodes.selectExpr("problem", "array(node) AS members").limit(0)
@@ -64,19 +66,23 @@ class EdgeProblems:
         added as subsets until it is connected; they are listed in ``added``, and ``first_cost`` is
         the cost before that. A problem without any solution fails the job.
         """
-        sizes = union_by_name(self.edges, self.subsets).groupBy("problem")
-        large = sizes.agg(
-            F.expr("max(abs(cost)) AS dearest"),
-            F.expr(f"count(cost) > {TASK_EDGES} OR count(members) > {TASK_SUBSETS} AS is_large"),
+        sizes = aggregate(
+            union_by_name(self.nodes, self.edges, self.subsets),
+            _PROBLEM,
+            dearest="max(abs(cost))",
+            nodes="count(node)",
+            is_large=f"count(cost) > {TASK_EDGES} OR count(members) > {TASK_SUBSETS}",
         )
-        large, found = sized_with(large.where("is_large").drop("is_large"), problems="count(*)")
+        large, found = sized_with(sizes.where("is_large"), problems="count(*)", most="max(nodes)")
+        if found["problems"] and found["most"] > MAX_NODES:
+            raise TooLargeError(f"A single problem has more than {MAX_NODES:,} nodes")
         if not found["problems"]:
             return pinned(self._solved(capacity, connect).drop("prices", "is_met"))
         small = self._filtered(drop_keys, large)._solved(capacity, connect)
         sifted = self._filtered(keep_keys, large)._sifted(large, capacity, connect)
         return pinned(union_by_name(small, *sifted).drop("prices", "is_met"))
 
-    def _filtered(self, rule, problems: DataFrame) -> "EdgeProblems":
+    def _filtered(self, rule: Callable, problems: DataFrame) -> "EdgeProblems":
         tables = (self.nodes, self.edges, self.subsets)
         return EdgeProblems(*(rule(table, problems, _PROBLEM) for table in tables))
 
@@ -84,7 +90,9 @@ class EdgeProblems:
         """Gather each problem, which is of a checked size, and solve it in a task."""
         parts = [
             self.nodes.selectExpr("problem", "struct(node, least, most) AS node"),
-            self.edges.selectExpr("problem", "struct(a, b, cost) AS edge", "DOUBLE(NULL) AS dearest"),
+            self.edges.selectExpr(
+                "problem", "struct(a, b, cost) AS edge", "DOUBLE(NULL) AS dearest"
+            ),
             self.subsets,
             *([] if large is None else [large]),
         ]
@@ -105,7 +113,9 @@ class EdgeProblems:
             edges ARRAY<STRUCT<a: {node}, b: {node}, weight: DOUBLE>>, is_met BOOLEAN,
             prices ARRAY<STRUCT<
                 node: {node}, first_price: DOUBLE, price: DOUBLE, tolls: ARRAY<DOUBLE>>>""")
-        solve = partial(_solve_all, capacity=capacity, connect=connect, schema=to_arrow_schema(schema))
+        solve = partial(
+            _solve_all, capacity=capacity, connect=connect, schema=to_arrow_schema(schema)
+        )
         return packed.mapInArrow(solve, schema)
 
     def _sifted(self, large: DataFrame, capacity: float, connect: bool) -> Iterator[DataFrame]:
@@ -119,21 +129,28 @@ class EdgeProblems:
             unproved = edges.select("problem").union(subsets.select("problem"))
             large, found = sized_with(keep_keys(large, unproved, _PROBLEM), problems="count(*)")
             unmet = "raise_error(concat('Problem ', problem, ' has no solution'))"
-            yield drop_keys(solved, large, _PROBLEM).withColumn("cost", F.expr(f"IF(is_met, cost, {unmet})"))
+            yield drop_keys(solved, large, _PROBLEM).withColumn(
+                "cost", F.expr(f"IF(is_met, cost, {unmet})")
+            )
             if not found["problems"]:
                 return
             whole = self._filtered(keep_keys, large)
-            grown = EdgeProblems(self.nodes, working.edges.union(edges), working.subsets.union(subsets))
+            grown = EdgeProblems(
+                self.nodes, working.edges.union(edges), working.subsets.union(subsets)
+            )
             grown = grown._filtered(keep_keys, large)
             working = EdgeProblems(whole.nodes, pinned(grown.edges), pinned(grown.subsets))
 
     def _improving_edges(self, working: "EdgeProblems", solved: DataFrame) -> DataFrame:
         """The edges outside the working set that cost less than the solution's prices pay."""
-        prices = sized(solved.selectExpr("problem", "explode(prices) AS at").selectExpr("*", "at.node"))
+        prices = sized(
+            solved.selectExpr("problem", "explode(prices) AS at").selectExpr("*", "at.node")
+        )
         priced = self.edges
         for end in ("a", "b"):
             priced = priced.join(prices.toDF("problem", f"at_{end}", end), ["problem", end])
-        tolls = "aggregate(zip_with(at_a.tolls, at_b.tolls, (x, y) -> abs(x - y)), 0D, (s, t) -> s + t)"
+        crossed = "zip_with(at_a.tolls, at_b.tolls, (x, y) -> abs(x - y))"
+        tolls = f"aggregate({crossed}, 0D, (sum, toll) -> sum + toll)"
         paid = f"greatest(at_a.first_price + at_b.first_price, at_a.price + at_b.price + {tolls})"
         gains = priced.selectExpr(*self.edges.columns, f"{paid} - cost AS gain")
         return drop_keys(gains.where(f"gain > {_SLACK}D"), working.edges, ["problem", "a", "b"])
@@ -144,7 +161,9 @@ class EdgeProblems:
         checked = self.subsets.join(sized(solved.select("problem", "edges")), "problem")
         broken = checked.selectExpr("problem", "members", f"{shortfall} AS shortfall")
         broken = broken.where(f"shortfall > {_SLACK}D")
-        return top_k(broken, "shortfall", TASK_SUBSETS, ["members"], _PROBLEM).select(*self.subsets.columns)
+        return top_k(broken, "shortfall", TASK_SUBSETS, ["members"], _PROBLEM).select(
+            *self.subsets.columns
+        )
 
 
 def _best_per_node(edges: DataFrame) -> DataFrame:
@@ -158,7 +177,9 @@ def _solve_all(
     batches: Iterator[pa.RecordBatch], capacity: float, connect: bool, schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = [_solve_one(*problem, capacity, connect) for problem in zip(*batch.columns, strict=True)]
+        rows = [
+            _solve_one(*problem, capacity, connect) for problem in zip(*batch.columns, strict=True)
+        ]
         yield pa.RecordBatch.from_pylist(rows, schema)
 
 
@@ -180,7 +201,9 @@ def _solve_one(
     stand_ins = np.arange(len(names) + 1 if dearest.is_valid else 0)
     penalty = np.full(len(stand_ins), 4 * len(names) * (dearest.as_py() or 0) + 1)
     upper = np.where(cost < 0, np.minimum(most[a], capacity), capacity)
-    program = DualSimplex(np.concatenate([cost, penalty]), np.concatenate([upper, penalty + np.inf]))
+    program = DualSimplex(
+        np.concatenate([cost, penalty]), np.concatenate([upper, penalty + np.inf])
+    )
     rows = np.concatenate([a, b, stand_ins[:-1]])
     columns = np.concatenate([places, places, count + stand_ins[:-1]])
     program.add_rows(rows, columns, np.ones(len(rows)), least, most)

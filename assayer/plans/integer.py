@@ -28,7 +28,8 @@ _FOUND = "model_id BIGINT, objective DOUBLE, low ARRAY<BIGINT>, high ARRAY<BIGIN
 
 def best_integer_plans(dense: DataFrame) -> DataFrame:
     """All feasible ``plan``s within the variables' limits that tie for the best ``objective``."""
-    models, schema = dense.select("model_id", "matrix", "rhs", "profits"), StructType.fromDDL(_FOUND)
+    models = dense.select("model_id", "matrix", "rhs", "profits")
+    schema = StructType.fromDDL(_FOUND)
     search = partial(_search_boxes, schema=to_arrow_schema(schema))
     boxes = dense.selectExpr(
         *models.columns,
@@ -44,7 +45,9 @@ def best_integer_plans(dense: DataFrame) -> DataFrame:
         best = sized(plans.groupBy("model_id").agg(F.expr("max(objective) AS best")))
         plans = plans.join(best, "model_id").where(f"best - objective < {TOLERANCE}D").drop("best")
         if not left["boxes"]:
-            return plans.selectExpr("model_id", "low AS plan", f"{denoised('objective')} AS objective")
+            return plans.selectExpr(
+                "model_id", "low AS plan", f"{denoised('objective')} AS objective"
+            )
         unsearched = found.where("high IS NOT NULL").join(best, "model_id", "left")
         boxes = unsearched.join(models, "model_id").repartition(task_count(dense.sparkSession))
 
@@ -71,7 +74,9 @@ def _search(box: dict) -> list[dict]:
             best = max(best, earned.max())
             tied = np.flatnonzero(earned > best - TOLERANCE)
             values = low + tied[:, None] // (sizes.cumprod() // sizes) % sizes
-            plans += ({"objective": earned[i], "low": at} for i, at in zip(tied, values, strict=True))
+            plans += (
+                {"objective": earned[i], "low": at} for i, at in zip(tied, values, strict=True)
+            )
             continue
         relaxed = _relaxed_plan(matrix, room, profits, high - low)
         if relaxed is not None and profits @ (low + relaxed) > best - 2 * TOLERANCE:

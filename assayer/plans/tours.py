@@ -70,13 +70,19 @@ def lower_bounds(arcs: DataFrame, stops: DataFrame) -> DataFrame:
     edges = _edges(arcs)
     ends = edges.selectExpr("*", "explode(array(a, b)) AS city", "-dist AS shortness")
     shortest = top_k(ends, "shortness", 2, ["a", "b"], [*GRAPH, "city"])
-    cities = pinned(shortest.groupBy(*GRAPH, "city").agg(F.expr("IF(count(*) = 2, sum(dist), NULL) AS two")))
-    graphs = _graphs(edges, cities, "IF(count(two) = count(*), sum(two) / 2, NULL) AS two_edge_bound")
+    cities = pinned(
+        shortest.groupBy(*GRAPH, "city").agg(F.expr("IF(count(*) = 2, sum(dist), NULL) AS two"))
+    )
+    graphs = _graphs(
+        edges, cities, "IF(count(two) = count(*), sum(two) / 2, NULL) AS two_edge_bound"
+    )
 
     complete = graphs.where("is_complete")
     cities = keep_keys(cities.drop("two"), complete, GRAPH)
     members = F.expr("sort_array(collect_list(city)) AS members")
-    subsets = proper_subsets(stops, cities).groupBy(F.expr("graph_id AS problem"), "list_id").agg(members)
+    subsets = proper_subsets(stops, cities).groupBy(
+        F.expr("graph_id AS problem"), "list_id"
+    ).agg(members)
     relaxed = _relaxation(cities, keep_keys(edges, complete, GRAPH), subsets).solve(capacity=1)
     rounded = relaxed.selectExpr("problem AS graph_id", "ceil(cost * (1 - 1e-9) - 1e-6) AS relaxed")
     return graphs.join(rounded, GRAPH, "left").selectExpr(
@@ -89,7 +95,7 @@ def lower_bounds(arcs: DataFrame, stops: DataFrame) -> DataFrame:
 
 
 def eliminate_subtours(arcs: DataFrame) -> DataFrame:
-    """For each complete graph: relax, forbid the solution's islands, and repeat until it has one."""
+    """For each complete graph: relax, forbid the solution's islands, and repeat until connected."""
     edges = _edges(arcs)
     cities = pinned(edges.selectExpr("graph_id", "explode(array(a, b)) AS city").distinct())
     complete = _graphs(edges, cities).where("is_complete")
@@ -118,7 +124,7 @@ def tour_gaps(lengths: DataFrame, bounds: DataFrame) -> DataFrame:
 
 
 def _legs(stops: DataFrame) -> DataFrame:
-    """Each stop (``src``) with the next (``dst``). No window spans more than a stretch of a tour."""
+    """Each stop (``src``) with the next (``dst``). No window spans a whole long tour."""
     placed = stops.where("list_kind = 'tour'").selectExpr(
         "*", f"shiftright(stop_no, {STRETCH_BITS}) AS stretch"
     )
@@ -133,7 +139,10 @@ def _legs(stops: DataFrame) -> DataFrame:
     )
     in_order = "OVER (PARTITION BY list_id ORDER BY stretch)"
     between = stretches.selectExpr(
-        "list_id", "graph_id", "src", f"coalesce(lead(entry) {in_order}, first(entry) {in_order}) AS dst"
+        "list_id",
+        "graph_id",
+        "src",
+        f"coalesce(lead(entry) {in_order}, first(entry) {in_order}) AS dst",
     )
     return within.where("dst IS NOT NULL").union(between)
 
@@ -154,7 +163,9 @@ def _graphs(edges: DataFrame, cities: DataFrame, *measures: str) -> DataFrame:
     return sized(derive(_city_counts(cities, *measures).join(arcs, GRAPH), is_complete=is_complete))
 
 
-def _relaxation(cities: DataFrame, edges: DataFrame, subsets: DataFrame | None = None) -> EdgeProblems:
+def _relaxation(
+    cities: DataFrame, edges: DataFrame, subsets: DataFrame | None = None
+) -> EdgeProblems:
     return EdgeProblems.of(
         cities.selectExpr("graph_id AS problem", "city AS node", "2 AS least", "2 AS most"),
         edges.selectExpr("graph_id AS problem", "a", "b", "dist AS cost"),

@@ -83,7 +83,7 @@ class Networks:
     def least_cost_flows(self) -> DataFrame:
         """Every lane with the whole units ``shipped`` in a cheapest plan, and their ``lane_cost``.
 
-        Each sink receives its quantity and no source exceeds its own. All networks must be solvable.
+        Each sink gets its quantity and no source exceeds its own. All networks must be solvable.
         """
         nodes = self.sites.selectExpr(
             "network_id AS problem",
@@ -91,7 +91,9 @@ class Networks:
             "IF(site_kind = 'sink', quantity, 0) AS least",
             "quantity AS most",
         )
-        edges = self.lanes.selectExpr("network_id AS problem", "src AS a", "dst AS b", "unit_cost AS cost")
+        edges = self.lanes.selectExpr(
+            "network_id AS problem", "src AS a", "dst AS b", "unit_cost AS cost"
+        )
         used = EdgeProblems.of(nodes, edges).solve().selectExpr("problem", "inline(edges)")
         shipments = used.selectExpr(
             "problem AS network_id", "a AS src", "b AS dst", "BIGINT(rint(weight)) AS units"

@@ -60,7 +60,9 @@ def infer_types(texts: DataFrame) -> T.StructType:
         for c in quoted_all(texts.columns)
     ]
     found = zip(texts.columns, texts.selectExpr(*widest).first(), strict=True)
-    return T.StructType([T.StructField(c, kinds[-1 if kind is None else kind]) for c, kind in found])
+    return T.StructType(
+        [T.StructField(c, kinds[-1 if kind is None else kind]) for c, kind in found]
+    )
 
 
 def parse_lines(
@@ -102,8 +104,8 @@ def parse_lines(
             faults[reason] = f"{quoted(field.name)} NOT RLIKE {sql_literal(pattern)}"
     if strict:
         faults = {
-            reason: f"IF({test}, raise_error(concat_ws(': ', {sql_literal(reason)}, {line})), FALSE)"
-            for reason, test in faults.items()
+            why: f"IF({test}, raise_error(concat_ws(': ', {sql_literal(why)}, {line})), FALSE)"
+            for why, test in faults.items()
         }
     valid, quarantined = screen_rows(split, faults)
     kept = quoted_all(name for name in lines.columns if name != text)

@@ -7,8 +7,10 @@ from pyspark.errors import SparkRuntimeException
 
 from assayer.__main__ import main
 from assayer.jobs.catalog import find_jobs
+from assayer.jobs.statements import load_statements
 from assayer.jobs.store.reports import line_range
 from assayer.sources.tables import read_table
+from tests.support import duckdb_views
 
 JOBS = find_jobs()
 
@@ -42,6 +44,13 @@ def test_approximate_quartiles_are_within_their_rank_error(spark, awkward_tables
             assert (values < quartile).sum() <= share * row.n <= (values <= quartile).sum()
 
 
+def test_feature_importance_starts_from_the_test_accuracy(spark, medium_tables):
+    ranks = JOBS["census_feature_importance"](spark, medium_tables).toPandas().sort_values("place")
+    metrics = duckdb_views(medium_tables).sql(load_statements()["census_income_metrics"]).df()
+    assert ranks.accuracy.tolist() == pytest.approx([metrics.set_index("laplace").accuracy[1]] * 11)
+    assert ranks.accuracy_drop.is_monotonic_decreasing and ranks.accuracy_drop.iloc[0] > 0.01
+
+
 def test_a_range_of_lines_agrees_with_the_numbering(spark, small_tables, tmp_path):
     numbered = JOBS["store_numbered_lines"](spark, small_tables, str(tmp_path)).toPandas()
     in_order = numbered.sort_values("row_no").row_id.tolist()

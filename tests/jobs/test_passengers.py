@@ -11,6 +11,8 @@ import pytest
 from assayer.jobs.passengers import ages, assessment, predictions, reports, splits, study
 from assayer.jobs.passengers.features import MODEL_FEATURES, NUMERIC_FEATURES
 from assayer.jobs.statements import load_statements
+from assayer.operators.columns import derive
+from assayer.sources.tables import read_table
 from tests.support import duckdb_views
 
 
@@ -45,7 +47,9 @@ def assert_filed(folder, predicted, people):
 
 
 def indicators(rows, categories):
-    return pd.get_dummies(rows[categories].astype(str), prefix_sep="=", drop_first=True, dtype=float)
+    return pd.get_dummies(
+        rows[categories].astype(str), prefix_sep="=", drop_first=True, dtype=float
+    )
 
 
 def logit_fit(terms, labels):
@@ -68,6 +72,25 @@ def test_family_residuals_sum_to_the_test_statistic(spark, small_tables):
     assert cells.p_value.to_numpy() == pytest.approx(math.exp(-statistic / 2))
 
 
+def test_titles_are_lumped_before_they_are_tested(spark, medium_tables, people):
+    labelled = people.dropna(subset="survived")
+    is_common = labelled.groupby("raw_title").raw_title.transform("size") >= 10
+    counts = pd.crosstab(labelled.raw_title.where(is_common, "rare"), labelled.survived).to_numpy()
+    expected = np.outer(counts.sum(axis=1), counts.sum(axis=0)) / counts.sum()
+    result = reports.passenger_title_survival_test(spark, medium_tables).first()
+    assert result == pytest.approx(
+        (((counts - expected) ** 2 / expected).sum(), len(counts) - 1, 0)
+    )
+
+
+def test_a_fare_that_cannot_be_filled_leaves_no_coefficients(spark, small_tables, tmp_path):
+    rows = read_table(spark, small_tables, "passengers")
+    without_fares = derive(rows, fare="IF(pclass = 3 AND embarked = 'S', NULL, fare)")
+    without_fares.write.parquet(f"{tmp_path}/passengers.parquet")
+    assert ages.passenger_age_regression(spark, str(tmp_path)).isEmpty()
+    assert assessment.passenger_logit_coefficients(spark, str(tmp_path)).isEmpty()
+
+
 def test_age_regression_and_its_fill_match_least_squares(spark, medium_tables, people, features):
     terms = indicators(features, ["pclass", "title"]).assign(
         intercept=1.0, total_family=people.total_family, fare_per_head=features.fare_per_head
@@ -79,14 +102,18 @@ def test_age_regression_and_its_fill_match_least_squares(spark, medium_tables, p
     assert sorted(table.index) == sorted(terms.columns)
     assert table.estimate[terms.columns].to_numpy() == pytest.approx(weights)
     assert table.std_error[terms.columns].to_numpy() == pytest.approx(errors**0.5)
-    assert table.r_squared.iloc[0] == pytest.approx(1 - residual / len(known) / people.age.var(ddof=0))
+    assert table.r_squared.iloc[0] == pytest.approx(
+        1 - residual / len(known) / people.age.var(ddof=0)
+    )
     filled = by_id(ages.passenger_age_regression_fill(spark, medium_tables))
     assert filled.age.to_numpy() == pytest.approx(people.age.fillna(terms @ weights))
 
 
 def test_ages_come_from_the_five_nearest_donors(spark, medium_tables, people):
     completions = ages.passenger_age_chained_fill(spark, medium_tables).toPandas()
-    assert completions.imputation.value_counts().to_dict() == dict.fromkeys(range(1, 6), len(people))
+    assert completions.imputation.value_counts().to_dict() == dict.fromkeys(
+        range(1, 6), len(people)
+    )
     for _, rows in completions.set_index("passenger_id").groupby("imputation"):
         donors, gaps = rows[~rows.was_missing], rows[rows.was_missing]
         assert donors.age.sort_index().equals(people.age.dropna())
@@ -96,13 +123,18 @@ def test_ages_come_from_the_five_nearest_donors(spark, medium_tables, people):
         chosen = abs(gaps.predicted_age - donors.predicted_age[gaps.donor_id].to_numpy())
         assert (chosen <= np.partition(distances, 4)[:, 4]).all()
         assert gaps.groupby("predicted_age").donor_id.nunique().max() > 5
-    fills = completions[completions.was_missing].pivot(index="passenger_id", columns="imputation").age
+    fills = completions[completions.was_missing].pivot(
+        index="passenger_id", columns="imputation"
+    ).age
     assert min((fills[a] != fills[b]).mean() for a, b in combinations(fills, 2)) > 0.5
 
 
 def test_stratified_split_and_repeated_folds_keep_class_shares(spark, medium_tables):
-    for _, rows in splits.passenger_stratified_split(spark, medium_tables).toPandas().groupby("survived"):
-        assert {(rows.split == "train").sum()} == set(rows.class_train_rows) == {(7 * len(rows) + 5) // 10}
+    split = splits.passenger_stratified_split(spark, medium_tables).toPandas()
+    for _, rows in split.groupby("survived"):
+        assert {(rows.split == "train").sum()} == set(rows.class_train_rows) == {
+            (7 * len(rows) + 5) // 10
+        }
     folds = splits.passenger_repeated_folds(spark, medium_tables).toPandas()
     sizes = pd.crosstab([folds.repeat_no, folds.survived], folds.fold)
     assert sizes.shape == (20, 10)
@@ -122,14 +154,17 @@ def test_logit_coefficients_match_maximum_likelihood(spark, medium_tables, featu
     deviance = 2 * (np.logaddexp(0, terms @ weights) - rows.survived * (terms @ weights)).sum()
     assert table.estimate.to_numpy() == pytest.approx(weights)
     assert table.std_error.to_numpy() == pytest.approx(errors)
-    assert table.p_value.to_numpy() == pytest.approx([math.erfc(abs(z) / 2**0.5) for z in table.z_value])
+    assert table.p_value.to_numpy() == pytest.approx(
+        [math.erfc(abs(z) / 2**0.5) for z in table.z_value]
+    )
     assert table.aic.to_numpy() == pytest.approx(deviance + 2 * len(weights))
     assert table.dropna().sort_values("place").z_value.abs().is_monotonic_decreasing
 
 
 def test_logit_predictions_come_from_the_train_rows(spark, medium_tables, people, tmp_path):
     scored = by_id(predictions.passenger_logit_predictions(spark, medium_tables, str(tmp_path)))
-    terms = stated(medium_tables, "passenger_coded_features").pivot(columns="feature").code.assign(one=1)
+    codes = stated(medium_tables, "passenger_coded_features").pivot(columns="feature").code
+    terms = codes.assign(intercept=1)
     train = scored.split == "train"
     weights, _ = logit_fit(terms[train].to_numpy(), people.survived[train].to_numpy())
     assert scored.log_odds.to_numpy() == pytest.approx(terms @ weights, abs=1e-7)
@@ -147,7 +182,9 @@ def test_tuned_tree_reports_its_leaves_train_shares(spark, medium_tables, people
 
 
 def test_every_passenger_meets_exactly_one_tree_rule(spark, awkward_tables):
-    labelled = duckdb.from_df(stated(awkward_tables, "passenger_features").dropna(subset="survived"))
+    labelled = duckdb.from_df(
+        stated(awkward_tables, "passenger_features").dropna(subset="survived")
+    )
     leaves = assessment.passenger_tree_rules(spark, awkward_tables).collect()
     for leaf in leaves:
         counted = labelled.filter(leaf.leaf_rule).aggregate("count(*), sum(survived)").fetchall()
@@ -159,7 +196,8 @@ def test_every_passenger_meets_exactly_one_tree_rule(spark, awkward_tables):
 
 def test_forest_treats_equal_passengers_equally(spark, medium_tables, people, features, tmp_path):
     scored = by_id(predictions.passenger_forest_predictions(spark, medium_tables, str(tmp_path)))
-    assert scored.probability.groupby([features[x] for x in MODEL_FEATURES.names]).nunique().max() == 1
+    alike = scored.probability.groupby([features[name] for name in MODEL_FEATURES.names])
+    assert alike.nunique().max() == 1
     assert gain_over_majority(scored.predicted[scored.labelled], people) > 0.15
     assert np.ptp(scored.groupby("labelled").probability.mean()) < 0.05
     assert_filed(tmp_path / "predictions", scored.predicted, people)
@@ -172,12 +210,14 @@ def test_out_of_bag_votes_cover_every_passenger(spark, medium_tables, people):
 
 
 def test_sex_or_title_matters_most_and_a_free_ticket_least(spark, medium_tables):
-    ranks = assessment.passenger_forest_importance(spark, medium_tables).toPandas().set_index("feature")
+    ranks = assessment.passenger_forest_importance(spark, medium_tables).toPandas()
+    ranks = ranks.set_index("feature")
     assert ranks.gini_share.sum() == pytest.approx(1)
     assert ranks.loc[["sex", "title"], ["gini_place", "drop_place"]].min().max() <= 2
     assert ranks.gini_share["pay_no_fare"] < 0.02
     assert abs(ranks.accuracy_drop["pay_no_fare"]) < 0.01
-    runs = assessment.passenger_shadow_selection(spark, medium_tables).toPandas().set_index("feature")
+    runs = assessment.passenger_shadow_selection(spark, medium_tables).toPandas()
+    runs = runs.set_index("feature")
     assert runs.loc["sex", ["runs", "hits", "decision"]].tolist() == [10, 10, "confirmed"]
     assert runs.decision["pay_no_fare"] == "rejected"
 

@@ -35,7 +35,8 @@ TRAINERS = {
 
 
 def valid_accuracy(model, rows, label):
-    return accuracy(model.transform(rows.where("split = 'valid'")), label, "predicted").first().accuracy
+    scored = model.transform(rows.where("split = 'valid'"))
+    return accuracy(scored, label, "predicted").first().accuracy
 
 
 @pytest.mark.parametrize("name", TRAINERS)
@@ -53,7 +54,9 @@ def test_other_labels_than_0_and_1_fail(planted):
 
 def test_a_kernel_learns_a_ring_and_survives_storage(spark, planted):
     model = svm_rbf(planted.where("split = 'train'"), "ring", PLANE, c=1.0, gamma=2.0)
-    assert valid_accuracy(KernelClassifier.from_table(model.to_table(spark)), planted, "ring") > 0.96
+    assert valid_accuracy(
+        KernelClassifier.from_table(model.to_table(spark)), planted, "ring"
+    ) > 0.96
 
 
 def test_every_network_solver_learns_a_ring_across_blocks(spark, planted, monkeypatch):
@@ -83,14 +86,17 @@ def test_exact_fits_do_not_depend_on_the_blocks(spark, planted, request):
     assert fitted() == (pytest.approx(weights), rules)
 
 
-@pytest.mark.parametrize("change", [{"y": "INT(x > 0)"}, {"noise": "2 * x"}, {"y": "y * INT(kind <> 'c')"}])
+@pytest.mark.parametrize(
+    "change", [{"y": "INT(x > 0)"}, {"noise": "2 * x"}, {"y": "y * INT(kind <> 'c')"}]
+)
 def test_a_logit_without_a_unique_finite_fit_has_no_table(spark, planted, change):
     logit = linear.logistic_regression(derive(planted, **change), "y", FEATURES, "none")
     assert logit.summary(spark).isEmpty()
 
 
 def test_a_trees_first_split_is_the_best_scored_one(spark, planted):
-    coarse, numbers = derive(planted, x="round(x, 1)", noise="round(noise, 1)"), FEATURES.without({"kind"})
+    coarse = derive(planted, x="round(x, 1)", noise="round(noise, 1)")
+    numbers = FEATURES.without({"kind"})
     best = split_scores(coarse, "y", numbers).orderBy("gini").first()
     rules = decision_tree(coarse, "y", numbers, Growth(1)).rules(spark)
     assert rows_of(rules, "leaf_rule") == [(f"x <= {best.threshold}",), (f"x > {best.threshold}",)]
@@ -110,7 +116,9 @@ def test_shared_passes_score_like_separate_fits(planted):
     separate = cross_validate(
         partial(linear.logistic_regression, label="y", features=FEATURES), rows, "y", 4
     )
-    assert (linear.tune_logistic(rows, "y", FEATURES, ["l2"], 4).scores.correct == separate.correct).all()
+    assert (
+        linear.tune_logistic(rows, "y", FEATURES, ["l2"], 4).scores.correct == separate.correct
+    ).all()
 
     def tree(train, min_gain):
         return decision_tree(train, "y", FEATURES, Growth(3, min_gain=min_gain))
@@ -132,9 +140,13 @@ def test_searches_prefer_what_fits(planted):
 def test_noise_is_found_unimportant(spark, planted):
     runs = shadow_selection(planted, "y", FEATURES, "id", trees=10, growth=Growth(3))
     assert rows_of(runs, "feature", "selected") == [("kind", True), ("noise", False), ("x", True)]
-    votes = out_of_bag(planted, "y", FEATURES, "id", 3, Growth(3, tried_features=3), shuffle_features=True)
+    votes = out_of_bag(
+        planted, "y", FEATURES, "id", 3, Growth(3, tried_features=3), shuffle_features=True
+    )
     assert 0.2 < votes.counts[0, :, 2].sum() / 3000 < 0.3
     model = naive_bayes(planted, "y", FEATURES)
-    for ranks in (votes.importance(spark), permutation_importance(model, planted, "y", FEATURES.names, "id")):
+    for ranks in (
+        votes.importance(spark), permutation_importance(model, planted, "y", FEATURES.names, "id")
+    ):
         drops = dict(rows_of(ranks, "feature", "accuracy_drop"))
         assert abs(drops["noise"]) < 0.01 < 0.1 < min(drops["x"], drops["kind"])

@@ -45,7 +45,9 @@ def test_a_value_on_the_fence_is_not_an_outlier(table):
     values = [-2.1, -2, 1, 1, 2, 3, 3, 6, 6.1, None, NAN]
     rows = table("id INT, x DOUBLE, y INT", [(i, x, int(i == 0)) for i, x in enumerate(values)])
     flagged = outliers.flag_outliers(rows, ["x", "y"])
-    assert rows_of(flagged.where("extreme_columns > 0"), "id", "extreme_columns") == [(0, 2), (8, 1)]
+    assert rows_of(flagged.where("extreme_columns > 0"), "id", "extreme_columns") == [
+        (0, 2), (8, 1)
+    ]
     assert outliers.drop_outliers(rows, ["x", "y"], tolerated=1).count() == 10
 
 
@@ -71,5 +73,7 @@ def test_given_codes_and_rare_levels(gaps):
 def test_scales_come_from_the_fitted_rows(table):
     rows = table("x INT, flat INT", [(0, 1), (2, 1), (4, 1), (8, 2)])
     train = rows.where("x < 8")
-    assert_same_rows(encode.zscore(rows, rows.columns, train).collect(), [(z, None) for z in (-1, 0, 1, 3)])
+    assert_same_rows(
+        encode.zscore(rows, rows.columns, train).collect(), [(z, None) for z in (-1, 0, 1, 3)]
+    )
     assert rows_of(encode.minmax(rows, rows.columns, train)) == [(z, None) for z in (0, 0.5, 1, 2)]

@@ -9,14 +9,17 @@ from tests.support import NAN, rows_of
 
 @pytest.fixture
 def items(table):
-    return table("id INT, `unit price` DOUBLE, `a.b` STRING", [(1, 2.9, "x"), (2, NAN, None), (3, None, "x")])
+    return table(
+        "id INT, `unit price` DOUBLE, `a.b` STRING", [(1, 2.9, "x"), (2, NAN, None), (3, None, "x")]
+    )
 
 
 def test_selecting_and_dropping_columns(items):
     assert columns.select_columns(items, {2: "kind", "id": "key"}).columns == ["kind", "key"]
     assert columns.select_by_type(items, "numeric", exclude=["id"]).columns == ["unit price"]
     assert columns.select_by_type(items, "categorical").columns == ["a.b"]
-    assert columns.drop_columns(items, ["a.b", "typo"], missing_ok=True).columns == items.columns[:2]
+    lenient = columns.drop_columns(items, ["a.b", "typo"], missing_ok=True)
+    assert lenient.columns == ["id", "unit price"]
     with pytest.raises(KeyError, match="typo"):
         columns.drop_columns(items, ["typo"])
 
@@ -32,7 +35,9 @@ def test_filters_know_about_null_and_nan(items):
 
 
 def test_updates_and_casts(items):
-    updated = columns.update_where(columns.update_where(items, "a.b", "id = 2", "y"), "new", "id = 1", 7)
+    updated = columns.update_where(
+        columns.update_where(items, "a.b", "id = 2", "y"), "new", "id = 1", 7
+    )
     assert rows_of(columns.cast_columns(updated, {"unit price": "INT"})) == [
         (1, 2, "x", 7),
         (2, None, "y", None),
@@ -59,7 +64,9 @@ def test_joins_by_key(items, table):
 
 
 def test_group_totals_treat_null_as_a_key(items):
-    assert rows_of(joins.with_group_totals(items, ["a.b"], ids="sum(id)"), "ids") == [(2,), (4,), (4,)]
+    assert rows_of(joins.with_group_totals(items, ["a.b"], ids="sum(id)"), "ids") == [
+        (2,), (4,), (4,)
+    ]
     assert rows_of(joins.with_group_totals(items, [], ids="sum(id)"), "ids") == [(6,)] * 3
 
 

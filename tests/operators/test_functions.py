@@ -46,7 +46,9 @@ def test_pieces_of_names(applied):
     names = ["Oak, Mr. A", "A, B, the Countess. C", "Plain", " x ,y", None]
     titles = ["Mr", "the Countess", "Plain", " x ,y", None]
     assert applied(strings.extract_title("a.b"), "STRING", names) == titles
-    assert applied(strings.split_token("a.b", "[,.]", 1), "STRING", names) == ["Mr", "B", None, "y", None]
+    assert applied(strings.split_token("a.b", "[,.]", 1), "STRING", names) == [
+        "Mr", "B", None, "y", None
+    ]
     assert applied(strings.first_char("a.b", "U"), "STRING", ["C1", "", None]) == ["C", "U", "U"]
     assert applied(strings.concat_key(["a.b", F.lit(2)]), "STRING", ["x", None]) == ["x_2", "NA_2"]
 
@@ -55,7 +57,9 @@ def test_recoding_is_case_sensitive_and_keeps_the_rest(applied):
     texts = ["a.", "a.a.", "ab", "A.", None]
     rules = {"a.": "X", "a": "Y"}
     assert applied(levels.recode("a.b", rules), "STRING", texts) == ["X", *texts[1:]]
-    assert applied(levels.recode_prefix("a.b", rules), "STRING", texts) == ["X", "Xa.", "Yb", "A.", None]
+    assert applied(levels.recode_prefix("a.b", rules), "STRING", texts) == [
+        "X", "Xa.", "Yb", "A.", None
+    ]
     assert applied(levels.recode_prefix("a.b", {}), "STRING", texts) == texts
     in_turn = strings.regex_recode("a.b", [("^a", "b"), ("b+", "c")])
     assert applied(in_turn, "STRING", texts) == ["c.", "c.a.", "c", "A.", None]
@@ -70,7 +74,9 @@ def test_bins_on_their_edges(applied, closed, expected):
 
 def test_halves_round_to_even(applied):
     assert applied(levels.round_half_even("a.b"), "DOUBLE", [0.5, 1.5, 2.5]) == [0, 2, 2]
-    labels = applied(levels.score_to_label("a.b", ["no", "yes"]), "DOUBLE", [-3, 1.49, 1.5, 9, None])
+    labels = applied(
+        levels.score_to_label("a.b", ["no", "yes"]), "DOUBLE", [-3, 1.49, 1.5, 9, None]
+    )
     assert labels == ["no", "no", "yes", "yes", None]
 
 
@@ -82,14 +88,18 @@ def test_cleaning_takes_the_longest_stop_word_that_stands_alone(applied):
 
 
 def test_tails_match_numeric_integration(table, applied):
-    cases = [(x, dof) for x in (0.001, 0.7, 3.84, 7.9, 8.1, 30, 200) for dof in (1, 2, 3, 4, 9, 180)]
+    cases = [
+        (x, dof) for x in (0.001, 0.7, 3.84, 7.9, 8.1, 30, 200) for dof in (1, 2, 3, 4, 9, 180)
+    ]
     rows = table("x DOUBLE, dof INT", cases).withColumn("p", chi_square_tail("x", "dof"))
     for x, dof, tail in rows.collect():
         at = np.geomspace(x, 2000, 200_000)
         density = np.exp((dof / 2 - 1) * np.log(at / 2) - at / 2 - math.lgamma(dof / 2)) / 2
         assert tail == pytest.approx(np.trapezoid(density, at), rel=1e-5)
     ends = table("x DOUBLE, dof INT", [(0, 1), (0, 4), (1e9, 3), (1, 0), (None, 1)])
-    assert [row[0] for row in ends.select(chi_square_tail("x", "dof")).collect()] == [1, 1, 0, None, None]
+    assert [row[0] for row in ends.select(chi_square_tail("x", "dof")).collect()] == [
+        1, 1, 0, None, None
+    ]
     z = [0, -1.96, 2.82, 2.84, 6]
     tails = applied(normal_two_sided_tail("a.b"), "DOUBLE", z)
     assert tails == pytest.approx([math.erfc(abs(value) / 2**0.5) for value in z], rel=1e-11)

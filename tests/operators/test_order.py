@@ -14,7 +14,9 @@ from tests.support import NAN, rows_of
 
 @pytest.fixture
 def people(spark):
-    return spark.range(1003).selectExpr("id * 7 AS id", "IF(id < 3, NULL, INT(id % 10 < 3)) AS label")
+    return spark.range(1003).selectExpr(
+        "id * 7 AS id", "IF(id < 3, NULL, INT(id % 10 < 3)) AS label"
+    )
 
 
 @pytest.mark.parametrize("gathered", [2, quantiles.GATHERED_VALUES])
@@ -39,23 +41,29 @@ def test_quantiles_are_exact_however_many_scans_they_take(table, monkeypatch, ga
 
 def test_ranks_are_exact_for_integers_beyond_double_precision(spark):
     ids = spark.range(5000).selectExpr(f"explode(array({2**63 - 1} - id, {-(2**63)} + id)) AS id")
-    picked = quantiles.values_at_ranks(ids, "id", ["0", "1", "1234", "n - 77", "n", "n + 1"]).first().picked
+    ranks = ["0", "1", "1234", "n - 77", "n", "n + 1"]
+    picked = quantiles.values_at_ranks(ids, "id", ranks).first().picked
     assert picked == [None, -(2**63), -(2**63) + 1233, 2**63 - 78, 2**63 - 1, None]
 
 
 def test_numbers_and_totals_run_through_a_group_that_spans_partitions(spark, many_partitions):
     rows = spark.range(3000).selectExpr(
-        "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 7 > 0 THEN id % 50 END AS g", "hash(id) AS t", "id % 5 AS x"
+        "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 7 > 0 THEN id % 50 END AS g",
+        "hash(id) AS t",
+        "id % 5 AS x",
     )
     numbered = ranking.with_row_number(rows, [F.desc("t")])
-    found = ranking.with_running_totals(numbered, ["t"], ["g"], total="x").toPandas().sort_values("t")
+    summed = ranking.with_running_totals(numbered, ["t"], ["g"], total="x")
+    found = summed.toPandas().sort_values("t")
     assert found.row_no.tolist() == list(range(3000, 0, -1))
     assert found.total.equals(found.groupby("g", dropna=False).x.cumsum())
 
 
 def test_copies_of_one_row_are_numbered_by_several_tasks(spark, many_partitions):
     copies = spark.range(4000, numPartitions=8).selectExpr("IF(id < 4000, 1, id) AS t")
-    numbered = ranking.with_row_number(copies, ["t"]).withColumn("task", F.spark_partition_id()).toPandas()
+    numbered = ranking.with_row_number(copies, ["t"]).withColumn(
+        "task", F.spark_partition_id()
+    ).toPandas()
     assert sorted(numbered.row_no) == list(range(1, 4001))
     assert numbered.task.value_counts().max() <= 1000
 
@@ -63,7 +71,9 @@ def test_copies_of_one_row_are_numbered_by_several_tasks(spark, many_partitions)
 @pytest.mark.parametrize("k", [3, 1100])
 @pytest.mark.parametrize("by", [[], ["g"]])
 def test_top_rows(spark, k, by):
-    rows = spark.range(3000).selectExpr("id", "id % 2 AS g", "IF(id = 5, DOUBLE('nan'), id % 40) AS x")
+    rows = spark.range(3000).selectExpr(
+        "id", "id % 2 AS g", "IF(id = 5, DOUBLE('nan'), id % 40) AS x"
+    )
     ordered = rows.toPandas().dropna().sort_values(["x", "id"], ascending=[False, True])
     ordered["place"] = ordered.groupby(by or (lambda _: 0)).cumcount() + 1
     expected = ordered[ordered.place <= k][["id", "place"]].itertuples(index=False)
@@ -72,7 +82,8 @@ def test_top_rows(spark, k, by):
 
 def test_ordered_split_and_folds_follow_the_key(people):
     split = sampling.ordered_split(people, "id", Fraction(2, 3), among="label IS NOT NULL")
-    assert [s for _, s in rows_of(split, "id", "split")] == [None] * 3 + ["train"] * 666 + ["test"] * 334
+    sides = [side for _, side in rows_of(split, "id", "split")]
+    assert sides == [None] * 3 + ["train"] * 666 + ["test"] * 334
     folds = [fold for _, fold in rows_of(sampling.contiguous_folds(people, "id", 5), "id", "fold")]
     assert folds == np.repeat([1, 2, 3, 4, 5], [201, 201, 201, 200, 200]).tolist()
     assert rows_of(sampling.ordered_split(people.limit(1), "id", 0.5), "split") == [("test",)]
@@ -83,14 +94,19 @@ def test_random_draws_have_exact_sizes_and_ignore_the_layout(people):
         return rows_of(sampling.random_split(rows, "id", 0.2, seed), "id", "split")
 
     assert Counter(split for _, split in drawn(people, 1)) == {"train": 802, "test": 201}
-    assert drawn(people, 1) == drawn(people.orderBy(F.desc("id")).repartition(5), 1) != drawn(people, 2)
-    assert Counter(rows_of(sampling.undersample(people, "label", "id", 1), "label")) == {(0,): 300, (1,): 300}
+    rearranged = people.orderBy(F.desc("id")).repartition(5)
+    assert drawn(people, 1) == drawn(rearranged, 1) != drawn(people, 2)
+    assert Counter(rows_of(sampling.undersample(people, "label", "id", 1), "label")) == {
+        (0,): 300, (1,): 300
+    }
     halves = sampling.stratified_split(people, "label", "id", 0.125, 1).where("split = 'train'")
     assert Counter(rows_of(halves, "label")) == {(0,): 88, (1,): 38}
 
 
 def test_folds_of_a_class_smaller_than_their_number(people):
-    folded = sampling.stratified_folds(people.where("id < 140"), "label", "id", 5, 1, repeats=2).toPandas()
+    folded = sampling.stratified_folds(
+        people.where("id < 140"), "label", "id", 5, 1, repeats=2
+    ).toPandas()
     for repeat in (0, 1):
         sizes = pd.crosstab(folded.label, folded.folds.str[repeat]).to_numpy().tolist()
         assert sizes == [[3, 3, 3, 3, 2], [1, 1, 1, 0, 0]]

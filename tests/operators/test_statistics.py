@@ -46,7 +46,9 @@ def test_constant_and_empty_columns(odd):
         ("gone", 0, *[None] * 7),
     ]
     matrix = correlation.corr_matrix(odd, ["x", "flat", "gone"]).where("column_a = 'x'")
-    assert rows_of(matrix, "column_b", "n", "r") == [("flat", 5, None), ("gone", 0, None), ("x", 5, 1)]
+    assert rows_of(matrix, "column_b", "n", "r") == [
+        ("flat", 5, None), ("gone", 0, None), ("x", 5, 1)
+    ]
 
 
 @pytest.mark.parametrize(
@@ -86,11 +88,16 @@ def test_metrics_known_answers(repeated):
 
 def test_metrics_with_a_class_that_is_never_predicted(repeated):
     rows = repeated({(0, 0): 3, (1, 0): 1, (None, 1): 5})
-    cells = rows_of(metrics.confusion_matrix(rows, "a", "b"), "actual", "predicted", "n", "predicted_total")
+    cells = rows_of(
+        metrics.confusion_matrix(rows, "a", "b"), "actual", "predicted", "n", "predicted_total"
+    )
     assert cells == [(0, 0, 3, 4), (0, 1, 0, 0), (1, 0, 1, 4), (1, 1, 0, 0)]
-    assert rows_of(metrics.binary_metrics(rows, "a", "b", 1), "ppv", "kappa", "mcc") == [(None, 0, 0)]
+    found = metrics.binary_metrics(rows, "a", "b", 1)
+    assert rows_of(found, "ppv", "kappa", "mcc") == [(None, 0, 0)]
     report = metrics.classification_report(rows, "a", "b").select("class_name", "precision_score")
-    assert_same_rows(report.collect(), [("0", 0.75), ("1", 0), ("macro", 0.375), ("weighted", 0.5625)])
+    assert_same_rows(
+        report.collect(), [("0", 0.75), ("1", 0), ("macro", 0.375), ("weighted", 0.5625)]
+    )
 
 
 def test_a_term_is_frequent_by_its_total_count(table):

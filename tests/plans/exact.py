@@ -49,7 +49,7 @@ def best_profit(model):
 
 
 def has_cheaper_plan(lanes, supply):
-    """Whether units could move around a cycle of negative cost; lanes are (src, dst, cost, units)."""
+    """Whether units could move around a cycle of negative cost along (src, dst, cost, units)."""
     arcs = [(src, dst, cost) for src, dst, cost, _ in lanes]
     arcs += [(dst, src, -cost) for src, dst, cost, units in lanes if units]
     for site, quantity in supply.items():

@@ -20,7 +20,13 @@ from tests.support import assert_same_rows, duckdb_views, rows_of, write_tables
 def network(network_id, supply, demand, costs):
     sinks = [(network_id, f"d{j}", "sink", quantity, None) for j, quantity in enumerate(demand)]
     return sinks + [
-        (network_id, f"s{i}", "source", quantity, [(f"d{j}", c, None) for j, c in enumerate(costs[i])])
+        (
+            network_id,
+            f"s{i}",
+            "source",
+            quantity,
+            [(f"d{j}", c, None) for j, c in enumerate(costs[i])],
+        )
         for i, quantity in enumerate(supply)
     ]
 
@@ -36,7 +42,9 @@ def random_network(network_id, sources, sinks):
 def scattered_graph(graph_id, cities):
     draw = random.Random(graph_id)
     places = [(draw.uniform(0, 99) + 300 * (i % 3), draw.uniform(0, 99)) for i in range(cities)]
-    return complete_graph(graph_id, range(cities), lambda a, b: int(math.dist(places[a], places[b])))
+    return complete_graph(
+        graph_id, range(cities), lambda a, b: int(math.dist(places[a], places[b]))
+    )
 
 
 @pytest.fixture
@@ -50,15 +58,21 @@ def small_tasks(monkeypatch):
 def assert_cheapest(plan, tables_dir):
     sites = pd.read_parquet(f"{tables_dir}/transport_sites.parquet").set_index("site")
     balance = duckdb_views(tables_dir).sql(load_statements()["transport_network_balance"]).df()
-    assert set(plan.network_id) == set(balance.query("status in ('balanced', 'surplus')").network_id)
+    assert set(plan.network_id) == set(
+        balance.query("status in ('balanced', 'surplus')").network_id
+    )
     for network_id, lanes in plan.groupby("network_id"):
         own = sites[sites.network_id == network_id]
-        supply, demand = (own[own.site_kind == kind].quantity.to_dict() for kind in ("source", "sink"))
+        supply, demand = (
+            own[own.site_kind == kind].quantity.to_dict() for kind in ("source", "sink")
+        )
         assert len(lanes) == len(supply) * len(demand) and lanes.shipped.min() >= 0
         assert lanes.groupby("dst").shipped.sum().to_dict() == demand
         assert all(sent <= supply[src] for src, sent in lanes.groupby("src").shipped.sum().items())
         assert set(lanes.total_cost) == {(lanes.shipped * lanes.unit_cost).sum()}
-        assert not exact.has_cheaper_plan(lanes[["src", "dst", "unit_cost", "shipped"]].to_numpy(), supply)
+        assert not exact.has_cheaper_plan(
+            lanes[["src", "dst", "unit_cost", "shipped"]].to_numpy(), supply
+        )
 
 
 def assert_connected_relaxation(row, dist):
@@ -79,8 +93,12 @@ def assert_connected_relaxation(row, dist):
 def test_textbook_shipping(spark, tmp_path):
     costs = [(14, 2, 25, 37, 16, 14), (22, 21, 29, 37, 23, 20), (28, 37, 19, 1, 30, 26)]
     sites = network(1, (40, 40, 40), (39, 31, 10, 1, 5, 13), costs)
-    sites += network(2, (1000, 4000), (500, 900, 1800, 200, 700), [(2, 4, 5, 2, 1), (3, 1, 3, 2, 3)])
-    left = shipping.transport_balanced_leftovers(spark, write_tables(tmp_path, {"transport_sites": sites}))
+    sites += network(
+        2, (1000, 4000), (500, 900, 1800, 200, 700), [(2, 4, 5, 2, 1), (3, 1, 3, 2, 3)]
+    )
+    left = shipping.transport_balanced_leftovers(
+        spark, write_tables(tmp_path, {"transport_sites": sites})
+    )
     assert rows_of(left, "total_cost", "site", "leftover") == [
         (1462, "s0", 0),
         (1462, "s1", 0),
@@ -93,10 +111,15 @@ def test_textbook_shipping(spark, tmp_path):
 def test_both_forms_of_a_network_have_the_least_cost(spark, awkward_tables, tmp_path):
     plan = shipping.transport_least_cost_plan(spark, awkward_tables, str(tmp_path)).toPandas()
     assert_cheapest(plan, awkward_tables)
-    assert {"no source", "null or negative quantity"} <= set(pd.read_parquet(tmp_path / "unsolvable").reason)
-    sources = shipping.transport_balanced_leftovers(spark, awkward_tables).toPandas().groupby("network_id")
+    assert {"no source", "null or negative quantity"} <= set(
+        pd.read_parquet(tmp_path / "unsolvable").reason
+    )
+    left = shipping.transport_balanced_leftovers(spark, awkward_tables)
+    sources = left.toPandas().groupby("network_id")
     assert sources.site_cost.sum().equals(plan.groupby("network_id").lane_cost.sum())
-    assert sources.leftover.sum().equals(sources.supply.sum() - plan.groupby("network_id").shipped.sum())
+    assert sources.leftover.sum().equals(
+        sources.supply.sum() - plan.groupby("network_id").shipped.sum()
+    )
 
 
 def test_networks_too_large_for_a_task_are_solved_exactly(spark, tmp_path, small_tasks):
@@ -122,7 +145,10 @@ def test_textbook_tour_is_proved_shortest(spark, tmp_path):
 
 def test_no_bound_exceeds_the_shortest_tour(spark, awkward_tables):
     arcs = pd.read_parquet(f"{awkward_tables}/route_arcs.parquet").set_index(["src", "dst"])
-    eliminated = {row.graph_id: row for row in bounds.route_subtour_elimination(spark, awkward_tables).collect()}
+    eliminated = {
+        row.graph_id: row
+        for row in bounds.route_subtour_elimination(spark, awkward_tables).collect()
+    }
     for row in bounds.route_lower_bounds(spark, awkward_tables).collect():
         dist = arcs[arcs.graph_id == row.graph_id].dist.to_dict()
         assert row.is_complete == (row.graph_id in eliminated)
@@ -147,7 +173,9 @@ def test_graphs_too_large_for_a_task_get_the_same_bounds(spark, tmp_path, reques
     priced = bounds.route_subtour_elimination(spark, folder).collect()
     assert_same_rows([row[:2] for row in priced], first_costs)
     for row in priced:
-        assert_connected_relaxation(row, {arc[1:3]: arc[3] for arc in arcs if arc[0] == row.graph_id})
+        assert_connected_relaxation(
+            row, {arc[1:3]: arc[3] for arc in arcs if arc[0] == row.graph_id}
+        )
 
 
 @pytest.mark.parametrize("task_links", [400, components.TASK_LINKS])
@@ -155,7 +183,9 @@ def test_long_cycles_and_stars_are_single_islands(spark, tmp_path, monkeypatch,
     monkeypatch.setattr(components, "TASK_LINKS", task_links)
     cities = random.Random(1).sample(range(10**6), 3002)
     groups = cities[:2000], cities[2000:3000], cities[3000:3001], cities[3001:]
-    links = [*pairwise([*groups[0], groups[0][0]]), *((groups[1][0], leaf) for leaf in groups[1][1:])]
+    links = [
+        *pairwise([*groups[0], groups[0][0]]), *((groups[1][0], leaf) for leaf in groups[1][1:])
+    ]
     arcs = [(1, a, b, 1, 1.0) for a, b in links] + [(1, *cities[3000:], 1, 0.0), (2, 5, 4, 1, 0.5)]
     expected = [(1, city, min(group), len(group), 4) for group in groups for city in group]
     islands = bounds.route_islands(spark, write_tables(tmp_path, {"route_arcs": arcs}))

@@ -26,7 +26,9 @@ def duckdb_views(tables_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in SCHEMAS:
         if (path := Path(tables_dir, f"{name}.parquet")).exists():
-            connection.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).to_view(name)
+            connection.read_parquet(
+                f"{path}/*.parquet" if path.is_dir() else str(path)
+            ).to_view(name)
     return connection
 
 
@@ -46,7 +48,9 @@ def write_tables(
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Equal names, types and rows, in any row order and up to rounding error."""
-    assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema], (
+    assert [(f.name, f.type) for f in actual.schema] == [
+        (f.name, f.type) for f in expected.schema
+    ], (
         f"{actual.schema}\ndiffers from\n{expected.schema}"
     )
     assert_same_rows(*(zip(*t.to_pydict().values(), strict=True) for t in (actual, expected)))

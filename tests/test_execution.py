@@ -15,7 +15,9 @@ def plan_of(df, capsys):
 
 def test_only_a_table_measured_small_is_broadcast(spark, monkeypatch, capsys):
     monkeypatch.setattr(execution, "BROADCAST_BYTES", 10_000)
-    narrow, wide = (spark.range(10).selectExpr("id", f"repeat('x', {n}) AS text") for n in (1, 5000))
+    narrow, wide = (
+        spark.range(10).selectExpr("id", f"repeat('x', {n}) AS text") for n in (1, 5000)
+    )
     assert "strategy=broadcast" in plan_of(execution.sized(narrow), capsys)
     assert "strategy=broadcast" not in plan_of(execution.sized(wide), capsys)
 
@@ -28,10 +30,14 @@ def test_collecting_fails_instead_of_cutting(spark):
 
 def test_a_cluster_must_name_its_shared_folder():
     chosen = []
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    context = SimpleNamespace(
+        master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append
+    )
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         execution.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
-    configured = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///work"})
+    configured = SimpleNamespace(
+        sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///work"}
+    )
     assert execution.fresh_folder(configured, "job").startswith("hdfs:///work/assayer/job-")
     assert chosen == ["hdfs:///work"]
 

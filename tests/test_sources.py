@@ -23,9 +23,13 @@ def write_workbook(path, rows, shared=(), properties=""):
     sheets = '<sheets><sheet name="Other" r:id="a"/><sheet name="Orders" r:id="b"/></sheets>'
     links = '<Relationship Id="a" Target="absent.xml"/><Relationship Id="b" Target="/xl/s.xml"/>'
     with zipfile.ZipFile(path, "w") as book:
-        book.writestr("xl/workbook.xml", f"<workbook {MAIN} {LINKS}>{properties}{sheets}</workbook>")
+        book.writestr(
+            "xl/workbook.xml", f"<workbook {MAIN} {LINKS}>{properties}{sheets}</workbook>"
+        )
         book.writestr("xl/_rels/workbook.xml.rels", f"<Relationships>{links}</Relationships>")
-        book.writestr("xl/sharedStrings.xml", f"<sst {MAIN}><si>{'</si><si>'.join(shared)}</si></sst>")
+        book.writestr(
+            "xl/sharedStrings.xml", f"<sst {MAIN}><si>{'</si><si>'.join(shared)}</si></sst>"
+        )
         body = "".join(f"<row>{row}</row>" for row in rows)
         book.writestr("xl/s.xml", f"<worksheet {MAIN}><sheetData>{body}</sheetData></worksheet>")
 
@@ -61,7 +65,9 @@ def test_campaign_files_with_text_for_a_number_are_refused(spark, small_tables,
 
 def test_passenger_files_stack_by_column_name(spark, tmp_path):
     rest = "pclass,full_name,sex,age,sibsp,parch,ticket,fare,cabin,embarked\r\n"
-    (tmp_path / "train.csv").write_text(f'passenger_id,survived,{rest}1,0,3,"A, Mr. B",male,NA,0,0,7,1,,S')
+    (tmp_path / "train.csv").write_text(
+        f'passenger_id,survived,{rest}1,0,3,"A, Mr. B",male,NA,0,0,7,1,,S'
+    )
     (tmp_path / "test.csv").write_text(f"passenger_id,{rest}2,1,C,female,4,0,0,7,,NA,S")
     stack = stack_passenger_files(spark, f"{tmp_path}/train.csv", f"{tmp_path}/test.csv")
     assert rows_of(stack, "table_name", "survived", "pclass", "age", "cabin") == [
@@ -73,7 +79,9 @@ def test_passenger_files_stack_by_column_name(spark, tmp_path):
 def test_headerless_lines_are_trimmed_and_short_ones_fail(spark, tmp_path):
     (tmp_path / "a.data").write_text("1, a b ,\t2.5\n\n ?, NA, 1e3\n")
     schema = "n INT, text STRING, x DOUBLE"
-    assert rows_of(read_headerless(spark, str(tmp_path), schema)) == [(None, None, 1000), (1, "a b", 2.5)]
+    assert rows_of(read_headerless(spark, str(tmp_path), schema)) == [
+        (None, None, 1000), (1, "a b", 2.5)
+    ]
     (tmp_path / "b.data").write_text("1, short\n")
     with pytest.raises(Exception, match="too few fields: 1, short"):
         read_headerless(spark, str(tmp_path), schema).collect()
@@ -81,7 +89,9 @@ def test_headerless_lines_are_trimmed_and_short_ones_fail(spark, tmp_path):
 
 def test_tables_from_dictionaries(spark):
     schema, expected = "a STRING, b INT, x DOUBLE", [("p", 1, 0.5), ("p", 2, 1.5)]
-    assert rows_of(from_mapping(spark, {"x": [0.5, 1.5], "a": "pp", "b": [1, 2]}, schema)) == expected
+    assert rows_of(
+        from_mapping(spark, {"x": [0.5, 1.5], "a": "pp", "b": [1, 2]}, schema)
+    ) == expected
     assert rows_of(from_mapping(spark, {"p": {1: 0.5, 2: 1.5}}, schema)) == expected
     assert rows_of(from_mapping(spark, {("p", 1): 0.5, ("p", 2): 1.5}, schema)) == expected
 

@@ -46,10 +46,13 @@ def test_totals_count_late_lines_once(spark, awkward_tables, feed):
 
 
 def test_a_stored_filter_scores_like_the_batch_job(spark, awkward_tables, feed, tmp_path):
-    messages, trained = read_table(spark, awkward_tables, "sms_messages"), spam.SpamFilter(spark, awkward_tables)
+    messages, trained = read_table(spark, awkward_tables, "sms_messages"), spam.SpamFilter(
+        spark, awkward_tables
+    )
     trained.save(f"{tmp_path}/model")
     start = partial(spam.start_spam_scoring, spark, f"{tmp_path}/model")
     scored = spark.read.parquet(feed(start, *thirds(messages, "message_id")))
     expected = trained.test_predictions().where("laplace = 1").select(*scored.columns)
-    assert scored.count() == scored.dropna().dropDuplicates(["message_id"]).count() == messages.count()
+    complete = scored.dropna().dropDuplicates(["message_id"])
+    assert scored.count() == complete.count() == messages.count()
     assert_same_rows(scored.join(expected, "message_id", "semi").collect(), expected.collect())
