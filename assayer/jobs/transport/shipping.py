@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from assayer.execution import pinned, sized, spread
+from assayer.execution import pinned, sized
 from assayer.operators.joins import with_group_totals
 from assayer.outputs import JobOutput
 from assayer.plans.transport import NETWORK, Networks, leftovers
@@ -36,7 +36,7 @@ def transport_least_cost_plan(
     balance = sized(networks.balance())
     with JobOutput(spark, "transport_least_cost_plan", output_dir) as output:
         output.report(unsolvable=balance.where("reason IS NOT NULL").drop("dummy"))
-    flows = networks.solvable(balance).least_cost_flows()
+    flows = pinned(networks.least_cost_flows(balance))
     return with_group_totals(flows, NETWORK, total_cost="sum(lane_cost)")
 
 
@@ -46,7 +46,7 @@ def transport_balanced_leftovers(
     """The stock left at each factory, found by solving each network with a dummy sink."""
     networks = _networks(spark, tables_dir)
     balance = sized(networks.balance())
-    flows = pinned(networks.solvable(balance).with_dummy_sinks(balance).least_cost_flows())
+    flows = pinned(networks.with_dummy_sinks(balance).least_cost_flows(balance))
     with JobOutput(spark, "transport_balanced_leftovers", output_dir) as output:
         output.report(lanes=flows)
     return leftovers(flows)
@@ -64,4 +64,4 @@ def transport_flow_report(
 
 
 def _networks(spark: SparkSession, tables_dir: str) -> Networks:
-    return Networks.flatten(spread(read_table(spark, tables_dir, "transport_sites")))
+    return Networks.flatten(read_table(spark, tables_dir, "transport_sites"))

@@ -1,4 +1,4 @@
-"""Which features matter: judged against shuffled copies of themselves."""
+"""Which features matter: measured against shuffled copies of themselves."""
 
 import math
 from collections.abc import Sequence

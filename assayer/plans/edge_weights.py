@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from assayer.execution import TooLargeError, pinned, sized, sized_with, task_count
-from assayer.operators.columns import aggregate, union_by_name
+from assayer.operators.columns import aggregate, derive, union_by_name
 from assayer.operators.components import label_components
 from assayer.operators.joins import drop_keys, keep_keys
 from assayer.operators.ranking import top_k
@@ -107,9 +107,9 @@ class EdgeProblems:
                 F.expr("max(dearest) AS dearest"),
             )
         )
-        node = self.nodes.schema["node"].dataType.simpleString()
+        problem, node = (dict(self.nodes.dtypes)[name] for name in ("problem", "node"))
         schema = StructType.fromDDL(f"""
-            problem BIGINT, first_cost DOUBLE, cost DOUBLE, added ARRAY<ARRAY<{node}>>,
+            problem {problem}, first_cost DOUBLE, cost DOUBLE, added ARRAY<ARRAY<{node}>>,
             edges ARRAY<STRUCT<a: {node}, b: {node}, weight: DOUBLE>>, is_met BOOLEAN,
             prices ARRAY<STRUCT<
                 node: {node}, first_price: DOUBLE, price: DOUBLE, tolls: ARRAY<DOUBLE>>>""")
@@ -129,9 +129,7 @@ class EdgeProblems:
             unproved = edges.select("problem").union(subsets.select("problem"))
             large, found = sized_with(keep_keys(large, unproved, _PROBLEM), problems="count(*)")
             unmet = "raise_error(concat('Problem ', problem, ' has no solution'))"
-            yield drop_keys(solved, large, _PROBLEM).withColumn(
-                "cost", F.expr(f"IF(is_met, cost, {unmet})")
-            )
+            yield derive(drop_keys(solved, large, _PROBLEM), cost=f"IF(is_met, cost, {unmet})")
             if not found["problems"]:
                 return
             whole = self._filtered(keep_keys, large)
@@ -161,9 +159,8 @@ class EdgeProblems:
         checked = self.subsets.join(sized(solved.select("problem", "edges")), "problem")
         broken = checked.selectExpr("problem", "members", f"{shortfall} AS shortfall")
         broken = broken.where(f"shortfall > {_SLACK}D")
-        return top_k(broken, "shortfall", TASK_SUBSETS, ["members"], _PROBLEM).select(
-            *self.subsets.columns
-        )
+        worst = top_k(broken, "shortfall", TASK_SUBSETS, ["members"], _PROBLEM)
+        return worst.select("problem", "members")
 
 
 def _best_per_node(edges: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Upper and lower bounds on the shortest round trip through all cities of each graph.
+"""Upper and lower bounds on the shortest tour through all cities of each graph.
 
 Arcs have ``graph_id``, ``src``, ``dst`` and a ``dist`` that is the same both ways. Stops list the
 cities of guessed tours and of chosen subsets.

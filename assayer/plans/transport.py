@@ -5,10 +5,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assayer.execution import pinned, sized
+from assayer.execution import pinned, sized, spread
 from assayer.operators.columns import union_by_name
 from assayer.operators.joins import keep_keys, with_group_totals
 from assayer.plans.edge_weights import EdgeProblems
+from assayer.plans.wide_networks import is_wide_sql, wide_shipments
 
 NETWORK = ["network_id"]
 IS_SOLVABLE = "status IN ('balanced', 'surplus')"
@@ -25,7 +26,7 @@ class Networks:
     def flatten(cls, nested_sites: DataFrame) -> "Networks":
         """Unnest the sources' ``lanes``, keeping those that lead to a sink of the same network."""
         sinks = nested_sites.where("site_kind = 'sink'").selectExpr("network_id", "site AS dst")
-        listed = nested_sites.where("site_kind = 'source'").selectExpr(
+        listed = spread(nested_sites.where("site_kind = 'source'")).selectExpr(
             "network_id", "site AS src", "inline(lanes)"
         )
         return cls(nested_sites.drop("lanes"), pinned(keep_keys(listed, sinks, [*NETWORK, "dst"])))
@@ -43,7 +44,7 @@ class Networks:
             # The dummy sink gets a name that no site of its network has.
             F.expr("coalesce(max(IF(site LIKE 'DUMMY%', site || '_', NULL)), 'DUMMY') AS dummy"),
         )
-        judged = totals.selectExpr(
+        checked = totals.selectExpr(
             "*",
             "sources * sinks - costed AS missing_costs",
             """CASE WHEN sources = 0 THEN 'no source'
@@ -51,7 +52,7 @@ class Networks:
                     WHEN bad_quantities > 0 THEN 'null or negative quantity'
                     WHEN costed < sources * sinks THEN 'missing cost' END AS fault""",
         )
-        return judged.selectExpr(
+        return checked.selectExpr(
             "* EXCEPT (costed, bad_quantities, fault)",
             """CASE WHEN fault IS NOT NULL THEN 'invalid'
                     WHEN demand > supply THEN 'short'
@@ -62,10 +63,9 @@ class Networks:
             "coalesce(fault, IF(demand > supply, 'demand exceeds supply', NULL)) AS reason",
         )
 
-    def solvable(self, balance: DataFrame) -> "Networks":
-        """The networks that are valid and can meet their demand."""
-        kept = balance.where(IS_SOLVABLE)
-        return Networks(keep_keys(self.sites, kept, NETWORK), keep_keys(self.lanes, kept, NETWORK))
+    def only(self, networks: DataFrame) -> "Networks":
+        """The networks that are listed in the given table."""
+        return Networks(*(keep_keys(rows, networks, NETWORK) for rows in (self.sites, self.lanes)))
 
     def with_dummy_sinks(self, balance: DataFrame) -> "Networks":
         """Give each surplus network a sink for the excess, which all its sources reach for free."""
@@ -80,25 +80,19 @@ class Networks:
         real = self.lanes.withColumn("is_dummy", F.lit(False))
         return Networks(union_by_name(self.sites, sinks), union_by_name(real, free))
 
-    def least_cost_flows(self) -> DataFrame:
-        """Every lane with the whole units ``shipped`` in a cheapest plan, and their ``lane_cost``.
+    def least_cost_flows(self, balance: DataFrame) -> DataFrame:
+        """The solvable networks' lanes, with ``shipped`` and ``lane_cost`` of a cheapest plan.
 
-        Each sink gets its quantity and no source exceeds its own. All networks must be solvable.
+        Each sink gets its quantity, in whole units, and no source exceeds its own.
         """
-        nodes = self.sites.selectExpr(
-            "network_id AS problem",
-            "site AS node",
-            "IF(site_kind = 'sink', quantity, 0) AS least",
-            "quantity AS most",
-        )
-        edges = self.lanes.selectExpr(
-            "network_id AS problem", "src AS a", "dst AS b", "unit_cost AS cost"
-        )
-        used = EdgeProblems.of(nodes, edges).solve().selectExpr("problem", "inline(edges)")
-        shipments = used.selectExpr(
-            "problem AS network_id", "a AS src", "b AS dst", "BIGINT(rint(weight)) AS units"
-        )
-        return self.lanes.join(shipments, [*NETWORK, "src", "dst"], "left").selectExpr(
+        solvable = balance.where(IS_SOLVABLE)
+        shipments = self.only(solvable.where(f"NOT {is_wide_sql()}"))._shipments()
+        if not (wide := solvable.where(is_wide_sql())).isEmpty():
+            networks = self.only(wide)
+            balanced = networks.with_dummy_sinks(sized(networks.balance()))
+            shipments = shipments.union(wide_shipments(balanced.sites, balanced.lanes, wide))
+        flows = self.only(solvable).lanes.join(shipments, [*NETWORK, "src", "dst"], "left")
+        return flows.selectExpr(
             "* EXCEPT (planned, units)",
             "coalesce(units, 0) AS shipped",
             "coalesce(units, 0) * unit_cost AS lane_cost",
@@ -126,6 +120,21 @@ class Networks:
             "* EXCEPT (quantity, total_cost)", "quantity - moved AS remaining", "total_cost"
         )
 
+    def _shipments(self) -> DataFrame:
+        nodes = self.sites.selectExpr(
+            "network_id AS problem",
+            "site AS node",
+            "IF(site_kind = 'sink', quantity, 0) AS least",
+            "quantity AS most",
+        )
+        edges = self.lanes.selectExpr(
+            "network_id AS problem", "src AS a", "dst AS b", "unit_cost AS cost"
+        )
+        used = EdgeProblems.of(nodes, edges).solve().selectExpr("problem", "inline(edges)")
+        return used.selectExpr(
+            "problem AS network_id", "a AS src", "b AS dst", "BIGINT(rint(weight)) AS units"
+        )
+
 
 def leftovers(balanced_flows: DataFrame) -> DataFrame:
     """Per source of a balanced plan: its ``supply``, what goes to the dummy sink, and its cost."""

@@ -1,0 +1,95 @@
+"""Cheapest shipments in networks with too many sites on one side for a single task.
+
+The sites of the larger side are *clients*, and the others are *hubs*. A plan can be improved for
+any group of clients on its own, by dealing out again what the hubs now ship for that group. A few
+passes over random groups, all solved side by side, come close to the optimum. The last passes take
+one group: for each two hubs, the clients that are cheapest to move from one to the other. Any
+cheaper plan would show up as a cycle of such moves, so a plan that they cannot improve is optimal.
+"""
+
+from itertools import count
+
+from pyspark.sql import DataFrame
+
+from assayer.execution import pinned, pinned_with, sized
+from assayer.operators.columns import aggregate
+from assayer.operators.ranking import top_k, with_running_totals
+from assayer.plans.edge_weights import EdgeProblems
+
+GROUP_CLIENTS = 1000
+
+_RANDOM_PASSES = 3
+_CLIENT = ["network_id", "client"]
+
+
+def is_wide_sql() -> str:
+    """SQL over the counts ``sources`` and ``sinks``: whether groups are smaller than the whole."""
+    hubs, clients = "least(sources, sinks)", "greatest(sources, sinks)"
+    return f"{clients} > greatest(2 * {GROUP_CLIENTS}, {hubs} * {hubs})"
+
+
+def wide_shipments(sites: DataFrame, lanes: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The ``units`` on the lanes of balanced networks, given their ``sources`` and ``sinks``."""
+    flows = pinned(_first_plan(sites, lanes, sizes))
+    (hubs,) = sizes.selectExpr("max(least(sources, sinks))").first()
+    cost = None
+    for step in count():
+        if step < _RANDOM_PASSES:
+            group = f"pmod(xxhash64({step}, client), ceil(clients / {GROUP_CLIENTS})) AS group_no"
+            groups = flows.where("units > 0").selectExpr(*_CLIENT, group)
+        else:
+            groups = _cheapest_to_move(flows, max(GROUP_CLIENTS // hubs**2, 1))
+        flows, found = pinned_with(
+            _improved(flows, groups.distinct()), cost="sum(CAST(units AS DECIMAL(19)) * cost)"
+        )
+        if step >= _RANDOM_PASSES and found["cost"] == cost:
+            return flows.select("network_id", "src", "dst", "units")
+        cost = found["cost"]
+
+
+def _first_plan(sites: DataFrame, lanes: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Lay supplies and demands end to end in random order; a lane ships where its ends overlap."""
+    shuffled = sites.selectExpr("*", "xxhash64(site) AS draw")
+    placed = with_running_totals(
+        shuffled, ["draw", "site"], ["network_id", "site_kind"], upto="quantity"
+    )
+    spans = sized(placed.selectExpr("network_id", "site", "upto - quantity", "upto"))
+    for end in ("src", "dst"):
+        own = spans.toDF("network_id", end, f"{end}_from", f"{end}_upto")
+        lanes = lanes.join(own, ["network_id", end])
+    return lanes.join(sizes, "network_id").selectExpr(
+        "network_id",
+        "src",
+        "dst",
+        "IF(sources < sinks, src, dst) AS hub",
+        "IF(sources < sinks, dst, src) AS client",
+        "greatest(sources, sinks) AS clients",
+        "unit_cost AS cost",
+        "greatest(least(src_upto, dst_upto) - greatest(src_from, dst_from), 0) AS units",
+    )
+
+
+def _cheapest_to_move(flows: DataFrame, per_pair: int) -> DataFrame:
+    served = flows.where("units > 0").selectExpr(*_CLIENT, "hub AS old_hub", "cost AS old_cost")
+    moves = served.join(flows, _CLIENT).where("hub <> old_hub")
+    savings = moves.selectExpr(*_CLIENT, "old_hub", "hub", "old_cost - cost AS saving")
+    best = top_k(savings, "saving", per_pair, ["client"], ["network_id", "old_hub", "hub"])
+    return best.selectExpr(*_CLIENT, "0L AS group_no")
+
+
+def _improved(flows: DataFrame, groups: DataFrame) -> DataFrame:
+    """The plan after solving each group exactly, with every site's total within it unchanged."""
+    grouped = flows.join(groups, _CLIENT, "left")
+    edges = pinned(
+        grouped.where("group_no IS NOT NULL").selectExpr(
+            "struct(network_id, group_no) AS problem", "hub AS a", "client AS b", "cost", "units"
+        )
+    )
+    ends = edges.selectExpr("problem", "explode(array(a, b)) AS node", "units")
+    nodes = aggregate(ends, ["problem", "node"], least="sum(units)", most="sum(units)")
+    solved = EdgeProblems.of(nodes, edges).solve().selectExpr("problem.network_id", "inline(edges)")
+    weights = solved.toDF("network_id", "hub", "client", "weight")
+    units = "IF(group_no IS NULL, units, BIGINT(rint(coalesce(weight, 0)))) AS units"
+    return grouped.join(weights, [*_CLIENT, "hub"], "left").selectExpr(
+        "* EXCEPT (units, group_no, weight)", units
+    )

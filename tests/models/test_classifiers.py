@@ -86,6 +86,13 @@ def test_exact_fits_do_not_depend_on_the_blocks(spark, planted, request):
     assert fitted() == (pytest.approx(weights), rules)
 
 
+def test_a_forest_does_not_depend_on_the_rows_layout(planted, many_blocks):
+    def probabilities(rows):
+        return rows_of(TRAINERS["forest"](rows, "y", FEATURES).transform(rows), "id", "probability")
+
+    assert probabilities(planted) == probabilities(planted.repartition(3, "z"))
+
+
 @pytest.mark.parametrize(
     "change", [{"y": "INT(x > 0)"}, {"noise": "2 * x"}, {"y": "y * INT(kind <> 'c')"}]
 )

@@ -11,7 +11,7 @@ from assayer.jobs.routes import bounds
 from assayer.jobs.statements import load_statements
 from assayer.jobs.transport import shipping
 from assayer.operators import components
-from assayer.plans import edge_weights
+from assayer.plans import edge_weights, wide_networks
 from tests.awkward_rows import complete_graph, stops
 from tests.plans import exact
 from tests.support import assert_same_rows, duckdb_views, rows_of, write_tables
@@ -128,6 +128,13 @@ def test_networks_too_large_for_a_task_are_solved_exactly(spark, tmp_path, small
     assert_cheapest(shipping.transport_least_cost_plan(spark, folder).toPandas(), folder)
 
 
+def test_wide_networks_are_solved_exactly_in_groups(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(wide_networks, "GROUP_CLIENTS", 50)
+    sites = random_network(1, 4, 400) + random_network(2, 150, 3) + random_network(3, 3, 4)
+    folder = write_tables(tmp_path, {"transport_sites": sites})
+    assert_cheapest(shipping.transport_least_cost_plan(spark, folder).toPandas(), folder)
+
+
 def test_textbook_tour_is_proved_shortest(spark, tmp_path):
     dist = {(1, 2): 5, (1, 3): 6, (1, 4): 10, (1, 5): 8, (2, 3): 5}
     dist |= {(2, 4): 12, (2, 5): 12, (3, 4): 8, (3, 5): 10, (4, 5): 6}
