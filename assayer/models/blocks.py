@@ -8,9 +8,10 @@ split counts). Only those model-sized sums leave the executors.
 
 import math
 import pickle
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Hashable, Iterator, Sequence
+from dataclasses import dataclass, field
 from functools import partial
-from typing import Any, NamedTuple
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -28,12 +29,20 @@ FAN_IN = 32
 _PARTIALS = "task INT, source INT, value BINARY"
 
 
-class Block(NamedTuple):
+@dataclass
+class Block:
     """A random share of the rows, in a fixed order; ``weights`` counts each row's copies."""
 
     number: int
     values: np.ndarray
     weights: np.ndarray
+    _derived: dict = field(default_factory=dict)
+
+    def once(self, derive: Callable[..., Any], *arguments: Hashable) -> Any:
+        """``derive(self, *arguments)``, computed once for all the tasks of a pass."""
+        if (derive, arguments) not in self._derived:
+            self._derived[derive, arguments] = derive(self, *arguments)
+        return self._derived[derive, arguments]
 
 
 Measure = Callable[[Block, Any], np.ndarray]

@@ -16,7 +16,7 @@ from assayer.models.bins import Bins
 from assayer.models.blocks import Block, Blocks
 from assayer.models.features import Features, Model
 from assayer.models.forests import Bags, feature_gains
-from assayer.models.groves import Growth, grow
+from assayer.models.groves import Growth, Sample, all_rows, grow
 from assayer.models.trees import binned_blocks
 from assayer.operators.columns import derive
 from assayer.operators.metrics import accuracy
@@ -61,11 +61,11 @@ class _ShadowBags(NamedTuple):
     kept: Sequence[int]
     copied: Sequence[int]
 
-    def __call__(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
-        codes, weights = self.bags(block)
+    def __call__(self, block: Block) -> Sample:
+        codes, labels, _ = block.once(all_rows, self.bags.features)
         random = np.random.default_rng([*self.bags.seed, block.number, 1])
-        shadows = random.permuted(codes[:, self.copied], axis=0)
-        return np.ascontiguousarray(np.hstack([codes[:, self.kept], shadows])), weights
+        both = np.hstack([codes[:, self.kept], random.permuted(codes[:, self.copied], axis=0)])
+        return Sample(np.ascontiguousarray(both), labels, self.bags.draws(block))
 
 
 def shadow_selection(

@@ -6,7 +6,6 @@ hash, which removes a constant share of the nodes in each step.
 """
 
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assayer.execution import pinned, sized_with
-from assayer.operators.columns import union_by_name
+from assayer.operators.columns import aggregate
 from assayer.operators.joins import drop_keys, keep_keys, with_group_totals
 
 TASK_LINKS = 250_000
@@ -25,27 +24,10 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
     ``links`` has ``graph``, ``a`` and ``b``, and its direction is ignored. All are integers.
     """
-    links, merges, finished = pinned(links.select("graph", "a", "b")), [], []
-    for step in count():
-        heavy = links.groupBy("graph").count().where(f"count > {TASK_LINKS}").select("graph")
-        heavy, found = sized_with(heavy, graphs="count(*)")
-        if not found["graphs"]:
-            finished.append(links)
-            break
-        finished.append(drop_keys(links, heavy, ["graph"]))
-        merged, links = _contract(keep_keys(links, heavy, ["graph"]), step)
-        merges.append(merged)
-
-    packed = union_by_name(*finished).groupBy("graph").agg(
-        F.expr("collect_list(array(a, b)) AS ends")
-    )
-    roots = packed.mapInArrow(_label_graphs, "graph BIGINT, node BIGINT, target BIGINT")
-    placed = nodes.withColumn("_root", F.col("node"))
-    for targets in [*merges, roots]:
-        placed = _followed(placed, "_root", targets)
-    return with_group_totals(
-        pinned(placed), ["graph", "_root"], component="min(node)", component_size="count(*)"
-    ).drop("_root")
+    roots = _roots(pinned(links.select("graph", "a", "b")))
+    placed = pinned(_followed(nodes.withColumn("_root", F.col("node")), "_root", roots))
+    sizes = {"component": "min(node)", "component_size": "count(*)"}
+    return with_group_totals(placed, ["graph", "_root"], **sizes).drop("_root")
 
 
 def label_components(nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -58,6 +40,20 @@ def label_components(nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return labels
 
 
+def _roots(links: DataFrame, step: int = 0) -> DataFrame:
+    """For each linked node a ``target``, which is the same throughout its component."""
+    heavy = links.groupBy("graph").count().where(f"count > {TASK_LINKS}").select("graph")
+    heavy, found = sized_with(heavy, graphs="count(*)")
+    light = drop_keys(links, heavy, ["graph"]) if found["graphs"] else links
+    packed = aggregate(light, ["graph"], ends="collect_list(array(a, b))")
+    finished = packed.mapInArrow(_label_graphs, "graph BIGINT, node BIGINT, target BIGINT")
+    if not found["graphs"]:
+        return finished
+    merged, remaining = _contract(keep_keys(links, heavy, ["graph"]), step)
+    merged = merged.withColumnRenamed("target", "via")
+    return pinned(finished.union(_followed(merged, "via", _roots(remaining, step + 1))))
+
+
 def _contract(links: DataFrame, step: int) -> tuple[DataFrame, DataFrame]:
     """Where each node goes, and the links that remain between those targets."""
     around = links.selectExpr("graph", "stack(4, a, a, a, b, b, a, b, b) AS (node, near)")
@@ -71,7 +67,7 @@ def _contract(links: DataFrame, step: int) -> tuple[DataFrame, DataFrame]:
 
 def _followed(df: DataFrame, column: str, targets: DataFrame) -> DataFrame:
     joined = df.join(targets.withColumnRenamed("node", column), ["graph", column], "left")
-    return joined.withColumn(column, F.coalesce("target", column)).drop("target")
+    return joined.withColumn(column, F.coalesce("target", column)).select(*df.columns)
 
 
 def _label_graphs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

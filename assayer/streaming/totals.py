@@ -20,7 +20,7 @@ def start_totals(
     """
 
     def store(changed: DataFrame, batch_no: int) -> None:
-        versions = changed.withColumn("batch_no", F.expr(f"{batch_no}L")).hint("rebalance")
+        versions = changed.withColumn("batch_no", F.expr(f"{batch_no}L"))
         versions.write.mode("append").parquet(table_path)
 
     return start_batches(totals, store, checkpoint, until_caught_up, output_mode="update")

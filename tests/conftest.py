@@ -17,6 +17,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        # On tiny tables the JVM's optimising compiler costs more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # A zone far from UTC exposes any result that depends on it.
         "spark.sql.session.timeZone": "Pacific/Auckland",
