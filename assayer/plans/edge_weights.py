@@ -213,7 +213,7 @@ def _solve_one(
             program.add_rows(rows, columns, np.ones(len(rows)), twos, twos + np.inf)
         if not program.solve():
             raise ValueError(f"Problem {problem} has no solution")
-        return program.values[:count].round(9)
+        return program.values[:count].round(12)
 
     given = [np.isin(names, members) for members in subsets.as_py()]
     inside = np.array(given, dtype=bool).reshape(-1, len(names))

@@ -12,6 +12,7 @@ from assayer.models.features import Features
 from assayer.models.forests import out_of_bag, random_forest, tune_forest
 from assayer.models.groves import Growth
 from assayer.models.kernel import KernelClassifier, svm_rbf
+from assayer.models.labels import fit_with_classes
 from assayer.models.mllib import mllib_classifier
 from assayer.models.networks import tune_network
 from assayer.models.selection import permutation_importance, shadow_selection
@@ -52,6 +53,14 @@ def test_other_labels_than_0_and_1_fail(planted):
         linear.logistic_regression(planted, "fold", PLANE)
 
 
+def test_named_classes_come_back_as_they_were_given(planted):
+    rows = derive(planted, y="IF(y = 1, 'yes', 'no')")
+    model = fit_with_classes(
+        linear.logistic_regression, rows, "y", ("no", "yes"), features=FEATURES
+    )
+    assert valid_accuracy(model, rows, "y") > 0.86
+
+
 def test_a_kernel_learns_a_ring_and_survives_storage(spark, planted):
     model = svm_rbf(planted.where("split = 'train'"), "ring", PLANE, c=1.0, gamma=2.0)
     assert valid_accuracy(

@@ -7,12 +7,13 @@ from itertools import pairwise
 import pandas as pd
 import pytest
 
+from assayer.jobs.planning.models import lp_optimal_plans
 from assayer.jobs.routes import bounds
 from assayer.jobs.statements import load_statements
 from assayer.jobs.transport import shipping
 from assayer.operators import components
 from assayer.plans import edge_weights, wide_networks
-from tests.awkward_rows import complete_graph, stops
+from tests.awkward_rows import complete_graph, model, stops
 from tests.plans import exact
 from tests.support import assert_same_rows, duckdb_views, rows_of, write_tables
 
@@ -169,6 +170,30 @@ def test_no_bound_exceeds_the_shortest_tour(spark, awkward_tables):
             assert max(row.lower_bound, relaxed.final_cost) <= exact.shortest_tour(dist) + 1e-6
 
 
+def test_final_costs_equal_those_of_the_same_linear_model(spark, tmp_path):
+    arcs = [arc for graph_id in range(6) for arc in scattered_graph(graph_id, 9 + graph_id)]
+    relaxed = bounds.route_subtour_elimination(spark, write_tables(tmp_path, {"route_arcs": arcs}))
+
+    def as_model(row):
+        edges = {
+            f"{a}-{b}": (a, b, dist) for g, a, b, dist, _ in arcs if g == row.graph_id and a < b
+        }
+
+        def boundary(members, sign):
+            leaving = [e for e, (a, b, _) in edges.items() if (a in members) != (b in members)]
+            return 2 * sign, [(edge, sign) for edge in leaving]
+
+        limits = [boundary([city], sign) for city in range(9 + row.graph_id) for sign in (1, -1)]
+        limits += [boundary(members, -1) for members in row.subsets]
+        limits += [(1, [(edge, 1)]) for edge in edges]
+        profits = {edge: (-dist, 1) for edge, (_, _, dist) in edges.items()}
+        return model(row.graph_id, profits, {f"c{i}": limit for i, limit in enumerate(limits)})
+
+    folder = write_tables(tmp_path, {"lp_models": [as_model(row) for row in relaxed.collect()]})
+    optima = lp_optimal_plans(spark, folder).selectExpr("model_id", "-objective").distinct()
+    assert_same_rows(rows_of(relaxed, "graph_id", "final_cost"), optima.collect())
+
+
 def test_graphs_too_large_for_a_task_get_the_same_bounds(spark, tmp_path, request):
     arcs = scattered_graph(1, 24) + scattered_graph(2, 7)
     subsets = [row for i in range(6) for row in stops(i, 1 + i // 3, "subset", range(i % 3, 24, 3))]
