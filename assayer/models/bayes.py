@@ -7,7 +7,7 @@ stay a table that is joined to the rows to be scored, so a feature may have any
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import product
+from itertools import batched, product
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -61,23 +61,10 @@ class NaiveBayes:
 
     def transform_each(self, df: DataFrame, strengths: Sequence[float]) -> DataFrame:
         """:meth:`transform` once per smoothing strength, named in column ``laplace``."""
-        rows, variants = df, list(product(strengths, enumerate(self.class_rows)))
+        rows = self._with_log_factors(df, strengths) if self.features.categorical else df
         if self.fold:
-            rows = rows.selectExpr(
-                "*", f"INT({quoted(self.fold)} - 1) * {len(self.classes)} AS _slot"
-            )
-        if self.features.categorical:
-            levels = f"{sql_literal(self.levels)}[feature]"
-            factors = ", ".join(
-                f"coalesce(ln(try_divide(counts[{slot}] + {float(laplace)}D,"
-                f" {size} + {float(laplace)}D * {levels})), ln({ZERO_FLOOR}D))"
-                for laplace, (slot, size) in variants
-            )
-            logs = self.level_counts.selectExpr("cell", f"CAST(array({factors}) AS ARRAY<DOUBLE>)")
-        for i, name in enumerate(self.features.categorical):
-            # Every feature joins the same table, so a broadcast of it is built only once.
-            matches = F.expr(f"_cell{i} = concat('{i}:', STRING({quoted(name)}))")
-            rows = rows.join(logs.toDF(f"_cell{i}", f"_logs{i}"), matches, "left")
+            first_slot = f"INT({quoted(self.fold)} - 1) * {len(self.classes)}"
+            rows = rows.selectExpr("*", f"{first_slot} AS _slot")
 
         def scores(variant: int) -> str:
             listed = (self._log_score(df, variant, place) for place in range(len(self.classes)))
@@ -102,11 +89,26 @@ class NaiveBayes:
             " AS probability",
         )
 
+    def _with_log_factors(self, df: DataFrame, strengths: Sequence[float]) -> DataFrame:
+        """Add, per category, the log probability of the row's level for each strength and slot."""
+        levels = f"{sql_literal(self.levels)}[feature]"
+        factors = ", ".join(
+            f"coalesce(ln(try_divide(counts[{slot}] + {float(laplace)}D,"
+            f" {size} + {float(laplace)}D * {levels})), ln({ZERO_FLOOR}D))"
+            for laplace, (slot, size) in product(strengths, enumerate(self.class_rows))
+        )
+        logs = self.level_counts.selectExpr("cell", f"CAST(array({factors}) AS ARRAY<DOUBLE>)")
+        for i, name in enumerate(self.features.categorical):
+            # Every feature joins the same table, so a broadcast of it is built only once.
+            matches = F.expr(f"_cell{i} = concat('{i}:', STRING({quoted(name)}))")
+            df = df.join(logs.toDF(f"_cell{i}", f"_logs{i}"), matches, "left")
+        return df
+
     def _log_score(self, df: DataFrame, variant: int, place: int) -> str:
         width = len(self.classes)
         slot = f"_slot + {place}" if self.fold else str(place)
         sizes = self.class_rows
-        priors = [n / (sum(sizes[i - i % width :][:width]) or 1) for i, n in enumerate(sizes)]
+        priors = [n / (sum(fold) or 1) for fold in batched(sizes, width) for n in fold]
         terms = [f"ln({sql_literal(priors)}[{slot}])"]
         for i in range(len(self.levels)):
             terms.append(f"coalesce(get(_logs{i}, {variant * len(sizes)} + {slot}), 0D)")

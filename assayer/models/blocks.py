@@ -8,6 +8,7 @@ split counts). Only those model-sized sums leave the executors.
 
 import math
 import pickle
+from collections import defaultdict
 from collections.abc import Callable, Hashable, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import partial
@@ -63,7 +64,8 @@ class Blocks:
         self._width = len(columns) + 1
         rows, self.rows = _weighted_rows(df, columns, key)
         cores = df.sparkSession.sparkContext.defaultParallelism
-        blocks = max(1, math.ceil(self.rows / BLOCK_ROWS))
+        blocks = 2 ** math.ceil(math.log2(max(self.rows / BLOCK_ROWS, 1)))
+        # A source is a set of blocks that one task measures; a slot is one copy of a source.
         self._sources = min(blocks, max(cores, self.rows * self._width * 8 // PARTITION_BYTES + 1))
         self._copies = max(1, min(tasks, cores // self._sources))
         placed = rows.selectExpr(
@@ -171,13 +173,13 @@ def _measure_partition(
     finish: Finish,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    blocks, slot = [], None
+    slots = defaultdict(list)
     for batch in batches:
         for slot, number, cells, rows in zip(*batch.columns, strict=True):
             matrix = cells.values.to_numpy().reshape(rows.as_py(), -1)
-            blocks.append(Block(number.as_py(), matrix[:, :-1], matrix[:, -1]))
-    if blocks:
-        source, copy = divmod(slot.as_py(), copies)
+            slots[slot.as_py()].append(Block(number.as_py(), matrix[:, :-1], matrix[:, -1]))
+    for slot, blocks in slots.items():
+        source, copy = divmod(slot, copies)
         for index in range(copy, len(tasks), copies):
             total = sum(measure(block, tasks[index]) for block in blocks)
             yield _partial_row(index, source, finish(total, tasks[index]))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assayer.execution import pinned
-from assayer.operators.columns import stack_tagged
+from assayer.operators.columns import aggregate, stack_tagged
 from assayer.operators.components import connected_components
 from assayer.operators.joins import drop_keys, with_group_totals
 from assayer.plans import TOLERANCE
@@ -42,18 +42,14 @@ def cut_violations(arcs: DataFrame, stops: DataFrame) -> DataFrame:
     least 2 across the boundary of each chosen subset (subset).
     """
     ends = arcs.selectExpr("*", "explode(array(src, dst)) AS city")
-    degrees = pinned(
-        ends.groupBy(*GRAPH, "city").agg(F.expr(f"sum(IF({_IS_USED}, draft, 0)) AS total"))
+    degrees = pinned(aggregate(ends, [*GRAPH, "city"], total=f"sum(IF({_IS_USED}, draft, 0))"))
+    both_ways = arcs.where(_IS_USED).selectExpr(
+        "graph_id", "draft", "stack(2, src, dst, dst, src) AS (city, other)"
     )
-    used = arcs.where(_IS_USED)
-    pairs = used.groupBy(
-        *GRAPH, F.expr("least(src, dst) AS first_id"), F.expr("greatest(src, dst) AS second_id")
-    ).agg(F.expr("sum(draft) AS total"))
+    upward = both_ways.where("city < other").toDF("graph_id", "draft", "first_id", "second_id")
+    pairs = aggregate(upward, [*GRAPH, "first_id", "second_id"], total="sum(draft)")
 
     members = proper_subsets(stops, degrees.drop("total"))
-    both_ways = used.selectExpr(
-        "graph_id", "draft", "stack(2, src, dst, dst, src) AS (city, other)"
-    )
     leaving = drop_keys(
         members.join(both_ways, [*GRAPH, "city"]),
         members.selectExpr("list_id", "city AS other"),
@@ -64,13 +60,11 @@ def cut_violations(arcs: DataFrame, stops: DataFrame) -> DataFrame:
         .groupBy(*GRAPH, F.expr("list_id AS first_id"))
         .agg(F.expr("coalesce(sum(draft), 0D) AS total"))
     )
+    cities = degrees.withColumnRenamed("city", "first_id")
     broken = {
-        "degree": degrees.where(f"abs(total - 2) > {TOLERANCE}D").withColumnRenamed(
-            "city", "first_id"
-        ),
+        "degree": cities.where(f"abs(total - 2) > {TOLERANCE}D"),
         "pair": pairs.where(f"total - 1 > {TOLERANCE}D"),
         "subset": boundaries.where(f"2 - total > {TOLERANCE}D"),
     }
-    return stack_tagged(broken, "rule_name").select(
-        *GRAPH, "rule_name", "first_id", "second_id", "total"
-    )
+    violations = stack_tagged(broken, "rule_name")
+    return violations.select(*GRAPH, "rule_name", "first_id", "second_id", "total")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from assayer.execution import pinned, sized
 from assayer.functions.levels import bin_numeric
-from assayer.operators.columns import derive
+from assayer.operators.columns import aggregate, derive
 from assayer.operators.joins import attach_columns, keep_keys
 from assayer.operators.ranking import top_k
 from assayer.plans.edge_weights import EdgeProblems
@@ -31,7 +31,7 @@ def proper_subsets(stops: DataFrame, cities: DataFrame) -> DataFrame:
     listed = stops.where("list_kind = 'subset'").select("graph_id", "list_id", "city").distinct()
     members = pinned(keep_keys(listed, cities, [*GRAPH, "city"]))
     sizes = members.groupBy(*GRAPH, "list_id").count().join(_city_counts(cities), GRAPH)
-    return keep_keys(members, sized(sizes.where("count < cities").select("list_id")), ["list_id"])
+    return keep_keys(members, sized(sizes.where("count < cities")), ["list_id"])
 
 
 def tour_lengths(stops: DataFrame, arcs: DataFrame) -> DataFrame:
@@ -70,19 +70,14 @@ def lower_bounds(arcs: DataFrame, stops: DataFrame) -> DataFrame:
     edges = _edges(arcs)
     ends = edges.selectExpr("*", "explode(array(a, b)) AS city", "-dist AS shortness")
     shortest = top_k(ends, "shortness", 2, ["a", "b"], [*GRAPH, "city"])
-    cities = pinned(
-        shortest.groupBy(*GRAPH, "city").agg(F.expr("IF(count(*) = 2, sum(dist), NULL) AS two"))
-    )
-    graphs = _graphs(
-        edges, cities, "IF(count(two) = count(*), sum(two) / 2, NULL) AS two_edge_bound"
-    )
+    cities = pinned(aggregate(shortest, [*GRAPH, "city"], two="IF(count(*) = 2, sum(dist), NULL)"))
+    graphs = _graphs(edges, cities, two_edge_bound="IF(count(two) = count(*), sum(two) / 2, NULL)")
 
     complete = graphs.where("is_complete")
     cities = keep_keys(cities.drop("two"), complete, GRAPH)
-    members = F.expr("sort_array(collect_list(city)) AS members")
-    subsets = proper_subsets(stops, cities).groupBy(
-        F.expr("graph_id AS problem"), "list_id"
-    ).agg(members)
+    # A subset of a complete graph has fewer cities than the square root of the graph's arcs.
+    members = proper_subsets(stops, cities).withColumnRenamed("graph_id", "problem")
+    subsets = aggregate(members, ["problem", "list_id"], members="sort_array(collect_list(city))")
     relaxed = _relaxation(cities, keep_keys(edges, complete, GRAPH), subsets).solve(capacity=1)
     rounded = relaxed.selectExpr("problem AS graph_id", "ceil(cost * (1 - 1e-9) - 1e-6) AS relaxed")
     return graphs.join(rounded, GRAPH, "left").selectExpr(
@@ -153,14 +148,15 @@ def _edges(arcs: DataFrame) -> DataFrame:
     return pinned(pairs.agg(F.expr("min(dist) AS dist"), F.expr("count(*) AS ways")))
 
 
-def _city_counts(cities: DataFrame, *measures: str) -> DataFrame:
-    return cities.groupBy(*GRAPH).agg(F.expr("count(*) AS cities"), *map(F.expr, measures))
+def _city_counts(cities: DataFrame) -> DataFrame:
+    return sized(aggregate(cities, GRAPH, cities="count(*)"))
 
 
-def _graphs(edges: DataFrame, cities: DataFrame, *measures: str) -> DataFrame:
-    arcs = edges.groupBy(*GRAPH).agg(F.expr("sum(ways) AS arcs"))
-    is_complete = "cities >= 3 AND arcs = cities * DOUBLE(cities - 1)"
-    return sized(derive(_city_counts(cities, *measures).join(arcs, GRAPH), is_complete=is_complete))
+def _graphs(edges: DataFrame, cities: DataFrame, **measures: str) -> DataFrame:
+    """Per graph: its ``cities``, further SQL aggregates over them, and ``is_complete``."""
+    totals = aggregate(cities, GRAPH, cities="count(*)", **measures)
+    graphs = totals.join(aggregate(edges, GRAPH, arcs="sum(ways)"), GRAPH)
+    return sized(derive(graphs, is_complete="cities >= 3 AND arcs = cities * DOUBLE(cities - 1)"))
 
 
 def _relaxation(

@@ -1,4 +1,6 @@
-"""Every job that has a SQL statement gives that statement's result."""
+"""Every job that has a SQL statement gives its result, without cross joins or row-wise Python."""
+
+import re
 
 import pytest
 
@@ -10,8 +12,10 @@ JOBS, STATEMENTS = find_jobs(), load_statements()
 
 
 @pytest.mark.parametrize("name", sorted(JOBS.keys() & STATEMENTS.keys()))
-def test_job_matches_its_statement(spark, awkward_tables, name):
+def test_job_matches_its_statement(spark, awkward_tables, capsys, name):
     expected = duckdb_views(awkward_tables).sql(STATEMENTS[name]).to_arrow_table()
     result = JOBS[name](spark, awkward_tables)
     assert expected.num_rows > 0
     assert_same_table(result.toArrow(), expected)
+    result.explain()
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", capsys.readouterr().out)
