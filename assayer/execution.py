@@ -54,6 +54,17 @@ def pinned(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Like :func:`pinned`, but as a table in the shared folder, for the state of a loop.
+
+    A checkpoint inherits its plan's estimated size, and joins multiply estimates. After a dozen
+    steps that number has millions of digits and planning stalls. A table has its true size.
+    """
+    path = fresh_folder(df.sparkSession, "state")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def pinned_with(df: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`pinned`, and evaluate the given SQL aggregates over the checkpoint."""
     # An Observation would save this scan, but in Spark 4.1 it leaves the session unserialisable,

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assayer.execution import pinned, sized_with
+from assayer.execution import pinned, sized_with, stored
 from assayer.operators.columns import aggregate
 from assayer.operators.joins import drop_keys, keep_keys, with_group_totals
 
@@ -60,7 +60,7 @@ def _contract(links: DataFrame, step: int) -> tuple[DataFrame, DataFrame]:
     target = F.expr(f"min_by(near, xxhash64({step}, near)) AS target")
     merged = pinned(around.groupBy("graph", "node").agg(target))
     moved = _followed(_followed(links, "a", merged), "b", merged).where("a <> b")
-    return merged, pinned(
+    return merged, stored(
         moved.selectExpr("graph", "least(a, b) AS a", "greatest(a, b) AS b").distinct()
     )
 

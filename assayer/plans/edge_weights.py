@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from assayer.execution import TooLargeError, pinned, sized, sized_with, task_count
+from assayer.execution import TooLargeError, pinned, sized, sized_with, stored, task_count
 from assayer.operators.columns import aggregate, derive, union_by_name
 from assayer.operators.components import label_components
 from assayer.operators.joins import drop_keys, keep_keys
@@ -128,7 +128,7 @@ class EdgeProblems:
             subsets = pinned(whole._broken_subsets(solved))
             unproved = edges.select("problem").union(subsets.select("problem"))
             large, found = sized_with(keep_keys(large, unproved, _PROBLEM), problems="count(*)")
-            unmet = "raise_error(concat('Problem ', problem, ' has no solution'))"
+            unmet = "raise_error(concat('Problem ', STRING(problem), ' has no solution'))"
             yield derive(drop_keys(solved, large, _PROBLEM), cost=f"IF(is_met, cost, {unmet})")
             if not found["problems"]:
                 return
@@ -137,7 +137,7 @@ class EdgeProblems:
                 self.nodes, working.edges.union(edges), working.subsets.union(subsets)
             )
             grown = grown._filtered(keep_keys, large)
-            working = EdgeProblems(whole.nodes, pinned(grown.edges), pinned(grown.subsets))
+            working = EdgeProblems(whole.nodes, stored(grown.edges), stored(grown.subsets))
 
     def _improving_edges(self, working: "EdgeProblems", solved: DataFrame) -> DataFrame:
         """The edges outside the working set that cost less than the solution's prices pay."""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from assayer.execution import pinned, pinned_with, sized, task_count
+from assayer.execution import pinned_with, sized, stored, task_count
 from assayer.plans import TOLERANCE, denoised
 from assayer.plans.dual_simplex import DualSimplex
 
@@ -41,14 +41,14 @@ def best_integer_plans(dense: DataFrame) -> DataFrame:
     while True:
         found, left = pinned_with(boxes.mapInArrow(search, schema), boxes="count(high)")
         new_plans = found.where("high IS NULL")
-        plans = new_plans if plans is None else pinned(plans.union(new_plans))
+        plans = new_plans if plans is None else stored(plans.union(new_plans))
         best = sized(plans.groupBy("model_id").agg(F.expr("max(objective) AS best")))
         plans = plans.join(best, "model_id").where(f"best - objective < {TOLERANCE}D").drop("best")
         if not left["boxes"]:
             return plans.selectExpr(
                 "model_id", "low AS plan", f"{denoised('objective')} AS objective"
             )
-        unsearched = found.where("high IS NOT NULL").join(best, "model_id", "left")
+        unsearched = stored(found.where("high IS NOT NULL").join(best, "model_id", "left"))
         boxes = unsearched.join(models, "model_id").repartition(task_count(dense.sparkSession))
 
 

@@ -11,7 +11,7 @@ from itertools import count
 
 from pyspark.sql import DataFrame
 
-from assayer.execution import pinned, pinned_with, sized
+from assayer.execution import pinned, sized, stored
 from assayer.operators.columns import aggregate
 from assayer.operators.ranking import top_k, with_running_totals
 from assayer.plans.edge_weights import EdgeProblems
@@ -30,7 +30,7 @@ def is_wide_sql() -> str:
 
 def wide_shipments(sites: DataFrame, lanes: DataFrame, sizes: DataFrame) -> DataFrame:
     """The ``units`` on the lanes of balanced networks, given their ``sources`` and ``sinks``."""
-    flows = pinned(_first_plan(sites, lanes, sizes))
+    flows = stored(_first_plan(sites, lanes, sizes))
     (hubs,) = sizes.selectExpr("max(least(sources, sinks))").first()
     cost = None
     for step in count():
@@ -39,12 +39,10 @@ def wide_shipments(sites: DataFrame, lanes: DataFrame, sizes: DataFrame) -> Data
             groups = flows.where("units > 0").selectExpr(*_CLIENT, group)
         else:
             groups = _cheapest_to_move(flows, max(GROUP_CLIENTS // hubs**2, 1))
-        flows, found = pinned_with(
-            _improved(flows, groups.distinct()), cost="sum(CAST(units AS DECIMAL(19)) * cost)"
-        )
-        if step >= _RANDOM_PASSES and found["cost"] == cost:
+        flows, cost_before = stored(_improved(flows, pinned(groups.distinct()))), cost
+        (cost,) = flows.selectExpr("sum(CAST(units AS DECIMAL(19)) * cost)").first()
+        if step >= _RANDOM_PASSES and cost == cost_before:
             return flows.select("network_id", "src", "dst", "units")
-        cost = found["cost"]
 
 
 def _first_plan(sites: DataFrame, lanes: DataFrame, sizes: DataFrame) -> DataFrame:

@@ -136,6 +136,19 @@ def test_wide_networks_are_solved_exactly_in_groups(spark, tmp_path, monkeypatch
     assert_cheapest(shipping.transport_least_cost_plan(spark, folder).toPandas(), folder)
 
 
+def test_a_large_problem_without_a_solution_is_named_by_its_key(spark, small_tasks):
+    spokes = spark.range(1, 51).selectExpr("struct(7 AS network, 1 AS part) AS problem", "id")
+    edges = spokes.selectExpr("problem", "0L AS a", "id AS b", "id AS cost")
+
+    def problems(supply):
+        hub = spokes.limit(1).selectExpr("problem", "0L AS node", "0 AS least", f"{supply} AS most")
+        return edge_weights.EdgeProblems.of(hub.union(spokes.selectExpr("*", "1", "1")), edges)
+
+    assert rows_of(problems(50).solve(), "problem.network", "cost") == [(7, 1275)]
+    with pytest.raises(Exception, match=r"Problem \{7, 1\} has no solution"):
+        problems(49).solve()
+
+
 def test_textbook_tour_is_proved_shortest(spark, tmp_path):
     dist = {(1, 2): 5, (1, 3): 6, (1, 4): 10, (1, 5): 8, (2, 3): 5}
     dist |= {(2, 4): 12, (2, 5): 12, (3, 4): 8, (3, 5): 10, (4, 5): 6}

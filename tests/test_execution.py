@@ -1,5 +1,6 @@
 """Checkpoints, size checks and the shared folder."""
 
+import re
 from types import SimpleNamespace
 
 import pytest
@@ -22,6 +23,15 @@ def test_only_a_table_measured_small_is_broadcast(spark, monkeypatch, capsys):
     assert "strategy=broadcast" not in plan_of(execution.sized(wide), capsys)
 
 
+def test_a_stored_table_forgets_its_plans_size_estimate(spark, capsys):
+    rows = spark.range(100)
+    for _ in range(4):
+        rows = execution.stored(rows.join(rows, "id").join(rows, "id"))
+    rows.explain("cost")
+    assert re.search(r"sizeInBytes=[\d.]+ (Ki)?B", capsys.readouterr().out)
+    assert rows.count() == 100
+
+
 def test_collecting_fails_instead_of_cutting(spark):
     assert len(execution.collect_bounded(spark.range(3), 3, "rows")) == 3
     with pytest.raises(execution.TooLargeError, match="More than 2 rows"):
