@@ -60,9 +60,24 @@ def stored(df: DataFrame) -> DataFrame:
     A checkpoint inherits its plan's estimated size, and joins multiply estimates. After a dozen
     steps that number has millions of digits and planning stalls. A table has its true size.
     """
-    path = fresh_folder(df.sparkSession, "state")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return LoopState().store(df)
+
+
+class LoopState:
+    """The state of a loop as a table in the shared folder, of which only the latest is kept."""
+
+    def __init__(self) -> None:
+        self._path: str | None = None
+
+    def store(self, df: DataFrame) -> DataFrame:
+        """Like :func:`stored`, and then remove the table that the previous call made."""
+        spark, superseded = df.sparkSession, self._path
+        self._path = fresh_folder(spark, "state")
+        df.write.parquet(self._path)
+        if superseded:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(superseded)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        return spark.read.schema(df.schema).parquet(self._path)
 
 
 def pinned_with(df: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:

@@ -13,7 +13,7 @@ from assayer.execution import sized
 from assayer.functions.sql import known_sql, quoted, sql_list, sql_literal, stack_sql
 from assayer.operators.columns import aggregate, derive, melt, with_blank_rows
 from assayer.operators.joins import attach
-from assayer.operators.ranking import top_k, with_row_number
+from assayer.operators.ranking import MAP_SIDE_RANK_LIMIT, top_k, with_row_number
 
 INLINE_LEVELS = 500
 
@@ -29,9 +29,13 @@ def commonest_levels(df: DataFrame, columns: Sequence[str], limit: int) -> dict[
         for own, name in enumerate(columns)
     ]
     known = df.selectExpr(stack_sql(cells, "slot", *slots)).dropna(how="all", subset=slots)
-    leading = top_k(known.groupBy("slot", *slots).count(), "count", limit, slots, by=["slot"])
+    counts = known.groupBy("slot", *slots).count()
+    # Ranking far down is costly, and needless if all columns together have no more values.
+    leading = counts.limit(limit + 1).collect() if limit > MAP_SIDE_RANK_LIMIT else None
+    if leading is None or len(leading) > limit:
+        leading = top_k(counts, "count", limit, slots, by=["slot"]).collect()
     levels = {name: [] for name in columns}
-    for row in leading.collect():
+    for row in leading:
         levels[columns[row.slot]].append(row[slots[row.slot]])
     return {name: sorted(values) for name, values in levels.items()}
 

@@ -59,6 +59,11 @@ def drop_keys(df: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     return df.join(keys, list(on), "left_anti").select(*quoted_all(df.columns))
 
 
+def set_difference(df: DataFrame, other: DataFrame) -> DataFrame:
+    """The distinct rows of ``df`` that ``other`` lacks in the columns of the same names."""
+    return df.subtract(other.select(*quoted_all(df.columns)))
+
+
 def shard_hot_keys(
     split: DataFrame, copied: DataFrame, on: Sequence[str], row_key: str, shard_rows: int
 ) -> tuple[DataFrame, DataFrame]:

@@ -1,6 +1,6 @@
 """Row numbers, running totals and top rows, none of which sorts a whole group in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
@@ -19,7 +19,8 @@ from assayer.operators.columns import aggregate, derive
 from assayer.operators.joins import attach
 
 # Up to this rank, Spark keeps only each group's leading rows before it shuffles for a window.
-_MAP_SIDE_RANK_LIMIT = 1000
+MAP_SIDE_RANK_LIMIT = 1000
+_COMBINED = {"sum": "coalesce({}, 0) + coalesce({}, 0)", "max": "greatest({}, {})"}
 
 
 def with_running_totals(
@@ -40,6 +41,36 @@ def with_running_totals(
     return _add_carried(summed, ranges, by, amounts)
 
 
+def with_totals_around(
+    df: DataFrame,
+    order_by: str,
+    by: Sequence[str],
+    upto: Mapping[str, tuple[str, str]],
+    after: Mapping[str, tuple[str, str]],
+) -> DataFrame:
+    """Like :func:`with_running_totals`, for both sides of each row, in groups that have keys.
+
+    Each new column is ``sum`` or ``max`` of a SQL amount: in ``upto`` over the group's rows up to
+    and including this one, and in ``after`` over the later ones.
+    """
+    keys = ", ".join(quoted_all(by))
+    ordered = _in_ranges(df, quoted_all([*by, order_by]))
+    ranges = pinned(ordered.withColumn("_range", F.spark_partition_id()))
+    subtotals, carried, totals = {}, {}, {}
+    for side, way, last in ((upto, "ASC", "CURRENT ROW"), (after, "DESC", "1 PRECEDING")):
+        frame = f"{way} ROWS BETWEEN UNBOUNDED PRECEDING AND"
+        across = f"OVER (PARTITION BY {keys} ORDER BY _range {frame} 1 PRECEDING)"
+        within = f"OVER (PARTITION BY {keys}, _range ORDER BY {quoted(order_by)} {frame} {last})"
+        for name, (function, amount) in side.items():
+            subtotals[f"_{name}"] = f"{function}({amount})"
+            carried[f"_{name}"] = f"{function}(_{name}) {across}"
+            totals[name] = _COMBINED[function].format(f"{function}({amount}) {within}", f"_{name}")
+    others = derive(aggregate(ranges, [*by, "_range"], **subtotals), **carried)
+    # Only the first and the last group of a range reach beyond it: at most two rows per partition.
+    shared = F.broadcast(others.dropna(how="all", subset=list(carried)))
+    return derive(attach(ranges, shared, [*by, "_range"]), **totals).drop("_range", *carried)
+
+
 def with_row_number(
     df: DataFrame, order_by: Sequence[ColumnOrName], by: Sequence[str] = (), name: str = "row_no"
 ) -> DataFrame:
@@ -73,7 +104,7 @@ def top_k(
     """
     scored = df.where(f"{known_sql(df, score)} IS NOT NULL")
     order = [as_column(score).desc(), *map(as_column, ties)]
-    if k > _MAP_SIDE_RANK_LIMIT:
+    if k > MAP_SIDE_RANK_LIMIT:
         placed = with_row_number(scored, order, by, "place").where(f"place <= {k}")
         return placed.withColumn("place", F.expr("INT(place)"))
     if by:

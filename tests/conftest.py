@@ -12,6 +12,12 @@ from tests.awkward_rows import AWKWARD_ROWS
 from tests.support import write_tables
 
 
+def sample_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
@@ -20,6 +26,7 @@ def spark(tmp_path_factory):
         # On tiny tables the JVM's optimising compiler costs more time than it saves.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # A zone far from UTC exposes any result that depends on it.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
@@ -44,12 +51,12 @@ def many_partitions(spark):
 
 @pytest.fixture(scope="session")
 def small_tables():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_tables():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

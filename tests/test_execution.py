@@ -1,7 +1,9 @@
 """Checkpoints, size checks and the shared folder."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -61,3 +63,12 @@ def test_outputs_are_never_overwritten(spark, tmp_path):
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
         report(5)
     assert spark.read.parquet(f"{tmp_path}/numbers").count() == 3
+
+
+def test_a_loop_keeps_only_its_latest_state(spark):
+    state = execution.LoopState()
+    first = state.store(spark.range(3))
+    folder = Path(urlparse(first.inputFiles()[0]).path).parent
+    second = state.store(first.selectExpr("id + 1 AS id"))
+    assert sorted(row.id for row in second.collect()) == [1, 2, 3]
+    assert not folder.exists() and folder.parent.exists()
