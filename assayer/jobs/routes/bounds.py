@@ -5,7 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from assayer.execution import pinned, side_by_side
 from assayer.outputs import JobOutput
 from assayer.plans.drafts import cut_violations, find_islands, used_arcs
-from assayer.plans.tours import eliminate_subtours, lower_bounds, tour_gaps, tour_lengths
+from assayer.plans.tours import (
+    eliminate_subtours,
+    lower_bounds,
+    tour_faults,
+    tour_gaps,
+    tour_lengths,
+)
 from assayer.sources.tables import read_table
 
 
@@ -29,6 +35,14 @@ def route_tour_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tour_lengths(_stops(spark, tables_dir), _arcs(spark, tables_dir))
 
 
+def route_tour_faults(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
+    """The cities that each guessed tour skips, repeats or invents, and its legs without a distance.
+
+    If ``strict``, a leg without a distance fails the job.
+    """
+    return tour_faults(_stops(spark, tables_dir), _arcs(spark, tables_dir), strict)
+
+
 def route_lower_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each graph, a length that no tour can undercut, tightened by its chosen subsets."""
     return lower_bounds(_arcs(spark, tables_dir), _stops(spark, tables_dir))

@@ -36,7 +36,7 @@ def transport_least_cost_plan(
     balance = sized(networks.balance())
     with JobOutput(spark, "transport_least_cost_plan", output_dir) as output:
         output.report(unsolvable=balance.where("reason IS NOT NULL").drop("dummy"))
-    flows = pinned(networks.least_cost_flows(balance))
+    flows = pinned(networks.least_cost_flows(balance).where("NOT is_dummy").drop("is_dummy"))
     return with_group_totals(flows, NETWORK, total_cost="sum(lane_cost)")
 
 
@@ -46,7 +46,7 @@ def transport_balanced_leftovers(
     """The stock left at each factory, found by solving each network with a dummy sink."""
     networks = _networks(spark, tables_dir)
     balance = sized(networks.balance())
-    flows = pinned(networks.with_dummy_sinks(balance).least_cost_flows(balance))
+    flows = pinned(networks.least_cost_flows(balance))
     with JobOutput(spark, "transport_balanced_leftovers", output_dir) as output:
         output.report(lanes=flows)
     return leftovers(flows)

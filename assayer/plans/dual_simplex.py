@@ -1,4 +1,4 @@
-"""The pivoting that a task does on one bounded-size piece of a network or integer search."""
+"""The pivoting that a task does on one bounded-size piece of a graph or integer search."""
 
 import numpy as np
 
@@ -10,7 +10,7 @@ class DualSimplex:
 
     The basis always has optimal prices, so adding rows and solving again costs few pivots. Ties
     are broken by a second, random cost, which rules out cycling without changing the optimum. A
-    value of negative cost needs a finite upper limit.
+    value of negative cost needs a finite upper limit. The basis inverse is kept as sparse rows.
     """
 
     def __init__(self, cost: np.ndarray, upper: np.ndarray):
@@ -23,7 +23,8 @@ class DualSimplex:
             [cost, self._way * np.random.default_rng(0).uniform(1, 2, len(cost))]
         )
         self._rows = self._columns = self._basis = np.empty(0, dtype=int)
-        self._coefs, self._inverse = np.empty(0), np.empty((0, 0))
+        self._coefs = np.empty(0)
+        self._inverse: list[dict[int, float]] = []
 
     @property
     def values(self) -> np.ndarray:
@@ -48,14 +49,11 @@ class DualSimplex:
         sums = len(self._values) + new
         place = np.full(len(self._values), -1)
         place[self._basis] = np.arange(old)
-        is_basic = place[columns] >= 0
-        on_basis = np.zeros((len(new), old))
-        on_basis[rows[is_basic], place[columns[is_basic]]] = coefs[is_basic]
-        inverse = np.zeros((old + len(new),) * 2)
-        inverse[:old, :old], inverse[old:, :old] = self._inverse, on_basis @ self._inverse
-        inverse[old + new, old + new] = -1
+        self._inverse += [{old + row: -1.0} for row in range(len(new))]
+        for i in np.flatnonzero(place[columns] >= 0):
+            _add(self._inverse[old + rows[i]], self._inverse[place[columns[i]]], float(coefs[i]))
 
-        self._inverse, self._basis = inverse, np.concatenate([self._basis, sums])
+        self._basis = np.concatenate([self._basis, sums])
         totals = np.bincount(rows, coefs * self._values[columns], len(new))
         self._values = np.concatenate([self._values, totals])
         self._low, self._high = np.concatenate([self._low, low]), np.concatenate([self._high, high])
@@ -75,8 +73,10 @@ class DualSimplex:
             row = np.abs(excess).argmax()
             if abs(excess[row]) <= _ZERO:
                 return True
+            across = np.zeros(len(basic))
+            across[list(self._inverse[row])] = list(self._inverse[row].values())
             rates = np.bincount(
-                self._columns, self._inverse[row].take(self._rows) * self._coefs, len(self._values)
+                self._columns, across.take(self._rows) * self._coefs, len(self._values)
             )
             helpers = (rates * self._way * np.sign(excess[row]) > _ZERO).nonzero()[0]
             if not len(helpers):
@@ -87,13 +87,23 @@ class DualSimplex:
 
     def _pivot(self, row: int, entering: int, excess: float, rates: np.ndarray) -> None:
         own = (self._columns == entering).nonzero()[0]
-        column = self._inverse[:, self._rows[own]] @ self._coefs[own]
+        entries = [[line.get(i, 0.0) for line in self._inverse] for i in self._rows[own].tolist()]
+        column = self._coefs[own] @ np.array(entries)
         step, leaving = excess / column[row], self._basis[row]
         self._values[self._basis] -= step * column
         self._values[entering] += step
         self._reduced -= self._reduced[:, entering, None] / rates[entering] * rates
         self._way[leaving] = -np.sign(excess) * (self._low[leaving] < self._high[leaving])
         self._way[entering], self._basis[row] = 0, entering
-        touched, across = (np.abs(column) > 1e-12).nonzero()[0], self._inverse[row] / column[row]
-        self._inverse[touched] -= column[touched, None] * across
+        across = {i: value / column.item(row) for i, value in self._inverse[row].items()}
+        for other in np.flatnonzero(np.abs(column) > 1e-12).tolist():
+            _add(self._inverse[other], across, -column.item(other))
         self._inverse[row] = across
+
+
+def _add(row: dict[int, float], other: dict[int, float], times: float) -> None:
+    """Add a multiple of one sparse row to another, and forget the entries that cancel."""
+    for i, value in other.items():
+        change = times * value
+        if abs(total := row.pop(i, 0.0) + change) > 1e-12 * abs(change):
+            row[i] = total

@@ -1,10 +1,11 @@
 """The cheapest weights on the edges of many graphs, within limits on each node's total.
 
-Shipping plans and tour bounds are both problems of this kind. A problem with few edges is solved
-by one task. For a larger one, the task sees only a working set of a few edges per node. Spark then
-prices every other edge against that solution, and checks every other subset; what would improve or
-break the solution joins the working set. When nothing does, the solution is exactly optimal
-(Bixby et al., 1992). The task's basis still grows with the nodes, so their number is checked.
+Tour bounds are problems of this kind. A problem with few edges is solved by one task. For a larger
+one, the task sees only a working set of a few edges per node, which for a complete graph is about
+the square root of its rows. Spark then prices every other edge against each solution that the task
+went through, and checks every other subset; what would improve or break one joins the working set.
+When nothing does, all those solutions are cheapest over all edges (Bixby et al., 1992), so the size
+of a problem changes the plan but not what the result means.
 """
 
 from collections.abc import Callable, Iterator
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from assayer.execution import TooLargeError, pinned, sized, sized_with, stored, task_count
+from assayer.execution import pinned, sized, sized_with, stored, task_count
 from assayer.operators.columns import aggregate, derive, union_by_name
 from assayer.operators.components import label_components
 from assayer.operators.joins import drop_keys, keep_keys
@@ -29,7 +30,6 @@ from assayer.plans.dual_simplex import DualSimplex
 TASK_EDGES = 20_000
 TASK_SUBSETS = 200
 EDGES_PER_NODE = 8
-MAX_NODES = 20_000
 
 _SLACK = 1e-6
 _PROBLEM = ["problem"]
@@ -67,15 +67,12 @@ class EdgeProblems:
         the cost before that. A problem without any solution fails the job.
         """
         sizes = aggregate(
-            union_by_name(self.nodes, self.edges, self.subsets),
+            union_by_name(self.edges, self.subsets),
             _PROBLEM,
             dearest="max(abs(cost))",
-            nodes="count(node)",
             is_large=f"count(cost) > {TASK_EDGES} OR count(members) > {TASK_SUBSETS}",
         )
-        large, found = sized_with(sizes.where("is_large"), problems="count(*)", most="max(nodes)")
-        if found["problems"] and found["most"] > MAX_NODES:
-            raise TooLargeError(f"A single problem has more than {MAX_NODES:,} nodes")
+        large, found = sized_with(sizes.where("is_large"), problems="count(*)")
         if not found["problems"]:
             return pinned(self._solved(capacity, connect).drop("prices", "is_met"))
         small = self._filtered(drop_keys, large)._solved(capacity, connect)
@@ -111,8 +108,8 @@ class EdgeProblems:
         schema = StructType.fromDDL(f"""
             problem {problem}, first_cost DOUBLE, cost DOUBLE, added ARRAY<ARRAY<{node}>>,
             edges ARRAY<STRUCT<a: {node}, b: {node}, weight: DOUBLE>>, is_met BOOLEAN,
-            prices ARRAY<STRUCT<
-                node: {node}, first_price: DOUBLE, price: DOUBLE, tolls: ARRAY<DOUBLE>>>""")
+            prices ARRAY<STRUCT<node: {node}, stages: ARRAY<STRUCT<
+                reach: DOUBLE, tolls: ARRAY<STRUCT<subset: INT, toll: DOUBLE>>>>>>""")
         solve = partial(
             _solve_all, capacity=capacity, connect=connect, schema=to_arrow_schema(schema)
         )
@@ -140,16 +137,18 @@ class EdgeProblems:
             working = EdgeProblems(whole.nodes, stored(grown.edges), stored(grown.subsets))
 
     def _improving_edges(self, working: "EdgeProblems", solved: DataFrame) -> DataFrame:
-        """The edges outside the working set that cost less than the solution's prices pay."""
-        prices = sized(
-            solved.selectExpr("problem", "explode(prices) AS at").selectExpr("*", "at.node")
-        )
+        """The edges outside the working set that cost less than some solution's prices pay.
+
+        A node's ``reach`` is its price plus the tolls of the subsets around it. An edge earns no
+        toll of a subset that holds both its ends.
+        """
+        prices = sized(solved.selectExpr("problem", "inline(prices)"))
         priced = self.edges
         for end in ("a", "b"):
-            priced = priced.join(prices.toDF("problem", f"at_{end}", end), ["problem", end])
-        crossed = "zip_with(at_a.tolls, at_b.tolls, (x, y) -> abs(x - y))"
-        tolls = f"aggregate({crossed}, 0D, (sum, toll) -> sum + toll)"
-        paid = f"greatest(at_a.first_price + at_b.first_price, at_a.price + at_b.price + {tolls})"
+            priced = priced.join(prices.toDF("problem", end, f"at_{end}"), ["problem", end])
+        shared = "aggregate(array_intersect(x.tolls, y.tolls), 0D, (sum, s) -> sum + s.toll)"
+        earned = f"x.reach + y.reach - IF(x.reach + y.reach > cost, 2 * {shared}, 0)"
+        paid = f"array_max(zip_with(at_a, at_b, (x, y) -> {earned}))"
         gains = priced.selectExpr(*self.edges.columns, f"{paid} - cost AS gain")
         return drop_keys(gains.where(f"gain > {_SLACK}D"), working.edges, ["problem", "a", "b"])
 
@@ -205,38 +204,49 @@ def _solve_one(
     columns = np.concatenate([places, places, count + stand_ins[:-1]])
     program.add_rows(rows, columns, np.ones(len(rows)), least, most)
 
-    def solve_with(inside: np.ndarray) -> np.ndarray:
-        if len(inside):
-            on_stand_ins = np.tile(stand_ins == len(names), (len(inside), 1))
-            rows, columns = np.hstack([inside[:, a] != inside[:, b], on_stand_ins]).nonzero()
-            twos = np.full(len(inside), 2.0)
-            program.add_rows(rows, columns, np.ones(len(rows)), twos, twos + np.inf)
+    listed, stages = [], []
+
+    def solve_with(groups: list[np.ndarray]) -> np.ndarray:
+        """Add the subsets with these nodes, solve, and note the prices."""
+        if groups:
+            leaving = [np.flatnonzero(np.isin(a, group) != np.isin(b, group)) for group in groups]
+            leaving = [np.append(edges, count + stand_ins[-1:]) for edges in leaving]
+            rows = np.arange(len(groups)).repeat([len(edges) for edges in leaving])
+            twos = np.full(len(groups), 2.0)
+            program.add_rows(rows, np.concatenate(leaving), np.ones(len(rows)), twos, twos + np.inf)
         if not program.solve():
             raise ValueError(f"Problem {problem} has no solution")
+        listed.extend(groups)
+        if dearest.is_valid:
+            stages.append(_node_prices(program.prices, listed))
         return program.values[:count].round(12)
 
-    given = [np.isin(names, members) for members in subsets.as_py()]
-    inside = np.array(given, dtype=bool).reshape(-1, len(names))
-    weights = solve_with(inside)
-    first_cost, first_prices = cost @ weights, program.prices
+    weights = solve_with([np.searchsorted(names, members) for members in subsets.as_py()])
+    first_cost = cost @ weights
     while connect and program.values[count:].sum() < _SLACK:
-        groups = label_components(len(names), a[weights > _SLACK], b[weights > _SLACK])
-        if not groups.any():
+        islands = label_components(len(names), a[weights > _SLACK], b[weights > _SLACK])
+        if not islands.any():
             break
-        islands = groups == np.unique(groups)[:, None]
-        weights, inside = solve_with(islands), np.vstack([inside, islands])
-
-    prices, used = [], weights > _SLACK
-    if dearest.is_valid:
-        node_prices, tolls = np.split(program.prices, [len(names)])
-        paid = (inside.T * tolls)[:, tolls > 0]
-        prices = list(zip(names, first_prices, node_prices, paid, strict=False))
+        weights = solve_with([np.flatnonzero(islands == island) for island in np.unique(islands)])
+
+    used = weights > _SLACK
     return {
         "problem": problem.as_py(),
         "first_cost": first_cost,
         "cost": cost @ weights,
-        "added": [names[members] for members in inside[len(given) :]],
+        "added": [names[members] for members in listed[len(subsets) :]],
         "edges": list(zip(names[a[used]], names[b[used]], weights[used], strict=True)),
         "is_met": bool(program.values[count:].sum() < _SLACK),
-        "prices": prices,
+        "prices": [(name, own) for name, *own in zip(names, *stages, strict=True) if stages],
     }
+
+
+def _node_prices(prices: np.ndarray, subsets: list[np.ndarray]) -> list[tuple[float, list]]:
+    """Per node: its reach, and the number and toll of each subset around it that has one."""
+    reach, tolls = np.split(prices, [len(prices) - len(subsets)])
+    around = [[] for _ in reach]
+    for subset in np.flatnonzero(tolls > 0).tolist():
+        reach[subsets[subset]] += tolls[subset]
+        for node in subsets[subset]:
+            around[node].append((subset, tolls[subset]))
+    return list(zip(reach, around, strict=True))

@@ -9,8 +9,15 @@ from pyspark.sql import functions as F
 
 from assayer.execution import pinned, sized
 from assayer.functions.levels import bin_numeric
-from assayer.operators.columns import aggregate, derive
-from assayer.operators.joins import attach_columns, keep_keys
+from assayer.operators.columns import aggregate, derive, stack_tagged
+from assayer.operators.joins import (
+    attach_columns,
+    drop_keys,
+    keep_keys,
+    lookup,
+    set_difference,
+    shard_hot_keys,
+)
 from assayer.operators.ranking import top_k
 from assayer.plans.edge_weights import EdgeProblems
 
@@ -19,6 +26,7 @@ GRAPH = ["graph_id"]
 GRADES = (1.01, 1.05, 1.1, 1.5), (5, 4, 3, 2, 0)
 # Stop numbers are 32 bits, so a tour has at most 2^16 stretches of at most 2^16 stops.
 STRETCH_BITS = 16
+SHARD_CITIES = 1000
 
 
 def graph_cities(arcs: DataFrame) -> DataFrame:
@@ -60,6 +68,30 @@ def tour_lengths(stops: DataFrame, arcs: DataFrame) -> DataFrame:
     return derive(measured, is_valid="visits_each_once AND missing_legs = 0")
 
 
+def tour_faults(stops: DataFrame, arcs: DataFrame, strict: bool = False) -> DataFrame:
+    """One row per guessed tour and ``fault``; a valid tour has none.
+
+    The faults are ``skipped_city``, ``unknown_city`` and ``repeated_city``, where ``n`` counts the
+    stops at ``city``, and ``missing_leg``, where it counts how often the tour goes from ``city`` to
+    ``next_city`` without an arc. If ``strict``, such a leg fails the job instead.
+    """
+    tour, arc, cities = ["list_id", *GRAPH], [*GRAPH, "src", "dst"], pinned(graph_cities(arcs))
+    legs = pinned(aggregate(_legs(stops), ["list_id", *arc], n="count(*)"))
+    visits = aggregate(legs.withColumnRenamed("src", "city"), [*tour, "city"], n="sum(n)")
+    tours = legs.select(*tour).distinct()
+    dealt, copied = shard_hot_keys(cities, tours, GRAPH, "city", SHARD_CITIES)
+    due = copied.join(dealt, [*GRAPH, "shard"]).select(*tour, "city")
+    measured = lookup(legs, keep_keys(arcs.select(*arc, "dist"), legs, arc), arc, strict)
+    missing = measured.where("dist IS NULL").withColumnsRenamed({"src": "city", "dst": "next_city"})
+    faults = {
+        "skipped_city": derive(set_difference(due, visits), n="0L"),
+        "unknown_city": drop_keys(visits, cities, [*GRAPH, "city"]),
+        "repeated_city": visits.where("n > 1"),
+        "missing_leg": missing,
+    }
+    return stack_tagged(faults, "fault").select(*tour, "fault", "city", "next_city", "n")
+
+
 def lower_bounds(arcs: DataFrame, stops: DataFrame) -> DataFrame:
     """Per graph, a length that no tour can undercut.
 

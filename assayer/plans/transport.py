@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from assayer.execution import pinned, sized, spread
 from assayer.operators.columns import union_by_name
 from assayer.operators.joins import keep_keys, with_group_totals
-from assayer.plans.edge_weights import EdgeProblems
-from assayer.plans.wide_networks import is_wide_sql, wide_shipments
+from assayer.plans.shipments import cheapest_shipments
 
 NETWORK = ["network_id"]
 IS_SOLVABLE = "status IN ('balanced', 'surplus')"
@@ -83,15 +82,13 @@ class Networks:
     def least_cost_flows(self, balance: DataFrame) -> DataFrame:
         """The solvable networks' lanes, with ``shipped`` and ``lane_cost`` of a cheapest plan.
 
-        Each sink gets its quantity, in whole units, and no source exceeds its own.
+        Each sink gets its quantity, in whole units. What a source has left goes over its lane to
+        the dummy sink, which is marked ``is_dummy``.
         """
         solvable = balance.where(IS_SOLVABLE)
-        shipments = self.only(solvable.where(f"NOT {is_wide_sql()}"))._shipments()
-        if not (wide := solvable.where(is_wide_sql())).isEmpty():
-            networks = self.only(wide)
-            balanced = networks.with_dummy_sinks(sized(networks.balance()))
-            shipments = shipments.union(wide_shipments(balanced.sites, balanced.lanes, wide))
-        flows = self.only(solvable).lanes.join(shipments, [*NETWORK, "src", "dst"], "left")
+        balanced = self.only(solvable).with_dummy_sinks(balance)
+        shipments = cheapest_shipments(balanced.sites, balanced.lanes, solvable)
+        flows = balanced.lanes.join(shipments, [*NETWORK, "src", "dst"], "left")
         return flows.selectExpr(
             "* EXCEPT (planned, units)",
             "coalesce(units, 0) AS shipped",
@@ -120,21 +117,6 @@ class Networks:
             "* EXCEPT (quantity, total_cost)", "quantity - moved AS remaining", "total_cost"
         )
 
-    def _shipments(self) -> DataFrame:
-        nodes = self.sites.selectExpr(
-            "network_id AS problem",
-            "site AS node",
-            "IF(site_kind = 'sink', quantity, 0) AS least",
-            "quantity AS most",
-        )
-        edges = self.lanes.selectExpr(
-            "network_id AS problem", "src AS a", "dst AS b", "unit_cost AS cost"
-        )
-        used = EdgeProblems.of(nodes, edges).solve().selectExpr("problem", "inline(edges)")
-        return used.selectExpr(
-            "problem AS network_id", "a AS src", "b AS dst", "BIGINT(rint(weight)) AS units"
-        )
-
 
 def leftovers(balanced_flows: DataFrame) -> DataFrame:
     """Per source of a balanced plan: its ``supply``, what goes to the dummy sink, and its cost."""

@@ -2,17 +2,20 @@
 
 import math
 import random
-from itertools import pairwise
+from itertools import pairwise, product
 
 import pandas as pd
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from assayer.jobs.planning.models import lp_optimal_plans
 from assayer.jobs.routes import bounds
 from assayer.jobs.statements import load_statements
 from assayer.jobs.transport import shipping
 from assayer.operators import components
-from assayer.plans import edge_weights, wide_networks
+from assayer.plans import edge_weights, shipments
+from assayer.plans.network_flow import cheapest_flow
 from tests.awkward_rows import complete_graph, model, stops
 from tests.plans import exact
 from tests.support import assert_same_rows, duckdb_views, rows_of, write_tables
@@ -54,6 +57,9 @@ def small_tasks(monkeypatch):
     monkeypatch.setattr(edge_weights, "TASK_EDGES", 40)
     monkeypatch.setattr(edge_weights, "TASK_SUBSETS", 2)
     monkeypatch.setattr(edge_weights, "EDGES_PER_NODE", 3)
+    monkeypatch.setattr(shipments, "TASK_LANES", 40)
+    monkeypatch.setattr(shipments, "LANES_PER_SITE", 3)
+    monkeypatch.setattr(shipments, "GROUP_CLIENTS", 50)
 
 
 def assert_cheapest(plan, tables_dir):
@@ -129,13 +135,75 @@ def test_networks_too_large_for_a_task_are_solved_exactly(spark, tmp_path, small
     assert_cheapest(shipping.transport_least_cost_plan(spark, folder).toPandas(), folder)
 
 
-def test_wide_networks_are_solved_exactly_in_groups(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(wide_networks, "GROUP_CLIENTS", 50)
+def test_wide_networks_are_solved_exactly_in_groups(spark, tmp_path, small_tasks):
     sites = random_network(1, 4, 400) + random_network(2, 150, 3) + random_network(3, 3, 4)
     folder = write_tables(tmp_path, {"transport_sites": sites})
     assert_cheapest(shipping.transport_least_cost_plan(spark, folder).toPandas(), folder)
 
 
+def test_amounts_and_costs_beyond_doubles_are_exact(spark, tmp_path):
+    huge = 2**53 + 1
+    sites = network(1, (2, huge), (huge,), [(1,), (2,)])
+    sites += network(2, (1, 1), (1,), [(2**62 + 1,), (2**62,)])
+    folder = write_tables(tmp_path, {"transport_sites": sites})
+    plan = shipping.transport_least_cost_plan(spark, folder)
+    assert rows_of(plan, "network_id", "src", "shipped", "total_cost") == [
+        (1, "s0", 2, 2 * huge - 2),
+        (1, "s1", huge - 2, 2 * huge - 2),
+        (2, "s0", 0, 2**62),
+        (2, "s1", 1, 2**62),
+    ]
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 3), st.integers(-4, 4)), min_size=12, max_size=12))
+def test_prices_prove_any_flow_cheapest(lanes):
+    tails, heads = zip(*product(range(3), range(3, 7)), strict=True)
+    amounts, costs = zip(*lanes, strict=True)
+
+    def supplies(units):
+        ends = list(zip(tails, heads, units, strict=True))
+        return [sum(n * ((a == node) - (b == node)) for a, b, n in ends) for node in range(7)]
+
+    flows, prices = cheapest_flow(tails, heads, costs, supplies(amounts))
+    assert supplies(flows) == supplies(amounts) and min(flows) >= 0
+    for a, b, cost, flow in zip(tails, heads, costs, flows, strict=True):
+        assert cost == prices[a] - prices[b] if flow else cost >= prices[a] - prices[b]
+
+
+def test_tour_faults_by_hand_and_in_strict_mode(spark, tmp_path):
+    tours = stops(1, 1, "tour", [3, 1, 2]) + stops(2, 1, "tour", [9, 1, 9, 1, 2])
+    tables = {"route_arcs": complete_graph(1, (1, 2, 3), lambda a, b: 1), "route_stops": tours}
+    folder = write_tables(tmp_path, tables)
+    assert rows_of(bounds.route_tour_faults(spark, folder)) == [
+        (2, 1, "missing_leg", 1, 9, 1),
+        (2, 1, "missing_leg", 2, 9, 1),
+        (2, 1, "missing_leg", 9, 1, 2),
+        (2, 1, "repeated_city", 1, None, 2),
+        (2, 1, "repeated_city", 9, None, 2),
+        (2, 1, "skipped_city", 3, None, 0),
+        (2, 1, "unknown_city", 9, None, 2),
+    ]
+    with pytest.raises(Exception, match="No entry for"):
+        bounds.route_tour_faults(spark, folder, strict=True).collect()
+
+
+def test_a_large_graph_lists_the_same_subsets(spark, tmp_path, request):
+    # Distances without ties make every cheapest solution, and so its islands, unique.
+    pairs = product(range(30), repeat=2)
+    noise = {pair: random.Random(str(pair)).randrange(10**4) for pair in pairs}
+    arcs = [
+        (graph, a, b, 10**4 * dist + noise[min(a, b), max(a, b)], draft)
+        for graph, a, b, dist, draft in scattered_graph(3, 30)
+    ]
+    folder = write_tables(tmp_path, {"route_arcs": arcs})
+    (direct,) = bounds.route_subtour_elimination(spark, folder).collect()
+    request.getfixturevalue("small_tasks")
+    (priced,) = bounds.route_subtour_elimination(spark, folder).collect()
+    assert priced.subsets == direct.subsets and len(direct.subsets) > 3
+    assert priced.final_cost == pytest.approx(direct.final_cost)
+
+
 def test_a_large_problem_without_a_solution_is_named_by_its_key(spark, small_tasks):
     spokes = spark.range(1, 51).selectExpr("struct(7 AS network, 1 AS part) AS problem", "id")
     edges = spokes.selectExpr("problem", "0L AS a", "id AS b", "id AS cost")
