@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from assayer.functions.sql import ColumnOrName, as_column
-from assayer.functions.strings import regex_quote
+from assayer.functions.strings import regex_quote, regex_recode
 
 # Letters, combining marks and the underscore. U+20000 is a letter already: spelling it out makes
 # Java look behind by whole code points instead of by halves of a surrogate pair.
@@ -20,13 +20,11 @@ def clean_text(column: ColumnOrName, stop_words: Iterable[str] = ()) -> Column:
     Stop words go before punctuation, so those with apostrophes still match. Punctuation and
     symbols leave no space behind, and the ends are not trimmed. Null counts as empty text.
     """
-    text = F.lower(F.coalesce(as_column(column), F.lit("")))
-    text = F.regexp_replace(text, r"\p{Nd}+", "")
+    deleted = [r"\p{Nd}+", r"[\p{P}\p{S}]+"]
     if words := set(stop_words) - {""}:
-        pattern = f"(?<!{_WORD_CHARACTER})(?:{_longest_of(words)})(?!{_WORD_CHARACTER})"
-        text = F.regexp_replace(text, pattern, "")
-    text = F.regexp_replace(text, r"[\p{P}\p{S}]+", "")
-    return F.regexp_replace(text, r"\p{IsWhite_Space}+", " ")
+        deleted.insert(1, f"(?<!{_WORD_CHARACTER})(?:{_longest_of(words)})(?!{_WORD_CHARACTER})")
+    rules = [*((pattern, "") for pattern in deleted), (r"\p{IsWhite_Space}+", " ")]
+    return regex_recode(F.lower(F.coalesce(as_column(column), F.lit(""))), rules)
 
 
 def _longest_of(words: set[str]) -> str:

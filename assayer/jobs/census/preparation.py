@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from assayer.execution import pinned, side_by_side, spread
 from assayer.functions.levels import bin_numeric, case_label, recode, recode_prefix
 from assayer.models.features import Features
+from assayer.models.multiway import multiway_trees
 from assayer.models.splits import split_scores
 from assayer.operators.aggregates import class_proportions
 from assayer.operators.columns import Screened, cast_columns, drop_missing, require_complete
@@ -16,7 +17,7 @@ from assayer.operators.ranking import with_row_number
 from assayer.operators.sampling import ordered_split
 from assayer.outputs import JobOutput
 from assayer.sources.delimited import parse_lines
-from assayer.sources.rules import load_rules
+from assayer.sources.rules import audit_rules, load_rules
 from assayer.sources.tables import read_table
 
 FIELDS = """
@@ -119,6 +120,15 @@ def census_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checked.selectExpr("line_no", "row_no", split, *FEATURES.names, "income")
 
 
+def census_recode_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each level is merged into, which levels no rule covers, and which rules never apply."""
+    rows = drop_missing(parse_census(spark, tables_dir).valid)
+    by_prefix, by_value = (
+        [name for name in RECODED_BY if RECODED_BY[name] is way] for way in (recode_prefix, recode)
+    )
+    return audit_rules(rows, read_table(spark, tables_dir, "recode_rules"), by_prefix, by_value)
+
+
 def census_class_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Income shares in the train and test rows, to check that splitting in file order is fair."""
     incomes = pinned(
@@ -132,3 +142,10 @@ def census_split_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gini impurity and error rate of every first split that an income tree could make."""
     rows = pinned(drop_missing(parse_census(spark, tables_dir).valid))
     return cast_columns(split_scores(rows, "income", RAW_FEATURES), {"threshold": "INT"})
+
+
+def census_multiway_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All nodes of two complete income trees, grown by Gini impurity and by error rate."""
+    rows = parse_census(spark, tables_dir).valid
+    nodes = multiway_trees(rows, "income", RAW_FEATURES, ["gini", "error_rate"])
+    return cast_columns(nodes, {"threshold": "INT"})

@@ -1,6 +1,9 @@
 """What the survival models have learnt, how good their settings are, and which features matter."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,16 +20,18 @@ from assayer.jobs.passengers.features import (
     feature_rows,
     numeric_rows,
 )
-from assayer.jobs.passengers.predictions import FOREST_GROWTH, SVM_GRID, TREE_GROWTH
+from assayer.jobs.passengers.predictions import FOREST_GROWTH, SINGLE_TREE_GROWTH, SVM_GRID
 from assayer.jobs.passengers.splits import split_at_random
+from assayer.models.bins import Bins
+from assayer.models.blocks import Blocks
 from assayer.models.features import Features
-from assayer.models.forests import out_of_bag
+from assayer.models.forests import OutOfBag, out_of_bag, vote_out_of_bag
 from assayer.models.groves import Growth
 from assayer.models.kernel import tune_svm
 from assayer.models.knn import cross_validate_knn
 from assayer.models.linear import hinge_classifier, logistic_regression, perceptron
-from assayer.models.selection import shadow_selection
-from assayer.models.trees import decision_tree
+from assayer.models.selection import ShadowRuns, shadow_runs
+from assayer.models.trees import binned_blocks, decision_tree
 from assayer.operators.columns import derive, stack_tagged
 from assayer.operators.metrics import accuracy, binary_metrics
 from assayer.operators.ranking import with_row_number
@@ -37,27 +42,50 @@ ASSESSED_TREES = 500
 KNN_FOLDS = 5
 
 
-def forest_importance(features: DataFrame) -> DataFrame:
-    """The candidates ranked by Gini decrease, and by out-of-bag accuracy when shuffled."""
-    votes = out_of_bag(
-        features, LABEL, CANDIDATES, KEY, ASSESSED_TREES, FOREST_GROWTH, shuffle_features=True
-    )
-    return votes.importance(features.sparkSession)
+class Candidates(NamedTuple):
+    """The labelled passengers' ten features, binned and packed once for every assessment."""
 
+    bins: Bins
+    blocks: Blocks
 
-def shadow_decisions(features: DataFrame) -> DataFrame:
-    """The candidates confirmed or rejected against shuffled copies, in at most 300 forests."""
-    return shadow_selection(features, LABEL, CANDIDATES, KEY, trees=40, growth=Growth(max_depth=5))
+    def votes(self) -> OutOfBag:
+        """A forest's out-of-bag votes, also with each feature shuffled."""
+        return vote_out_of_bag(*self, ASSESSED_TREES, FOREST_GROWTH, shuffle_features=True)
+
+    def shadow_runs(self, max_runs: int = 300) -> ShadowRuns:
+        """The features' importance against shuffled copies, in one small forest per run."""
+        return shadow_runs(*self, trees=40, growth=Growth(max_depth=5), max_runs=max_runs)
+
+
+@contextmanager
+def packed_candidates(features: DataFrame) -> Iterator[Candidates]:
+    """The candidate features, cached for the duration of the ``with`` block."""
+    bins, blocks = binned_blocks(features, LABEL, CANDIDATES, FOREST_GROWTH, key=KEY)
+    with blocks:
+        yield Candidates(bins, blocks)
 
 
 def passenger_forest_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rank the ten features by Gini decrease, and by the accuracy lost when each is shuffled."""
-    return forest_importance(feature_rows(spark, tables_dir))
+    with packed_candidates(feature_rows(spark, tables_dir)) as candidates:
+        return candidates.votes().importance(spark)
 
 
 def passenger_shadow_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Confirm or reject each of the ten features by comparing it with shuffled copies."""
-    return shadow_decisions(feature_rows(spark, tables_dir))
+    with packed_candidates(feature_rows(spark, tables_dir)) as candidates:
+        return candidates.shadow_runs().decisions(spark)
+
+
+def passenger_shadow_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each feature's importance in up to 500 runs against shuffled copies, with its summary.
+
+    There are no rows unless both survivors and others are among the labelled passengers.
+    """
+    with packed_candidates(feature_rows(spark, tables_dir)) as candidates:
+        has_both = candidates.blocks.class_rows().all()
+        runs = candidates.shadow_runs(max_runs=500) if has_both else ShadowRuns({}, [], {})
+    return runs.statistics(spark)
 
 
 def passenger_oob_confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,7 +97,7 @@ def passenger_oob_confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def passenger_tree_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The leaves of one tree over all labelled passengers, as readable SQL conditions."""
-    tree = decision_tree(feature_rows(spark, tables_dir), LABEL, MODEL_FEATURES, TREE_GROWTH)
+    tree = decision_tree(feature_rows(spark, tables_dir), LABEL, MODEL_FEATURES, SINGLE_TREE_GROWTH)
     return tree.rules(spark).withColumnRenamed("positives", "survivors")
 
 

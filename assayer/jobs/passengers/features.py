@@ -96,10 +96,10 @@ def with_age_group(df: DataFrame) -> DataFrame:
     return df.withColumn("age_group", bin_numeric("age", *AGE_GROUPS, closed="left"))
 
 
-def derive_features(passengers: DataFrame, fill_age: bool = True) -> DataFrame:
-    """Fill fares, ports and optionally ages, and derive family, fare, title and age features."""
+def describe(passengers: DataFrame) -> DataFrame:
+    """Derive the features that need no gap filled: cabin, family size, title and social class."""
     raw_title = extract_title("full_name")
-    described = passengers.withColumns(
+    return passengers.withColumns(
         {
             "cabin": presence_flag("cabin", "ASSIGNED", "UNASSIGNED"),
             "family_size": bin_numeric("total_family", *FAMILY_SIZES, closed="right"),
@@ -107,11 +107,15 @@ def derive_features(passengers: DataFrame, fill_age: bool = True) -> DataFrame:
             "social_class": map_values(raw_title, SOCIAL_CLASSES, "commoner"),
         }
     )
+
+
+def derive_features(passengers: DataFrame, fill_age: bool = True) -> DataFrame:
+    """Fill fares, ports and optionally ages, and derive family, fare, title and age features."""
     fills = [Median("fare", where="pclass = 3 AND embarked = 'S'"), Mode("embarked")]
     if fill_age:
         fills += [_AGE_OF_PEERS, Median("age")]
     fare_per_head = round_half_even(F.expr("fare / total_family"))
-    filled = impute(described, *fills)
+    filled = impute(describe(passengers), *fills)
     return with_age_group(
         derive(filled, fare_per_head=fare_per_head, pay_no_fare=fare_per_head == 0)
     )

@@ -5,7 +5,7 @@ from functools import partial
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from assayer.execution import pinned
+from assayer.execution import pinned, spread
 from assayer.functions.levels import score_to_label
 from assayer.functions.sql import sql_literal
 from assayer.jobs.passengers.features import (
@@ -30,7 +30,7 @@ from assayer.jobs.passengers.splits import (
     with_repeated_folds,
 )
 from assayer.models.bayes import naive_bayes
-from assayer.models.forests import random_forest
+from assayer.models.forests import large_forest, random_forest
 from assayer.models.groves import Growth
 from assayer.models.kernel import tune_svm
 from assayer.models.knn import knn_classifier
@@ -40,12 +40,13 @@ from assayer.models.networks import neural_regressor
 from assayer.models.trees import decision_tree, tune_tree
 from assayer.models.tuning import compare_models, grid
 from assayer.operators.aggregates import class_proportions
-from assayer.operators.columns import derive
+from assayer.operators.columns import derive, update_where
 from assayer.operators.correlation import correlations
 from assayer.operators.metrics import accuracy, confusion_counts
 from assayer.outputs import JobOutput
 
 TREE_GROWTH = Growth(max_depth=30, min_leaf=7, min_gain=0.0005)
+SINGLE_TREE_GROWTH = Growth(max_depth=10, min_leaf=7, min_gain=0.0005)
 FOREST_GROWTH = Growth(max_depth=7)
 # Thirty strengths of early stopping, the strictest first so that the smaller tree wins a tie.
 TREE_MIN_GAINS = np.geomspace(0.05, 0.0001, 30).tolist()
@@ -103,8 +104,8 @@ def passenger_forest_predictions(
     rows = derive(
         feature_rows(spark, tables_dir), split=f"IF({IS_LABELLED}, 'train', 'unlabelled')"
     )
-    forest = random_forest(rows, LABEL, MODEL_FEATURES, trees=2000, growth=FOREST_GROWTH)
-    scored = pinned(forest.transform(rows))
+    forest = large_forest(rows, LABEL, MODEL_FEATURES, trees=2000, growth=FOREST_GROWTH)
+    scored = pinned(forest.transform(spread(rows)))
     with JobOutput(spark, "passenger_forest_predictions", output_dir) as output:
         output.report(importance=forest.importance(spark))
         file_predictions(output, scored)
@@ -155,11 +156,11 @@ def passenger_network_predictions(
 
 
 def passenger_two_layer_network(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, max_iter: int = 50
 ) -> DataFrame:
     """Classify survival by a network with hidden layers of ten and five units."""
     rows = split_in_order(scaled(feature_rows(spark, tables_dir)))
-    network = mlp_classifier(rows.where(_TRAIN), LABEL, CODED_FEATURES, KEY, (10, 5), max_iter=50)
+    network = mlp_classifier(rows.where(_TRAIN), LABEL, CODED_FEATURES, KEY, (10, 5), max_iter)
     scored = network.transform(rows)
     with JobOutput(spark, "passenger_two_layer_network", output_dir) as output:
         output.report(confusion=confusion_counts(scored, LABEL, "predicted", ["split"]))
@@ -177,13 +178,13 @@ def passenger_best_model_predictions(
         "knn": partial(knn_classifier, label=LABEL, features=NUMERIC_FEATURES.names, k=3),
         "svm": lambda _train: tune_svm(rows, settings=SVM_GRID, **task).model,
         "perceptron": partial(perceptron, key=KEY, **task),
-        "tree": partial(decision_tree, growth=TREE_GROWTH, **task),
+        "tree": partial(decision_tree, growth=SINGLE_TREE_GROWTH, **task),
         "forest": partial(random_forest, trees=100, growth=FOREST_GROWTH, **task),
         "hinge": partial(hinge_classifier, **task),
     }
     compared, (scores, _) = compare_models(trainers, rows, LABEL)
     best = scores.best["model"]
-    scored = derive(compared, predicted=f"IF({_TRAIN}, NULL, {best})")
+    scored = update_where(derive(compared, predicted=best), "predicted", _TRAIN, None)
     with JobOutput(spark, "passenger_best_model_predictions", output_dir) as output:
         output.report(leaderboard=scores.per_setting(spark))
         file_predictions(output, scored)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from assayer.execution import pinned, side_by_side
 from assayer.jobs.passengers.ages import with_donor_ages
-from assayer.jobs.passengers.assessment import forest_importance, shadow_decisions
+from assayer.jobs.passengers.assessment import packed_candidates
 from assayer.jobs.passengers.features import CANDIDATES, IS_LABELLED, KEY, LABEL, read_passengers
 from assayer.jobs.passengers.predictions import score_by_bayes, score_by_network
 from assayer.jobs.passengers.reports import feature_correlations
@@ -24,11 +24,10 @@ def passenger_survival_study(
     """
     passengers = read_passengers(spark, tables_dir)
     features = with_donor_ages(passengers, [1]).select(KEY, LABEL, "age", *CANDIDATES.names)
-    scored, decisions, importance, correlations = side_by_side(
+    scored, (decisions, importance), correlations = side_by_side(
         spark,
         lambda: _score_by_both(split_in_order(features)),
-        lambda: shadow_decisions(features),
-        lambda: forest_importance(features),
+        lambda: _assess(features),
         lambda: feature_correlations(features),
     )
     with JobOutput(spark, "passenger_survival_study", output_dir) as output:
@@ -45,6 +44,13 @@ def passenger_survival_study(
     return scored.drop(LABEL)
 
 
+def _assess(features: DataFrame) -> tuple[DataFrame, DataFrame]:
+    spark = features.sparkSession
+    with packed_candidates(features) as candidates:
+        runs, votes = side_by_side(spark, candidates.shadow_runs, candidates.votes)
+    return runs.decisions(spark), votes.importance(spark)
+
+
 def _score_by_both(rows: DataFrame) -> DataFrame:
     # The network's codes replace the features, so the age group's label is set aside first.
     by_bayes = score_by_bayes(rows).selectExpr(

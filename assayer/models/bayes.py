@@ -2,6 +2,7 @@
 
 Fitting is one grouped count, however many smoothing strengths and folds are wanted. The counts
 stay a table that is joined to the rows to be scored, so a feature may have any number of levels.
+Scores are arrays over the classes, so the plan is the same for two classes as for thousands.
 """
 
 import math
@@ -10,14 +11,17 @@ from dataclasses import dataclass
 from itertools import batched, product
 from typing import Any
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assayer.execution import collect_bounded, sized_with
 from assayer.functions.sql import known_sql, quoted, quoted_all, sql_literal, stack_sql
 from assayer.models.features import Features
+from assayer.operators.columns import aggregate
 
-MAX_CLASSES = 200
+# Every row gets a score for each class; a label with more values than this is rather an id.
+MAX_CLASSES = 100_000
 # Stands in for a probability of zero, so that one unseen level cannot rule a class out.
 ZERO_FLOOR = 0.001
 _TIE = 1e-9
@@ -30,13 +34,14 @@ def choose_class(
 
     The first class wins a tie. Both are null if there are no classes.
     """
-    places = range(len(classes))
-    winners = [f"WHEN _scores[{i}] > _best - {_TIE} THEN {sql_literal(classes[i])}" for i in places]
-    winner = f"CASE {' '.join(winners)} END" if classes else "NULL"
-    shares = " + ".join(["0D", *(f"coalesce(exp(_scores[{i}] - _best), 0D)" for i in places)])
-    return scored.selectExpr("*", "array_max(_scores) AS _best").selectExpr(
+    # Inside a lambda, the maximum would be found anew for each class.
+    best = f"array_repeat(array_max(_scores), {len(classes)})"
+    behind = f"zip_with(_scores, {best}, (score, best) -> best - score) AS _behind"
+    winner = f"array_position(transform(_behind, gap -> gap < {_TIE}), TRUE)"
+    shares = "aggregate(_behind, 0D, (total, gap) -> total + coalesce(exp(-gap), 0D))"
+    return scored.selectExpr("*", behind).selectExpr(
         *quoted_all(keep),
-        f"CAST({winner} AS {label_type}) AS predicted",
+        f"get({_array_sql(classes, label_type)}, INT({winner}) - 1) AS predicted",
         f"try_divide(1D, {shares}) AS probability",
     )
 
@@ -65,18 +70,13 @@ class NaiveBayes:
         if self.fold:
             first_slot = f"INT({quoted(self.fold)} - 1) * {len(self.classes)}"
             rows = rows.selectExpr("*", f"{first_slot} AS _slot")
-
-        def scores(variant: int) -> str:
-            listed = (self._log_score(df, variant, place) for place in range(len(self.classes)))
-            return f"CAST(array({', '.join(listed)}) AS ARRAY<DOUBLE>)"
-
-        each = [(sql_literal(laplace), scores(i)) for i, laplace in enumerate(strengths)]
+        each = [(sql_literal(value), self._log_scores(df, i)) for i, value in enumerate(strengths)]
         scored = rows.selectExpr(*quoted_all(df.columns), stack_sql(each, "laplace", "_scores"))
         return choose_class(scored, self.classes, self.label_type, [*df.columns, "laplace"])
 
     def table(self, strengths: Sequence[float]) -> DataFrame:
         """``n``, ``prior`` and ``probability`` per strength, class, feature and level."""
-        sizes = f"CAST({sql_literal(self.class_rows)} AS ARRAY<BIGINT>)[place]"
+        sizes = f"{_array_sql(self.class_rows, 'BIGINT')}[place]"
         cells = self.level_counts.selectExpr("*", "posexplode(counts) AS (place, n)")
         return cells.selectExpr("*", f"explode({sql_literal(strengths)}) AS laplace").selectExpr(
             "laplace",
@@ -92,32 +92,32 @@ class NaiveBayes:
     def _with_log_factors(self, df: DataFrame, strengths: Sequence[float]) -> DataFrame:
         """Add, per category, the log probability of the row's level for each strength and slot."""
         levels = f"{sql_literal(self.levels)}[feature]"
-        factors = ", ".join(
-            f"coalesce(ln(try_divide(counts[{slot}] + {float(laplace)}D,"
-            f" {size} + {float(laplace)}D * {levels})), ln({ZERO_FLOOR}D))"
-            for laplace, (slot, size) in product(strengths, enumerate(self.class_rows))
-        )
-        logs = self.level_counts.selectExpr("cell", f"CAST(array({factors}) AS ARRAY<DOUBLE>)")
+        share = f"try_divide(n + laplace, size + laplace * {levels})"
+        factors = f"""flatten(transform({_array_sql(strengths, "DOUBLE")}, laplace ->
+            zip_with(counts, {_array_sql(self.class_rows, "BIGINT")}, (n, size) ->
+                coalesce(ln({share}), ln({ZERO_FLOOR}D)))))"""
+        logs = self.level_counts.selectExpr("cell", f"{factors} AS factors")
         for i, name in enumerate(self.features.categorical):
             # Every feature joins the same table, so a broadcast of it is built only once.
             matches = F.expr(f"_cell{i} = concat('{i}:', STRING({quoted(name)}))")
             df = df.join(logs.toDF(f"_cell{i}", f"_logs{i}"), matches, "left")
         return df
 
-    def _log_score(self, df: DataFrame, variant: int, place: int) -> str:
-        width = len(self.classes)
-        slot = f"_slot + {place}" if self.fold else str(place)
-        sizes = self.class_rows
-        priors = [n / (sum(fold) or 1) for fold in batched(sizes, width) for n in fold]
-        terms = [f"ln({sql_literal(priors)}[{slot}])"]
+    def _log_scores(self, df: DataFrame, variant: int) -> str:
+        """SQL for the array of each class's log score."""
+        slot, sizes = "_slot + _place" if self.fold else "_place", self.class_rows
+        folds = batched(sizes, len(self.classes) or 1)
+        priors = [share for fold in folds for share in np.divide(fold, sum(fold) or 1)]
+        terms = [f"ln({_array_sql(priors, 'DOUBLE')}[{slot}])"]
         for i in range(len(self.levels)):
             terms.append(f"coalesce(get(_logs{i}, {variant * len(sizes)} + {slot}), 0D)")
         for name, fits in self.gaussians.items():
-            mean, deviation = (f"DOUBLE({sql_literal(fits)}[{slot}][{j}])" for j in (0, 1))
+            mean, deviation = (f"{_array_sql(fits, 'ARRAY<DOUBLE>')}[{slot}][{j}]" for j in (0, 1))
             distance = f"({known_sql(df, name)} - {mean}) / {deviation}"
             density = f"-pow({distance}, 2) / 2 - ln({deviation} * {math.sqrt(math.tau)}D)"
             terms.append(f"coalesce({density}, 0D)")
-        return " + ".join(terms)
+        classes = f"array_repeat(0, {len(self.classes)})"
+        return f"transform({classes}, (_class, _place) -> {' + '.join(terms)})"
 
 
 def naive_bayes(
@@ -155,7 +155,7 @@ def naive_bayes(
             stats[slot].gaussians[i] if slot in stats and slot[0] not in flat else (None, None)
             for slot in slots
         ]
-    level_counts, levels = _level_counts(rows, features.categorical, slots)
+    level_counts, levels = _level_counts(rows, features.categorical, classes, fold_count)
     class_rows = [stats[slot].n if slot in stats else 0 for slot in slots]
     label_type = df.schema[label].dataType.simpleString()
     return NaiveBayes(
@@ -180,21 +180,28 @@ def _class_stats(rows: DataFrame, numeric: Sequence[str], fold_count: int) -> di
 
 
 def _level_counts(
-    rows: DataFrame, categorical: Sequence[str], slots: Sequence[tuple]
+    rows: DataFrame, categorical: Sequence[str], classes: Sequence[Any], fold_count: int
 ) -> tuple[DataFrame | None, list[int]]:
     """Per feature and level, its count in each slot; and each feature's number of levels."""
     if not categorical:
         return None, []
     cells = [(str(i), f"STRING({quoted(name)})") for i, name in enumerate(categorical)]
-    counts = ", ".join(
-        f"count_if(_fold <> {held} AND _label = {sql_literal(value)})" for held, value in slots
-    )
+    values = rows.selectExpr("_label", "_fold", stack_sql(cells, "feature", "level_name"))
+    outside = ", ".join(f"count_if(_fold <> {held})" for held in range(1, fold_count + 1))
+    level = ["feature", "level_name"]
+    by_class = aggregate(values.dropna(subset=level), [*level, "_label"], n=f"array({outside})")
+    entries = "collect_list(struct(_label, n)) FILTER (WHERE _label IS NOT NULL)"
+    listed = _array_sql(classes, rows.schema["_label"].dataType.simpleString())
+    counts = f"""flatten(transform(sequence(0, {fold_count - 1}), held ->
+        transform({listed}, class -> coalesce(try_element_at(found, class)[held], 0L))))"""
     table, found = sized_with(
-        rows.selectExpr("_label", "_fold", stack_sql(cells, "feature", "level_name"))
-        .where("level_name IS NOT NULL")
-        .groupBy("feature", "level_name")
-        .agg(F.expr(f"CAST(array({counts}) AS ARRAY<BIGINT>) AS counts"))
-        .selectExpr("*", "concat(feature, ':', level_name) AS cell"),
+        aggregate(by_class, level, found=f"map_from_entries({entries})").selectExpr(
+            *level, f"{counts} AS counts", "concat(feature, ':', level_name) AS cell"
+        ),
         **{f"levels{i}": f"count_if(feature = {i})" for i in range(len(categorical))},
     )
     return table, [found[f"levels{i}"] for i in range(len(categorical))]
+
+
+def _array_sql(values: Sequence[Any], element_type: str) -> str:
+    return f"CAST({sql_literal(values)} AS ARRAY<{element_type}>)"

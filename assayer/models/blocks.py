@@ -1,14 +1,12 @@
 """Training rows as cached numeric blocks, over which many models share each pass.
 
-A search fits hundreds of models to the same rows: one per fold, setting or tree. Fitting them one
-after another would scan the data thousands of times. Here one Spark pass measures every block for
-all models that are still learning, and Spark adds up the measurements (gradients, curvatures or
-split counts). Only those model-sized sums leave the executors.
+Single fits go to MLlib. A search, however, fits hundreds of models to the same rows, one per fold,
+setting or tree, and fitting them one after another would scan the data thousands of times. Here a
+pass is one ``mapInArrow`` that measures every block for all models (gradients, curvatures or split
+counts), and one ``groupBy().sum()`` of those measurements.
 """
 
 import math
-import pickle
-from collections import defaultdict
 from collections.abc import Callable, Hashable, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import partial
@@ -23,11 +21,11 @@ from assayer.execution import pinned, pinned_with, task_count
 from assayer.functions.sql import quoted
 
 BLOCK_ROWS = 32_768
-PARTITION_BYTES = 64 << 20
-# No task adds up more partial sums than this; more of them take another stage.
-FAN_IN = 32
+MIN_BLOCKS = 8
 
-_PARTIALS = "task INT, source INT, value BINARY"
+# A measurement is cut into rows of this many cells, and rows of zeros are left out.
+_CELLS = [f"cell{i}" for i in range(16)]
+_SUMS = ", ".join(["task BIGINT", "line BIGINT", *(f"{name} DOUBLE" for name in _CELLS)])
 
 
 @dataclass
@@ -47,39 +45,25 @@ class Block:
 
 
 Measure = Callable[[Block, Any], np.ndarray]
-Finish = Callable[[np.ndarray, Any], Any]
 
 
 class Blocks:
     """The rows of ``df`` in which all SQL ``columns`` are known. Use it in a ``with`` block.
 
     Equal rows collapse into one weighted row, unless a unique ``key`` keeps them apart. Blocks are
-    made by hashing, so they are the same whatever the input's order or the cluster's size. Where
-    there are fewer blocks than cores, they are repeated so that up to ``tasks`` share the cores.
+    made by hashing, so they are the same whatever the input's order or the cluster's size. Even
+    the smallest table is several blocks, so models learn in the same way at every size.
     """
 
-    def __init__(
-        self, df: DataFrame, columns: Sequence[str], key: str | None = None, tasks: int = 1
-    ):
-        self._width = len(columns) + 1
+    def __init__(self, df: DataFrame, columns: Sequence[str], key: str | None = None):
+        self._width = len(columns)
         rows, self.rows = _weighted_rows(df, columns, key)
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        blocks = 2 ** math.ceil(math.log2(max(self.rows / BLOCK_ROWS, 1)))
-        # A source is a set of blocks that one task measures; a slot is one copy of a source.
-        self._sources = min(blocks, max(cores, self.rows * self._width * 8 // PARTITION_BYTES + 1))
-        self._copies = max(1, min(tasks, cores // self._sources))
-        placed = rows.selectExpr(
-            "*",
-            f"INT(pmod(draw, {blocks})) AS block",
-            f"explode(sequence(0, {self._copies - 1})) AS copy",
-        ).withColumn("slot", F.expr(f"block % {self._sources} * {self._copies} + copy"))
+        blocks = max(MIN_BLOCKS, math.ceil(self.rows / BLOCK_ROWS))
         packed = (
-            placed.repartitionById(self._sources * self._copies, "slot")
-            .groupBy("slot", "block")
-            .agg(
-                F.expr("flatten(sort_array(collect_list(struct(draw, cells))).cells) AS cells"),
-                F.expr("count(*) AS height"),
-            )
+            rows.withColumn("block", F.expr(f"INT(pmod(draw, {blocks}))"))
+            .repartitionById(min(blocks, task_count(df.sparkSession)), "block")
+            .groupBy("block")
+            .agg(F.expr("flatten(sort_array(collect_list(struct(draw, cells))).cells) AS cells"))
         )
         self._table = pinned(packed).persist()
 
@@ -97,37 +81,21 @@ class Blocks:
 
         return self.total(count, [None])[0]
 
-    def total(self, measure: Measure, tasks: Sequence[Any], finish: Finish | None = None) -> list:
-        """For each task, the sum of ``measure(block, task)`` over all blocks, in one pass.
+    def total(self, measure: Measure, tasks: Sequence[Any]) -> list[np.ndarray]:
+        """For each task, the sum of ``measure(block, task)`` over all blocks, in one pass."""
+        return list(self.each_total(measure, tasks))
 
-        ``finish(sum, task)`` runs on the executors, to shrink a large sum before it is collected.
-        """
-        if not self.rows:
-            nothing = Block(0, np.empty((0, self._width - 1)), np.empty(0))
-            return [(finish or _unchanged)(measure(nothing, task), task) for task in tasks]
-
-        def last_step(sources: int) -> Finish:
-            return finish if finish and sources == 1 else _unchanged
-
-        sources = self._sources
-        partials = self._table.mapInArrow(
-            partial(_measure_partition, measure, tasks, self._copies, last_step(sources)), _PARTIALS
-        )
-        while sources > (1 if finish else FAN_IN):
-            sources = math.ceil(sources / FAN_IN)
-            width = min(len(tasks) * sources, task_count(partials.sparkSession))
-            partials = (
-                partials.withColumn("target", F.expr(f"INT(source div {FAN_IN})"))
-                .withColumn("slot", F.expr(f"(task * {sources} + target) % {width}"))
-                .repartitionById(width, "slot")
-                .groupBy("slot", "task", "target")
-                .applyInArrow(_adder(tasks, last_step(sources)), _PARTIALS)
-            )
-        totals = {}
-        for row in partials.toArrow().sort_by("source").to_pylist():
-            value = pickle.loads(row["value"])
-            totals[row["task"]] = totals[row["task"]] + value if row["task"] in totals else value
-        return [totals[index] for index in range(len(tasks))]
+    def each_total(self, measure: Measure, tasks: Sequence[Any]) -> Iterator[np.ndarray]:
+        """Like :meth:`total`, but filling in the zeros of only one sum at a time."""
+        measured = self._table.mapInArrow(partial(_measured, measure, tasks, self._width), _SUMS)
+        sums = measured.groupBy("task", "line").sum(*_CELLS).toArrow().sort_by("task")
+        owners, lines, *cells = (column.to_numpy() for column in sums.columns)
+        nothing = Block(0, np.empty((0, self._width)), np.empty(0))
+        for index, task in enumerate(tasks):
+            own, like = slice(*np.searchsorted(owners, [index, index + 1])), measure(nothing, task)
+            total = np.zeros((math.ceil(like.size / len(_CELLS)), len(_CELLS)))
+            total[lines[own]] = np.column_stack([column[own] for column in cells])
+            yield total.ravel()[: like.size].reshape(like.shape)
 
 
 def score_rows(score: Callable[[np.ndarray], np.ndarray], columns: Sequence[str]) -> Column:
@@ -157,40 +125,17 @@ def _weighted_rows(df: DataFrame, columns: Sequence[str], key: str | None) -> tu
     return rows, found["n"]
 
 
-def _unchanged(total: np.ndarray, _task: Any) -> np.ndarray:
-    return total
-
-
-def _partial_row(task: int, source: int, value: Any) -> pa.RecordBatch:
-    schema = pa.schema([("task", pa.int32()), ("source", pa.int32()), ("value", pa.binary())])
-    return pa.record_batch([[task], [source], [pickle.dumps(value)]], schema=schema)
-
-
-def _measure_partition(
-    measure: Measure,
-    tasks: Sequence[Any],
-    copies: int,
-    finish: Finish,
-    batches: Iterator[pa.RecordBatch],
+def _measured(
+    measure: Measure, tasks: Sequence[Any], width: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    slots = defaultdict(list)
     for batch in batches:
-        for slot, number, cells, rows in zip(*batch.columns, strict=True):
-            matrix = cells.values.to_numpy().reshape(rows.as_py(), -1)
-            slots[slot.as_py()].append(Block(number.as_py(), matrix[:, :-1], matrix[:, -1]))
-    for slot, blocks in slots.items():
-        source, copy = divmod(slot, copies)
-        for index in range(copy, len(tasks), copies):
-            total = sum(measure(block, tasks[index]) for block in blocks)
-            yield _partial_row(index, source, finish(total, tasks[index]))
-
-
-def _adder(tasks: Sequence[Any], finish: Finish) -> Callable[[pa.Table], pa.Table]:
-    def add(partials: pa.Table) -> pa.Table:
-        index, target = partials["task"][0].as_py(), partials["target"][0].as_py()
-        total = sum(
-            pickle.loads(value.as_buffer()) for value in partials.sort_by("source")["value"]
-        )
-        return pa.Table.from_batches([_partial_row(index, target, finish(total, tasks[index]))])
-
-    return add
+        blocks = []
+        for number, cells in zip(*batch.columns, strict=True):
+            matrix = cells.values.to_numpy().reshape(-1, width + 1)
+            blocks.append(Block(number.as_py(), matrix[:, :-1], matrix[:, -1]))
+        for index, task in enumerate(tasks):
+            total = np.ravel(sum(measure(block, task) for block in blocks))
+            cells = np.append(total, np.zeros(-len(total) % len(_CELLS))).reshape(-1, len(_CELLS))
+            lines = np.flatnonzero(cells.any(axis=1))
+            columns = [np.full(len(lines), index), lines, *np.ascontiguousarray(cells[lines].T)]
+            yield pa.record_batch(columns, ["task", "line", *_CELLS])

@@ -1,5 +1,6 @@
 """Which columns a model learns from, and how they become numbers."""
 
+import warnings
 from collections.abc import Container, Iterable, Mapping
 from dataclasses import dataclass
 from typing import Protocol
@@ -14,6 +15,17 @@ from assayer.operators.encode import commonest_levels, moments
 MAX_INDICATORS = 500
 
 
+class ConvergenceWarning(UserWarning):
+    """A fit stopped before it had converged; its model is the best found until then."""
+
+
+def check_converged(converged: bool, fit: str) -> bool:
+    """Pass ``converged`` on, with a warning that names the ``fit`` if it is false."""
+    if not converged:
+        warnings.warn(f"{fit} did not converge", ConvergenceWarning, stacklevel=3)
+    return bool(converged)
+
+
 class Model(Protocol):
     """Anything fitted that can score rows."""
 

@@ -2,7 +2,8 @@
 
 An exact kernel machine compares all pairs of rows. Here the decision function is spanned by a
 fixed number of random landmark rows (Williams and Seeger, 2001), while the loss still counts every
-row. Training is then linear in the rows, and a whole grid of settings shares its passes.
+row. Training is then linear in the rows, and a whole grid of settings shares its passes. Only the
+first pass sums a matrix, one per kernel width; the others sum gradients.
 """
 
 from collections.abc import Sequence
@@ -14,13 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayer.models.blocks import Block, Blocks, score_rows
-from assayer.models.features import Design, Features, binary_label_sql
-from assayer.models.newton import Problem, hinge_loss, minimise
+from assayer.models.features import Design, Features, binary_label_sql, check_converged
+from assayer.models.lbfgs import Lbfgs
+from assayer.models.newton import inverse_root
 from assayer.models.tuning import HoldoutScores, Setting, Tuned, grid
 from assayer.operators.columns import drop_missing
 from assayer.sources.literals import from_rows
 
-LANDMARKS = 128
+# Rounds off the hinge's corner, so that it has a curvature.
+_SMOOTHING = 0.02
+# The search ends once so many passes gained, each and in every setting, less than this share.
+_PATIENCE, _TOLERANCE = 3, 1e-3
 
 
 @dataclass(frozen=True)
@@ -58,44 +63,89 @@ class KernelClassifier:
 
 
 def svm_rbf(
-    df: DataFrame, label: str, features: Features, c: float, gamma: float, seed: int = 0
+    df: DataFrame, label: str, features: Features, c: float, gamma: float, **options: int
 ) -> KernelClassifier:
-    """Fit one classifier of a 0/1 label on all rows; ``c`` weighs the hinge loss."""
+    """Fit one classifier of a 0/1 label on all rows, with the ``options`` of :func:`tune_svm`."""
     everything = df.withColumn("split", F.lit("train"))
-    return tune_svm(everything, label, features, grid(c=[c], gamma=[gamma]), seed).model
+    return tune_svm(everything, label, features, grid(c=[c], gamma=[gamma]), **options).model
 
 
 def tune_svm(
-    df: DataFrame, label: str, features: Features, settings: Sequence[Setting], seed: int = 0
+    df: DataFrame,
+    label: str,
+    features: Features,
+    settings: Sequence[Setting],
+    seed: int = 0,
+    landmark_count: int = 128,
+    max_passes: int = 60,
 ) -> Tuned:
-    """Fit each ``c`` and ``gamma`` where ``split`` is train, and keep the last best on valid."""
+    """Fit each ``c`` and ``gamma`` where ``split`` is train, and keep the last best on valid.
+
+    ``c`` weighs the hinge loss. More landmarks come closer to the exact kernel machine. A search
+    that has not converged after ``max_passes`` gives a warning.
+    """
     features.check_label(label)
     rows = drop_missing(df.where("split IN ('train', 'valid')"), [label, *features.names])
     train = rows.where("split = 'train'")
     design = Design.fit(train, features)
     terms = list(design.terms.values())
     points = train.selectExpr(f"array({', '.join(terms)}) AS point").distinct()
-    drawn = points.orderBy(F.expr(f"xxhash64({seed}L, point)")).limit(LANDMARKS).collect()
+    drawn = points.orderBy(F.expr(f"xxhash64({seed}L, point)")).limit(landmark_count).collect()
     landmarks = np.array([row.point for row in drawn]).reshape(-1, len(terms))
 
-    train_rows = {
-        gamma: partial(_train_rows, landmarks=landmarks, gamma=gamma)
-        for gamma in (setting["gamma"] for setting in settings)
-    }
-
-    def problem(c: float, gamma: float) -> Problem:
-        ridge = np.pad(_similarities(landmarks, landmarks, gamma)[:, 1:] / c, (1, 0))
-        return Problem(train_rows[gamma], hinge_loss, ridge)
-
-    columns = [*terms, "split = 'train'", binary_label_sql(label)]
-    with Blocks(rows, columns, tasks=len(train_rows)) as blocks:
-        fits = minimise(blocks, [problem(**setting) for setting in settings], tolerance=1e-3)
-        models = [(s["gamma"], fit.weights) for s, fit in zip(settings, fits, strict=True)]
+    with Blocks(rows, [*terms, "split = 'train'", binary_label_sql(label)]) as blocks:
+        weights = _fit_all(blocks, landmarks, settings, max_passes)
+        models = [(setting["gamma"], own) for setting, own in zip(settings, weights, strict=True)]
         counts = np.array(blocks.total(partial(_hits, landmarks=landmarks), models))
     scores = HoldoutScores(settings, counts[:, 0], counts[0, 1], last_wins=True)
     return Tuned(scores, KernelClassifier(design, landmarks, *models[scores.best_index]))
 
 
+def _fit_all(
+    blocks: Blocks, landmarks: np.ndarray, settings: Sequence[Setting], max_passes: int
+) -> np.ndarray:
+    """Each setting's weights by L-BFGS, in coordinates in which its objective is nearly round."""
+    gammas, owners = np.unique([setting["gamma"] for setting in settings], return_inverse=True)
+    kernels = np.array([_similarities(landmarks, landmarks, gamma)[:, 1:] for gamma in gammas])
+    costs = np.array([setting["c"] for setting in settings])[:, None, None]
+    ridges = np.pad(kernels, ((0, 0), (1, 0), (1, 0)))[owners] / costs
+    grams = np.array(blocks.total(partial(_gram, landmarks=landmarks), gammas))
+    bases = np.array([inverse_root(matrix) for matrix in grams[owners] / 2 + ridges])
+
+    trials, objectives, converged = np.zeros(bases.shape[:2]), [], False
+    search = Lbfgs(trials)
+    while not converged and len(objectives) < max_passes:
+        weights, sums = np.matvec(bases, trials), np.empty((len(trials), trials.shape[1] + 1))
+        tasks = [(gamma, weights[owners == i]) for i, gamma in enumerate(gammas)]
+        measured = blocks.total(partial(_hinge_loss, landmarks=landmarks), tasks)
+        sums[owners.argsort(stable=True)], pull = np.vstack(measured), np.matvec(ridges, weights)
+        objective = sums[:, 0] + np.vecdot(weights, pull) / 2
+        gradient = np.vecmat(sums[:, 1:] + pull, bases)
+        trials = search.next_trial(np.arange(len(trials)), trials, objective, gradient)
+        objectives.append(search.objective.copy())
+        if len(objectives) > 2 * _PATIENCE:
+            gain = objectives[-1 - _PATIENCE] - objectives[-1]
+            converged = (gain <= _PATIENCE * _TOLERANCE * np.maximum(objectives[-1], 1)).all()
+    check_converged(converged, "The kernel classifier")
+    return np.matvec(bases, search.point)
+
+
+def _gram(block: Block, gamma: float, landmarks: np.ndarray) -> np.ndarray:
+    terms, _, counts = _train_rows(block, landmarks, gamma)
+    return terms.T * counts @ terms
+
+
+def _hinge_loss(block: Block, task: tuple[float, np.ndarray], landmarks: np.ndarray) -> np.ndarray:
+    """For each weight vector of one kernel width: the summed loss, then its gradient."""
+    gamma, weights = task
+    terms, labels, counts = _train_rows(block, landmarks, gamma)
+    signs = 2 * labels - 1
+    shortfall = 1 - signs * (weights @ terms.T)
+    size = np.hypot(shortfall, _SMOOTHING)
+    slopes = -signs * counts * (1 + shortfall / size) / 2
+    return np.column_stack([(shortfall + size) @ counts / 2, slopes @ terms])
+
+
 def _similarities(points: np.ndarray, landmarks: np.ndarray, gamma: float) -> np.ndarray:
     """A column of ones, then each point's kernel value with each landmark."""
     left = np.column_stack([points, (points**2).sum(axis=1), np.ones(len(points))])

@@ -10,7 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayer.functions.sql import quoted, quoted_all
-from assayer.models.features import Design, Features, binary_label_sql, with_prediction
+from assayer.models.features import (
+    Design,
+    Features,
+    binary_label_sql,
+    check_converged,
+    with_prediction,
+)
 from assayer.operators.columns import drop_missing
 
 
@@ -42,11 +48,8 @@ def mllib_classifier(
     features.check_label(label)
     rows = drop_missing(df, [label, *features.names])
     design = Design.fit(rows, features, standardise=True)
-    laid_out = rows.repartition(quoted(key))
-    examples = laid_out.sortWithinPartitions(quoted(key)).select(
-        _vector(design).alias("features"), F.expr(f"{binary_label_sql(label)} AS label")
-    )
-    return MllibClassifier(design, build(len(design.terms)).fit(examples))
+    laid_out = rows.repartition(quoted(key)).sortWithinPartitions(quoted(key))
+    return MllibClassifier(design, build(len(design.terms)).fit(examples(laid_out, label, design)))
 
 
 def mlp_classifier(
@@ -64,7 +67,15 @@ def mlp_classifier(
         layers = [inputs, *hidden, 2]
         return MultilayerPerceptronClassifier(layers=layers, maxIter=max_iter, seed=seed)
 
-    return mllib_classifier(df, label, features, key, build)
+    model = mllib_classifier(df, label, features, key, build)
+    check_converged(model.fitted.summary().totalIterations < max_iter, "The network")
+    return model
+
+
+def examples(rows: DataFrame, label: str, design: Design) -> DataFrame:
+    """The columns ``features`` and ``label`` that MLlib's classifiers learn from."""
+    target = F.expr(binary_label_sql(label))
+    return rows.select(_vector(design).alias("features"), target.alias("label"))
 
 
 def _vector(design: Design) -> Column:

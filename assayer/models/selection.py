@@ -2,12 +2,12 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 from statistics import fmean, median
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayer.execution import side_by_side
@@ -27,31 +27,63 @@ MIN_SHADOWS = 5
 _RUNS_PER_PASS = 16
 _DECISIONS = """feature STRING, runs INT, hits INT, mean_importance DOUBLE, decision STRING,
                 selected BOOLEAN"""
+_STATISTICS = """feature STRING, decision STRING, importances ARRAY<DOUBLE>,
+                 best_copies ARRAY<DOUBLE>, mean_importance DOUBLE, median_importance DOUBLE,
+                 min_importance DOUBLE, max_importance DOUBLE, hit_share DOUBLE"""
 
 
 @dataclass
-class _Record:
-    """A feature's importance, and that of the best shuffled copy, in each run until a decision."""
-
-    importances: list[float] = field(default_factory=list)
-    rivals: list[float] = field(default_factory=list)
-    hits: int = 0
-    decision: str = "tentative"
-
-    def add_run(self, importance: float, rival: float, significance: float) -> None:
-        self.importances.append(importance)
-        self.rivals.append(rival)
-        self.hits += bool(importance > rival)
-        runs = len(self.importances)
-        for decision, count in (("confirmed", runs - self.hits), ("rejected", self.hits)):
-            if sum(math.comb(runs, k) for k in range(count + 1)) / 2**runs < significance:
-                self.decision = decision
-
-    @property
-    def selected(self) -> bool:
-        if self.decision == "tentative":
-            return bool(median(self.importances) > median(self.rivals))
-        return self.decision == "confirmed"
+class ShadowRuns:
+    """The evidence of a shadow selection.
+
+    ``importances`` lists each feature's importance in every run until it is rejected, and
+    ``best_copies`` each run's greatest importance of a shuffled copy. ``decided`` holds the
+    decision, and the run that brought it, of the features that have one.
+    """
+
+    importances: dict[str, list[float]]
+    best_copies: list[float]
+    decided: dict[str, tuple[str, int]]
+
+    def add_run(self, importances: dict[str, float], best_copy: float, significance: float) -> None:
+        """Note a run, and decide the features with too many or too few hits for a fair coin."""
+        self.best_copies.append(best_copy)
+        runs = len(self.best_copies)
+        for name, importance in importances.items():
+            self.importances[name].append(importance)
+            hits = self._hits(name, runs)
+            for decision, count in (("confirmed", runs - hits), ("rejected", hits)):
+                if sum(math.comb(runs, k) for k in range(count + 1)) / 2**runs < significance:
+                    self.decided.setdefault(name, (decision, runs))
+
+    def decision(self, name: str) -> tuple[str, int]:
+        """A feature's decision, and the runs that it rests on."""
+        return self.decided.get(name, ("tentative", len(self.best_copies)))
+
+    def decisions(self, spark: SparkSession) -> DataFrame:
+        """Per feature: runs, hits and mean importance up to its decision, and if it is selected.
+
+        A tentative feature is selected if its median importance is above the best copy's.
+        """
+        rows = []
+        for name, own in self.importances.items():
+            decision, runs = self.decision(name)
+            is_ahead = decision == "tentative" and median(own) > median(self.best_copies)
+            selected = decision == "confirmed" or is_ahead
+            rows.append((name, runs, self._hits(name, runs), fmean(own[:runs]), decision, selected))
+        return from_rows(spark, rows, _DECISIONS)
+
+    def statistics(self, spark: SparkSession) -> DataFrame:
+        """Per feature: both lists, a summary of its own, and its hits as a share of all runs."""
+        runs, rows = len(self.best_copies), []
+        for name, own in self.importances.items():
+            summary = fmean(own), median(own), min(own), max(own), self._hits(name, runs) / runs
+            rows.append((name, self.decision(name)[0], own, self.best_copies, *summary))
+        return from_rows(spark, rows, _STATISTICS)
+
+    def _hits(self, name: str, runs: int) -> int:
+        pairs = zip(self.importances[name][:runs], self.best_copies, strict=False)
+        return sum(own > best_copy for own, best_copy in pairs)
 
 
 class _ShadowBags(NamedTuple):
@@ -79,36 +111,43 @@ def shadow_selection(
     significance: float = 0.001,
     seed: int = 0,
 ) -> DataFrame:
-    """Confirm or reject each feature by the Boruta method (Kursa and Rudnicki, 2010).
+    """Confirm or reject each feature by :func:`shadow_runs`, and list the decisions."""
+    bins, blocks = binned_blocks(df, label, features, growth, key=key)
+    with blocks:
+        runs = shadow_runs(bins, blocks, trees, growth, max_runs, significance, seed)
+    return runs.decisions(df.sparkSession)
 
-    Each run fits a forest on the unrejected features and freshly shuffled copies of them. A
-    feature scores a hit if its Gini importance beats every copy's, and is decided once its hits
-    are too many or too few for a fair coin. One that stays tentative is selected if its median
-    importance is above the best copy's. Runs share their passes until a feature is rejected.
-    """
-    bins, blocks = binned_blocks(df, label, features, key=key, tasks=_RUNS_PER_PASS)
-    records, done = [_Record() for _ in bins.names], 0
 
-    def undecided() -> list[int]:
-        return [i for i, record in enumerate(records) if record.decision == "tentative"]
+def shadow_runs(
+    bins: Bins,
+    blocks: Blocks,
+    trees: int,
+    growth: Growth,
+    max_runs: int = 300,
+    significance: float = 0.001,
+    seed: int = 0,
+) -> ShadowRuns:
+    """The Boruta method (Kursa and Rudnicki, 2010), on rows packed by their key.
 
-    with blocks:
-        while undecided() and done < max_runs:
-            kept = [i for i, record in enumerate(records) if record.decision != "rejected"]
-            runs = range(done, min(done + _RUNS_PER_PASS, max_runs))
-            bags = [Bags(trees, len(records), (seed, run)) for run in runs]
-            for importances in _run_forests(blocks, bins, bags, kept, growth, seed + done):
-                done += 1
-                rival = importances[len(kept) :].max()
-                for i in undecided():
-                    records[i].add_run(importances[kept.index(i)], rival, significance)
-                if any(records[i].decision == "rejected" for i in kept):
-                    break
-    rows = [
-        (name, len(r.importances), r.hits, fmean(r.importances), r.decision, r.selected)
-        for name, r in zip(bins.names, records, strict=True)
-    ]
-    return from_rows(df.sparkSession, rows, _DECISIONS)
+    Each run fits a forest on the unrejected features and freshly shuffled copies of them. A
+    feature scores a hit if its Gini importance beats every copy's. Runs go on until all features
+    are decided, and share their passes until one is rejected.
+    """
+    names = bins.names
+    found = ShadowRuns({name: [] for name in names}, [], {})
+
+    def unrejected() -> list[int]:
+        return [i for i, name in enumerate(names) if found.decision(name)[0] != "rejected"]
+
+    while len(found.decided) < len(names) and (done := len(found.best_copies)) < max_runs:
+        kept, runs = unrejected(), range(done, min(done + _RUNS_PER_PASS, max_runs))
+        bags = [Bags(trees, len(names), (seed, run)) for run in runs]
+        for gains in _run_forests(blocks, bins, bags, kept, growth, seed + done):
+            importances = {names[i]: gain for i, gain in zip(kept, gains.tolist(), strict=False)}
+            found.add_run(importances, float(gains[len(kept) :].max()), significance)
+            if unrejected() != kept:
+                break
+    return found
 
 
 def permutation_importance(

@@ -1,77 +1,86 @@
-"""Exact scores for every candidate first split of a classification tree."""
+"""Exact scores for every candidate split of a classification tree.
+
+Classes, levels and values are all rows, so there may be any number of each.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from assayer.execution import collect_bounded
-from assayer.functions.sql import quoted, sql_literal
-from assayer.models.bayes import MAX_CLASSES
+from assayer.functions.sql import quoted_all
 from assayer.models.features import Features
-from assayer.operators.columns import drop_missing, melt, union_by_name
-from assayer.operators.ranking import with_running_totals
-from assayer.sources.literals import from_rows
-
-_SCORES = "feature STRING, threshold DOUBLE, branches BIGINT, gini DOUBLE, error_rate DOUBLE"
+from assayer.operators.columns import aggregate, derive, drop_missing, melt, union_by_name
+from assayer.operators.ranking import with_totals_around
 
 
-def split_scores(df: DataFrame, label: str, features: Features) -> DataFrame:
+def split_scores(
+    df: DataFrame, label: str, features: Features, by: Sequence[str] = ()
+) -> DataFrame:
     """Weighted Gini impurity and misclassification rate of each split of the complete rows.
 
     A category gives one split with a branch per level. A number gives a two-way split, at most
-    ``threshold`` against above it, for each of its distinct values but the greatest.
+    ``threshold`` against above it, for each of its distinct values but the greatest. With ``by``,
+    each group of rows, such as a node of a tree, is scored on its own.
     """
     features.check_label(label)
-    rows = drop_missing(df, [label, *features.names])
-    sizes = dict(collect_bounded(rows.groupBy(quoted(label)).count(), MAX_CLASSES, "classes"))
-    total, counts = sum(sizes.values()), [f"c{i}" for i in range(len(sizes))]
-    per_class = [
-        F.expr(f"count_if({quoted(label)} = {sql_literal(value)}) AS {name}")
-        for name, value in zip(counts, sizes, strict=True)
-    ]
+    rows, keys = drop_missing(df, [label, *features.names]), [*by, "feature"]
 
     def class_counts(columns: Sequence[str], as_type: str) -> DataFrame:
-        cells = melt(rows, columns, as_type, keep=[label])
-        return cells.groupBy(F.expr("column_name AS feature"), "value").agg(*per_class)
+        cells = melt(rows, columns, as_type, keep=[*by, label])
+        cells = cells.toDF(*by, "_class", "feature", "value")
+        return aggregate(cells, [*keys, "value", "_class"], n="count(*)")
+
+    scores = []
+    if features.categorical:
+        scores.append(_multiway_scores(class_counts(features.categorical, "STRING"), keys))
+    if features.numeric:
+        scores.append(_threshold_scores(class_counts(features.numeric, "DOUBLE"), keys))
+    measures = ("threshold", "branches", "gini", "error_rate")
+    return union_by_name(*scores).select(*quoted_all(keys), *measures)
+
 
-    scores = [from_rows(df.sparkSession, [], _SCORES)]
-    if total and features.categorical:
-        levels = class_counts(features.categorical, "STRING").groupBy("feature")
-        scores.append(
-            levels.agg(
-                F.expr("count(*) AS branches"),
-                F.expr(f"sum({_impure_rows(counts)}) / {total} AS gini"),
-                F.expr(f"sum({_wrong_rows(counts)}) / {total} AS error_rate"),
-            )
-        )
-    if total and features.numeric:
-        left = [f"left{i}" for i in range(len(sizes))]
-        right = [f"({size}L - {name})" for name, size in zip(left, sizes.values(), strict=True)]
-        running = with_running_totals(
-            class_counts(features.numeric, "DOUBLE"),
-            ["value"],
-            ["feature"],
-            **dict(zip(left, counts, strict=True)),
-        )
-        scores.append(
-            running.where(f"{' + '.join(left)} < {total}").selectExpr(
-                "feature",
-                "value AS threshold",
-                "2L AS branches",
-                f"({_impure_rows(left)} + {_impure_rows(right)}) / {total} AS gini",
-                f"({_wrong_rows(left)} + {_wrong_rows(right)}) / {total} AS error_rate",
-            )
-        )
-    return union_by_name(*scores)
+def _multiway_scores(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    branches = aggregate(
+        counts, [*keys, "value"], size="sum(n)", squares="sum(pow(n, 2))", most="max(n)"
+    )
+    scores = aggregate(
+        branches,
+        keys,
+        branches="count(*)",
+        gini="sum(size - squares / size) / sum(size)",
+        error_rate="sum(size - most) / sum(size)",
+    )
+    return derive(scores, threshold="DOUBLE(NULL)")
 
 
-def _impure_rows(counts: Sequence[str]) -> str:
-    """A branch's rows times its Gini impurity."""
-    rows, squares = " + ".join(counts), " + ".join(f"pow({count}, 2)" for count in counts)
-    return f"({rows} - ({squares}) / ({rows}))"
+def _threshold_scores(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each value adds a known amount to a side's sum of squared class counts when it joins it."""
+    per_class = with_totals_around(
+        counts, "value", [*keys, "_class"], upto={"low": ("sum", "n")}, after={"high": ("sum", "n")}
+    )
+    steps = aggregate(
+        per_class,
+        [*keys, "value"],
+        size="sum(n)",
+        low_growth="sum(n * (2D * low - n))",
+        low_class="max(low)",
+        high_growth="sum(n * (2D * high + n))",
+        high_class="max(high + n)",
+    )
 
+    def totals(side: str) -> dict[str, tuple[str, str]]:
+        return {
+            f"{side}_size": ("sum", "size"),
+            f"{side}_squares": ("sum", f"{side}_growth"),
+            f"{side}_most": ("max", f"{side}_class"),
+        }
 
-def _wrong_rows(counts: Sequence[str]) -> str:
-    """A branch's rows outside its commonest class."""
-    return f"({' + '.join(counts)} - greatest(0, {', '.join(counts)}))"
+    sides = with_totals_around(steps, "value", keys, upto=totals("low"), after=totals("high"))
+    impure = "(low_size - low_squares / low_size) + (high_size - high_squares / high_size)"
+    return derive(
+        sides.where("high_size > 0"),
+        threshold="value",
+        branches="2L",
+        gini=f"({impure}) / (low_size + high_size)",
+        error_rate="(low_size + high_size - low_most - high_most) / (low_size + high_size)",
+    )

@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 
 from assayer.execution import collect_bounded, side_by_side, sized_with
 from assayer.functions.sql import quoted, quoted_all, sql_literal, stack_sql
-from assayer.models.bayes import MAX_CLASSES, ZERO_FLOOR, choose_class
-from assayer.operators.terms import frequent_terms, term_counts
+from assayer.models.bayes import ZERO_FLOOR, choose_class
+from assayer.operators.terms import MIN_TERM_LENGTH, frequent_terms, term_counts
 from assayer.sources.literals import from_rows
 
+# Every term of every document is summed once per class.
+MAX_CLASSES = 1000
+
 
 @dataclass(frozen=True)
 class TermScorer:
@@ -30,9 +33,8 @@ class TermScorer:
     def transform(self, df: DataFrame, key: Sequence[str], text: str) -> DataFrame:
         """Per document and ``laplace``: the ``key`` columns, ``predicted`` and ``probability``."""
         keys, width = quoted_all(key), len(self.classes)
-        present = df.selectExpr(
-            *keys, f"explode_outer(array_distinct(split({quoted(text)}, ' '))) AS term"
-        )
+        terms = f"regexp_extract_all({quoted(text)}, '[^ ]{{{MIN_TERM_LENGTH},}}', 0)"
+        present = df.selectExpr(*keys, f"explode_outer(array_distinct({terms})) AS term")
         sums = ", ".join(
             f"{sql_literal(base)} + coalesce(sum(shift[{i}]), 0D)"
             for i, base in enumerate(self.all_absent)

@@ -3,9 +3,13 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from assayer.execution import collect_bounded
+from assayer.execution import collect_bounded, pinned, sized
 from assayer.functions.sql import sql_list
+from assayer.operators.columns import derive, union_by_name, update_where
+from assayer.operators.joins import set_difference, with_group_totals
+from assayer.operators.profile import value_counts
 
 MAX_RULES = 20_000
 
@@ -17,3 +21,31 @@ def load_rules(rules: DataFrame, rule_sets: Sequence[str]) -> dict[str, dict[str
     for rule in collect_bounded(wanted, MAX_RULES, "recoding rules"):
         loaded[rule.rule_set][rule.old_text] = rule.new_text
     return loaded
+
+
+def audit_rules(
+    df: DataFrame, rules: DataFrame, by_prefix: Sequence[str], by_value: Sequence[str]
+) -> DataFrame:
+    """What the rule sets would do to the columns of their names, level by level.
+
+    A rule replaces a leading ``old_text`` in the columns ``by_prefix``, and only a whole value in
+    those ``by_value``. Each ``old_level`` has its ``n`` rows, its ``new_level``, and the ``status``
+    matched or unmatched; a rule that applies to no row is listed as unused. ``new_level_rows``
+    counts the rows that hold the new level afterwards.
+    """
+    columns = [*by_prefix, *by_value]
+    rules = sized(rules.where(f"rule_set IN ({sql_list(columns)})"))
+    levels = value_counts(df, columns).withColumnRenamed("level_name", "old_level")
+    begins = F.expr("rule_set = column_name AND startswith(old_level, old_text)")
+    applies = begins & (F.expr("old_level = old_text") | F.col("column_name").isin(*by_prefix))
+    matched = pinned(levels.join(rules, applies, "left"))
+    recoded = "coalesce(new_text || substr(old_level, length(old_text) + 1), old_level)"
+    occurring = derive(matched, new_level=recoded, status="'matched'")
+    unused = set_difference(rules, matched).selectExpr(
+        "rule_set AS column_name", "old_text AS old_level", "new_text AS new_level"
+    )
+    audit = union_by_name(
+        derive(unused, status="'unused'", n="0L"),
+        update_where(occurring, "status", "old_text IS NULL", "unmatched").drop(*rules.columns),
+    )
+    return with_group_totals(audit, ["column_name", "new_level"], new_level_rows="sum(n)")

@@ -71,7 +71,14 @@ def test_a_range_of_lines_agrees_with_the_numbering(spark, small_tables, tmp_pat
         "census_income_bayes": 0,
         "census_bayes_cross_validation": 0,
         "census_split_scores": 0,
+        "census_multiway_trees": 0,
+        "census_recode_audit": 0,
         "sms_class_report": 0,
+        "passenger_fare_age_chained_fill": 0,
+        "passenger_shadow_statistics": 0,
+        "passenger_forest_predictions": 0,
+        "passenger_tree_rules": 1,
+        "route_tour_faults": 0,
         "passenger_age_regression": 0,
         "passenger_logit_coefficients": 0,
         "passenger_knn_predictions": 0,

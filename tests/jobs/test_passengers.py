@@ -129,6 +129,51 @@ def test_ages_come_from_the_five_nearest_donors(spark, medium_tables, people):
     assert min((fills[a] != fills[b]).mean() for a, b in combinations(fills, 2)) > 0.5
 
 
+def test_age_fare_and_port_are_filled_from_each_other(spark, medium_tables, tmp_path):
+    given = pd.read_parquet(f"{medium_tables}/passengers.parquet").set_index("passenger_id")
+    result = ages.passenger_fare_age_chained_fill(spark, medium_tables, str(tmp_path)).toPandas()
+    completions = [rows.set_index("passenger_id") for _, rows in result.groupby("imputation")]
+    completions = [rows.loc[given.index] for rows in completions]
+    assert len(result) == 5 * len(given) and len(completions) == 5
+    for name in ("age", "fare", "embarked"):
+        is_gap = given[name].isna()
+        assert all(rows[name][~is_gap].equals(given[name].dropna()) for rows in completions)
+        assert result[name].isin(given[name].dropna()).all()
+        for rows in completions if name != "embarked" else ():
+            predicted, donors = rows[f"predicted_{name}"], rows[f"{name}_donor_id"].dropna()
+            assert predicted.corr(given[name]) > 0.55
+            assert donors.index.equals(given.index[is_gap])
+            assert (rows[name][is_gap].to_numpy() == given[name][donors].to_numpy()).all()
+            distances = abs(predicted[is_gap].to_numpy()[:, None] - predicted[~is_gap].to_numpy())
+            chosen = abs(predicted[is_gap] - predicted[donors].to_numpy())
+            assert (chosen <= np.partition(distances, 4)[:, 4]).all()
+    fills = [rows.age[given.age.isna()] for rows in completions]
+    assert min((a != b).mean() for a, b in combinations(fills, 2)) > 0.5
+    assert pd.read_parquet(tmp_path / "missing_before").missing.sum() > 0
+    assert pd.read_parquet(tmp_path / "missing_after").missing.sum() == 0
+
+
+def test_shadow_statistics_follow_from_their_lists(spark, medium_tables):
+    found = assessment.passenger_shadow_statistics(spark, medium_tables).collect()
+    for row in found:
+        own = np.array(row.importances)
+        hits = (own > row.best_copies[: len(own)]).cumsum()
+        decisions = [
+            (decision, runs)
+            for runs, count in enumerate(hits.tolist(), start=1)
+            for decision, tail in (("confirmed", runs - count), ("rejected", count))
+            if sum(math.comb(runs, k) for k in range(tail + 1)) < 2**runs / 1000
+        ]
+        decision, runs = decisions[0] if decisions else ("tentative", 500)
+        assert row.decision == decision
+        assert len(own) == (len(row.best_copies) if decision == "confirmed" else runs)
+        summary = own.mean(), np.median(own), own.min(), own.max(), hits[-1] / len(row.best_copies)
+        assert row[4:] == pytest.approx(summary)
+    sex, free = ({row.feature: row for row in found}[name] for name in ("sex", "pay_no_fare"))
+    assert sex.decision == "confirmed" and sex.max_importance > sex.min_importance
+    assert len(found) == 10 and sex.mean_importance > free.mean_importance
+
+
 def test_stratified_split_and_repeated_folds_keep_class_shares(spark, medium_tables):
     split = splits.passenger_stratified_split(spark, medium_tables).toPandas()
     for _, rows in split.groupby("survived"):

@@ -32,6 +32,5 @@ def planted(spark):
 
 @pytest.fixture
 def many_blocks(monkeypatch):
-    """Spreads small inputs over several partitions, whose sums need several stages."""
-    monkeypatch.setattr(blocks, "BLOCK_ROWS", 300)
-    monkeypatch.setattr(blocks, "FAN_IN", 3)
+    """Spreads small inputs over more blocks than there are tasks."""
+    monkeypatch.setattr(blocks, "BLOCK_ROWS", 150)

@@ -6,9 +6,10 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import LinearSVC
 
-from assayer.models import linear
+from assayer.models import descent, linear
 from assayer.models.bayes import naive_bayes
-from assayer.models.features import Features
+from assayer.models.descent import Stopping
+from assayer.models.features import ConvergenceWarning, Features
 from assayer.models.forests import out_of_bag, random_forest, tune_forest
 from assayer.models.groves import Growth
 from assayer.models.kernel import KernelClassifier, svm_rbf
@@ -69,7 +70,7 @@ def test_a_kernel_learns_a_ring_and_survives_storage(spark, planted):
 
 
 def test_every_network_solver_learns_a_ring_across_blocks(spark, planted, monkeypatch):
-    monkeypatch.setattr("assayer.models.blocks.BLOCK_ROWS", 800)
+    monkeypatch.setattr("assayer.models.blocks.BLOCK_ROWS", 250)
     scores, model = tune_network(
         planted.where("split = 'train'"),
         "ring",
@@ -87,10 +88,13 @@ def test_every_network_solver_learns_a_ring_across_blocks(spark, planted, monkey
 
 def test_exact_fits_do_not_depend_on_the_blocks(spark, planted, request):
     def fitted():
-        logit = linear.logistic_regression(planted, "y", FEATURES, "l1")
-        return logit.weights, rows_of(decision_tree(planted, "y", FEATURES, Growth(3)).rules(spark))
+        logit = linear.tune_logistic(planted, "y", FEATURES, ["l1"], 4).model
+        tree = tune_tree(planted, "y", FEATURES, Growth(3), [0.0], 4).model
+        return logit.weights, rows_of(tree.rules(spark))
 
     weights, rules = fitted()
+    single = linear.logistic_regression(planted, "y", FEATURES, "l1")
+    assert single.weights == pytest.approx(weights)
     request.getfixturevalue("many_blocks")
     assert fitted() == (pytest.approx(weights), rules)
 
@@ -166,3 +170,52 @@ def test_noise_is_found_unimportant(spark, planted):
     ):
         drops = dict(rows_of(ranks, "feature", "accuracy_drop"))
         assert abs(drops["noise"]) < 0.01 < 0.1 < min(drops["x"], drops["kind"])
+
+
+@pytest.mark.parametrize(
+    ("rows", "x", "y", "features"),
+    [
+        (500_000, "IF(id % 10 = 9, 9 + id, id % 10)", "x >= 5", Features(numeric=("x",))),
+        (4000, "concat('level', id % 200)", "pmod(hash(x), 2) = 0", Features(("x",))),
+        (4000, "IF(id < 20, id % 5, 5)", "x = 3", Features(numeric=("x",))),
+    ],
+)
+def test_trees_see_all_values_and_all_levels(spark, rows, x, y, features):
+    table = derive(derive(spark.range(rows), x=x, folds="array(INT(id % 3) + 1)"), y=f"INT({y})")
+    for model in (
+        decision_tree(table, "y", features, Growth(2)),
+        tune_tree(table, "y", features, Growth(2), [0.0], 3).model,
+        random_forest(table, "y", features, 9, Growth(2)),
+    ):
+        assert accuracy(model.transform(table), "y", "predicted").first().accuracy == 1
+
+
+@pytest.mark.parametrize(
+    "fit",
+    [
+        partial(linear.logistic_regression, max_iter=1),
+        partial(linear.hinge_classifier, max_iter=1),
+        partial(linear.tune_logistic, penalties=["l2"], folds=4, max_passes=1),
+        partial(svm_rbf, c=1.0, gamma=1.0, landmark_count=5, max_passes=1),
+    ],
+)
+def test_a_fit_that_stops_early_says_so(planted, fit):
+    with pytest.warns(ConvergenceWarning):
+        fit(planted, "y", FEATURES)
+
+
+@pytest.mark.parametrize(("watched", "searched"), [(0, 2250), (0.2, 1800)])
+def test_networks_are_refitted_on_every_row(spark, planted, monkeypatch, watched, searched):
+    fitted_rows, advance = [], descent.Stack.advance
+
+    def counting(stack, total):
+        fitted_rows.append(total[:, 0].mean())
+        advance(stack, total)
+
+    monkeypatch.setattr(descent.Stack, "advance", counting)
+    options = {"stopping": Stopping(watched_share=watched)} if watched else {}
+    choices = {"hidden_units": [3], "max_iter": (1, 2), "seed": (0, 1)}
+    scores, _ = tune_network(planted, "ring", PLANE, "id", 4, **choices, **options)
+    assert (fitted_rows[0], fitted_rows[-1]) == (pytest.approx(searched, abs=3), 3000)
+    ran = rows_of(scores.per_setting(spark), "max_iter", "seed", "mean_iterations")
+    assert ran == [(1, 0, 1), (1, 1, 1), (2, 0, 2), (2, 1, 2)]
