@@ -2,7 +2,7 @@
 
 The sites of a network's larger side are *clients*, and the others are *hubs*. A plan can be
 improved for any group of clients on its own, by dealing out again what the hubs now ship for that
-group. A small network is one such group. A large one starts from any plan and goes through rounds:
+group. A small network is one such group. A large one starts from any plan and repeats three steps:
 
 1. Each client and each hub activates its few most promising lanes. The clients that hubs choose
    form the *core* group, and the others are dealt into new random groups.
@@ -41,7 +41,8 @@ def cheapest_shipments(sites: DataFrame, lanes: DataFrame, sizes: DataFrame) ->
     large, shipments = sizes.where(f"sources * sinks > {TASK_LANES}"), []
     if not large.isEmpty():
         large = sized(large)
-        shipments += _in_rounds(_first_plan(keep_keys(sites, large, _NETWORK), lanes, large))
+        plan = _first_plan(keep_keys(sites, large, _NETWORK), lanes, large)
+        shipments += _improved_until_proved(plan)
         sites, lanes = (drop_keys(rows, large, _NETWORK) for rows in (sites, lanes))
     whole = union_by_name(
         sites.selectExpr(
@@ -85,7 +86,7 @@ def _first_plan(sites: DataFrame, lanes: DataFrame, sizes: DataFrame) -> DataFra
     )
 
 
-def _in_rounds(plan: DataFrame) -> Iterator[DataFrame]:
+def _improved_until_proved(plan: DataFrame) -> Iterator[DataFrame]:
     """The shipments of the networks, as they are proved optimal."""
     state = LoopState()
     plan = state.store(plan)
@@ -104,7 +105,7 @@ def _in_rounds(plan: DataFrame) -> Iterator[DataFrame]:
 
 
 def _with_promising_lanes(plan: DataFrame) -> DataFrame:
-    """Active lanes and core clients only ever grow, so the rounds must come to an end."""
+    """Active lanes and core clients only ever grow, so the passes must come to an end."""
     drawn = derive(plan, draw="xxhash64(hub, client)")
     best = top_k(drawn.where("gain > 0"), "gain", MAP_SIDE_RANK_LIMIT, ["draw"], [*_NETWORK, "hub"])
     chosen = best.where(f"place <= greatest({LANES_PER_SITE}, {GROUP_CLIENTS} / hubs)")

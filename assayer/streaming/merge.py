@@ -1,8 +1,11 @@
 """Keep a Parquet table current by inserting the rows whose key it does not hold yet."""
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from assayer.execution import pinned_with
@@ -10,19 +13,26 @@ from assayer.functions.sql import as_column, quoted
 from assayer.operators.joins import drop_keys
 from assayer.streaming.files import start_batches
 
+_KEY_CLUSTERS = 32
+
 
 def insert_new_rows(rows: DataFrame, table_path: str, key: str) -> None:
     """Append one row for each key that the table lacks, creating the table if need be.
 
     Known keys are left as they are, so repeating or resuming an interrupted call is harmless.
-    Only stored row groups within the batch's range of keys are read, and only their keys.
+    Only the keys are read, and only from stored row groups that overlap a cluster of the batch's
+    numeric keys. So a few late rows do not cause a scan of all that lies between them.
     """
-    distinct, keys = pinned_with(
-        rows.dropDuplicates([key]), lo=f"min({quoted(key)})", hi=f"max({quoted(key)})"
+    number = f"try_cast({quoted(key)} AS DOUBLE)"
+    distinct, span = pinned_with(
+        rows.dropDuplicates([key]), lo=f"min({number})", hi=f"max({number})"
     )
+    ends = F.lit(span["lo"]), F.lit(span["hi"])
+    clusters = distinct.groupBy(F.width_bucket(F.expr(number), *ends, F.lit(_KEY_CLUSTERS)))
+    ranges = clusters.agg(F.min(quoted(key)), F.max(quoted(key))).collect()
+    is_near = reduce(or_, (as_column(key).between(lo, hi) for _, lo, hi in ranges), F.lit(False))
     distinct.limit(0).write.mode("ignore").parquet(table_path)
-    stored = rows.sparkSession.read.schema(rows.schema).parquet(table_path)
-    nearby = stored.where(as_column(key).between(keys["lo"], keys["hi"]))
+    nearby = rows.sparkSession.read.schema(rows.schema).parquet(table_path).where(is_near)
     fresh = drop_keys(distinct, nearby, [key]).sortWithinPartitions(quoted(key))
     fresh.write.mode("append").parquet(table_path)
 
