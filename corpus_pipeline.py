@@ -5,6 +5,8 @@ tables. All but the last return the columns that they were given, whatever their
 counts as empty, null and repeated ids are carried along, and an empty table passes through.
 """
 
+import argparse
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from assayer.llm.line_rules import apply_quality_rules
 from assayer.llm.packing import pack_pieces
 from assayer.llm.pii import redact_personal_data
 from assayer.llm.simhash import drop_near_duplicates
+from assayer.session import build_session
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -85,3 +88,16 @@ def _with_text(boxed: DataFrame, text: Column) -> DataFrame:
         changed = changed.withField("n_chars", F.length(text).cast(fields["n_chars"].dataType))
     updated = F.when(text != row["text"], changed).otherwise(row)
     return boxed.select(F.inline(F.array(updated)))
+
+
+def main() -> None:
+    """Run the pipeline on the folders named on the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables_dir", help="the folder with the tables documents and labels")
+    parser.add_argument("output_dir", help="a new folder for the result of each stage")
+    options = parser.parse_args()
+    run(build_session(), options.tables_dir, options.output_dir)
+
+
+if __name__ == "__main__":
+    main()
