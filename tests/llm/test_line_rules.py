@@ -61,7 +61,8 @@ def test_verdicts_at_their_limits(documents):
         f"{good}\n{'x' * len(good)}x": (False, False),
     }
     judged = apply_quality_rules(documents(enumerate(texts)), QualityRules(max_lost_share=0.5))
-    assert [row[1:] for row in rows_of(judged, "doc_id", "base_failed", "kept")] == [*texts.values()]
+    verdicts = [row[1:] for row in rows_of(judged, "doc_id", "base_failed", "kept")]
+    assert verdicts == list(texts.values())
 
 
 def test_the_plan_has_no_shuffle_and_no_python(odd_documents, documents, capsys):

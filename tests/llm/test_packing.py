@@ -63,11 +63,9 @@ def test_odd_rows_are_cut_packed_and_assembled_without_loss(odd_documents):
 
 
 @settings(max_examples=200, deadline=None)
-@given(st.integers(1, 24).flatmap(lambda c: st.lists(st.integers(1, c), max_size=8).map(
-    lambda lengths: (c, lengths)
-)))
-def test_the_bound_and_best_fit_enclose_the_optimum(case):
-    capacity, lengths = case
+@given(st.integers(1, 24), st.data())
+def test_the_bound_and_best_fit_enclose_the_optimum(capacity, data):
+    lengths = data.draw(st.lists(st.integers(1, capacity), max_size=8))
     descending = np.array(sorted(lengths, reverse=True), np.int64)
     openers = packing.best_fit_decreasing(descending, capacity)
     assert np.bincount(openers, descending).max(initial=0) <= capacity

@@ -33,6 +33,16 @@ PLAIN_RULES = {
 }
 
 
+def plain_spans(text):
+    spans = [
+        (kind, *match.span())
+        for kind, (pattern, is_valid) in PLAIN_RULES.items()
+        for match in re.finditer(pattern, text)
+        if is_valid(match[0])
+    ]
+    return sorted(spans, key=lambda span: span[1])
+
+
 def findings(text):
     return [(span.kind, text[span.start : span.end]) for span in SCANNER.spans(text.encode())]
 
@@ -40,14 +50,8 @@ def findings(text):
 @settings(max_examples=1000, deadline=None)
 @given(st.lists(st.sampled_from(FRAGMENTS), max_size=16).map("".join))
 def test_base_spans_are_those_of_the_plain_patterns(text):
-    expected = [
-        (kind, *match.span())
-        for kind, (pattern, is_valid) in PLAIN_RULES.items()
-        for match in re.finditer(pattern, text)
-        if is_valid(match[0])
-    ]
     found = [span[:3] for span in SCANNER.spans(text.encode()) if span.kind in BASE_KINDS]
-    assert found == sorted(expected, key=lambda span: span[1])
+    assert found == plain_spans(text)
 
 
 @pytest.mark.parametrize(
