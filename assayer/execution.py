@@ -1,5 +1,6 @@
 """Checkpoints, size checks and concurrency: the safeguards that all operators share."""
 
+import sys
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -144,10 +145,13 @@ def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Deal a small scan out to all cores ahead of costly per-row work; leave a large one alone."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() <= cores else df
+def spread(df: DataFrame, most: int = sys.maxsize) -> DataFrame:
+    """Deal a small scan out to all cores, or to ``most`` of them, ahead of costly per-row work.
+
+    A large scan is left alone.
+    """
+    tasks = min(most, df.sparkSession.sparkContext.defaultParallelism)
+    return df.repartition(tasks) if df.rdd.getNumPartitions() <= tasks else df
 
 
 def task_count(spark: SparkSession) -> int:
