@@ -9,26 +9,29 @@ Parquet tables by order; nothing is pruned, and no table is collected or broadca
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from functools import partial, reduce
+from dataclasses import astuple, dataclass
+from functools import cache, partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayer.execution import fresh_folder
+from assayer.execution import fresh_folder, task_count
 from assayer.functions.sql import as_column, constant
 from assayer.llm import ngrams
 from assayer.llm.frames import written
 from assayer.llm.lookups import answers, ask, pack_integers, unpack_integers
 from assayer.llm.ngrams import START, blocks_of, codes_of, ngram_keys, token_codes
 from assayer.llm.texts import utf8
+from assayer.sources.literals import from_rows
 
 # An n-gram is hot if it has over this share of all tokens; fewer than 1 / share can be.
 _HOT_SHARE = 1 / 200_000
+_SMOOTHING = """discounts ARRAY<ARRAY<DOUBLE>>, tokens BIGINT, vocabulary BIGINT, total BIGINT,
+                unseen_words BIGINT, unseen_probability DOUBLE"""
 
 
 @dataclass(frozen=True)
@@ -84,7 +87,8 @@ class KatzModel:
                 found = ask(blocks, tables[order], partial(_block_keys, order=order), tokens)
                 replies.append(written(found).withColumn("table", F.lit(f"{name}{order}")))
         sides = (blocks, reduce(DataFrame.union, replies))
-        own, told = (side.repartition(block_count or 1, "block").groupBy("block") for side in sides)
+        tasks = min(block_count or 1, task_count(docs.sparkSession))
+        own, told = (side.repartition(tasks, "block").groupBy("block") for side in sides)
         scores = own.cogroup(told).applyInArrow(
             partial(_score_block, self.smoothing),
             f"key {key_type}, n_tokens BIGINT, n_known BIGINT, unigram_score DOUBLE, score DOUBLE",
@@ -121,7 +125,7 @@ def fit_katz(
     total = tokens + (freed == 0)
     lower = counts[1].withColumn("lower", _discounted(discounts[0]) / total)
     for n in range(2, order + 1):
-        grams = written(_count_ngrams(texts, n, short), f"{folder}/counts/order={n}")
+        grams = written(ngrams.count_ngrams(texts, n, short, tokens), f"{folder}/counts/order={n}")
         discounts.append(good_turing_discounts(_spectrum(grams, max_discounted)[0][:-1]))
         grams = grams.withColumns(
             {"key": F.expr(ngrams.KEY_SQL), "kept": _discounted(discounts[-1])}
@@ -137,6 +141,22 @@ def fit_katz(
     unseen = max(1, spectrum[1] * (spectrum[1] - 1) // (2 * (spectrum[2] + 1)))
     chance = (freed or 1) / total / unseen
     smoothing = Smoothing(discounts, tokens, sum(spectrum), total, unseen, chance)
+    from_rows(spark, [astuple(smoothing)], _SMOOTHING).write.parquet(f"{folder}/smoothing")
+    return KatzModel(counts, contexts, smoothing, short)
+
+
+def load_katz(spark: SparkSession, folder: str) -> KatzModel:
+    """The model whose tables :func:`fit_katz` wrote into ``folder``."""
+
+    def table(name: str) -> DataFrame:
+        return spark.read.parquet(f"{folder}/{name}")
+
+    smoothing = Smoothing(*table("smoothing").first())
+    counts, contexts = {1: table("counts/order=1")}, {}
+    for n in range(2, len(smoothing.discounts) + 1):
+        counts[n] = table(f"counts/order={n}").selectExpr(f"{ngrams.KEY_SQL} AS key", "count")
+        contexts[n - 1] = table(f"contexts/order={n - 1}")
+    short = spark.sparkContext.broadcast(ngrams.short_codes(table("words")))
     return KatzModel(counts, contexts, smoothing, short)
 
 
@@ -170,20 +190,6 @@ def _discounted(shares: Sequence[float]) -> Column:
     return F.col("count") * constant(shares)[F.least("count", F.lit(len(shares) - 1)).cast("int")]
 
 
-def _count_ngrams(texts: DataFrame, order: int, short: Broadcast) -> DataFrame:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks_of(batches):
-            codes = token_codes(block["text"], short.value)
-            keys, shorter = (ngram_keys(codes, n) for n in (order, order - 1))
-            distinct, at, counts = np.unique(keys, return_index=True, return_counts=True)
-            columns = {"prefix": shorter[at - 1], "suffix": shorter[at], "count": counts}
-            yield pa.record_batch(columns).filter(distinct != 0)
-
-    counted = texts.mapInArrow(count, "prefix BIGINT, suffix BIGINT, count BIGINT")
-    summed = counted.groupBy("prefix", "suffix").agg(F.sum("count").alias("count"))
-    return summed.sortWithinPartitions("prefix", "suffix")
-
-
 def _backoff_weights(grams: DataFrame, lower: DataFrame, hot_count: float) -> DataFrame:
     """Per context: the mass that it has left, over the lower order's mass of its unseen tokens."""
     shorter = lower.selectExpr("key AS suffix", "count AS suffix_count", "lower")
@@ -228,9 +234,14 @@ def _score_block(smoothing: Smoothing, block: pa.Table, replies: pa.Table) -> pa
     """Evaluate the backoff recursion for every token of a block, from unigrams upwards."""
     codes = unpack_integers(block["data"][0].as_py())
 
+    @cache
+    def distinct(order: int) -> tuple[np.ndarray, np.ndarray]:
+        return np.unique(ngram_keys(codes, order), return_inverse=True)
+
     def look_up(table: str, order: int, width: int) -> np.ndarray:
+        keys, places = distinct(order)
         own = replies.filter(pc.equal(replies["table"], f"{table}{order}"))
-        return answers(ngram_keys(codes, order), own, width)
+        return answers(keys, own, width).take(places, axis=1)
 
     def discounted(counts: np.ndarray, order: int) -> np.ndarray:
         return counts * np.take(smoothing.discounts[order - 1], counts, mode="clip")

@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from assayer.execution import task_count
 from assayer.llm.texts import as_bytes, cut_bytes, flat_bytes, offsets_of
 
 PART_ROWS = 1 << 19
@@ -49,23 +50,30 @@ def ask(
         requests.selectExpr("*", f"INT(part * {lanes} + pmod(xxhash64(block), {lanes})) AS task"),
         table.selectExpr("*", f"explode(sequence({first_task}, {first_task} + {lanes - 1})) task"),
     )
-    asked, held = (side.repartition(parts * lanes, "task").groupBy("task") for side in sides)
+    tasks = min(parts * lanes, task_count(blocks.sparkSession))
+    asked, held = (side.repartition(tasks, "task").groupBy("task") for side in sides)
     return asked.cogroup(held).applyInArrow(
         reply, "block BIGINT, part BIGINT, parts BIGINT, `values` BINARY"
     )
 
 
 def answers(keys: np.ndarray, replies: pa.Table, width: int) -> np.ndarray:
-    """From one block's replies, the ``width`` values of each of its keys, as 64-bit patterns.
+    """For a block's ascending distinct keys, their ``width`` values each, as 64-bit patterns.
 
     A key that the table lacks has all values 0. View a double column as ``float64``.
     """
-    distinct, inverse = np.unique(keys, return_inverse=True)
-    asked = np.argsort(_part_of(distinct, replies["parts"][0].as_py()), kind="stable")
-    values = np.empty((len(distinct), width), np.int64)
+    asked, _, _ = by_part(keys, replies["parts"][0].as_py())
+    values = np.empty((width, len(keys)), np.int64)
     received = b"".join(as_bytes(replies.sort_by("part")["values"].combine_chunks()))
-    values[asked] = unpack_integers(received).reshape(-1, width)
-    return values.T.take(inverse, axis=1)
+    values[:, asked] = unpack_integers(received).reshape(-1, width).T
+    return values
+
+
+def by_part(keys: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The stable order that groups keys by their hash part, the parts that have any, and sizes."""
+    key_parts = (keys % _LARGE_PRIME % parts).astype(np.min_scalar_type(parts))
+    sizes = np.bincount(key_parts)
+    return np.argsort(key_parts, kind="stable"), np.flatnonzero(sizes), sizes[sizes > 0]
 
 
 def pack_integers(values: np.ndarray, sizes: np.ndarray) -> pa.BinaryArray:
@@ -97,18 +105,12 @@ def unpack_integers(packed: bytes | np.ndarray) -> np.ndarray:
     return values
 
 
-def _part_of(keys: np.ndarray, parts: int) -> np.ndarray:
-    return (keys % _LARGE_PRIME % parts).astype(np.min_scalar_type(parts))
-
-
 def _requests(block: int, keys: np.ndarray, parts: int) -> pa.RecordBatch:
     """One row per part, with the gaps between its ascending distinct keys."""
     keys = np.sort(keys)
     keys = keys[np.append(True, keys[1:] != keys[:-1])]
-    key_parts = _part_of(keys, parts)
-    keys = keys[np.argsort(key_parts, kind="stable")]
-    sizes = np.bincount(key_parts)
-    asked, sizes = np.flatnonzero(sizes), sizes[sizes > 0]
+    order, asked, sizes = by_part(keys, parts)
+    keys = keys[order]
     gaps, firsts = np.diff(keys, prepend=0), offsets_of(sizes)[:-1]
     gaps[firsts] = keys[firsts]
     columns = {"block": np.full(len(asked), block), "part": asked, "size": sizes}

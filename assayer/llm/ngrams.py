@@ -9,14 +9,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from assayer.execution import task_count
+from assayer.llm.lookups import by_part
 from assayer.llm.texts import HASH_SEED, as_bytes, hashes_of, offsets_of, slices, split_words
 
 START, END = 1, 2
 SHORT_CODES = 1_000_000
 BLOCK_BYTES = 8 << 20
+PART_TOKENS = 1 << 21
 
 _CODE_BITS = 20
 _SIGN = -(2**63)
@@ -42,6 +46,36 @@ def count_words(texts: DataFrame) -> DataFrame:
     return counted.groupBy("hash").agg(F.sum("count").alias("count"))
 
 
+def count_ngrams(texts: DataFrame, order: int, short: Broadcast, tokens: int) -> DataFrame:
+    """The ``count`` of each n-gram, named by the keys of its ``prefix`` and its ``suffix``.
+
+    Most n-grams occur once, so a row for each would hardly shrink before the shuffle. A block sends
+    its own counts as arrays instead, one row per hash part; the ``tokens`` in all set their number.
+    """
+    parts = tokens // PART_TOKENS + 1
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks_of(batches):
+            codes = token_codes(block["text"], short.value)
+            shorter = ngram_keys(codes, order - 1)
+            ends = np.flatnonzero((np.roll(shorter, 1) != 0) & (codes != START))
+            keys, columns = _summed(shorter[ends - 1], shorter[ends], np.ones_like(ends))
+            dealt, filled, sizes = by_part(keys, parts)
+            offsets = offsets_of(sizes).astype(np.int32)
+            lists = {x: pa.ListArray.from_arrays(offsets, columns[x][dealt]) for x in columns}
+            yield pa.record_batch({"part": filled.astype(np.int32), **lists})
+
+    def add(cells: pa.Table) -> pa.Table:
+        flat = (column.combine_chunks().flatten().to_numpy() for column in cells.columns[1:])
+        return pa.table(_summed(*flat)[1])
+
+    counted = texts.mapInArrow(
+        count, "part INT, prefix ARRAY<BIGINT>, suffix ARRAY<BIGINT>, count ARRAY<BIGINT>"
+    )
+    dealt = counted.repartitionById(min(parts, task_count(texts.sparkSession)), "part")
+    return dealt.groupBy("part").applyInArrow(add, "prefix BIGINT, suffix BIGINT, count BIGINT")
+
+
 def short_codes(words: DataFrame) -> np.ndarray:
     """Two rows: ascending hashes of at most ``SHORT_CODES`` commonest words, and their codes."""
     words = words.where(f"hash <> {END}").withColumn("bits", F.length(F.bin("count")))
@@ -58,7 +92,9 @@ def short_codes(words: DataFrame) -> np.ndarray:
 
 def codes_of(hashes: np.ndarray, short: np.ndarray) -> np.ndarray:
     """Each word's short code, or else its hash."""
-    at = np.searchsorted(short[0], hashes)
+    # Searching in ascending order keeps to the processor's cache.
+    order, at = np.argsort(hashes), np.empty_like(hashes)
+    at[order] = np.searchsorted(short[0], hashes[order])
     return np.where(short[0, at] == hashes, short[1, at], hashes)
 
 
@@ -97,6 +133,17 @@ def joined_keys(prefixes: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
     return keys
 
 
+def _summed(
+    prefixes: np.ndarray, suffixes: np.ndarray, counts: np.ndarray
+) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """The ascending keys of the distinct n-grams, and their columns with the counts added up."""
+    keys = joined_keys(prefixes, suffixes)
+    order = np.argsort(keys)
+    starts = np.flatnonzero(np.diff(keys[order], prepend=0))
+    firsts, sums = order[starts], np.add.reduceat(counts[order], starts)
+    return keys[firsts], {"prefix": prefixes[firsts], "suffix": suffixes[firsts], "count": sums}
+
+
 def _hashes(words: pa.Array) -> np.ndarray:
     return hashes_of(as_bytes(words)).view(np.int64) | _SIGN
 
