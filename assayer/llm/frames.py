@@ -50,7 +50,8 @@ def attach_salted(rows: DataFrame, summary: DataFrame, key: str, salt_by: str) -
     salts = 4 * task_count(rows.sparkSession)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(salt_by), F.lit(salts)))
     copies = salted.select(key, "_salt").distinct().join(summary, key)
-    return salted.join(copies, [key, "_salt"]).drop("_salt")
+    # If the rows were broadcast, all of a hot key would meet in the task that made its copies.
+    return salted.join(copies.hint("merge"), [key, "_salt"]).drop("_salt")
 
 
 def range_bounds(df: DataFrame, key: str, weight: Column, ranges: int) -> list[int]:
