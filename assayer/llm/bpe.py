@@ -27,6 +27,7 @@ from tokenizers import Tokenizer
 from assayer.functions.sql import as_column
 from assayer.llm.chunks import ChunkEncoder, splits_at_spaces
 from assayer.llm.texts import as_bytes, batch_function, cut_bytes, flat_bytes, offsets_of, utf8
+from assayer.llm.vocabularies import merge_pairs, raw_bytes
 
 _TABLE_PAIRS = 1 << 19
 # A word's last character is moved up by this much, into the private planes, to mark the word end.
@@ -99,7 +100,7 @@ class BacktrackingEncoder:
         for piece, token in vocabulary.items():
             if piece[1:] in ("", suffix):
                 spellings[token] = chr(ord(piece[0]) + _WORD_END) if piece[1:] else piece
-        for rank, (first, second) in enumerate(_merges(model)):
+        for rank, (first, second) in enumerate(merge_pairs(model)):
             left, right, token = vocabulary[first], vocabulary[second], vocabulary[first + second]
             # A rule whose parts never stand side by side can never apply.
             if left in spellings and right in spellings and self._stay_apart(left, right):
@@ -171,7 +172,7 @@ class OffsetTable:
         pieces = {token: piece for piece, token in definition["model"]["vocab"].items()}
         pieces |= {token["id"]: token["content"] for token in definition["added_tokens"]}
         self._separator = b"" if definition["decoder"] else b" "
-        spell = _raw_bytes if definition["decoder"] else str.encode
+        spell = raw_bytes if definition["decoder"] else str.encode
         self._unknown = max(pieces) + 1
         entries = [
             spell(pieces[token]) + self._separator if token in pieces else b""
@@ -189,25 +190,6 @@ class OffsetTable:
         return pa.array([text.decode(errors="replace") for text in trimmed], pa.string())
 
 
-def _byte_alphabet() -> dict[str, int]:
-    """Byte-level vocabularies write visible Latin-1 bytes as themselves, the rest from U+0100."""
-    visible = [byte for byte in range(0x21, 0x100) if chr(byte).isprintable()]
-    hidden = sorted(set(range(0x100)) - set(visible))
-    return {chr(b): b for b in visible} | {chr(0x100 + i): b for i, b in enumerate(hidden)}
-
-
-_BYTE_OF = _byte_alphabet()
-
-
-def _raw_bytes(piece: str) -> bytes:
-    is_byte_level = all(char in _BYTE_OF for char in piece)
-    return bytes(_BYTE_OF[char] for char in piece) if is_byte_level else piece.encode()
-
-
-def _merges(model: dict) -> list[list[str]]:
-    return [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
-
-
 def _checked_definition(path: str) -> str:
     """The file's JSON, after refusing the settings under which this encoder would differ."""
     source = Path(path).read_text("utf-8")
@@ -221,7 +203,7 @@ def _checked_definition(path: str) -> str:
     unsupported += [name for name in flags if any(token[name] for token in added)]
     if definition["decoder"] and definition["decoder"]["type"] != "ByteLevel":
         unsupported.append("its decoder")
-    merges = list(enumerate(_merges(model)))
+    merges = list(enumerate(merge_pairs(model)))
     made_at = {"".join(pieces): rank for rank, pieces in merges}
     if any(made_at.get(piece, -1) > rank for rank, pieces in merges for piece in pieces):
         unsupported.append("merges that precede those of their parts")

@@ -7,23 +7,20 @@ sequences from below. A partition that meets its bound is optimal. The others ha
 loosest sequences, and each two neighbours repack those together.
 """
 
-import json
-import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import reduce
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+from assayer.execution import task_count
 from assayer.functions.sql import as_column
-from assayer.llm.chunks import ChunkEncoder, splits_at_spaces
 from assayer.llm.frames import other_columns, written
 from assayer.llm.texts import cut_bytes, offsets_of, places_in_runs, slices, utf8
+from assayer.llm.vocabularies import equivalent_ranks, library_encoder
 from assayer.operators.ranking import with_row_number
 
 PLACEMENT = ("sequence_id", "offset", "partition", "partition_sequences", "partition_bound")
@@ -48,10 +45,11 @@ def cut_pieces(
     """
     if capacity < 1:
         raise ValueError("A sequence must hold at least one token")
-    source = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
+    source = Path(tokenizer_path).read_text("utf-8")
+    shared = docs.sparkSession.sparkContext.broadcast((source, equivalent_ranks(source)))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _library_encoder(source.value)
+        encode = library_encoder(*shared.value)
         for batch in batches:
             for rows in slices(batch["text"]):
                 yield _pieces(batch["key"][rows], encode(batch["text"][rows]), capacity, end_id)
@@ -71,7 +69,7 @@ def pack_pieces(
     """Add each piece's ``sequence_id`` and ``offset``, and the certificate of its ``partition``.
 
     The pieces of a partition fill ``partition_sequences`` sequences, and no packing of them has
-    fewer than ``partition_bound``. No task holds more than ``partition_pieces`` lengths. An
+    fewer than ``partition_bound``. No partition has more than ``partition_pieces`` pieces. An
     exchange is kept only if it saves a sequence, and there are at most ``exchanges`` of them.
 
     Pieces of equal ``length`` are ordered by ``ties``, so the result does not depend on row order.
@@ -93,7 +91,7 @@ def pack_pieces(
 
     settled, first_partition = [], 0
     for left in range(min(exchanges, (partitions - 1).bit_length()), -1, -1):
-        dealt = pending.repartitionById(partitions, "partition")
+        dealt = pending.repartitionById(min(partitions, task_count(rows.sparkSession)), "partition")
         packed = written(_pack_partitions(dealt, capacity, partition_pieces // 2 if left else 0))
         numbered = packed.withColumn("partition", F.col("partition") + first_partition)
         settled.append(numbered.where("NOT offered"))
@@ -197,21 +195,6 @@ def _pack_partition(table: pa.Table, capacity: int, offer_pieces: int) -> pa.Tab
     )
 
 
-def _library_encoder(source: str) -> ChunkEncoder:
-    # Spark already runs one worker per core.
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_str(source)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode(chunks: Iterable[str]) -> Iterator[list[int]]:
-        for some in batched(chunks, 1024):
-            for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield encoding.ids
-
-    return ChunkEncoder(encode, splits_at_spaces(json.loads(source)))
-
-
 def _pieces(keys: pa.Array, tokens: pa.ListArray, capacity: int, end_id: int) -> pa.RecordBatch:
     sizes = tokens.value_lengths().to_numpy().astype(np.int64)
     ids = np.insert(tokens.flatten().to_numpy(), sizes.cumsum(), end_id).astype("<u4")
