@@ -6,37 +6,47 @@ merge by union, and the share of a short text that a very long one contains is e
 that of an equally long one. Only sketches with the same parameters can be compared.
 """
 
+from collections.abc import Mapping
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assayer.functions.sql import ColumnOrName, as_column
+from assayer.functions.sql import ColumnOrName, as_column, quoted
+from assayer.llm.frames import with_fields
 from assayer.llm.texts import as_bytes, batch_function, shingle_hashes, utf8
 
 
-def sketch(text: ColumnOrName, scale: int = 4, shingle_words: int = 5) -> Column:
-    """The sketch of a whole text, as an array of non-negative longs.
+def with_sketches(
+    docs: DataFrame, texts: Mapping[str, str] | None = None, scale: int = 4, shingle_words: int = 5
+) -> DataFrame:
+    """Add the sketches of whole texts, as arrays of non-negative longs, in one pass.
+
+    ``texts`` maps each new column to the text column behind it (default: ``sketch`` of ``text``).
+    Input columns with the new names are replaced. With the default parameters, a shared passage of
+    50 words goes unseen twice in a million times.
 
-    With the defaults, a shared passage of 50 words goes unseen twice in a million times. Equal
-    texts have equal sketches. A text with fewer words than a shingle is one shingle. A null or
-    wordless text has the empty sketch, and a very short one may.
+    Equal texts, and so repeated rows, have equal sketches. A text with fewer words than a shingle
+    is one shingle. A null or wordless text has the empty sketch, and a very short one may.
     """
     if scale < 2 or shingle_words < 1:
         raise ValueError("The scale must be at least 2, and a shingle at least one word")
-    threshold = np.uint64(2**64 // scale)
-
-    def sketch_texts(texts: pa.Array) -> pa.Array:
-        hashes = (shingle_hashes(text, shingle_words) for text in as_bytes(texts))
-        kept = [np.unique(some[some < threshold]).astype(np.int64) for some in hashes]
-        return pa.array(kept, pa.list_(pa.int64()))
+    texts = dict(texts or {"sketch": "text"})
 
-    return batch_function(utf8(text), "ARRAY<BIGINT>", lambda: sketch_texts)
+    def sketch(text: bytes) -> np.ndarray:
+        hashes = shingle_hashes(text, shingle_words)
+        return np.unique(hashes[hashes < 2**64 // scale]).astype(np.int64)
 
+    def sketch_rows(rows: pa.ListArray) -> pa.Array:
+        cells = rows.flatten().dictionary_encode()
+        distinct = pa.array(map(sketch, as_bytes(cells.dictionary)), pa.list_(pa.int64()))
+        columns = cells.indices.to_numpy().reshape(-1, len(texts)).T
+        return pa.StructArray.from_arrays([distinct.take(own) for own in columns], list(texts))
 
-def with_sketch(docs: DataFrame, text: str = "text", **parameters: int) -> DataFrame:
-    """Add the column ``sketch``, or replace one of that name. Every row gets its own."""
-    return docs.withColumn("sketch", sketch(text, **parameters))
+    fields = ", ".join(f"{quoted(name)}: ARRAY<BIGINT>" for name in texts)
+    cells = F.array(*map(utf8, texts.values()))
+    return with_fields(docs, batch_function(cells, f"STRUCT<{fields}>", lambda: sketch_rows))
 
 
 def merged(a: ColumnOrName, b: ColumnOrName) -> Column:

@@ -55,11 +55,7 @@ def batch_function(
 
 def slices(values: pa.Array, slice_bytes: int = SLICE_BYTES) -> list[slice]:
     """Runs of whole rows that hold about ``slice_bytes`` each, to bound a task's working memory."""
-    if pa.types.is_list(values.type):
-        sizes = values.value_lengths().to_numpy() * values.type.value_type.byte_width
-    else:
-        sizes = pc.binary_length(values).to_numpy()
-    starts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // slice_bytes, prepend=-1))
+    starts = np.flatnonzero(np.diff(_bytes_before(values)[:-1] // slice_bytes, prepend=-1))
     return [slice(*ends) for ends in pairwise([*starts.tolist(), len(values)])]
 
 
@@ -118,3 +114,12 @@ def shingle_hashes(text: bytes, shingle_words: int) -> np.ndarray:
     words = text.lower().split()
     runs = zip(*(words[skip:] for skip in range(min(shingle_words, len(words)))), strict=False)
     return hashes_of(map(b" ".join, runs))
+
+
+def _bytes_before(values: pa.Array) -> np.ndarray:
+    """The bytes ahead of each binary, numeric or array value, and then those of all."""
+    if pa.types.is_list(values.type):
+        return _bytes_before(values.flatten())[offsets_of(values.value_lengths().to_numpy())]
+    if pa.types.is_primitive(values.type):
+        return np.arange(len(values) + 1) * values.type.byte_width
+    return offsets_of(pc.binary_length(values).to_numpy())

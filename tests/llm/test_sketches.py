@@ -14,18 +14,16 @@ def brute_sketch(text):
 
 
 def test_sketches_match_brute_force_on_odd_rows(odd_documents, documents):
-    found = rows_of(sketches.with_sketch(odd_documents), "doc_id", "sketch")
+    found = rows_of(sketches.with_sketches(odd_documents), "doc_id", "sketch")
     assert_same_rows(found, [(key, brute_sketch(text)) for key, text in ODD_ROWS])
-    assert sketches.with_sketch(documents([])).count() == 0
+    assert sketches.with_sketches(documents([])).count() == 0
 
 
 def test_containment_between_very_unequal_texts(table):
     passage, other = prose(1, 400), prose(2, 400)
     book = f"{prose(3, 20_000)} {passage} {prose(4, 20_000)}"
     rows = [(0, passage, book), (1, f"{passage} {other}", book), (2, other, book), (3, None, "")]
-    pairs = table("id INT, a STRING, b STRING", rows).select(
-        "id", sketches.sketch("a").alias("a"), sketches.sketch("b").alias("b")
-    )
+    pairs = sketches.with_sketches(table("id INT, a STRING, b STRING", rows), {"a": "a", "b": "b"})
     found = rows_of(pairs, "id", sketches.containment("a", "b"), sketches.resemblance("a", "b"))
     assert [row[1] for row in found[:3]] == pytest.approx([1, 0.5, 0], abs=0.08)
     assert found[0][2] == pytest.approx(0.01, abs=0.003)
@@ -35,7 +33,7 @@ def test_containment_between_very_unequal_texts(table):
 def test_sketches_merge_by_union(documents, table):
     texts = [prose(1, 200), prose(1, 100), prose(2, 100), None]
     union = sorted({value for text in texts for value in brute_sketch(text)})
-    sketched = sketches.with_sketch(documents([(7, text) for text in texts]))
+    sketched = sketches.with_sketches(documents([(7, text) for text in texts]))
     assert rows_of(sketches.merge_by(sketched, "doc_id")) == [(7, value) for value in union]
     pair = table("a ARRAY<BIGINT>, b ARRAY<BIGINT>", [([1, 171], [1, 2])])
     assert rows_of(pair, sketches.sketch_text(sketches.merged("a", "b"))) == [
