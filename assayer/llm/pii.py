@@ -108,6 +108,21 @@ _SECRET_WORDS = "password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key"
 # Words near which a number is likely to name a thing rather than a person.
 _DOUBT_WORDS = "isbn|issn|doi|sku|serial|version|release|build|invoice|order|tracking"
 
+# Countries whose IBANs end in a full group of four, by the groups after the check digits. Only
+# their length tells where they stop, ahead of an amount or a word such as "BIC".
+_IBAN_GROUPS = {
+    3: "BE",
+    4: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    5: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    6: "AL|AZ|BY|CY|DO|GT|HU|LB|NI|PL|SV",
+    7: "LC",
+}
+_IBAN_GROUP = "(?: ?[A-Z0-9]{4})"
+_IBAN_SHAPES = (
+    *(f"(?:{codes})[0-9]{{2}}{_IBAN_GROUP}{{{n}}}" for n, codes in _IBAN_GROUPS.items()),
+    f"[A-Z]{{2}}[0-9]{{2}}{_IBAN_GROUP}{{2,7}}(?: ?[A-Z0-9]{{1,3}})?",
+)
+
 # The base kinds, then those that may only fill the gaps between earlier findings. The look-behinds
 # of the first two change no match; they keep a long run from being retried at each character.
 RECOGNISERS = (
@@ -119,7 +134,7 @@ RECOGNISERS = (
     Recogniser("card", _DIGITS, r"[0-9](?:[ -]?[0-9])++", _is_card, 0.85, _CARD_WORDS),
     Recogniser("phone", b"+", r"\+[0-9][ ().0-9-]+[0-9]", _is_phone, 0.8, _PHONE_WORDS),
     Recogniser(
-        "iban", _DIGITS, r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
+        "iban", _DIGITS, rf"\b(?=[A-Z]{{2}}[0-9])(?:{'|'.join(_IBAN_SHAPES)})\b",
         passes_mod97, 0.85, "iban|account|bank|konto|compte|cuenta",
     ),
     # A card or an international phone number whose base match ran on into a neighbouring number.

@@ -60,6 +60,9 @@ def test_base_spans_are_those_of_the_plain_patterns(text):
         ("a@b.c_d@e.f", [("email", "a@b.c"), ("email", "_d@e.f")]),
         ("4111 1111 1111 1112 and 1.2.3.256", []),
         ("to GB82 WEST 1234 5698 7654 32.", [("iban", "GB82 WEST 1234 5698 7654 32")]),
+        ("BE68 5390 0754 7034 BIC GKCCBEBB", [("iban", "BE68 5390 0754 7034")]),
+        ("AT611904300234573201 100 EUR", [("iban", "AT611904300234573201")]),
+        ("BE69 5390 0754 7034 BIC GKCCBEBB", []),
         ("to GB83 WEST 1234 5698 7654 32.", []),
         (f"+1 (202) 555-0143 {CARD}", [("tel", "+1 (202) 555-0143"), ("pan", CARD)]),
         ("Call (202) 555-0143", [("tel", "(202) 555-0143")]),
