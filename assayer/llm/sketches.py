@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayer.functions.sql import ColumnOrName, as_column, quoted
-from assayer.llm.frames import with_fields
+from assayer.llm.frames import attach_salted, with_fields, written
 from assayer.llm.texts import as_bytes, batch_function, shingle_hashes, utf8
 
 
@@ -68,6 +68,24 @@ def containment(part: ColumnOrName, whole: ColumnOrName) -> Column:
     return F.try_divide(F.size(F.array_intersect(part, whole)), F.size(part))
 
 
+def containment_in_merged(
+    sketches: DataFrame, merged_rows: DataFrame, key: str = "doc_id", column: str = "sketch"
+) -> DataFrame:
+    """Per row: its key, and its :func:`containment` in all the rows of :func:`merge_by` together.
+
+    That whole may be far too large for an array, as a source or a whole corpus is. A hash that many
+    texts share is dealt over all tasks. An empty or null sketch gives null. Repeated rows and null
+    keys each get a row; other columns are ignored.
+    """
+    own = sketches.select(as_column(key).alias("key"), as_column(column).alias("sketch"))
+    rows = written(own.withColumn("row", F.monotonically_increasing_id()))
+    hashes = rows.select("row", F.explode("sketch").alias("hash"))
+    shared = attach_salted(hashes, merged_rows.select("hash").distinct(), "hash", "row")
+    counted = rows.join(shared.groupBy("row").count(), "row", "left")
+    share = F.try_divide(F.coalesce("count", F.lit(0)), F.array_size("sketch"))
+    return counted.select(F.col("key").alias(key), share.alias("containment"))
+
+
 def resemblance(a: ColumnOrName, b: ColumnOrName) -> Column:
     """The estimated Jaccard similarity of the shingle sets; 1 for two empty sketches."""
     a, b = as_column(a), as_column(b)

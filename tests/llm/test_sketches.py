@@ -39,3 +39,17 @@ def test_sketches_merge_by_union(documents, table):
     assert rows_of(pair, sketches.sketch_text(sketches.merged("a", "b"))) == [
         (f"{1:016x}{2:016x}{171:016x}",)
     ]
+
+
+def test_containment_in_a_merged_sketch_matches_brute_force(documents):
+    library = [(1, prose(1, 300)), (2, prose(1, 300)), (2, prose(2, 5000)), (None, None)]
+    rows = [*ODD_ROWS, (50, prose(1, 300)), (51, f"{prose(1, 300)} {prose(9, 300)}")]
+    whole = {value for _, text in library for value in brute_sketch(text)}
+    expected = [
+        (key, len(whole.intersection(own)) / len(own) if (own := brute_sketch(text)) else None)
+        for key, text in rows
+    ]
+    merged_rows = sketches.merge_by(sketches.with_sketches(documents(library)), "doc_id")
+    sketched = sketches.with_sketches(documents(rows))
+    assert_same_rows(rows_of(sketches.containment_in_merged(sketched, merged_rows)), expected)
+    assert sketches.containment_in_merged(sketched.limit(0), merged_rows).count() == 0
