@@ -100,10 +100,14 @@ def sized(df: DataFrame) -> DataFrame:
 
 
 def sized_with(df: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
-    """Like :func:`sized`, and evaluate the given SQL aggregates while weighing the table."""
+    """Like :func:`sized`, and evaluate the given SQL aggregates while weighing the table.
+
+    Beside their values, ``is_broadcast`` says which way the table will be joined.
+    """
     row_bytes = " + ".join(["32L", *(_bytes_sql(quoted(f.name), f.dataType) for f in df.schema)])
     table, found = pinned_with(df, table_bytes=f"coalesce(sum({row_bytes}), 0)", **measures)
-    return (F.broadcast(table) if found["table_bytes"] <= BROADCAST_BYTES else table), found
+    found["is_broadcast"] = found["table_bytes"] <= BROADCAST_BYTES
+    return (F.broadcast(table) if found["is_broadcast"] else table), found
 
 
 def inlined(df: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from assayer.execution import collect_bounded, side_by_side, sized_with
 from assayer.functions.sql import quoted, quoted_all, sql_literal, stack_sql
 from assayer.models.bayes import ZERO_FLOOR, choose_class
+from assayer.operators.joins import salted_join
 from assayer.operators.terms import MIN_TERM_LENGTH, frequent_terms, term_counts
 from assayer.sources.literals import from_rows
 
@@ -23,9 +24,13 @@ MAX_CLASSES = 1000
 
 @dataclass(frozen=True)
 class TermScorer:
-    """Scores documents. Arrays run over smoothing strengths, then classes."""
+    """Scores documents. Arrays run over smoothing strengths, then classes.
+
+    Where the vocabulary is too large to broadcast, the documents of its common terms are salted.
+    """
 
     shifts: DataFrame
+    is_broadcast: bool
     all_absent: list[float]
     classes: list[str]
     strengths: Sequence[float]
@@ -39,11 +44,11 @@ class TermScorer:
             f"{sql_literal(base)} + coalesce(sum(shift[{i}]), 0D)"
             for i, base in enumerate(self.all_absent)
         )
-        totals = (
-            present.join(self.shifts, "term", "left")
-            .groupBy(*keys)
-            .agg(F.expr(f"CAST(array({sums}) AS ARRAY<DOUBLE>) AS _all"))
-        )
+        if self.is_broadcast:
+            shifted = present.join(self.shifts, "term", "left")
+        else:
+            shifted = salted_join(present, self.shifts, ["term"], *key)
+        totals = shifted.groupBy(*keys).agg(F.expr(f"CAST(array({sums}) AS ARRAY<DOUBLE>) AS _all"))
         variants = [
             (sql_literal(laplace), f"slice(_all, {i * width + 1}, {width})")
             for i, laplace in enumerate(self.strengths)
@@ -79,7 +84,9 @@ class TextBayes:
             **{f"absent{i}": f"coalesce(sum(absent[{i}]), 0D)" for i in range(len(priors))},
         )
         all_absent = [prior + sums[f"absent{i}"] for i, prior in enumerate(priors)]
-        return TermScorer(table.drop("absent"), all_absent, list(self.class_rows), strengths)
+        return TermScorer(
+            table.drop("absent"), sums["is_broadcast"], all_absent, list(self.class_rows), strengths
+        )
 
     def save(self, path: str) -> None:
         """Store the model in a new folder."""

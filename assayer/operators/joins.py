@@ -5,10 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assayer.execution import sized
+from assayer.execution import sized, sized_with, task_count
 from assayer.functions.sql import quoted, quoted_all
 from assayer.operators.columns import aggregate
 
+_SALTS_PER_TASK = 4
+
 
 def attach(df: DataFrame, summary: DataFrame, by: Sequence[str], how: str = "left") -> DataFrame:
     """Put each group's summary beside its rows; null keys match each other.
@@ -49,6 +51,36 @@ def lookup(df: DataFrame, table: DataFrame, on: Sequence[str], strict: bool = Tr
     return joined.drop("_found")
 
 
+def sized_join(df: DataFrame, table: DataFrame, on: Sequence[str], *row_key: str) -> DataFrame:
+    """A left join that broadcasts ``table`` if it weighs little, and else is :func:`salted_join`."""
+    table, found = sized_with(table)
+    if found["is_broadcast"]:
+        return df.join(table, list(on), "left")
+    return salted_join(df, table, on, *row_key)
+
+
+def salted_join(df: DataFrame, table: DataFrame, on: Sequence[str], *row_key: str) -> DataFrame:
+    """A left join in which no key brings much more than a quarter of a task's share of ``df``.
+
+    The rows of a hotter key, null included, are dealt out by the columns ``row_key``, and only its
+    partners in ``table`` are copied.
+    """
+    parts = _SALTS_PER_TASK * task_count(df.sparkSession)
+    counts = aggregate(df, on, _rows="count(*)")
+    shares = attach(counts, aggregate(counts, (), _total="sum(_rows)"), ())
+    salts = shares.selectExpr(*quoted_all(on), f"ceil({parts} * _rows / _total) AS _salts")
+    # Fewer than ``parts`` keys can each hold more than one part of the rows.
+    hot = F.broadcast(salts.where("_salts > 1"))
+    dealt = attach(df, hot, on).selectExpr(
+        "* EXCEPT (_salts)",
+        f"pmod(xxhash64({', '.join(quoted_all(row_key))}), coalesce(_salts, 1)) AS _salt",
+    )
+    copied = attach(table, hot, on).selectExpr(
+        "* EXCEPT (_salts)", "explode(sequence(0L, coalesce(_salts, 1) - 1)) AS _salt"
+    )
+    return dealt.join(copied, [*on, "_salt"], "left").drop("_salt")
+
+
 def keep_keys(df: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``keys``."""
     return df.join(keys, list(on), "left_semi").select(*quoted_all(df.columns))

@@ -5,9 +5,9 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assayer.execution import sized, task_count
+from assayer.execution import task_count
 from assayer.operators.columns import Screened, screen_rows, stack_tagged
-from assayer.operators.joins import shard_hot_keys
+from assayer.operators.joins import salted_join, shard_hot_keys, sized_join
 from assayer.plans import TOLERANCE, denoised
 from assayer.plans.linear_models import dot, with_objective
 
@@ -24,7 +24,7 @@ def match_proposals(
     """
     names = "con_names" if kind == "column" else "var_names"
     valid, invalid = screen_rows(
-        proposals.where(F.col("kind") == kind).join(dense, "model_id", "left"),
+        salted_join(proposals.where(F.col("kind") == kind), dense, ["model_id"], "proposal_id"),
         {
             "no such model": f"{names} IS NULL",
             "unknown name": f"size(array_except(entries.ref_name, {names})) > 0",
@@ -51,7 +51,7 @@ def price_columns(matched: DataFrame, optimal_solutions: DataFrame) -> DataFrame
         F.expr("min(proposal_id) AS basis_id"),
         F.expr("min_by(shadow_prices, proposal_id) AS shadow_prices"),
     )
-    priced = matched.join(sized(prices), "model_id", "left")
+    priced = sized_join(matched, prices, ["model_id"], "proposal_id")
     return priced.selectExpr("*", f"{dot('amounts', 'shadow_prices')} AS cost").selectExpr(
         "proposal_id", "model_id", "basis_id", f"{denoised('cost')} AS break_even"
     )

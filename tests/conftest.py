@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from assayer import execution
 from assayer.session import build_session
 from assayer.sources.literals import from_rows
 from assayer.sources.tables import SCHEMAS
@@ -49,6 +50,15 @@ def many_partitions(spark):
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+@pytest.fixture
+def no_broadcasts(spark, monkeypatch):
+    """Makes every lookup table count as too large to broadcast."""
+    monkeypatch.setattr(execution, "BROADCAST_BYTES", -1)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.fixture(scope="session")
 def small_tables():
     return sample_folder("sf0.001")

@@ -1,5 +1,7 @@
 """Projections, filters, unions and joins."""
 
+from collections import Counter
+
 import pytest
 from pyspark.errors import SparkRuntimeException
 
@@ -76,3 +78,14 @@ def test_only_hot_keys_are_sharded(spark):
     assert copied.count() == 600 + 6
     assert split.join(copied, ["k", "shard"]).count() == 900
     assert split.groupBy("k", "shard").count().agg({"count": "max"}).first()[0] < 100
+
+
+@pytest.mark.parametrize("hot_key", ["7L", "BIGINT(NULL)"])
+def test_a_large_lookup_deals_out_a_hot_key(spark, many_partitions, no_broadcasts, hot_key):
+    rows = spark.range(6000).selectExpr(f"IF(id % 3 > 0, {hot_key}, id) AS k", "id")
+    prices = spark.range(3000).selectExpr("id AS k", "2 * id AS price")
+    joined = joins.sized_join(rows, prices, ["k"], "id")
+    assert rows_of(joined) == rows_of(rows.join(prices, "k", "left"))
+    tasks = Counter(row[-1] for row in joined.selectExpr("*", "spark_partition_id()").collect())
+    assert max(tasks.values()) < 2000
+    assert joins.salted_join(rows.limit(0), prices, ["k"], "id").count() == 0
