@@ -1,4 +1,4 @@
-"""Ready-made jobs over a folder with the tables ``documents``, ``labels`` and ``pages``."""
+"""Ready-made jobs over a folder of ``documents``, ``labels``, ``pages`` and ``benchmark``."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,23 +8,29 @@ from assayer.llm.bpe import decode_ids, encode_texts
 from assayer.llm.chunks import tokenizer_file
 from assayer.llm.classifier import QualityClassifier, fit_quality_classifier
 from assayer.llm.katz import fit_katz
+from assayer.llm.lexical_search import search_documents
 from assayer.llm.line_rules import apply_quality_rules
 from assayer.llm.packing import PLACEMENT, cut_pieces, pack_pieces
+from assayer.llm.periodic_runs import find_periodic_runs
 from assayer.llm.pii import BASE_KINDS, find_personal_data
 from assayer.llm.sharding import assign_shards, regular_layout, shard_of
 from assayer.llm.simhash import near_duplicate_groups
-from assayer.llm.texts import utf8
+from assayer.llm.substrings import remove_repeats
+from assayer.llm.texts import single_spaced, utf8
 from assayer.llm.warc import read_archives, write_archives
 
 SCHEMAS = {
     "documents": "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT",
     "labels": "doc_id BIGINT, quality INT, toxic INT",
     "pages": "page_id BIGINT, url STRING, html STRING",
+    "benchmark": "item_id BIGINT, text STRING",
 }
 QUALITY_THRESHOLD = 0.7
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 3, 3
 SEQUENCE_TOKENS, END_ID = 1024, 2
 SHARDS = 8
+REPEAT_WORDS = 35
+MATCHES_PER_ITEM = 10
 
 
 def read_corpus_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -160,5 +166,39 @@ def quality_rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return apply_quality_rules(docs).drop("text", "clean_text")
 
 
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove every passage of at least 35 words that occurs twice, and digest what is left."""
+    return remove_repeats(_texts(spark, tables_dir), REPEAT_WORDS).select(
+        "doc_id",
+        "n_words",
+        "n_removed",
+        F.sha2(single_spaced("kept_text"), 256).alias("kept_sha256"),
+        F.size("repeats").alias("n_spans"),
+    )
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, where leaked items would show up."""
+    items = read_corpus_table(spark, tables_dir, "benchmark")
+    return search_documents(_texts(spark, tables_dir), items, MATCHES_PER_ITEM)
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """Count each document's periodic runs, describe the one with most repeats, and digest all."""
+    listed = r"transform(runs, run -> concat_ws(',', run.start, run.length, run.period) || '\n')"
+    # The runs come by start and period, so the first of equally strong ones stays.
+    strongest = """reduce(runs, get(runs, 0), (best, run) ->
+        IF(run.length * best.period > best.length * run.period, run, best))"""
+    found = find_periodic_runs(docs).withColumn("strongest", F.expr(strongest))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "strongest.*",
+        F.expr("1000 * strongest.length DIV strongest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.expr(listed), ""), 256).alias("runs_sha256"),
+        F.sha2(single_spaced("collapsed_text"), 256).alias("collapsed_sha256"),
+    )
+
+
 def _texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread(read_corpus_table(spark, tables_dir, "documents").select("doc_id", "text"))

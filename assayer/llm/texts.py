@@ -35,6 +35,11 @@ def utf8(text: ColumnOrName) -> Column:
     return or_empty(text).cast("binary")
 
 
+def single_spaced(text: ColumnOrName) -> Column:
+    """The text's words joined by one space."""
+    return F.trim(F.regexp_replace(or_empty(text), r"[\t-\r ]{2,}|[\t-\r]", " "))
+
+
 def batch_function(
     column: Column, result_type: str, start: Callable[[], Callable[[pa.Array], pa.Array]]
 ) -> Column:
@@ -91,6 +96,34 @@ def places_in_runs(sizes: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) - offsets[:-1].repeat(sizes)
 
 
+def covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Which of ``size`` places lie in any of the half-open spans."""
+    opened = np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)
+    return opened.cumsum()[:-1] > 0
+
+
+def word_starts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of binary texts start among all their bytes, and each text's first word."""
+    offsets, data = flat_bytes(texts)
+    is_space = (data == 32) | (data - 9 < 5)
+    may_start = np.concatenate([[True], is_space])
+    may_start[offsets] = True
+    starts = np.flatnonzero(may_start[:-1] & ~is_space)
+    return starts, np.searchsorted(starts, offsets)
+
+
+def without_words(texts: pa.Array, starts: np.ndarray, is_dropped: np.ndarray) -> pa.StringArray:
+    """The texts less the marked ones of their :func:`word_starts`, and the space after those."""
+    offsets, data = flat_bytes(texts)
+    dropped = np.flatnonzero(is_dropped)
+    begins, following = starts[dropped], np.append(starts, len(data))[dropped + 1]
+    ends = np.minimum(following, offsets[np.searchsorted(offsets, begins, "right")])
+    sizes = np.diff(np.column_stack([begins, ends]).ravel(), prepend=0, append=len(data))
+    kept = data[(np.arange(len(sizes)) % 2 == 0).repeat(sizes)]
+    lost = offsets_of(ends - begins)[np.searchsorted(begins, offsets)]
+    return cut_bytes(offsets - lost, kept).view(pa.string())
+
+
 def split_words(texts: pa.Array, lower_case: bool = False) -> Words:
     """Split binary texts at ASCII white space; ``lower_case`` changes only A to Z."""
     strings = texts.cast(pa.binary()).view(pa.string())

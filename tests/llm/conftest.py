@@ -9,6 +9,8 @@ from tests.llm.corpus import ODD_ROWS
 CLASHING = (
     "score", "Kept", "row", "key", "id", "rank", "digest", "fingerprint", "shard", "place",
     "_range", "_salt", "sketch", "token_ids", "pii_spans", "n_words", "block", "a.b",
+    "predicted", "attention", "region", "rack", "slot", "decoded", "redacted_text", "high", "low",
+    "places", "repeats", "kept_text", "cut", "runs", "collapsed_text", "query", "norm", "terms",
 )
 
 

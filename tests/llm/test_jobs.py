@@ -13,10 +13,12 @@ from tokenizers import Tokenizer
 from assayer.llm import jobs
 from assayer.llm.chunks import tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, lower_words
+from tests.llm.test_lexical_search import plain_search
 from tests.llm.test_line_rules import measures
 from tests.llm.test_packing import checked_sequences
 from tests.llm.test_pii import plain_spans
 from tests.llm.test_simhash import expected_rows
+from tests.llm.test_substrings import plain_removal
 from tests.support import assert_same_rows, rows_of
 
 
@@ -27,6 +29,7 @@ def corpus(small_tables, tmp_path_factory):
     keys = [*given["doc_id"], *range(-len(ODD_TEXTS), 0)]
     texts, folder = given["text"] + ODD_TEXTS, tmp_path_factory.mktemp("corpus")
     pq.write_table(pa.table({"doc_id": keys, "text": texts}), folder / "documents.parquet")
+    pq.write_table(pq.read_table(f"{small_tables}/benchmark.parquet"), folder / "benchmark.parquet")
     return str(folder), {key: text or "" for key, text in zip(keys, texts, strict=True)}
 
 
@@ -104,3 +107,28 @@ def test_quality_rule_verdicts_agree_with_the_labels(spark, corpus, small_tables
     for label in pq.read_table(f"{small_tables}/labels.parquet").to_pylist():
         row = rows[label["doc_id"]]
         assert row.kept == (label["quality"] == 1 and not row.base_failed)
+
+
+def test_repeated_passages(spark, corpus):
+    folder, texts = corpus
+    expected = [
+        (key, len(words), len(words) - len(kept), digest(" ".join(kept)), len(spans))
+        for key, (words, spans, kept) in zip(texts, plain_removal(texts.values(), 35), strict=True)
+    ]
+    assert_same_rows(rows_of(jobs.repeated_passages(spark, folder)), expected)
+
+
+def test_benchmark_matches(spark, corpus):
+    folder, texts = corpus
+    items = rows_of(jobs.read_corpus_table(spark, folder, "benchmark"))
+    expected = plain_search(texts.items(), items, 10)
+    assert_same_rows(rows_of(jobs.benchmark_matches(spark, folder)), expected)
+
+
+def test_the_run_report_names_the_first_of_the_strongest_runs(documents):
+    docs = documents([(1, "x " + "a b " * 6 + "c " * 6 + "d e f " * 4), (2, "a b"), (3, None)])
+    assert rows_of(jobs.periodic_run_report(docs)) == [
+        (1, 3, 1, 12, 2, 6000, digest("1,12,2\n13,6,1\n19,12,3\n"), digest("x a b c d e f")),
+        (2, 0, None, None, None, None, digest(""), digest("a b")),
+        (3, 0, None, None, None, None, digest(""), digest("")),
+    ]
