@@ -9,8 +9,9 @@ many texts share, so all partners are tried at once: the block grows to the shor
 split of words to its left and right, and growths that are equal word for word meet under their
 128-bit digest. Those that overlap chain up to the maximal repeats.
 
-Keys travel as packed arrays to parts of bounded size. What repeats within a slice of a task's
-texts is settled there, so a frequent passage reaches its part only once per slice.
+Keys travel as packed arrays to parts of bounded size, and the matches likewise to the part of their
+text. What repeats within a slice of a task's texts is settled there, so a frequent passage reaches
+its part only once per slice.
 """
 
 import math
@@ -20,7 +21,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from assayer.execution import task_count
@@ -49,9 +50,10 @@ _OWNER = ["high", "low"]
 _MESSAGES = "part INT, entries BINARY, probes BINARY"
 _PLACES = "high BIGINT, low BIGINT, places ARRAY<INT>"
 _REMOVAL = "STRUCT<n_words: BIGINT, n_removed: BIGINT, kept_text: STRING>"
-_POSITION = [("high", "<i8"), ("low", "<i8"), ("place", "<i4"), ("is_settled", "?")]
-_ANCHOR = np.dtype([*_POSITION, ("key", "<u4")])
-_GROWTH = np.dtype([*_POSITION, ("key", "V16")])
+_POSITION = np.dtype([("high", "<i8"), ("low", "<i8"), ("place", "<i4")])
+_ANCHOR = np.dtype([*_POSITION.descr, ("is_settled", "?"), ("key", "<u4")])
+_GROWTH = np.dtype([*_POSITION.descr, ("is_settled", "?"), ("key", "V16")])
+_NO_PROBES = np.empty(0, np.uint64)
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -109,11 +111,17 @@ def _exchange(texts: DataFrame, send: Callable, match: Callable, parts: int) ->
             for rows in slices(batch["text"]):
                 yield send(batch[rows])
 
+    def answered(messages: pa.Table) -> pa.Table:
+        matches = _distinct_positions(match(messages))
+        return pa.table(_messages(matches, matches["high"].astype(np.uint64), _NO_PROBES, parts))
+
+    def by_part(messages: DataFrame) -> GroupedData:
+        return messages.repartitionById(parts, "part").groupBy("part")
+
     # In this order copies are neighbours, and a task that is run again makes the same slices.
     messages = texts.drop("id").sortWithinPartitions(*_OWNER).mapInArrow(sent, _MESSAGES)
-    matched = messages.repartitionById(parts, "part").groupBy("part").applyInArrow(match, _PLACES)
-    places = "sort_array(array_distinct(flatten(collect_list(places)))) AS places"
-    return written(matched.groupBy(*_OWNER).agg(F.expr(places)))
+    answers = by_part(messages).applyInArrow(answered, _MESSAGES)
+    return written(by_part(answers).applyInArrow(_places_by_text, _PLACES))
 
 
 def _two_copies_at_most(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -135,15 +143,15 @@ def _anchors_and_probes(block: int, parts: int, texts: pa.RecordBatch) -> pa.Rec
     owners, places = np.arange(len(texts)).repeat(blocks), block * places_in_runs(blocks)
     hashes = rolling[firsts[owners] + places]
     anchors = _entries(_ANCHOR, texts, owners, places, hashes, _occurs_twice(hashes, probes))
-    routes = np.where(anchors["is_settled"], _home(anchors), hashes)
+    routes = np.where(anchors["is_settled"], _scattered(anchors), hashes)
     return _messages(anchors, routes, probes, parts)
 
 
-def _hit_anchors(messages: pa.Table) -> pa.Table:
+def _hit_anchors(messages: pa.Table) -> np.ndarray:
     """An anchor's own window is one probe, so a hit takes two."""
     anchors, probes = _unpacked(messages["entries"], _ANCHOR), _unpacked(messages["probes"], "<u4")
     is_hit = _occurs_twice(anchors["key"], np.sort(probes))
-    return _places_by_text(anchors[is_hit | anchors["is_settled"]])
+    return anchors[is_hit | anchors["is_settled"]]
 
 
 def _growths(block: int, min_words: int, parts: int, texts: pa.RecordBatch) -> pa.RecordBatch:
@@ -165,14 +173,14 @@ def _growths(block: int, min_words: int, parts: int, texts: pa.RecordBatch) -> p
     is_settled = np.bincount(kinds)[kinds] > 1
     growths = _entries(_GROWTH, texts, owners, grown - firsts[owners], digests, is_settled)
     is_first = np.diff(np.maximum.accumulate(kinds), prepend=-1) > 0
-    routes = np.where(is_first, digests.view(np.uint64)[::2], _home(growths))
-    return _messages(growths, routes, np.empty(0, np.uint64), parts)
+    routes = np.where(is_first, digests.view(np.uint64)[::2], _scattered(growths))
+    return _messages(growths, routes, _NO_PROBES, parts)
 
 
-def _shared_growths(messages: pa.Table) -> pa.Table:
+def _shared_growths(messages: pa.Table) -> np.ndarray:
     growths = _unpacked(messages["entries"], _GROWTH)
     kinds = _numbered(growths["key"].copy())
-    return _places_by_text(growths[(np.bincount(kinds)[kinds] > 1) | growths["is_settled"]])
+    return growths[(np.bincount(kinds)[kinds] > 1) | growths["is_settled"]]
 
 
 def _remove(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -224,9 +232,9 @@ def _entries(
     return entries
 
 
-def _home(entries: np.ndarray) -> np.ndarray:
-    """The route of an entry that need not meet its equals: by its text."""
-    return entries["high"].astype(np.uint64)
+def _scattered(entries: np.ndarray) -> np.ndarray:
+    """The route of an entry that need not meet its equals: by its text and place."""
+    return entries["high"].astype(np.uint64) + entries["place"].astype(np.uint64) * _BASE
 
 
 def _messages(
@@ -251,7 +259,16 @@ def _unpacked(messages: pa.ChunkedArray, layout: np.dtype | str) -> np.ndarray:
     return np.concatenate([flat_bytes(chunk)[1] for chunk in messages.chunks]).view(layout)
 
 
-def _places_by_text(entries: np.ndarray) -> pa.Table:
-    rows = pa.table({name: entries[name].copy() for name in [*_OWNER, "place"]})
-    listed = rows.group_by(_OWNER, use_threads=False).aggregate([("place", "list")])
-    return listed.rename_columns({"place_list": "places"})
+def _distinct_positions(entries: np.ndarray) -> np.ndarray:
+    """Each text and place of the entries once, in that order."""
+    positions = entries[list(_POSITION.names)].astype(_POSITION)
+    ordered = positions[np.lexsort([positions[name] for name in reversed(_POSITION.names)])]
+    return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
+
+
+def _places_by_text(answers: pa.Table) -> pa.Table:
+    matches = _distinct_positions(_unpacked(answers["entries"], _POSITION))
+    owners = matches[_OWNER]
+    bounds = np.flatnonzero(np.concatenate([[True], owners[1:] != owners[:-1], [True]]))
+    places = pa.ListArray.from_arrays(bounds.astype(np.int32), matches["place"].copy())
+    return pa.table([*(matches[half][bounds[:-1]] for half in _OWNER), places], [*_OWNER, "places"])
