@@ -11,7 +11,8 @@ from assayer import jobs
 
 # A job's name starts with the subject of its tables; other functions of a job module are helpers.
 SUBJECTS = (
-    "store", "players", "campaign", "census", "passenger", "sms", "lp", "transport", "route"
+    "store", "players", "campaign", "census", "passenger", "sms", "lp", "transport", "route",
+    "embedding",
 )
 
 

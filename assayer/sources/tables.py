@@ -37,6 +37,7 @@ SCHEMAS = {
         lanes ARRAY<STRUCT<dst: STRING, unit_cost: BIGINT, planned: BIGINT>>""",
     "route_arcs": "graph_id BIGINT, src BIGINT, dst BIGINT, dist BIGINT, draft DOUBLE",
     "route_stops": "list_id BIGINT, graph_id BIGINT, list_kind STRING, stop_no INT, city BIGINT",
+    "embeddings": "vec_id BIGINT, embedding ARRAY<FLOAT>, label INT",
 }
 
 
