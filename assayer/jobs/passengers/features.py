@@ -4,6 +4,9 @@
 *Bands* label ranges of fare, age and family size, and lead to nine numeric features.
 """
 
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +17,7 @@ from assayer.functions.strings import extract_title, first_char, split_token
 from assayer.models.features import Features
 from assayer.operators.columns import derive
 from assayer.operators.encode import encode_labels, encode_ordinal, minmax, zscore
-from assayer.operators.impute import Mean, Median, Mode, fill_constant, impute
+from assayer.operators.impute import Mean, Median, Mode, Rule, fill_constant, impute
 from assayer.outputs import JobOutput
 from assayer.sources.tables import read_table
 
@@ -86,39 +89,59 @@ _HAS_NO_CODE = {
 }
 
 
+class Levels(NamedTuple):
+    """How raw titles are grouped, and the limits and labels of family sizes and age groups.
+
+    ``fare_peers`` is the SQL condition for the passengers whose median fills a missing fare.
+    """
+
+    titles: Mapping[str, str] = FEATURE_TITLES
+    social_classes: Mapping[str, str] = SOCIAL_CLASSES
+    family_sizes: tuple[Sequence[float], Sequence[str]] = FAMILY_SIZES
+    age_groups: tuple[Sequence[float], Sequence[str]] = AGE_GROUPS
+    fare_peers: str = "pclass = 3 AND embarked = 'S'"
+
+
 def read_passengers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labelled and unlabelled passengers together, with their ``total_family``."""
     return derive(read_table(spark, tables_dir, "passengers"), total_family=TOTAL_FAMILY)
 
 
-def with_age_group(df: DataFrame) -> DataFrame:
+def with_age_group(df: DataFrame, levels: Levels = Levels()) -> DataFrame:
     """Set ``age_group`` from ``age``."""
-    return df.withColumn("age_group", bin_numeric("age", *AGE_GROUPS, closed="left"))
+    return df.withColumn("age_group", bin_numeric("age", *levels.age_groups, closed="left"))
 
 
-def describe(passengers: DataFrame) -> DataFrame:
+def with_fare_per_head(df: DataFrame) -> DataFrame:
+    """Set ``fare_per_head``, rounded to a whole number, and ``pay_no_fare``."""
+    fare_per_head = round_half_even(F.expr("fare / total_family"))
+    return derive(df, fare_per_head=fare_per_head, pay_no_fare=fare_per_head == 0)
+
+
+def describe(passengers: DataFrame, levels: Levels = Levels()) -> DataFrame:
     """Derive the features that need no gap filled: cabin, family size, title and social class."""
     raw_title = extract_title("full_name")
     return passengers.withColumns(
         {
             "cabin": presence_flag("cabin", "ASSIGNED", "UNASSIGNED"),
-            "family_size": bin_numeric("total_family", *FAMILY_SIZES, closed="right"),
-            "title": map_values(raw_title, FEATURE_TITLES, "RareTitle"),
-            "social_class": map_values(raw_title, SOCIAL_CLASSES, "commoner"),
+            "family_size": bin_numeric("total_family", *levels.family_sizes, closed="right"),
+            "title": map_values(raw_title, levels.titles, "RareTitle"),
+            "social_class": map_values(raw_title, levels.social_classes, "commoner"),
         }
     )
 
 
+def fare_and_port_fills(levels: Levels = Levels()) -> list[Rule]:
+    """The rules for a missing fare and a missing port."""
+    return [Median("fare", where=levels.fare_peers), Mode("embarked")]
+
+
 def derive_features(passengers: DataFrame, fill_age: bool = True) -> DataFrame:
     """Fill fares, ports and optionally ages, and derive family, fare, title and age features."""
-    fills = [Median("fare", where="pclass = 3 AND embarked = 'S'"), Mode("embarked")]
+    fills = fare_and_port_fills()
     if fill_age:
         fills += [_AGE_OF_PEERS, Median("age")]
-    fare_per_head = round_half_even(F.expr("fare / total_family"))
-    filled = impute(describe(passengers), *fills)
-    return with_age_group(
-        derive(filled, fare_per_head=fare_per_head, pay_no_fare=fare_per_head == 0)
-    )
+    return with_age_group(with_fare_per_head(impute(describe(passengers), *fills)))
 
 
 def feature_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from assayer.jobs.passengers.features import IS_LABELLED, KEY, LABEL, read_passe
 from assayer.operators.impute import fill_constant
 from assayer.operators.metrics import confusion_counts
 from assayer.operators.sampling import (
+    Share,
     ordered_split,
     random_split,
     stratified_folds,
@@ -23,11 +24,9 @@ REPEATS = 10
 SEED = 1234
 
 
-def split_in_order(rows: DataFrame) -> DataFrame:
+def split_in_order(rows: DataFrame, train_share: Share = ORDERED_SHARE) -> DataFrame:
     """Add ``split``: train and then holdout in id order, or unlabelled."""
-    return _or_unlabelled(
-        ordered_split(rows, KEY, ORDERED_SHARE, ("train", "holdout"), IS_LABELLED)
-    )
+    return _or_unlabelled(ordered_split(rows, KEY, train_share, ("train", "holdout"), IS_LABELLED))
 
 
 def split_at_random(rows: DataFrame) -> DataFrame:

@@ -3,19 +3,35 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from assayer.execution import pinned, side_by_side
-from assayer.jobs.passengers.ages import with_donor_ages
 from assayer.jobs.passengers.assessment import packed_candidates
-from assayer.jobs.passengers.features import CANDIDATES, IS_LABELLED, KEY, LABEL, read_passengers
-from assayer.jobs.passengers.predictions import score_by_bayes, score_by_network
+from assayer.jobs.passengers.features import IS_LABELLED, KEY, LABEL, read_passengers
+from assayer.jobs.passengers.pipeline import (
+    SurvivalSpec,
+    fit_features,
+    fit_models,
+    fit_survival_study,
+)
 from assayer.jobs.passengers.reports import feature_correlations
-from assayer.jobs.passengers.splits import file_predictions, split_in_order
+from assayer.jobs.passengers.splits import file_predictions
+from assayer.models.storage import check_scores, reloaded
 from assayer.operators.aggregates import class_proportions
+from assayer.operators.columns import drop_missing
+from assayer.operators.impute import fill_constant
+from assayer.operators.joins import attach_columns
 from assayer.operators.profile import missing_profile
 from assayer.outputs import JobOutput
 
+_PREDICTIONS = ("bayes_predicted", "network_predicted")
+_SCORES = (
+    "embarked", "fare_per_head", "age", "bayes_predicted", "probability", "network_predicted"
+)
+
 
 def passenger_survival_study(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    spec: SurvivalSpec = SurvivalSpec(),
 ) -> DataFrame:
     """Fill and derive features, assess them, and predict survival by naive Bayes and a network.
 
@@ -23,13 +39,14 @@ def passenger_survival_study(
     never feed back into the models, which learn from the train split alone.
     """
     passengers = read_passengers(spark, tables_dir)
-    features = with_donor_ages(passengers, [1]).select(KEY, LABEL, "age", *CANDIDATES.names)
-    scored, (decisions, importance), correlations = side_by_side(
+    features, _ = fit_features(passengers, spec)
+    (scored, _), (decisions, importance), correlations = side_by_side(
         spark,
-        lambda: _score_by_both(split_in_order(features)),
+        lambda: fit_models(features, spec),
         lambda: _assess(features),
         lambda: feature_correlations(features),
     )
+    scored = fill_constant(scored, dict.fromkeys(_PREDICTIONS, 0))
     with JobOutput(spark, "passenger_survival_study", output_dir) as output:
         output.report(
             missing_before=missing_profile(passengers),
@@ -41,7 +58,30 @@ def passenger_survival_study(
         )
         file_predictions(output, scored, "bayes")
         file_predictions(output, scored, "network")
-    return scored.drop(LABEL)
+    return scored.select(KEY, "split", "age", "age_group", *_PREDICTIONS)
+
+
+def passenger_stored_model_scoring(
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    spec: SurvivalSpec = SurvivalSpec(),
+) -> DataFrame:
+    """Fit the study on the labelled passengers, store it, and score everyone from the store.
+
+    The pipeline stays in the output's folder ``model``, for ``PipelineModel.load``. The job fails
+    unless the reloaded one gives the labelled passengers the study's own ages and predictions.
+    """
+    passengers, label = read_passengers(spark, tables_dir), spec.columns.survived
+    study = fit_survival_study(drop_missing(passengers, [label]), spec)
+    with JobOutput(spark, "passenger_stored_model_scoring", output_dir) as output:
+        scores = reloaded(study.pipeline, output.path("model")).transform(passengers.drop(label))
+        placed = attach_columns(scores.select(KEY, *_SCORES), study.scored, [KEY], ["split", LABEL])
+        scored = pinned(fill_constant(placed, {"split": "unlabelled"}))
+        check_scores(study.scored.select(KEY, *_SCORES), scored)
+        file_predictions(output, scored, "bayes")
+        file_predictions(output, scored, "network")
+    return scored.select(KEY, "split", *_SCORES)
 
 
 def _assess(features: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -49,21 +89,3 @@ def _assess(features: DataFrame) -> tuple[DataFrame, DataFrame]:
     with packed_candidates(features) as candidates:
         runs, votes = side_by_side(spark, candidates.shadow_runs, candidates.votes)
     return runs.decisions(spark), votes.importance(spark)
-
-
-def _score_by_both(rows: DataFrame) -> DataFrame:
-    # The network's codes replace the features, so the age group's label is set aside first.
-    by_bayes = score_by_bayes(rows).selectExpr(
-        *rows.columns, "age_group AS age_label", "coalesce(predicted, 0) AS bayes_predicted"
-    )
-    return pinned(
-        score_by_network(by_bayes).selectExpr(
-            KEY,
-            LABEL,
-            "split",
-            "age",
-            "age_label AS age_group",
-            "bayes_predicted",
-            "predicted AS network_predicted",
-        )
-    )

@@ -5,6 +5,7 @@ statistics of training rows can be applied to other rows.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -40,6 +41,34 @@ def commonest_levels(df: DataFrame, columns: Sequence[str], limit: int) -> dict[
     return {name: sorted(values) for name, values in levels.items()}
 
 
+@dataclass(frozen=True)
+class LevelCodes:
+    """Each column's sorted values: a list, or beyond ``INLINE_LEVELS`` a numbered table."""
+
+    levels: Mapping[str, list | DataFrame]
+
+    @classmethod
+    def fit(cls, df: DataFrame, columns: Sequence[str]) -> "LevelCodes":
+        """Sort text by its bytes and numbers by their value."""
+        levels = commonest_levels(df, columns, INLINE_LEVELS + 1)
+        for name in columns:
+            if len(levels[name]) > INLINE_LEVELS:
+                distinct = df.select(quoted(name)).dropna().distinct()
+                levels[name] = sized(with_row_number(distinct, [name], name="_code"))
+        return cls(levels)
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        """Replace values by their place from 1. Null and unseen values get a null code."""
+        codes = {}
+        for name, levels in self.levels.items():
+            if isinstance(levels, DataFrame):
+                df = derive(attach(df, levels, [name]), **{name: "INT(_code)"}).drop("_code")
+            else:
+                listed = f"CAST({sql_literal(levels)} AS ARRAY<{dict(df.dtypes)[name]}>)"
+                codes[name] = f"nullif(INT(array_position({listed}, {quoted(name)})), 0)"
+        return derive(df, **codes)
+
+
 def encode_labels(
     df: DataFrame, columns: Sequence[str], fit_on: DataFrame | None = None
 ) -> DataFrame:
@@ -48,17 +77,7 @@ def encode_labels(
     Null and unseen values get a null code. Up to ``INLINE_LEVELS`` values are looked up in place;
     a column with more is numbered by Spark and joined.
     """
-    source = df if fit_on is None else fit_on
-    codes = {}
-    for name, levels in commonest_levels(source, columns, INLINE_LEVELS + 1).items():
-        if len(levels) <= INLINE_LEVELS:
-            listed = f"CAST({sql_literal(levels)} AS ARRAY<{dict(df.dtypes)[name]}>)"
-            codes[name] = f"nullif(INT(array_position({listed}, {quoted(name)})), 0)"
-        else:
-            distinct = source.select(quoted(name)).dropna().distinct()
-            numbered = sized(with_row_number(distinct, [name], name="_code"))
-            df = derive(attach(df, numbered, [name]), **{name: "INT(_code)"}).drop("_code")
-    return derive(df, **codes)
+    return LevelCodes.fit(df if fit_on is None else fit_on, columns).transform(df)
 
 
 def encode_ordinal(

@@ -41,6 +41,41 @@ class Mode:
 Rule = Mean | Median | Mode
 
 
+@dataclass(frozen=True)
+class Fills:
+    """Rules with what they fill in: one value each, or a table of the groups' values."""
+
+    rules: Sequence[Rule]
+    values: Mapping[Rule, Any]
+    group_values: Mapping[Rule, DataFrame]
+
+    @classmethod
+    def fit(cls, df: DataFrame, *rules: Rule) -> "Fills":
+        """Take the statistics from the known values. Rules of one kind share their scans."""
+        means, modes, medians = (
+            [rule for rule in rules if isinstance(rule, kind)] for kind in (Mean, Mode, Median)
+        )
+        mean_values, mode_values, (median_values, group_medians) = side_by_side(
+            df.sparkSession,
+            lambda: _means(df, means),
+            lambda: _modes(df, modes),
+            lambda: _medians(df, medians),
+        )
+        return cls(rules, mean_values | mode_values | median_values, group_medians)
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        """Apply the rules in order, so a later one fills what an earlier one could not."""
+        for rule in self.rules:
+            known = known_sql(df, rule.column)
+            if rule in self.group_values:
+                joined = attach(df, self.group_values[rule], rule.by)
+                df = derive(joined, **{rule.column: f"coalesce({known}, _fill)"}).drop("_fill")
+            else:
+                fill = sql_literal(self.values.get(rule))
+                df = derive(df, **{rule.column: f"coalesce({_usable(df, rule)}, {fill}, {known})"})
+        return df
+
+
 def fill_constant(df: DataFrame, values: Mapping[str, Any]) -> DataFrame:
     """Fill the gaps of each column with its given value."""
     filled = {
@@ -56,26 +91,7 @@ def impute(df: DataFrame, *rules: Rule, fit_on: DataFrame | None = None) -> Data
     All statistics are taken from the known values of ``fit_on`` (default: ``df``) before anything
     is filled, and rules of one kind share their scans. A gap that no rule can fill stays.
     """
-    source = df if fit_on is None else fit_on
-    means, modes, medians = (
-        [rule for rule in rules if isinstance(rule, kind)] for kind in (Mean, Mode, Median)
-    )
-    mean_values, mode_values, (median_values, group_medians) = side_by_side(
-        df.sparkSession,
-        lambda: _means(source, means),
-        lambda: _modes(source, modes),
-        lambda: _medians(source, medians),
-    )
-    values = mean_values | mode_values | median_values
-    for rule in rules:
-        known = known_sql(df, rule.column)
-        if rule in group_medians:
-            joined = attach(df, group_medians[rule], rule.by)
-            df = derive(joined, **{rule.column: f"coalesce({known}, _fill)"}).drop("_fill")
-        else:
-            fill = sql_literal(values.get(rule))
-            df = derive(df, **{rule.column: f"coalesce({_usable(df, rule)}, {fill}, {known})"})
-    return df
+    return Fills.fit(df if fit_on is None else fit_on, *rules).transform(df)
 
 
 def _usable(df: DataFrame, rule: Rule) -> str:
