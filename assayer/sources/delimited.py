@@ -1,5 +1,6 @@
 """Delimited text: headed CSV, headerless padded lines, and prediction files."""
 
+import csv
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,8 @@ from pyspark.sql import types as T
 
 from assayer.functions.sql import quoted, quoted_all, sql_list, sql_literal
 from assayer.functions.strings import regex_quote
-from assayer.operators.columns import Screened, screen_rows
+from assayer.operators.columns import Screened, derive, screen_rows
+from assayer.sources.records import read_records
 
 # What a field must look like to be read as each type; the narrowest type comes first.
 _NUMBER_PATTERNS = {
@@ -30,21 +32,58 @@ def read_csv(
 
     Without a ``schema``, one more scan infers integer, double or text for each column. With one,
     a header or value that does not fit it fails the job. Set ``multiline`` if quoted text may
-    hold line breaks; a file is then read by one task instead of being split.
+    hold line breaks; the files are then read by :func:`read_numbered_csv`.
     """
+    if multiline:
+        numbered = read_numbered_csv(spark, path, sep, na_values, schema, places=("_file", "_no"))
+        return numbered.drop("_file", "_no")
     reader = spark.read.options(
-        header=True, sep=sep, escape='"', multiLine=multiline, mode="FAILFAST", enforceSchema=False
+        header=True, sep=sep, escape='"', mode="FAILFAST", enforceSchema=False
     )
     declared = T.StructType.fromDDL(schema) if schema else None
     if declared:
         reader = reader.schema(", ".join(f"{name} STRING" for name in quoted_all(declared.names)))
     texts = reader.csv(path)
-    if na_values:
-        gaps = sql_list(na_values)
-        texts = texts.selectExpr(
-            *(f"IF({c} IN ({gaps}), NULL, {c}) AS {c}" for c in quoted_all(texts.columns))
-        )
-    return texts.selectExpr(*map(_cast, declared or infer_types(texts)))
+    return _typed(texts, texts.columns, na_values, declared)
+
+
+def read_numbered_csv(
+    spark: SparkSession,
+    path: str,
+    sep: str = ",",
+    na_values: Sequence[str] = ("", "NA"),
+    schema: str | None = None,
+    piece_bytes: int | None = None,
+    places: tuple[str, str] = ("file", "record_no"),
+) -> DataFrame:
+    """Like :func:`read_csv` for quoted line breaks, with each record's file and number from 1.
+
+    Even a single file is read by many tasks; see :func:`assayer.sources.records.read_records`.
+    Texts come back unchanged. A stray quote, or a wrong number of fields, fails the job with the
+    record's place. ``places`` names the two added columns.
+    """
+    headers, bodies = read_records(spark, path, piece_bytes)
+    declared = T.StructType.fromDDL(schema) if schema else None
+    names = declared.names if declared else None
+    for (header,) in headers.select("record").distinct().toLocalIterator():
+        (titles,) = csv.reader([header], delimiter=sep)
+        names = names or titles
+        if [title.lower() for title in titles] != [name.lower() for name in names]:
+            raise ValueError(f"The CSV header {titles} does not name the columns {names}")
+    if not names:
+        raise ValueError(f"There is no CSV header under {path}")
+
+    mark = regex_quote(sep)
+    field = f'(?:"(?:[^"]++|"")*+"|[^"{mark}]*+)'
+    is_regular = sql_literal(rf"^{field}(?:{mark}{field}){{{len(names) - 1}}}+\z")
+    found = f"regexp_extract_all(record || {sql_literal(sep)}, {sql_literal(f'({field}){mark}')})"
+    plain = """IF(startswith(x, '"'), replace(substr(x, 2, length(x) - 2), '""', '"'), x)"""
+    complaint = "raise_error(concat('Record ', record_no, ' of ', file, ' is malformed'))"
+    fields = f"IF(record RLIKE {is_regular}, transform({found}, x -> {plain}), {complaint})"
+    # The generator keeps the record from being split anew for each of its columns.
+    split = bodies.selectExpr("file", "record_no", f"explode(array({fields})) AS fields")
+    texts = split.selectExpr(*(f"fields[{i}]" for i in range(len(names))), "file", "record_no")
+    return _typed(texts.toDF(*names, *places), names, na_values, declared)
 
 
 def infer_types(texts: DataFrame) -> T.StructType:
@@ -132,5 +171,16 @@ def write_predictions(df: DataFrame, path: str, key: str, prediction: str) -> No
     df.select(quoted(key), quoted(prediction)).write.csv(path, header=True, escape='"')
 
 
+def _typed(
+    texts: DataFrame, names: Sequence[str], na_values: Sequence[str], declared: T.StructType | None
+) -> DataFrame:
+    """Turn the tokens for null into nulls, and give the leading columns ``names`` their types."""
+    if na_values:
+        blanked = "IF({0} IN ({1}), NULL, {0})"
+        texts = derive(texts, **{x: blanked.format(quoted(x), sql_list(na_values)) for x in names})
+    fields = declared or infer_types(texts.select(*quoted_all(names)))
+    return texts.selectExpr(*map(_cast, fields), *quoted_all(texts.columns[len(names) :]))
+
+
 def _cast(field: T.StructField) -> str:
     return f"CAST({quoted(field.name)} AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
