@@ -3,19 +3,22 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from assayer.execution import collect_bounded, pinned, sized
-from assayer.functions.sql import sql_list
+from assayer.execution import collect_bounded, pinned
+from assayer.functions.sql import sql_list, sql_literal
 from assayer.operators.columns import derive, union_by_name, update_where
 from assayer.operators.joins import set_difference, with_group_totals
 from assayer.operators.profile import value_counts
+from assayer.operators.recoding import RULE, match_rules
 
 MAX_RULES = 20_000
 
 
 def load_rules(rules: DataFrame, rule_sets: Sequence[str]) -> dict[str, dict[str, str]]:
-    """For each named ``rule_set``, its replacements from ``old_text`` to ``new_text``."""
+    """For each named ``rule_set``, its replacements from ``old_text`` to ``new_text``.
+
+    They are meant for expressions. For more rules, see :mod:`assayer.operators.recoding`.
+    """
     wanted = rules.where(f"rule_set IN ({sql_list(rule_sets)})")
     loaded = {name: {} for name in rule_sets}
     for rule in collect_bounded(wanted, MAX_RULES, "recoding rules"):
@@ -33,19 +36,20 @@ def audit_rules(
     matched or unmatched; a rule that applies to no row is listed as unused. ``new_level_rows``
     counts the rows that hold the new level afterwards.
     """
-    columns = [*by_prefix, *by_value]
-    rules = sized(rules.where(f"rule_set IN ({sql_list(columns)})"))
+    kinds = dict.fromkeys(by_prefix, "prefix") | dict.fromkeys(by_value, "whole")
+    columns = list(kinds)
+    rules = rules.where(f"rule_set IN ({sql_list(columns)})").selectExpr(
+        "rule_set AS column_name", f"{sql_literal(kinds)}[rule_set] AS rule_kind", *RULE[1:]
+    )
     levels = value_counts(df, columns).withColumnRenamed("level_name", "old_level")
-    begins = F.expr("rule_set = column_name AND startswith(old_level, old_text)")
-    applies = begins & (F.expr("old_level = old_text") | F.col("column_name").isin(*by_prefix))
-    matched = pinned(levels.join(rules, applies, "left"))
+    matched = pinned(match_rules(pinned(levels), "old_level", rules, "n", by=["column_name"]))
     recoded = "coalesce(new_text || substr(old_level, length(old_text) + 1), old_level)"
     occurring = derive(matched, new_level=recoded, status="'matched'")
     unused = set_difference(rules, matched).selectExpr(
-        "rule_set AS column_name", "old_text AS old_level", "new_text AS new_level"
+        "column_name", "old_text AS old_level", "new_text AS new_level"
     )
     audit = union_by_name(
         derive(unused, status="'unused'", n="0L"),
-        update_where(occurring, "status", "old_text IS NULL", "unmatched").drop(*rules.columns),
+        update_where(occurring, "status", "old_text IS NULL", "unmatched").drop(*RULE),
     )
     return with_group_totals(audit, ["column_name", "new_level"], new_level_rows="sum(n)")
