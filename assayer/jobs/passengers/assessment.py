@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from assayer.execution import pinned, side_by_side
+from assayer.execution import pinned, pinned_with, side_by_side
 from assayer.functions.sql import sql_literal
 from assayer.jobs.passengers.features import (
     CANDIDATES,
@@ -17,15 +17,23 @@ from assayer.jobs.passengers.features import (
     MODEL_FEATURES,
     NUMERIC_FEATURES,
     coded,
+    derive_features,
     feature_rows,
     numeric_rows,
+    read_passengers,
 )
-from assayer.jobs.passengers.predictions import FOREST_GROWTH, SINGLE_TREE_GROWTH, SVM_GRID
-from assayer.jobs.passengers.splits import split_at_random
+from assayer.jobs.passengers.predictions import FOREST_GROWTH, SVM_GRID, TREE_GROWTH
+from assayer.jobs.passengers.splits import SEED, split_at_random
 from assayer.models.bins import Bins
 from assayer.models.blocks import Blocks
-from assayer.models.features import Features
-from assayer.models.forests import OutOfBag, out_of_bag, vote_out_of_bag
+from assayer.models.features import Design, Features
+from assayer.models.forests import (
+    FoldErrors,
+    OutOfBag,
+    out_of_bag,
+    tune_tried_features,
+    vote_out_of_bag,
+)
 from assayer.models.groves import Growth
 from assayer.models.kernel import tune_svm
 from assayer.models.knn import cross_validate_knn
@@ -35,11 +43,18 @@ from assayer.models.trees import binned_blocks, decision_tree
 from assayer.operators.columns import derive, stack_tagged
 from assayer.operators.metrics import accuracy, binary_metrics
 from assayer.operators.ranking import with_row_number
+from assayer.operators.sampling import random_folds
 from assayer.outputs import JobOutput
 
 LOGIT_FEATURES = Features(("pclass", "sex", "age_group", "family_size"), ("fare_per_head",))
 ASSESSED_TREES = 500
 KNN_FOLDS = 5
+TUNED_FEATURES = Features(
+    categorical=("pclass", "sex", "title", "social_class"),
+    numeric=("age", "fare_per_head", "pay_no_fare", "total_family"),
+)
+TUNED_GROWTH = Growth(max_depth=6, min_leaf=5, min_gain=0.001)
+TUNING_FOLDS = 5
 
 
 class Candidates(NamedTuple):
@@ -71,6 +86,34 @@ def passenger_forest_importance(spark: SparkSession, tables_dir: str) -> DataFra
         return candidates.votes().importance(spark)
 
 
+def passenger_forest_tuning(
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    growth: Growth = TUNED_GROWTH,
+) -> DataFrame:
+    """Choose by five folds whether a forest's splits should try two, half or all of the inputs.
+
+    The ``p`` inputs are four numbers and the indicators of four categories. The best setting is
+    refitted on all ``n`` labelled passengers, and its importances are reported. With fewer
+    passengers than folds there are no rows.
+    """
+    features = derive_features(read_passengers(spark, tables_dir)).where(IS_LABELLED)
+    rows, found = pinned_with(features.select(KEY, LABEL, *TUNED_FEATURES.names), n="count(*)")
+    inputs, errors = Design.fit(rows, TUNED_FEATURES).with_gaps_as_zero().terms, FoldErrors({})
+    if found["n"] >= TUNING_FOLDS:
+        folded = derive(random_folds(rows, KEY, TUNING_FOLDS, SEED), folds="array(fold)", **inputs)
+        numbers, tried = Features(numeric=tuple(inputs)), [2, (2 + len(inputs)) // 2, len(inputs)]
+        errors, forest = tune_tried_features(
+            folded, LABEL, numbers, tried, ASSESSED_TREES, growth, TUNING_FOLDS
+        )
+        with JobOutput(spark, "passenger_forest_tuning", output_dir) as output:
+            output.report(importance=forest.importance(spark))
+    return errors.per_setting(spark).selectExpr(
+        "tried", f"{found['n']}L AS n", f"{len(inputs)} AS p", "* EXCEPT (tried)"
+    )
+
+
 def passenger_shadow_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Confirm or reject each of the ten features by comparing it with shuffled copies."""
     with packed_candidates(feature_rows(spark, tables_dir)) as candidates:
@@ -97,7 +140,7 @@ def passenger_oob_confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def passenger_tree_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The leaves of one tree over all labelled passengers, as readable SQL conditions."""
-    tree = decision_tree(feature_rows(spark, tables_dir), LABEL, MODEL_FEATURES, SINGLE_TREE_GROWTH)
+    tree = decision_tree(feature_rows(spark, tables_dir), LABEL, MODEL_FEATURES, TREE_GROWTH)
     return tree.rules(spark).withColumnRenamed("positives", "survivors")
 
 

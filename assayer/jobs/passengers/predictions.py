@@ -31,6 +31,7 @@ from assayer.jobs.passengers.splits import (
 )
 from assayer.models.bayes import naive_bayes
 from assayer.models.forests import large_forest, random_forest
+from assayer.models.full_batch import settled_regressor
 from assayer.models.groves import Growth
 from assayer.models.kernel import tune_svm
 from assayer.models.knn import knn_classifier
@@ -46,13 +47,14 @@ from assayer.operators.metrics import accuracy, confusion_counts
 from assayer.outputs import JobOutput
 
 TREE_GROWTH = Growth(max_depth=30, min_leaf=7, min_gain=0.0005)
-SINGLE_TREE_GROWTH = Growth(max_depth=10, min_leaf=7, min_gain=0.0005)
 FOREST_GROWTH = Growth(max_depth=7)
 # Thirty strengths of early stopping, the strictest first so that the smaller tree wins a tie.
 TREE_MIN_GAINS = np.geomspace(0.05, 0.0001, 30).tolist()
 # The values tried for both the penalty and the kernel width.
 SVM_VALUES = (0.05, 0.1, 0.3, 0.7, 1.0, 1.5, 2.0, 3.0)
 SVM_GRID = grid(c=SVM_VALUES, gamma=SVM_VALUES)
+# A network has converged once no slope of its error reaches this much per train row.
+SLOPE_PER_ROW = 0.01 / 599
 
 _TRAIN = "split = 'train'"
 
@@ -155,12 +157,22 @@ def passenger_network_predictions(
     return scored.select(KEY, "split", "score", "predicted")
 
 
+def passenger_network_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The weights of the regression network, trained on the scaled features until it converges."""
+    rows = split_in_order(scaled(feature_rows(spark, tables_dir)))
+    train = derive(rows.where(_TRAIN), label_code=f"{LABEL} + 1")
+    network = settled_regressor(train, "label_code", CODED_FEATURES, 5, SLOPE_PER_ROW)
+    return network.weight_table(spark)
+
+
 def passenger_two_layer_network(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None, max_iter: int = 50
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, max_iter: int = 10_000
 ) -> DataFrame:
-    """Classify survival by a network with hidden layers of ten and five units."""
+    """Classify survival by a converged network with hidden layers of ten and five units."""
     rows = split_in_order(scaled(feature_rows(spark, tables_dir)))
-    network = mlp_classifier(rows.where(_TRAIN), LABEL, CODED_FEATURES, KEY, (10, 5), max_iter)
+    network = mlp_classifier(
+        rows.where(_TRAIN), LABEL, CODED_FEATURES, KEY, (10, 5), max_iter, tolerance=1e-3
+    )
     scored = network.transform(rows)
     with JobOutput(spark, "passenger_two_layer_network", output_dir) as output:
         output.report(confusion=confusion_counts(scored, LABEL, "predicted", ["split"]))
@@ -178,7 +190,7 @@ def passenger_best_model_predictions(
         "knn": partial(knn_classifier, label=LABEL, features=NUMERIC_FEATURES.names, k=3),
         "svm": lambda _train: tune_svm(rows, settings=SVM_GRID, **task).model,
         "perceptron": partial(perceptron, key=KEY, **task),
-        "tree": partial(decision_tree, growth=SINGLE_TREE_GROWTH, **task),
+        "tree": partial(decision_tree, growth=TREE_GROWTH, **task),
         "forest": partial(random_forest, trees=100, growth=FOREST_GROWTH, **task),
         "hinge": partial(hinge_classifier, **task),
     }

@@ -60,12 +60,18 @@ def mlp_classifier(
     hidden: Sequence[int],
     max_iter: int = 100,
     seed: int = 0,
+    tolerance: float = 1e-6,
 ) -> MllibClassifier:
-    """A feed-forward classifier with the given layers of logistic units, fitted by L-BFGS."""
+    """A feed-forward classifier with the given layers of logistic units, fitted by L-BFGS.
+
+    The fit ends once its gradient, or the gain of its latest iterations, is below the share
+    ``tolerance`` of the loss.
+    """
 
     def build(inputs: int) -> Estimator:
-        layers = [inputs, *hidden, 2]
-        return MultilayerPerceptronClassifier(layers=layers, maxIter=max_iter, seed=seed)
+        return MultilayerPerceptronClassifier(
+            layers=[inputs, *hidden, 2], maxIter=max_iter, tol=tolerance, seed=seed
+        )
 
     model = mllib_classifier(df, label, features, key, build)
     check_converged(model.fitted.summary().totalIterations < max_iter, "The network")

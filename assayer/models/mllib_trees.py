@@ -1,19 +1,18 @@
-"""Single trees and forests, grown by MLlib over this library's exact bins."""
+"""Single forests, grown by MLlib over this library's exact bins."""
 
 import math
 from typing import Any
 
-import numpy as np
 from pyspark.ml import Estimator, Transformer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assayer.execution import fresh_folder, pinned_with
+from assayer.execution import pinned_with
 from assayer.models.bins import MAX_LEVELS, Bins
 from assayer.models.blocks import MIN_BLOCKS
 from assayer.models.features import binary_label_sql
-from assayer.models.groves import Grove, Growth
+from assayer.models.groves import Growth
 
 _PARTITION_ROWS = 500_000
 _RUN_ROWS = 1000
@@ -69,25 +68,6 @@ def fit_on_bins(
     return estimator.fit(examples)
 
 
-def as_grove(tree: Transformer, labelled: DataFrame, width: int) -> Grove:
-    """An MLlib tree, read from the table of nodes in which MLlib stores it."""
-    spark = labelled.sparkSession
-    tree.save(folder := fresh_folder(spark, "tree"))
-    stored = {row.id: row for row in spark.read.parquet(f"{folder}/data").collect()}
-    grove, nodes = Grove.of_leaves(1, len(stored), width)._replace(depth=tree.depth), [stored[0]]
-    for place, node in enumerate(nodes):
-        grove.counts[place] = node.impurityStats
-        if node.leftChild < 0:
-            continue
-        feature, left, categories = node.split
-        numbers = np.arange(width)
-        grove.right_bins[place] = numbers > left[0] if categories < 0 else ~np.isin(numbers, left)
-        grove.feature[place], grove.child[place] = feature, len(nodes)
-        grove.gain[place] = node.gain * sum(node.impurityStats)
-        nodes += [stored[node.leftChild], stored[node.rightChild]]
-    return grove
-
-
 def _vector_metadata(bins: Bins) -> dict:
     """Tells MLlib which entries of the vector are categories."""
     sizes = [max(2, len(levels) + 1) for levels in bins.levels.values()]

@@ -113,6 +113,12 @@ def contiguous_folds(df: DataFrame, key: str, folds: int) -> DataFrame:
     return _with_cuts(df, cuts).selectExpr(*quoted_all(df.columns), fold)
 
 
+def random_folds(df: DataFrame, key: str, folds: int, seed: int) -> DataFrame:
+    """Add ``fold``, numbered from 1, at random. The folds differ in size by at most one row."""
+    drawn = df.selectExpr("*", f"""{_draw(key, seed, "'folds'")} AS _draw""")
+    return contiguous_folds(drawn, "_draw", folds).drop("_draw")
+
+
 def stratified_folds(
     df: DataFrame, label: str, key: str, folds: int, seed: int, repeats: int = 1
 ) -> DataFrame:

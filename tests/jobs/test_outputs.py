@@ -83,6 +83,12 @@ def test_a_range_of_lines_agrees_with_the_numbering(spark, small_tables, tmp_pat
         "passenger_logit_coefficients": 0,
         "passenger_knn_predictions": 0,
         "passenger_oob_confusion": 0,
+        "passenger_forest_tuning": 0,
+        "passenger_network_weights": 0,
+        "passenger_pooled_estimates": 0,
+        "passenger_ticket_recode": 0,
+        "census_relationship_predictions": 0,
+        "store_profit_regressions": 0,
         "lp_integer_optima": 0,
         "transport_least_cost_plan": 0,
         "route_gap_report": 0,
