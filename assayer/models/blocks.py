@@ -10,6 +10,7 @@ import math
 from collections.abc import Callable, Hashable, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import pairwise
 from typing import Any
 
 import numpy as np
@@ -25,7 +26,7 @@ MIN_BLOCKS = 8
 
 # A measurement is cut into rows of this many cells, and rows of zeros are left out.
 _CELLS = [f"cell{i}" for i in range(16)]
-_SUMS = ", ".join(["task BIGINT", "line BIGINT", *(f"{name} DOUBLE" for name in _CELLS)])
+_SUMS = ", ".join(["task INT", "line BIGINT", *(f"{name} DOUBLE" for name in _CELLS)])
 
 
 @dataclass
@@ -45,6 +46,7 @@ class Block:
 
 
 Measure = Callable[[Block, Any], np.ndarray]
+Reduce = Callable[[np.ndarray, Any], pa.Table]
 
 
 class Blocks:
@@ -52,7 +54,7 @@ class Blocks:
 
     Equal rows collapse into one weighted row, unless a unique ``key`` keeps them apart. Blocks are
     made by hashing, so they are the same whatever the input's order or the cluster's size. Even
-    the smallest table is several blocks, so models learn in the same way at every size.
+    the smallest table is several blocks.
     """
 
     def __init__(self, df: DataFrame, columns: Sequence[str], key: str | None = None):
@@ -83,19 +85,34 @@ class Blocks:
 
     def total(self, measure: Measure, tasks: Sequence[Any]) -> list[np.ndarray]:
         """For each task, the sum of ``measure(block, task)`` over all blocks, in one pass."""
-        return list(self.each_total(measure, tasks))
-
-    def each_total(self, measure: Measure, tasks: Sequence[Any]) -> Iterator[np.ndarray]:
-        """Like :meth:`total`, but filling in the zeros of only one sum at a time."""
-        measured = self._table.mapInArrow(partial(_measured, measure, tasks, self._width), _SUMS)
-        sums = measured.groupBy("task", "line").sum(*_CELLS).toArrow().sort_by("task")
-        owners, lines, *cells = (column.to_numpy() for column in sums.columns)
-        nothing = Block(0, np.empty((0, self._width)), np.empty(0))
-        for index, task in enumerate(tasks):
-            own, like = slice(*np.searchsorted(owners, [index, index + 1])), measure(nothing, task)
-            total = np.zeros((math.ceil(like.size / len(_CELLS)), len(_CELLS)))
-            total[lines[own]] = np.column_stack([column[own] for column in cells])
-            yield total.ravel()[: like.size].reshape(like.shape)
+        sums = self._measured(measure, tasks).groupBy("task", "line").sum(*_CELLS).toArrow()
+        own = zip(tasks, _by_task(sums, len(tasks)), strict=True)
+        return [_filled_in(lines, measure, task, self._width) for task, lines in own]
+
+    def reduced(
+        self, measure: Measure, reduce: Reduce, tasks: Sequence[Any], schema: str
+    ) -> list[pa.Table]:
+        """Like :meth:`total`, for sums too large to collect: each becomes ``reduce(sum, task)``.
+
+        That runs where Spark made the sum, and must return at least one row of ``schema``.
+        """
+        width = self._width
+
+        def from_lines(index: int, lines: pa.Table) -> pa.Table:
+            return reduce(_filled_in(lines, measure, tasks[index], width), tasks[index])
+
+        def of_group(lines: pa.Table) -> pa.Table:
+            found = from_lines(index := lines["task"][0].as_py(), lines.drop_columns("task"))
+            return found.append_column("task", [np.full(len(found), index, np.int32)])
+
+        parts = min(len(tasks), task_count(self._table.sparkSession))
+        sums = self._measured(measure, tasks).repartitionById(parts, "task").groupBy("task", "line")
+        found = sums.sum(*_CELLS).groupBy("task").applyInArrow(of_group, f"{schema}, task INT")
+        own = enumerate(_by_task(found.toArrow(), len(tasks)))
+        return [rows if len(rows) else from_lines(index, rows) for index, rows in own]
+
+    def _measured(self, measure: Measure, tasks: Sequence[Any]) -> DataFrame:
+        return self._table.mapInArrow(partial(_measured, measure, tasks, self._width), _SUMS)
 
 
 def score_rows(score: Callable[[np.ndarray], np.ndarray], columns: Sequence[str]) -> Column:
@@ -125,6 +142,22 @@ def _weighted_rows(df: DataFrame, columns: Sequence[str], key: str | None) -> tu
     return rows, found["n"]
 
 
+def _by_task(rows: pa.Table, tasks: int) -> list[pa.Table]:
+    ordered = rows.sort_by("task")
+    bounds = np.searchsorted(ordered["task"].to_numpy(), range(tasks + 1))
+    return [ordered.drop_columns("task")[start:end] for start, end in pairwise(bounds)]
+
+
+def _filled_in(lines: pa.Table, measure: Measure, task: Any, width: int) -> np.ndarray:
+    """A sum in the shape of its measurements, with the rows of zeros put back."""
+    like = measure(Block(0, np.empty((0, width)), np.empty(0)), task)
+    total = np.zeros((math.ceil(like.size / len(_CELLS)), len(_CELLS)))
+    if len(lines):
+        places, *cells = (column.to_numpy() for column in lines.columns)
+        total[places] = np.column_stack(cells)
+    return total.ravel()[: like.size].reshape(like.shape)
+
+
 def _measured(
     measure: Measure, tasks: Sequence[Any], width: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -137,5 +170,5 @@ def _measured(
             total = np.ravel(sum(measure(block, task) for block in blocks))
             cells = np.append(total, np.zeros(-len(total) % len(_CELLS))).reshape(-1, len(_CELLS))
             lines = np.flatnonzero(cells.any(axis=1))
-            columns = [np.full(len(lines), index), lines, *np.ascontiguousarray(cells[lines].T)]
+            columns = [np.full(len(lines), index, np.int32), lines, *cells[lines].T.copy()]
             yield pa.record_batch(columns, ["task", "line", *_CELLS])

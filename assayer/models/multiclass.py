@@ -32,6 +32,10 @@ class Classes:
         """The values as an array constant."""
         return f"CAST({sql_literal(self.values)} AS ARRAY<{self.sql_type}>)"
 
+    def value_sql(self, place: str) -> str:
+        """SQL for the value at a place from 0; null if there are no values."""
+        return f"{self.sql}[{place}]" if self.values else f"CAST(NULL AS {self.sql_type})"
+
 
 @dataclass(frozen=True)
 class ClassTree:
@@ -48,7 +52,7 @@ class ClassTree:
         """
         leaf = leaf_sql(self.bins, self.grove) if self.classes.values else "BIGINT(NULL)"
         winner = f"{sql_literal(self.grove.counts.argmax(axis=1))}[INT(leaf_id)]"
-        return derive(derive(df, leaf_id=leaf), predicted=f"get({self.classes.sql}, {winner})")
+        return derive(derive(df, leaf_id=leaf), predicted=self.classes.value_sql(winner))
 
 
 @dataclass(frozen=True)
@@ -69,7 +73,7 @@ class ClassForest:
             shares = F.arrow_udf(lambda codes: _support(groves, codes), "array<double>")
             support = shares.asNondeterministic()(F.array(*map(F.expr, self.bins.codes_sql())))
         winner = "INT(array_position(support, array_max(support))) - 1"
-        return derive(derive(df, support=support), predicted=f"get({self.classes.sql}, {winner})")
+        return derive(derive(df, support=support), predicted=self.classes.value_sql(winner))
 
 
 class ClassTrainer:
@@ -100,8 +104,8 @@ class ClassTrainer:
     def tree(self, growth: Growth) -> ClassTree:
         """Grow one tree on all rows."""
         bins = self._bins
-        samplers = [(1, partial(all_rows, features=len(bins.names)))]
-        (grove,) = grow(self._blocks, samplers, bins.is_ordered, bins.width, growth, 0, self._count)
+        whole = [(1, partial(all_rows, features=len(bins.names)))]
+        (grove,) = grow(self._blocks, whole, bins.is_ordered, bins.widths, growth, 0, self._count)
         return ClassTree(self.classes, bins, grove)
 
     def forest(self, trees: int, growth: Growth, seed: int = 0) -> ClassForest:

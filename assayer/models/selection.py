@@ -192,9 +192,10 @@ def _run_forests(
     """Per run, the mean Gini decrease per row of the kept features and then of their copies."""
     copied = kept * math.ceil(MIN_SHADOWS / len(kept))
     is_ordered = [bins.is_ordered[i] for i in kept + copied]
+    widths = [bins.widths[i] for i in kept + copied]
     samplers = [(bag.trees, _ShadowBags(bag, kept, copied)) for bag in bags]
     growth = replace(growth, tried_features=math.isqrt(len(is_ordered)))
     return [
         feature_gains(grove, len(is_ordered)) / max(grove.counts[: grove.trees].sum(), 1)
-        for grove in grow(blocks, samplers, is_ordered, bins.width, growth, seed)
+        for grove in grow(blocks, samplers, is_ordered, widths, growth, seed)
     ]

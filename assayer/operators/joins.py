@@ -52,7 +52,7 @@ def lookup(df: DataFrame, table: DataFrame, on: Sequence[str], strict: bool = Tr
 
 
 def sized_join(df: DataFrame, table: DataFrame, on: Sequence[str], *row_key: str) -> DataFrame:
-    """A left join that broadcasts ``table`` if it weighs little, and else is :func:`salted_join`."""
+    """A left join that broadcasts ``table`` if it weighs little, else a :func:`salted_join`."""
     table, found = sized_with(table)
     if found["is_broadcast"]:
         return df.join(table, list(on), "left")
