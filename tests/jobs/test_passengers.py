@@ -267,6 +267,7 @@ def test_sex_or_title_matters_most_and_a_free_ticket_least(spark, medium_tables)
     assert runs.decision["pay_no_fare"] == "rejected"
 
 
+@pytest.mark.filterwarnings("error::assayer.models.features.ConvergenceWarning")
 def test_networks_beat_the_majority_on_the_holdout(spark, medium_tables, people, features):
     scored = by_id(predictions.passenger_network_predictions(spark, medium_tables))
     holdout = scored[scored.split == "holdout"]

@@ -8,14 +8,15 @@ from pyspark.ml.classification import LinearSVC
 
 from assayer.models import descent, linear
 from assayer.models.bayes import naive_bayes
-from assayer.models.descent import Stopping
+from assayer.models.blocks import Block, Blocks
+from assayer.models.descent import Schedule, Stopping
 from assayer.models.features import ConvergenceWarning, Features
-from assayer.models.forests import out_of_bag, random_forest, tune_forest
+from assayer.models.forests import large_forest, out_of_bag, random_forest, tune_forest
 from assayer.models.groves import Growth
 from assayer.models.kernel import KernelClassifier, svm_rbf
 from assayer.models.labels import fit_with_classes
 from assayer.models.mllib import mllib_classifier
-from assayer.models.networks import tune_network
+from assayer.models.networks import neural_regressor, tune_network
 from assayer.models.selection import permutation_importance, shadow_selection
 from assayer.models.splits import split_scores
 from assayer.models.trees import decision_tree, tune_tree
@@ -219,3 +220,33 @@ def test_networks_are_refitted_on_every_row(spark, planted, monkeypatch, watched
     assert (fitted_rows[0], fitted_rows[-1]) == (pytest.approx(searched, abs=3), 3000)
     ran = rows_of(scores.per_setting(spark), "max_iter", "seed", "mean_iterations")
     assert ran == [(1, 0, 1), (1, 1, 1), (2, 0, 2), (2, 1, 2)]
+
+
+def test_two_thousand_trees_fit_beside_five_thousand_levels(spark):
+    rows = spark.range(5000).selectExpr("id AS item", "id % 2 AS a", "id DIV 2 % 2 AS b")
+    rows = derive(rows, y="INT(a + b = 2)")
+    forest = large_forest(rows, "y", Features(("item", "a", "b")), 2000, Growth(7))
+    nodes = sum(len(grove.child) for grove in forest.groves)
+    # Only a split on the wide feature has a bit for each of its levels.
+    assert sum(grove.sides.nbytes for grove in forest.groves) < nodes * 5000 / 8 / 3
+    assert accuracy(forest.transform(rows), "y", "predicted").first().accuracy == 1
+
+
+@pytest.mark.parametrize("rows", [300, 60_000])
+def test_networks_keep_one_schedule_at_every_size(spark, monkeypatch, rows):
+    seen, total = set(), Blocks.total
+
+    def watched(blocks, measure, requests):
+        seen.add(Schedule(measure.keywords["batches"], requests[0].epochs))
+        return total(blocks, measure, requests)
+
+    monkeypatch.setattr(Blocks, "total", watched)
+    table = spark.range(rows).selectExpr("id", "id % 7 AS x", "id % 7 + id % 3 AS y")
+    neural_regressor(table, "y", Features(numeric=("x",)), "id", hidden=2)
+    assert seen == {Schedule()}
+
+
+def test_the_perceptron_corrects_each_row_of_a_large_block():
+    # The first row is a mistake, and its correction already suits all others.
+    block = Block(0, np.ones((5000, 2)), np.ones(5000))
+    assert linear._perceptron_pass(block, np.zeros(1)).tolist() == [5000]
