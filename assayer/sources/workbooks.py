@@ -1,21 +1,26 @@
 """One named sheet of many .xlsx workbooks as one table.
 
-Tasks unzip their workbooks and stream out each cell's text; Spark then gives the text its types.
-The format limits a sheet to about a million rows, so a large table is always many files.
+A task streams its workbook's sheet straight from storage, and hands on each cell's text; Spark then
+gives the text its types. No other sheet is read, and no file is held whole. The format limits a
+sheet to about a million rows, so a large table is always many files.
 """
 
 import io
+import json
 import posixpath
 import re
 import zipfile
 from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import batched
+from typing import BinaryIO
 from xml.etree import ElementTree
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from assayer.functions.sql import quoted, quoted_all
 
@@ -23,6 +28,33 @@ _BATCH_ROWS = 5000
 _ESCAPED_CHARACTER = re.compile("_x([0-9A-Fa-f]{4})_")
 # Dates are stored as days since 1899-12-30; the 1904 date system starts this many days later.
 _DAYS_TO_1904 = 1462
+# Spark's names for the file systems that PyArrow can stream from, and PyArrow's.
+_SCHEMES = {"file": "file", "hdfs": "hdfs", "gs": "gs", "s3": "s3", "s3a": "s3"}
+
+
+class WorkbookSource(DataSource):
+    """The cells of one ``sheet`` as text, with a task for each of the ``files``, a JSON list."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "workbook_cells"
+
+    def reader(self, schema: T.StructType) -> DataSourceReader:
+        return _SheetReader(json.loads(self.options["files"]), self.options["sheet"], schema.names)
+
+
+class _SheetReader(DataSourceReader):
+    def __init__(self, files: Sequence[str], sheet: str, columns: Sequence[str]):
+        self._files, self._sheet, self._names = files, sheet, columns[:-1]
+
+    def partitions(self) -> list[InputPartition]:
+        return [InputPartition(file) for file in self._files]
+
+    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
+        scheme, place = partition.value.split(":", 1)
+        files, path = FileSystem.from_uri(f"{_SCHEMES[scheme]}:{place}")
+        with files.open_input_file(path) as source:
+            yield from _sheet_cells(source, partition.value, self._sheet, self._names)
 
 
 def read_workbooks(spark: SparkSession, path: str, sheet: str, schema: str) -> DataFrame:
@@ -31,15 +63,21 @@ def read_workbooks(spark: SparkSession, path: str, sheet: str, schema: str) -> D
     Headers match the columns of ``schema`` whatever their case, spaces or hyphens, so
     "Sub-Category" fills ``sub_category``. A missing sheet or column fails the job. Empty cells
     and error cells are null, and times are rounded to the second without any zone shift.
+
+    On a file system that only Spark can open, each workbook is fetched whole instead of streamed.
     """
     fields = T.StructType.fromDDL(schema)
     files = spark.read.load(
         path, format="binaryFile", pathGlobFilter="[!~]*.xlsx", recursiveFileLookup=True
     )
-    texts = files.select("path", "content").mapInArrow(
-        partial(_read_sheets, sheet=sheet, names=fields.names),
-        ", ".join([*(f"{name} STRING" for name in quoted_all(fields.names)), "_day_shift INT"]),
-    )
+    cells = ", ".join([*(f"{name} STRING" for name in quoted_all(fields.names)), "_day_shift INT"])
+    if (listed := files.inputFiles()) and listed[0].split(":")[0] in _SCHEMES:
+        spark.dataSource.register(WorkbookSource)
+        reader = spark.read.format(WorkbookSource.name()).schema(cells)
+        texts = reader.load(files=json.dumps(sorted(listed)), sheet=sheet)
+    else:
+        read = partial(_fetched_cells, sheet=sheet, names=fields.names)
+        texts = files.select("path", "content").mapInArrow(read, cells)
     return texts.selectExpr(*(f"{_typed(field)} AS {quoted(field.name)}" for field in fields))
 
 
@@ -56,31 +94,37 @@ def _typed(field: T.StructField) -> str:
     return f"CAST({cell} AS {kind})"
 
 
-def _read_sheets(
+def _fetched_cells(
     files: Iterator[pa.RecordBatch], sheet: str, names: Sequence[str]
 ) -> Iterator[pa.RecordBatch]:
     for batch in files:
         for path, content in zip(*batch.columns, strict=True):
-            with zipfile.ZipFile(io.BytesIO(content.as_py())) as book:
-                member, day_shift = _locate_sheet(book, sheet, path)
-                rows = _sheet_rows(book, member)
-                if (header := next(filter(None, rows), None)) is None:
-                    continue
-                letters = {_plain(title): letter for letter, title in header.items()}
-                if absent := [name for name in names if _plain(name) not in letters]:
-                    raise ValueError(f"Sheet {sheet} of {path} lacks the columns {absent}")
-                wanted = [letters[_plain(name)] for name in names]
-                for chunk in batched(rows, _BATCH_ROWS):
-                    cells = [pa.array([row.get(at) for row in chunk], pa.string()) for at in wanted]
-                    shifts = pa.array([day_shift] * len(chunk), pa.int32())
-                    yield pa.record_batch([*cells, shifts], [*names, "_day_shift"])
+            yield from _sheet_cells(io.BytesIO(content.as_py()), path.as_py(), sheet, names)
+
+
+def _sheet_cells(
+    source: BinaryIO, path: str, sheet: str, names: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
+    with zipfile.ZipFile(source) as book:
+        member, day_shift = _locate_sheet(book, sheet, path)
+        rows = _sheet_rows(book, member)
+        if (header := next(filter(None, rows), None)) is None:
+            return
+        letters = {_plain(title): letter for letter, title in header.items()}
+        if absent := [name for name in names if _plain(name) not in letters]:
+            raise ValueError(f"Sheet {sheet} of {path} lacks the columns {absent}")
+        wanted = [letters[_plain(name)] for name in names]
+        for chunk in batched(rows, _BATCH_ROWS):
+            cells = [pa.array([row.get(at) for row in chunk], pa.string()) for at in wanted]
+            shifts = pa.array([day_shift] * len(chunk), pa.int32())
+            yield pa.record_batch([*cells, shifts], [*names, "_day_shift"])
 
 
 def _plain(title: str) -> str:
     return re.sub(r"[\W_]+", "", title).lower()
 
 
-def _locate_sheet(book: zipfile.ZipFile, sheet: str, path: pa.Scalar) -> tuple[str, int]:
+def _locate_sheet(book: zipfile.ZipFile, sheet: str, path: str) -> tuple[str, int]:
     """The archive member that holds the sheet, and the offset of the workbook's date system."""
     index = ElementTree.fromstring(book.read("xl/workbook.xml"))
     entry = next((e for e in index.iterfind("{*}sheets/{*}sheet") if e.get("name") == sheet), None)

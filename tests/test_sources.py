@@ -8,6 +8,7 @@ from pyspark.errors import AnalysisException, PythonException
 
 from assayer.jobs.campaign.preparation import read_campaign_files
 from assayer.jobs.passengers.files import stack_passenger_files
+from assayer.sources import workbooks
 from assayer.sources.databases import CatalogDatabase, ColumnSpec, JdbcDatabase
 from assayer.sources.delimited import read_csv, read_headerless
 from assayer.sources.literals import from_mapping
@@ -132,6 +133,18 @@ def test_workbooks_of_different_make_give_one_table(spark, tmp_path):
         read_workbooks(spark, str(tmp_path), "Orders", "sales DOUBLE").collect()
 
 
+def test_a_streamed_sheet_has_the_rows_of_a_fetched_one(spark, tmp_path, monkeypatch, capsys):
+    assert read_workbooks(spark, str(tmp_path), "Orders", "n INT").collect() == []
+    rows = [inline("N"), *(f"<c><v>{n}</v></c>" for n in range(12_000))]
+    write_workbook(tmp_path / "50% of it + more.xlsx", rows)
+    streamed = read_workbooks(spark, str(tmp_path), "Orders", "n INT")
+    streamed.explain()
+    assert "content" not in capsys.readouterr().out
+    monkeypatch.setattr(workbooks, "_SCHEMES", {})
+    fetched = read_workbooks(spark, str(tmp_path), "Orders", "n INT")
+    assert rows_of(streamed) == rows_of(fetched) == [(n,) for n in range(12_000)]
+
+
 def test_tables_are_kept_replaced_or_extended_as_asked(database, table):
     row = (1, " é ", date(2020, 2, 29), 0.1)
     rows = table("id BIGINT, text STRING, day DATE, x DOUBLE", [row, row, (9, None, None, None)])
