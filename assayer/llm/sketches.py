@@ -6,7 +6,8 @@ merge by union, and the share of a short text that a very long one contains is e
 that of an equally long one. Only sketches with the same parameters can be compared.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,28 +16,36 @@ from pyspark.sql import functions as F
 
 from assayer.functions.sql import ColumnOrName, as_column, quoted
 from assayer.llm.frames import attach_salted, with_fields, written
-from assayer.llm.texts import as_bytes, batch_function, shingle_hashes, utf8
+from assayer.llm.texts import as_bytes, batch_function, utf8
+
+_MIX = np.uint64(0x9E3779B97F4A7C15)
+_SHINGLES_AT_ONCE = 1 << 16
 
 
 def with_sketches(
-    docs: DataFrame, texts: Mapping[str, str] | None = None, scale: int = 4, shingle_words: int = 5
+    docs: DataFrame,
+    texts: Mapping[str, str] | None = None,
+    scale: int = 16,
+    shingle_bytes: int = 24,
 ) -> DataFrame:
     """Add the sketches of whole texts, as arrays of non-negative longs, in one pass.
 
     ``texts`` maps each new column to the text column behind it (default: ``sketch`` of ``text``).
-    Input columns with the new names are replaced. With the default parameters, a shared passage of
-    50 words goes unseen twice in a million times.
+    Input columns with the new names are replaced. A shingle is so many UTF-8 bytes of the text,
+    single-spaced and with A to Z in lower case, so scripts without spaces need no special care. By
+    default, a shared passage of 300 bytes goes unseen twice in a hundred million times.
 
-    Equal texts, and so repeated rows, have equal sketches. A text with fewer words than a shingle
-    is one shingle. A null or wordless text has the empty sketch, and a very short one may.
+    Equal texts, and so repeated rows, have equal sketches. Texts of any length are read whole, and
+    one shorter than a shingle is one shingle. A null or wordless text has the empty sketch, and a
+    very short one may.
     """
-    if scale < 2 or shingle_words < 1:
-        raise ValueError("The scale must be at least 2, and a shingle at least one word")
+    if scale < 2 or shingle_bytes < 8 or shingle_bytes % 8:
+        raise ValueError("The scale must be at least 2, and a shingle a multiple of eight bytes")
     texts = dict(texts or {"sketch": "text"})
 
     def sketch(text: bytes) -> np.ndarray:
-        hashes = shingle_hashes(text, shingle_words)
-        return np.unique(hashes[hashes < 2**64 // scale]).astype(np.int64)
+        kept = [hashes[hashes < 2**64 // scale] for hashes in _shingle_hashes(text, shingle_bytes)]
+        return np.unique(np.concatenate(kept or [[]])).astype(np.int64)
 
     def sketch_rows(rows: pa.ListArray) -> pa.Array:
         cells = rows.flatten().dictionary_encode()
@@ -87,13 +96,44 @@ def containment_in_merged(
 
 
 def resemblance(a: ColumnOrName, b: ColumnOrName) -> Column:
-    """The estimated Jaccard similarity of the shingle sets; 1 for two empty sketches."""
+    """The estimated Jaccard similarity of the shingle sets; two empty sketches give null."""
     a, b = as_column(a), as_column(b)
-    shared, sizes = F.size(F.array_intersect(a, b)), F.size(a) + F.size(b)
-    return F.when(sizes == 0, 1.0).otherwise(shared / (sizes - shared))
+    shared = F.size(F.array_intersect(a, b))
+    return F.try_divide(shared, F.size(a) + F.size(b) - shared)
 
 
 def sketch_text(hashes: ColumnOrName) -> Column:
     """A sketch as one string: 16 lower-case hex digits per hash."""
     digits = F.transform(as_column(hashes), lambda value: F.lpad(F.hex(value), 16, "0"))
     return F.lower(F.array_join(digits, ""))
+
+
+class Fingerprint(NamedTuple):
+    """A sketch, and a 64-bit hash of its text that stands in for it when it is empty."""
+
+    sketch: Column
+    digest: Column
+
+    def likeness(self, other: "Fingerprint") -> Column:
+        """The :func:`resemblance`; two texts without a sketch are alike only if they are equal."""
+        is_equal = (self.digest == other.digest).cast("double")
+        return F.coalesce(resemblance(self.sketch, other.sketch), is_equal)
+
+    def text(self) -> Column:
+        """The :func:`sketch_text`, or else an equals sign and the digest."""
+        stand_in = F.concat(F.lit("="), sketch_text(F.array(self.digest)))
+        return F.when(F.size(self.sketch) > 0, sketch_text(self.sketch)).otherwise(stand_in)
+
+
+def _shingle_hashes(text: bytes, width: int) -> Iterator[np.ndarray]:
+    """A shingle's hash mixes in its bytes eight at a time, which is done for many side by side."""
+    line = b" ".join(text.lower().split())
+    padded = line.ljust(width)
+    eights = np.ndarray(len(padded) - 7, "<u8", padded, strides=1)
+    count = len(padded) - width + 1 if line else 0
+    for first in range(0, count, _SHINGLES_AT_ONCE):
+        hashes = np.full(min(_SHINGLES_AT_ONCE, count - first), _MIX)
+        for start in range(first, first + width, 8):
+            hashes = (hashes ^ eights[start : start + len(hashes)]) * _MIX
+            hashes ^= hashes >> 32
+        yield hashes * _MIX

@@ -1,16 +1,26 @@
+import struct
+
 import pytest
-import xxhash
+from pyspark.sql import functions as F
 
 from assayer.llm import sketches
+from assayer.llm.texts import utf8
 from tests.llm.corpus import ODD_ROWS, lower_words, prose
 from tests.support import assert_same_rows, rows_of
 
 
+def brute_hash(shingle, mix=0x9E3779B97F4A7C15):
+    value = mix
+    for eight in struct.unpack("<3Q", shingle):
+        value = (value ^ eight) * mix % 2**64
+        value ^= value >> 32
+    return value * mix % 2**64
+
+
 def brute_sketch(text):
-    words = lower_words(text)
-    shingles = {" ".join(words[i : i + 5]) for i in range(max(len(words) - 4, 1)) if words}
-    hashes = (xxhash.xxh64_intdigest(shingle.encode(), 42) for shingle in shingles)
-    return sorted(value for value in hashes if value < 2**62)
+    line = " ".join(lower_words(text)).encode()
+    shingles = {line[i : i + 24].ljust(24) for i in range(max(len(line) - 23, 1)) if line}
+    return sorted(value for value in map(brute_hash, shingles) if value < 2**60)
 
 
 def test_sketches_match_brute_force_on_odd_rows(odd_documents, documents):
@@ -27,7 +37,19 @@ def test_containment_between_very_unequal_texts(table):
     found = rows_of(pairs, "id", sketches.containment("a", "b"), sketches.resemblance("a", "b"))
     assert [row[1] for row in found[:3]] == pytest.approx([1, 0.5, 0], abs=0.08)
     assert found[0][2] == pytest.approx(0.01, abs=0.003)
-    assert found[3] == (3, None, 1.0)
+    assert found[3] == (3, None, None)
+
+
+def test_short_and_unspaced_texts_are_alike_only_as_far_as_they_agree(table):
+    first, second = (prose(seed, 600).replace(" ", "").replace("\n", "") for seed in (1, 2))
+    pairs = [("hi", "hi"), (None, ""), (first, first), (first, first + second), (first, second)]
+    pairs += [(f"word{i}", f"other{i}") for i in range(100)]
+    texts = table("id INT, a STRING, b STRING", [(i, *pair) for i, pair in enumerate(pairs)])
+    a, b = (sketches.Fingerprint(F.col(f"of_{x}"), F.xxhash64(utf8(x))) for x in "ab")
+    sketched = sketches.with_sketches(texts, {"of_a": "a", "of_b": "b"})
+    found = rows_of(sketched, "id", a.likeness(b), a.text() == b.text())
+    assert [row[1] for row in found] == pytest.approx([1, 1, 1, 0.5] + [0] * 101, abs=0.08)
+    assert [row[2] for row in found] == [True] * 3 + [False] * 102
 
 
 def test_sketches_merge_by_union(documents, table):
