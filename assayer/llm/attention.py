@@ -5,7 +5,7 @@ of its words' hashed features. Gated attention weighs a document's passages, and
 scores their weighted sum.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -164,13 +164,12 @@ class AttentionNetwork:
 def train_network(
     documents: Sequence[Bags], labels: np.ndarray, width: int, steps: int, seed: int
 ) -> AttentionNetwork:
-    """Minimise the log loss by Adagrad on small random batches of documents."""
+    """Minimise the log loss by Adagrad, in whole epochs of together at least ``steps`` batches."""
     random = np.random.default_rng(seed)
     network = AttentionNetwork.untrained(width, random)
     # Starting above 0 damps the first steps of rare words, which would otherwise memorise labels.
     squares = {name: np.full_like(weights, _DAMPING) for name, weights in vars(network).items()}
-    for _ in range(steps if len(documents) else 0):
-        chosen = random.integers(len(documents), size=_BATCH_DOCUMENTS)
+    for chosen in shuffled_epochs(len(documents), steps, random):
         batch = Bags(*map(np.hstack, zip(*(documents[i] for i in chosen), strict=True)))
         for name, (rows, gradient) in network.gradients(batch, labels[chosen]).items():
             squares[name][rows] += gradient**2
@@ -178,5 +177,12 @@ def train_network(
     return network
 
 
+def shuffled_epochs(count: int, steps: int, random: np.random.Generator) -> Iterator[np.ndarray]:
+    """Batches of the numbers below ``count``, in which each one comes equally often."""
+    batches = -(-count // _BATCH_DOCUMENTS)
+    for _ in range(0, steps, batches) if count else ():
+        yield from np.array_split(random.permutation(count), batches)
+
+
 def _logistic(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * values)

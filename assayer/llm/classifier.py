@@ -79,6 +79,8 @@ def fit_quality_classifier(
     on row order. Labels other than 0 and 1, and null keys, are ignored. A key with several labels
     gets their mean, and one with several texts the least. Without any labelled document, the model
     scores everything 0.5.
+
+    Training goes through the whole sample again and again, until it has made at least ``steps``.
     """
     keyed = docs.select(as_column(key).alias("key"), utf8(text).alias("text"))
     known = labels.select(as_column(key).alias("key"), as_column(label).cast("double").alias("y"))

@@ -2,7 +2,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from assayer.llm.attention import AttentionNetwork, bags_of
+from assayer.llm.attention import AttentionNetwork, bags_of, shuffled_epochs
 from assayer.llm.classifier import fit_quality_classifier
 from assayer.llm.jobs import is_held_out, quality_scores, read_corpus_table
 from tests.llm.corpus import ODD_ROWS, prose
@@ -36,6 +36,26 @@ def test_gradients_match_finite_differences():
         assert loss() - before == pytest.approx((gradient * step).sum(), rel=1e-2), name
 
 
+def test_scores_match_a_plain_forward_pass():
+    random = np.random.default_rng(0)
+    network = AttentionNetwork.untrained(4, random)
+    network.embeddings = random.normal(size=network.embeddings.shape)
+    bags = bags_of(pa.array([prose(1, 30).encode(), b"", JUNK.encode()]), passage_words=8)
+    for bag, score in zip(bags.documents(), network.forward(bags).scores, strict=True):
+        words = network.embeddings[bag.features].sum(axis=0)
+        stretches = np.split(words, bag.passage_words.cumsum()[:-1])
+        passages = [np.tanh(stretch.mean(axis=0)) for stretch in stretches]
+        gated = [np.tanh(h @ network.content) / (1 + np.exp(-h @ network.gate)) for h in passages]
+        pooled = np.average(passages, axis=0, weights=np.exp(gated @ network.focus))
+        assert score == pytest.approx(1 / (1 + np.exp(-pooled @ network.output)))
+
+
+@pytest.mark.parametrize(("count", "epochs"), [(5, 300), (5000, 2), (20_000, 1)])
+def test_training_sees_every_sampled_document_equally_often(count, epochs):
+    seen = np.concatenate(list(shuffled_epochs(count, 300, np.random.default_rng(0))))
+    assert np.bincount(seen).tolist() == [epochs] * count
+
+
 def test_attention_finds_one_bad_passage_at_the_end_of_a_long_text(documents, table):
     labels = table(LABELS, [(key, key % 2) for key, _ in TRAINING])
     model = fit_quality_classifier(documents(TRAINING), labels)
