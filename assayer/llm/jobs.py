@@ -13,7 +13,7 @@ from assayer.llm.line_rules import apply_quality_rules
 from assayer.llm.packing import PLACEMENT, cut_pieces, pack_pieces
 from assayer.llm.periodic_runs import find_periodic_runs
 from assayer.llm.pii import BASE_KINDS, find_personal_data
-from assayer.llm.sharding import assign_shards, regular_layout, shard_of
+from assayer.llm.sharding import assign_shards, grown_layout, regular_layout, shard_of
 from assayer.llm.simhash import near_duplicate_groups
 from assayer.llm.substrings import remove_repeats
 from assayer.llm.texts import single_spaced, utf8
@@ -102,12 +102,13 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.octet_length(utf8("text")).cast("long") + 1).alias("size"),
         F.crc32(utf8("text")).alias("text_crc32"),
     )
-    return assign_shards(docs, regular_layout(SHARDS)).select(
+    layout = regular_layout(SHARDS)
+    return assign_shards(docs, layout).select(
         *docs.columns,
         F.lit("key").alias("law"),
         "shard",
         "slot",
-        shard_of("doc_id", regular_layout(SHARDS + 1)).alias("grown_shard"),
+        shard_of("doc_id", grown_layout(layout)).alias("grown_shard"),
         "region",
         "rack",
     )

@@ -10,6 +10,7 @@ import json
 import math
 from collections import Counter
 from collections.abc import Sequence
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -37,6 +38,18 @@ def regular_layout(shards: int, per_rack: int = 2, racks_per_region: int = 2) ->
     ]
 
 
+def grown_layout(layout: Sequence[Shard], weight: float = 1.0) -> list[Shard]:
+    """The layout with one more shard, which takes rows only into itself.
+
+    It opens a region of its own: added to an old one, it would draw rows to its neighbours too.
+    """
+    regions, racks = {shard.region for shard in layout}, {shard[:2] for shard in layout}
+    names = (f"region-{number}" for number in count(len(regions)))
+    region = next(name for name in names if name not in regions)
+    number = 1 + max((shard.number for shard in layout), default=-1)
+    return [*layout, Shard(region, f"rack-{len(racks)}", number, weight)]
+
+
 def shard_of(key: ColumnOrName, layout: Sequence[Shard]) -> Column:
     """The number of the shard that a key belongs to. A shard of weight 0 gets no rows."""
     if len({shard.number for shard in layout}) < len(layout):

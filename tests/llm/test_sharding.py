@@ -1,8 +1,13 @@
+import json
+import math
+import struct
 from collections import Counter
+from functools import partial
 
 import pytest
+import xxhash
 
-from assayer.llm.sharding import Shard, assign_shards, regular_layout, shard_of
+from assayer.llm.sharding import Shard, assign_shards, grown_layout, regular_layout, shard_of
 from tests.support import rows_of
 
 KEYS = 40_000
@@ -33,6 +38,30 @@ def test_a_shard_in_a_new_region_takes_rows_only_into_itself(spark):
     assert sum(moved.values()) == pytest.approx(KEYS / 9, rel=0.07)
 
 
+@pytest.mark.parametrize("shards", range(1, 17))
+def test_any_layout_grows_without_moving_rows_between_old_shards(spark, shards):
+    layout = regular_layout(shards)
+    moved = moves(spark, layout, grown_layout(layout))
+    assert {new for _, new in moved} == {shards}
+    assert sum(moved.values()) == pytest.approx(KEYS / (shards + 1), rel=0.07)
+
+
+def test_placement_matches_a_plain_descent(spark):
+    layout = [shard._replace(weight=1 + shard.number % 3) for shard in regular_layout(11)]
+
+    def wait(key, path):
+        seed = xxhash.xxh64_intdigest(struct.pack("<q", key), 42)
+        draw = ((xxhash.xxh64_intdigest(json.dumps(path).encode(), seed) >> 12) + 0.5) / 2**52
+        return -math.log(draw) / sum(x.weight for x in layout if x[: len(path)] == path)
+
+    def descend(key, path=()):
+        children = {shard[: len(path) + 1] for shard in layout if shard[: len(path)] == path}
+        return path[2] if len(path) == 3 else descend(key, min(children, key=partial(wait, key)))
+
+    found = rows_of(spark.range(-200, 200), "id", shard_of("id", layout))
+    assert found == [(key, descend(key)) for key in range(-200, 200)]
+
+
 def test_movement_stays_in_the_subtrees_whose_weights_change(spark):
     layout = regular_layout(12)
     shifted = [layout[0]._replace(weight=1.5), layout[1]._replace(weight=0.5), *layout[2:]]
