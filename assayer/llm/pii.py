@@ -196,7 +196,9 @@ class Scanner:
         return sorted(found, key=lambda span: span.start)
 
     def _context(self, text: str, start: int, end: int, supports: Callable) -> float:
-        near = f"{text[max(0, start - CONTEXT_CHARS) : start]} {text[end : end + CONTEXT_CHARS]}"
+        # One more character on each side shows whether the outermost words are cut short.
+        before = text[max(0, start - CONTEXT_CHARS - 1) : start].rjust(CONTEXT_CHARS + 1)
+        near = f"{before} {text[end : end + CONTEXT_CHARS + 1].ljust(CONTEXT_CHARS + 1)}"
         return SUPPORT * bool(supports(near)) - DOUBT * bool(self._doubts(near))
 
 
@@ -252,4 +254,4 @@ def _redacted(data: bytes, spans: list[Span]) -> str:
 
 
 def _any_word(words: str) -> Callable:
-    return regex.compile(rf"(?i)(?<!\p{{L}})(?:{words})(?!\p{{L}})").search
+    return regex.compile(rf"(?i)(?<=\P{{L}})(?:{words})(?=\P{{L}})").search

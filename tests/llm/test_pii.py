@@ -68,6 +68,9 @@ def test_base_spans_are_those_of_the_plain_patterns(text):
         ("Call (202) 555-0143", [("tel", "(202) 555-0143")]),
         ("There were 2025550143 grains", []),
         ("Call about order 2025550143", []),
+        (f"tel{' ' * 29}2025550143", [("tel", "2025550143")]),
+        (f"hotel{' ' * 29}2025550143", []),
+        (f"2025550143{' ' * 29}telescopes", []),
         ("SSN: 078-05-1120, not 666-05-1120", [("ssn", "078-05-1120")]),
         ("part 078-05-1120", []),
         ("from 2001:db8::ff00:42 at 12:30:45", [("ipv6", "2001:db8::ff00:42")]),
