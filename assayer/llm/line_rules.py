@@ -6,6 +6,8 @@ All of it is one projection of built-in functions: no shuffle, and no Python on
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,16 +24,23 @@ NAVIGATION_LABELS = (
     "about us", "back to top", "contact us", "home", "log in", "menu", "next page", "previous page",
     "read more", "share this", "sign in", "sign up", "skip to content", "skip to main content",
 )
-# Phrases of legal notices, consent banners and placeholders.
+# Phrases of legal notices, consent banners and placeholders: English, French, German and Spanish.
 BOILERPLATE_PHRASES = (
     "all rights reserved", "cookie policy", "enable javascript", "licensed under", "lorem ipsum",
     "privacy policy", "subscribe to our newsletter", "terms of service", "terms of use",
     "use cookies", "uses cookies",
+    "mentions légales", "politique de confidentialité", "tous droits réservés",
+    "alle rechte vorbehalten", "datenschutzerklärung", "nutzungsbedingungen",
+    "aviso legal", "política de privacidad", "todos los derechos reservados",
 )
 
 _SPACE = r"\x20\x09-\x0D"
 _SYMBOLS = r"#*$%&|<>"
-_SENTENCE_END = r"""[.!?…؟۔।]["'”’»)\]]*+(?:\s|\z)|[。！？]"""
+# Stops that white space follows, after any closing quotes and brackets, and those that need none.
+_SENTENCE_END = r"""[.!?…؟۔։][\p{Pe}\p{Pf}\p{Pi}"']*+(?:\s|\z)|[।॥།။።፧។。！？｡]"""
+# Thai and Lao end their sentences by a space alone, so a long unbroken stretch is one.
+_STOPLESS_SENTENCE = r"[\u0E00-\u0EFF]{20}"
+_COPYRIGHT = r"(?i)\A\s*+(?:(?:©|\(c\)|copyright)\s*+){1,3}(?:19|20)[0-9]{2}\b"
 _MENU_SEPARATOR = r" [|>»›•·] "
 _WINDOW_WORDS = 3
 
@@ -44,10 +53,11 @@ class QualityRules:
 
     - ``navigation``: it is one of ``navigation_labels``, or a menu of three or more entries that
       are on average shorter than ``menu_entry_chars``.
-    - ``boilerplate``: it has at most ``notice_chars`` characters and one of
-      ``boilerplate_phrases``. A paragraph that merely mentions a phrase stays.
-    - ``punctuation``: no sentence ends in it, or it has more than three symbols, exclamation and
-      question marks that make up over ``max_mark_share`` of it.
+    - ``boilerplate``: notices make up over ``max_notice_share`` of it. A notice is a sentence that
+      has one of ``boilerplate_phrases``, or opens with a copyright mark and a year. So a banner of
+      any length goes, and a paragraph that merely mentions a phrase stays.
+    - ``punctuation``: no sentence ends in it, unless its script has no stops, or it has more than
+      three symbols, exclamation and question marks that make up over ``max_mark_share`` of it.
 
     A document fails the base rules with fewer than ``min_words`` words, or with more than
     ``max_repeat_percent`` of them in repeated three-word windows. It is also rejected when failed
@@ -59,7 +69,7 @@ class QualityRules:
     max_lost_share: float = 0.3
     max_mark_share: float = 0.15
     menu_entry_chars: int = 30
-    notice_chars: int = 200
+    max_notice_share: float = 0.25
     navigation_labels: tuple[str, ...] = NAVIGATION_LABELS
     boilerplate_phrases: tuple[str, ...] = BOILERPLATE_PHRASES
 
@@ -108,19 +118,19 @@ def apply_quality_rules(
 def line_fault(line: Column, rules: QualityRules = QualityRules()) -> Column:
     """The rule that a line breaks, or null."""
     label = rf"(?iU)\A\W*+(?:{_any_of(rules.navigation_labels)})\W*\z"
-    notice = rf"(?iU)\b(?:{_any_of(rules.boilerplate_phrases)})\b"
+    has_sentence = line.rlike(_SENTENCE_END) | line.rlike(_STOPLESS_SENTENCE)
 
     def first_fault(length: Column) -> Column:
-        is_short = length <= rules.notice_chars
+        notices = _notice_chars(line, rules.boilerplate_phrases)
         entries = F.regexp_count(line, F.lit(_MENU_SEPARATOR)) + 1
         is_menu = entries > F.greatest(F.lit(2), length / rules.menu_entry_chars)
         marks = _count_chars(line, f"{_SYMBOLS}!?")
         is_noisy = marks > F.greatest(F.lit(3), length * rules.max_mark_share)
         return (
             F.when(~line.rlike(f"[^{_SPACE}]"), None)
-            .when((is_short & line.rlike(label)) | is_menu, "navigation")
-            .when(is_short & line.rlike(notice), "boilerplate")
-            .when(~line.rlike(_SENTENCE_END) | is_noisy, "punctuation")
+            .when(line.rlike(label) | is_menu, "navigation")
+            .when(notices > length * rules.max_notice_share, "boilerplate")
+            .when(~has_sentence | is_noisy, "punctuation")
         )
 
     return _let(F.length(line), first_fault)
@@ -150,6 +160,19 @@ def text_measures(text: ColumnOrName) -> Column:
     return _let(F.array_remove(F.split(text, f"[{_SPACE}]"), ""), measure)
 
 
+def _notice_chars(line: Column, phrases: tuple[str, ...]) -> Column:
+    """Few lines have any phrase, and a plain search for them is far cheaper than the pattern."""
+    notice = rf"{_COPYRIGHT}|(?U)\b(?:{_any_of(phrases)})\b"
+    sentences = F.split(line, r"(?<=[.!?]\s)")
+    noticed = F.array_join(F.filter(sentences, lambda sentence: sentence.rlike(notice)), "")
+
+    def has_phrase(lowered: Column) -> Column:
+        return reduce(or_, (lowered.contains(x.lower()) for x in phrases), F.lit(False))
+
+    is_suspect = _let(F.lower(line), has_phrase) | line.rlike(_COPYRIGHT)
+    return F.when(is_suspect, F.length(noticed)).otherwise(0)
+
+
 def _repeat_words(words: Column) -> Column:
     """Sorting brings equal windows together: cheaply by hash first, then exactly by their text."""
 

@@ -1,8 +1,9 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from assayer.llm.line_rules import MEASURES, QualityRules, apply_quality_rules
+from assayer.llm.line_rules import MEASURES, QualityRules, apply_quality_rules, line_fault
 from tests.llm.corpus import ODD_ROWS, WORD, prose
 from tests.support import assert_same_rows, rows_of
 
@@ -47,6 +48,28 @@ def test_each_rule_removes_its_lines_and_nothing_else(documents):
     assert row.kept
 
 
+def test_lines_of_other_scripts_and_notices_of_any_length(documents):
+    banner = (
+        "This site uses cookies to make your visit better and to measure its audience. By going on "
+        "you agree to that, as set out in our cookie policy. You can change your mind at any time "
+        "in the settings, where all of our partners are listed."
+    )
+    faults = {
+        "Sie sagte: „Das ist gut.“": None,
+        "ሰላም ለዓለም ይሁን።": None,
+        "วันนี้อากาศดีมากเราจึงออกไปเดินเล่นที่สวน": None,
+        "หน้าแรก": "punctuation",
+        "Copyright law changed in 1976.": None,
+        "Alle Rechte vorbehalten.": "boilerplate",
+        "TOUS DROITS RÉSERVÉS.": "boilerplate",
+        "Copyright (c) 2020 Example Ltd.": "boilerplate",
+        banner: "boilerplate",
+        f"{'>' * 300} Home": "navigation",
+    }
+    found = rows_of(documents(enumerate(faults)), "text", line_fault(F.col("text")))
+    assert dict(found) == faults
+
+
 def test_verdicts_at_their_limits(documents):
     def sentence(words):
         return " ".join(f"w{i}" for i in range(words)) + "."
