@@ -37,8 +37,8 @@ def find_periodic_runs(
 
     A run is a stretch of words that repeats with a smallest ``period`` and that no neighbouring
     word extends. It is listed, by ``start`` from 0 and then by period, if its ``length`` is at
-    least ``min_length`` words and ``min_exponent`` periods. Runs may overlap and nest. Words compare
-    exactly, and those that stay keep their spacing.
+    least ``min_length`` words and ``min_exponent`` periods. Runs may overlap and nest. Words
+    compare exactly, and those that stay keep their spacing.
 
     Every row is judged alone, so ids, ties and repeated rows play no part. A null text counts as
     empty and has no runs. Texts of any length are read whole, and no period is too long.

@@ -3,7 +3,9 @@
 import zlib
 from collections import Counter
 from hashlib import sha256
+from pathlib import Path
 
+import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -19,7 +21,7 @@ from tests.llm.test_packing import checked_sequences
 from tests.llm.test_pii import plain_spans
 from tests.llm.test_simhash import expected_rows
 from tests.llm.test_substrings import plain_removal
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, assert_same_table, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -125,6 +127,15 @@ def test_benchmark_matches(spark, corpus):
     assert_same_rows(rows_of(jobs.benchmark_matches(spark, folder)), expected)
 
 
+@pytest.mark.parametrize("job", [jobs.repeated_passages, jobs.benchmark_matches])
+def test_a_job_matches_its_statement_on_more_documents(spark, medium_tables, job):
+    views = duckdb.connect()
+    for name in ("documents", "benchmark"):
+        views.read_parquet(f"{medium_tables}/{name}.parquet").to_view(name)
+    statement = Path(jobs.__file__).with_name(f"{job.__name__}.sql").read_text("utf-8")
+    assert_same_table(job(spark, medium_tables).toArrow(), views.sql(statement).to_arrow_table())
+
+
 def test_the_run_report_names_the_first_of_the_strongest_runs(documents):
     docs = documents([(1, "x " + "a b " * 6 + "c " * 6 + "d e f " * 4), (2, "a b"), (3, None)])
     assert rows_of(jobs.periodic_run_report(docs)) == [
