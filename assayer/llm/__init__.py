@@ -3,6 +3,7 @@
 These rules hold for every operator of this package:
 
 - A null text counts as empty. A word is a run of characters other than ASCII white space.
+- Texts are read whole, however long. A task holds a few megabytes of them, or one that is longer.
 - A null or repeated id is carried like any other, so every input row gets its own result.
 - An empty table gives an empty result with the usual columns.
 - An operator that adds columns replaces input columns of the same names and keeps all others. One

@@ -42,6 +42,13 @@ def written(df: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def on_all_cores(df: DataFrame) -> DataFrame:
+    """Deal a scan out to all cores if its rows lie in fewer partitions, by built-in steps alone."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    filled = df.select(F.spark_partition_id()).distinct().count()
+    return df.repartition(cores) if filled < cores else df
+
+
 def attach_salted(rows: DataFrame, summary: DataFrame, key: str, salt_by: str) -> DataFrame:
     """Join rows to the one summary row of their key, dealing each key's rows over all tasks.
 

@@ -7,6 +7,7 @@ from assayer.execution import fresh_folder, spread
 from assayer.llm.bpe import decode_ids, encode_texts
 from assayer.llm.chunks import tokenizer_file
 from assayer.llm.classifier import QualityClassifier, fit_quality_classifier
+from assayer.llm.frames import on_all_cores
 from assayer.llm.katz import fit_katz
 from assayer.llm.lexical_search import search_documents
 from assayer.llm.line_rules import apply_quality_rules
@@ -164,7 +165,7 @@ def personal_data_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quality_rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Say for every document what line-first cleaning removes, and whether the rest is kept."""
     docs = read_corpus_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return apply_quality_rules(docs).drop("text", "clean_text")
+    return apply_quality_rules(on_all_cores(docs)).drop("text", "clean_text")
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
