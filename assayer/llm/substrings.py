@@ -46,6 +46,8 @@ from assayer.operators.joins import sized_join
 # A part of the index receives the keys of about this much text.
 PART_BYTES = 16 << 20
 
+# Beyond so many times the session's shuffle partitions, a task takes several parts in turn.
+_TASK_WAVES = 4
 _OWNER = ["high", "low"]
 _MESSAGES = "part INT, entries BINARY, probes BINARY"
 _PLACES = "high BIGINT, low BIGINT, places ARRAY<INT>"
@@ -116,7 +118,8 @@ def _exchange(texts: DataFrame, send: Callable, match: Callable, parts: int) ->
         return pa.table(_messages(matches, matches["high"].astype(np.uint64), _NO_PROBES, parts))
 
     def by_part(messages: DataFrame) -> GroupedData:
-        return messages.repartitionById(parts, "part").groupBy("part")
+        tasks = min(parts, _TASK_WAVES * task_count(texts.sparkSession))
+        return messages.repartitionById(tasks, "part").groupBy("part")
 
     # In this order copies are neighbours, and a task that is run again makes the same slices.
     messages = texts.drop("id").sortWithinPartitions(*_OWNER).mapInArrow(sent, _MESSAGES)

@@ -6,6 +6,7 @@ from itertools import groupby
 
 import pytest
 
+from assayer.llm import substrings
 from assayer.llm.substrings import remove_repeats
 from tests.llm.corpus import ODD_ROWS, WORD, prose
 from tests.support import assert_same_rows, rows_of
@@ -67,6 +68,12 @@ def test_a_common_line_does_not_hide_what_only_two_texts_share(documents):
     assert_matches_plain_removal(documents(rows), rows, 35)
 
 
+def test_more_parts_than_tasks(documents, monkeypatch):
+    monkeypatch.setattr(substrings, "PART_BYTES", 500)
+    rows = [(i, f"{prose(i, 30)} {prose(1000 + i % 40, 50)} {prose(-i, 9)}") for i in range(70)]
+    assert_matches_plain_removal(documents(rows), rows, 35)
+
+
 def test_what_stays_keeps_its_spacing_and_other_columns_stay(documents):
     docs = documents([(1, " a\tb  x y\nz c\n"), (2, "x  y z"), (3, None)])
     result = remove_repeats(docs, 3)
