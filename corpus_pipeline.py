@@ -2,7 +2,8 @@
 
 Each stage takes a session, the documents that its predecessor kept, and the folder of input
 tables. All but the last return the columns that they were given, whatever their names. A null text
-counts as empty, null and repeated ids are carried along, and an empty table passes through.
+counts as empty, null and repeated ids are carried along, and an empty table passes through. Texts of
+any length are read whole.
 """
 
 import argparse
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from assayer.execution import fresh_folder, spread
 from assayer.llm import jobs
-from assayer.llm.frames import written
+from assayer.llm.frames import on_all_cores, written
 from assayer.llm.line_rules import apply_quality_rules
 from assayer.llm.packing import pack_pieces
 from assayer.llm.pii import redact_personal_data
@@ -34,7 +35,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def clean_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject, and the failed lines of the others."""
-    return _with_text(apply_quality_rules(_boxed(docs)).where("kept"), F.col("clean_text"))
+    judged = apply_quality_rules(_boxed(on_all_cores(docs)))
+    return _with_text(judged.where("kept"), F.col("clean_text"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
