@@ -2,8 +2,8 @@
 
 Each stage takes a session, the documents that its predecessor kept, and the folder of input
 tables. All but the last return the columns that they were given, whatever their names. A null text
-counts as empty, null and repeated ids are carried along, and an empty table passes through. Texts of
-any length are read whole.
+counts as empty, null and repeated ids are carried along, and an empty table passes through. Texts
+of any length are read whole.
 """
 
 import argparse
