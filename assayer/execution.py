@@ -3,7 +3,7 @@
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
@@ -168,6 +168,11 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions concurrently and return their results in order."""
     if len(steps) < 2:
         return [step() for step in steps]
+    return list(results_in_turn(spark, *steps))
+
+
+def results_in_turn(spark: SparkSession, *steps: Callable[[], Any]) -> Iterator[Any]:
+    """Like :func:`side_by_side`, but each result can be used while the later steps still run."""
     with ThreadPoolExecutor(len(steps)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-        return [future.result() for future in futures]
+        for future in [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]:
+            yield future.result()

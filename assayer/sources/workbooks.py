@@ -6,7 +6,6 @@ sheet to about a million rows, so a large table is always many files.
 """
 
 import io
-import json
 import posixpath
 import re
 import zipfile
@@ -14,13 +13,13 @@ from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import batched
 from typing import BinaryIO
+from urllib.parse import quote
 from xml.etree import ElementTree
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from assayer.functions.sql import quoted, quoted_all
 
@@ -32,31 +31,6 @@ _DAYS_TO_1904 = 1462
 _SCHEMES = {"file": "file", "hdfs": "hdfs", "gs": "gs", "s3": "s3", "s3a": "s3"}
 
 
-class WorkbookSource(DataSource):
-    """The cells of one ``sheet`` as text, with a task for each of the ``files``, a JSON list."""
-
-    @classmethod
-    def name(cls) -> str:
-        return "workbook_cells"
-
-    def reader(self, schema: T.StructType) -> DataSourceReader:
-        return _SheetReader(json.loads(self.options["files"]), self.options["sheet"], schema.names)
-
-
-class _SheetReader(DataSourceReader):
-    def __init__(self, files: Sequence[str], sheet: str, columns: Sequence[str]):
-        self._files, self._sheet, self._names = files, sheet, columns[:-1]
-
-    def partitions(self) -> list[InputPartition]:
-        return [InputPartition(file) for file in self._files]
-
-    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-        scheme, place = partition.value.split(":", 1)
-        files, path = FileSystem.from_uri(f"{_SCHEMES[scheme]}:{place}")
-        with files.open_input_file(path) as source:
-            yield from _sheet_cells(source, partition.value, self._sheet, self._names)
-
-
 def read_workbooks(spark: SparkSession, path: str, sheet: str, schema: str) -> DataFrame:
     """Read ``sheet`` from every workbook under ``path``; its first row names the columns.
 
@@ -70,14 +44,11 @@ def read_workbooks(spark: SparkSession, path: str, sheet: str, schema: str) -> D
     files = spark.read.load(
         path, format="binaryFile", pathGlobFilter="[!~]*.xlsx", recursiveFileLookup=True
     )
-    cells = ", ".join([*(f"{name} STRING" for name in quoted_all(fields.names)), "_day_shift INT"])
-    if (listed := files.inputFiles()) and listed[0].split(":")[0] in _SCHEMES:
-        spark.dataSource.register(WorkbookSource)
-        reader = spark.read.format(WorkbookSource.name()).schema(cells)
-        texts = reader.load(files=json.dumps(sorted(listed)), sheet=sheet)
-    else:
-        read = partial(_fetched_cells, sheet=sheet, names=fields.names)
-        texts = files.select("path", "content").mapInArrow(read, cells)
+    can_stream = all(file.split(":")[0] in _SCHEMES for file in files.inputFiles())
+    texts = files.select("path" if can_stream else ["path", "content"]).mapInArrow(
+        partial(_read_sheets, sheet=sheet, names=fields.names),
+        ", ".join([*(f"{name} STRING" for name in quoted_all(fields.names)), "_day_shift INT"]),
+    )
     return texts.selectExpr(*(f"{_typed(field)} AS {quoted(field.name)}" for field in fields))
 
 
@@ -94,12 +65,21 @@ def _typed(field: T.StructField) -> str:
     return f"CAST({cell} AS {kind})"
 
 
-def _fetched_cells(
+def _read_sheets(
     files: Iterator[pa.RecordBatch], sheet: str, names: Sequence[str]
 ) -> Iterator[pa.RecordBatch]:
     for batch in files:
-        for path, content in zip(*batch.columns, strict=True):
-            yield from _sheet_cells(io.BytesIO(content.as_py()), path.as_py(), sheet, names)
+        for file in batch.to_pylist():
+            with _opened(**file) as source:
+                yield from _sheet_cells(source, file["path"], sheet, names)
+
+
+def _opened(path: str, content: bytes | None = None) -> BinaryIO:
+    if content is not None:
+        return io.BytesIO(content)
+    scheme, place = path.split(":", 1)
+    files, within = FileSystem.from_uri(f"{_SCHEMES[scheme]}:{quote(place, safe='/:@')}")
+    return files.open_input_file(within)
 
 
 def _sheet_cells(
