@@ -1,23 +1,7 @@
 """Tiny, made-up inputs whose results are worked out by hand in the comments."""
 
-import pytest
-
-from assayer.jobs.catalog import find_jobs
-from tests.awkward_rows import census, complete_graph, model, stops
-from tests.support import assert_same_rows, rows_of, write_tables
-
-JOBS = find_jobs()
-
-
-@pytest.fixture
-def run(spark, tmp_path):
-    return lambda name, **tables: JOBS[name](spark, write_tables(tmp_path, tables))
-
-
-def passenger(key, survived, sex="male", name="Doe, Mr. Al", age=30.0, fare=8.0, **more):
-    given = {"pclass": 3, "sibsp": 0, "cabin": None, "embarked": "S"} | more
-    family = (given["sibsp"], 0, "ticket", fare, given["cabin"], given["embarked"])
-    return (key, survived, given["pclass"], name, sex, age, *family)
+from tests.awkward_rows import census, complete_graph, model, passenger, stops
+from tests.support import assert_same_rows, rows_of
 
 
 def test_spam_filter(run):
