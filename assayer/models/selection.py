@@ -53,9 +53,17 @@ class ShadowRuns:
             self.importances[name].append(importance)
             hits = self._hits(name, runs)
             for decision, count in (("confirmed", runs - hits), ("rejected", hits)):
-                if sum(math.comb(runs, k) for k in range(count + 1)) / 2**runs < significance:
+                if _chance_of_at_most(count, runs) < significance:
                     self.decided.setdefault(name, (decision, runs))
 
+    def sure_runs(self, most: int, significance: float) -> range:
+        """Up to ``most`` next runs, ending with the first one after which a feature could go."""
+        done = len(self.best_copies)
+        hits = min(self._hits(name, done) for name in self.importances if name not in self.decided)
+        ends = range(done + 1, done + most + 1)
+        rejecting = (end for end in ends if _chance_of_at_most(hits, end) < significance)
+        return range(done, next(rejecting, ends[-1]))
+
     def decision(self, name: str) -> tuple[str, int]:
         """A feature's decision, and the runs that it rests on."""
         return self.decided.get(name, ("tentative", len(self.best_copies)))
@@ -131,21 +139,18 @@ def shadow_runs(
 
     Each run fits a forest on the unrejected features and freshly shuffled copies of them. A
     feature scores a hit if its Gini importance beats every copy's. Runs go on until all features
-    are decided, and share their passes until one is rejected.
+    are decided. Those up to the next possible rejection share their passes.
     """
     names = bins.names
     found = ShadowRuns({name: [] for name in names}, [], {})
-
-    def unrejected() -> list[int]:
-        return [i for i, name in enumerate(names) if found.decision(name)[0] != "rejected"]
-
     while len(found.decided) < len(names) and (done := len(found.best_copies)) < max_runs:
-        kept, runs = unrejected(), range(done, min(done + _RUNS_PER_PASS, max_runs))
+        kept = [i for i, name in enumerate(names) if found.decision(name)[0] != "rejected"]
+        runs = found.sure_runs(min(_RUNS_PER_PASS, max_runs - done), significance)
         bags = [Bags(trees, len(names), (seed, run)) for run in runs]
         for gains in _run_forests(blocks, bins, bags, kept, growth, seed + done):
             importances = {names[i]: gain for i, gain in zip(kept, gains.tolist(), strict=False)}
             found.add_run(importances, float(gains[len(kept) :].max()), significance)
-            if unrejected() != kept:
+            if len(found.decided) == len(names):
                 break
     return found
 
@@ -186,6 +191,10 @@ def permutation_importance(
     )
 
 
+def _chance_of_at_most(heads: int, tosses: int) -> float:
+    return sum(math.comb(tosses, k) for k in range(heads + 1)) / 2**tosses
+
+
 def _run_forests(
     blocks: Blocks, bins: Bins, bags: Sequence[Bags], kept: list[int], growth: Growth, seed: int
 ) -> list[np.ndarray]:

@@ -283,7 +283,7 @@ def test_route_used_arcs(run):
 def test_route_tour_lengths(run):
     # A leg is as long as the product of its cities.
     tours = [[1, 2, 3, 4], [3, 4, 1, 2], [1, 2, 1, 3], [1, 2, 9, 4], [2]]
-    listed = [row for key, cities in enumerate(tours) for row in stops(key, 1, "tour", cities, 5, 3)]
+    listed = [row for key, tour in enumerate(tours) for row in stops(key, 1, "tour", tour, 5, 3)]
     arcs = complete_graph(1, (1, 2, 3, 4), lambda a, b: a * b)
     assert rows_of(run("route_tour_lengths", route_arcs=arcs, route_stops=listed)) == [
         (0, 1, 4, 0, 2 + 6 + 12 + 4, True, True),
