@@ -4,7 +4,7 @@ import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -168,11 +168,13 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions concurrently and return their results in order."""
     if len(steps) < 2:
         return [step() for step in steps]
-    return list(results_in_turn(spark, *steps))
+    results = dict(as_they_finish(spark, *steps))
+    return [results[place] for place in range(len(steps))]
 
 
-def results_in_turn(spark: SparkSession, *steps: Callable[[], Any]) -> Iterator[Any]:
-    """Like :func:`side_by_side`, but each result can be used while the later steps still run."""
+def as_they_finish(spark: SparkSession, *steps: Callable[[], Any]) -> Iterator[tuple[int, Any]]:
+    """Like :func:`side_by_side`, but yield each step's place and result while others still run."""
     with ThreadPoolExecutor(len(steps)) as pool:
-        for future in [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]:
-            yield future.result()
+        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        for future in as_completed(futures):
+            yield futures.index(future), future.result()

@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayer.models.blocks import Block, Blocks, score_rows
+from assayer.models.blocks import Block, Blocks, Measure, score_rows
 from assayer.models.features import Design, Features, binary_label_sql, check_converged
 from assayer.models.lbfgs import Lbfgs
 from assayer.models.newton import inverse_root
@@ -95,10 +95,19 @@ def tune_svm(
 
     with Blocks(rows, [*terms, "split = 'train'", binary_label_sql(label)]) as blocks:
         weights = _fit_all(blocks, landmarks, settings, max_passes)
-        models = [(setting["gamma"], own) for setting, own in zip(settings, weights, strict=True)]
-        counts = np.array(blocks.total(partial(_hits, landmarks=landmarks), models))
-    scores = HoldoutScores(settings, counts[:, 0], counts[0, 1], last_wins=True)
-    return Tuned(scores, KernelClassifier(design, landmarks, *models[scores.best_index]))
+        counts = _per_setting(blocks, partial(_hits, landmarks=landmarks), settings, weights)
+    scores = HoldoutScores(settings, counts[:, :2], counts[0, 2:], last_wins=True)
+    best = KernelClassifier(design, landmarks, scores.best["gamma"], weights[scores.best_index])
+    return Tuned(scores, best)
+
+
+def _per_setting(
+    blocks: Blocks, measure: Measure, settings: Sequence[Setting], weights: np.ndarray
+) -> np.ndarray:
+    """A row of sums for each setting, from a pass in which those of one width share a kernel."""
+    gammas, owners = np.unique([setting["gamma"] for setting in settings], return_inverse=True)
+    tasks = [(gamma, weights[owners == i]) for i, gamma in enumerate(gammas)]
+    return np.vstack(blocks.total(measure, tasks))[owners.argsort(stable=True).argsort()]
 
 
 def _fit_all(
@@ -115,10 +124,9 @@ def _fit_all(
     trials, objectives, converged = np.zeros(bases.shape[:2]), [], False
     search = Lbfgs(trials)
     while not converged and len(objectives) < max_passes:
-        weights, sums = np.matvec(bases, trials), np.empty((len(trials), trials.shape[1] + 1))
-        tasks = [(gamma, weights[owners == i]) for i, gamma in enumerate(gammas)]
-        measured = blocks.total(partial(_hinge_loss, landmarks=landmarks), tasks)
-        sums[owners.argsort(stable=True)], pull = np.vstack(measured), np.matvec(ridges, weights)
+        weights = np.matvec(bases, trials)
+        sums = _per_setting(blocks, partial(_hinge_loss, landmarks=landmarks), settings, weights)
+        pull = np.matvec(ridges, weights)
         objective = sums[:, 0] + np.vecdot(weights, pull) / 2
         gradient = np.vecmat(sums[:, 1:] + pull, bases)
         trials = search.next_trial(np.arange(len(trials)), trials, objective, gradient)
@@ -162,10 +170,10 @@ def _train_rows(
     return _similarities(values[:, :-2], landmarks, gamma), values[:, -1], block.weights[is_train]
 
 
-def _hits(block: Block, model: tuple[float, np.ndarray], landmarks: np.ndarray) -> np.ndarray:
-    """Right predictions on the train and the valid rows, then the numbers of those rows."""
-    gamma, weights = model
+def _hits(block: Block, task: tuple[float, np.ndarray], landmarks: np.ndarray) -> np.ndarray:
+    """For each weight vector: right predictions on the train and valid rows, then their numbers."""
+    gamma, weights = task
     points, is_train, labels = block.values[:, :-2], block.values[:, -2], block.values[:, -1]
-    is_right = (_similarities(points, landmarks, gamma) @ weights > 0) == labels
-    counts = np.stack([is_train, 1 - is_train]) * block.weights
-    return np.stack([counts @ is_right, counts.sum(axis=1)])
+    is_right = (weights @ _similarities(points, landmarks, gamma).T > 0) == labels
+    counts = np.column_stack([is_train, 1 - is_train]) * block.weights[:, None]
+    return np.hstack([is_right @ counts, np.tile(counts.sum(axis=0), (len(weights), 1))])
