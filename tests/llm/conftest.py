@@ -3,6 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
+from assayer.llm.jobs import SCHEMAS
+from assayer.sources.literals import from_rows
 from tests.llm.corpus import ODD_ROWS
 
 # Names that the operators use for their results and working columns.
@@ -28,3 +30,12 @@ def documents(table):
 @pytest.fixture
 def odd_documents(documents):
     return documents(ODD_ROWS)
+
+
+@pytest.fixture(scope="session")
+def empty_corpus(spark, tmp_path_factory):
+    """A folder in which every corpus table has no rows."""
+    folder = tmp_path_factory.mktemp("empty_corpus")
+    for name, schema in SCHEMAS.items():
+        from_rows(spark, [], schema).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)

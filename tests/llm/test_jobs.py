@@ -143,3 +143,23 @@ def test_the_run_report_names_the_first_of_the_strongest_runs(documents):
         (2, 0, None, None, None, None, digest(""), digest("a b")),
         (3, 0, None, None, None, None, digest(""), digest("")),
     ]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.quality_scores,
+        jobs.near_duplicates,
+        jobs.archived_pages,
+        jobs.packed_sequences,
+        jobs.document_shards,
+        jobs.language_model_scores,
+        jobs.token_round_trip,
+        jobs.personal_data_report,
+        jobs.quality_rule_verdicts,
+        jobs.repeated_passages,
+        jobs.benchmark_matches,
+    ],
+)
+def test_an_empty_corpus_gives_no_rows(spark, empty_corpus, job):
+    assert job(spark, empty_corpus).collect() == []

@@ -1,6 +1,7 @@
 from collections import Counter
 
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from assayer.llm.line_rules import MEASURES, QualityRules, apply_quality_rules, line_fault
@@ -18,6 +19,36 @@ def measures(text):
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
 
+def plain_fault(line, rules=QualityRules()):
+    """The rules as their description states them, for the scripts of the sample documents."""
+    entries = regex.split(" [|>»›•·] ", line)
+    is_menu = len(entries) > 2 and len(line) / len(entries) < rules.menu_entry_chars
+    phrases = "|".join(rules.boilerplate_phrases)
+    notice = rf"^\s*((©|\(c\)|copyright)\s*)+(19|20)\d\d\b|\b({phrases})\b"
+    sentences = regex.split(r"(?<=[.!?]\s)", line)
+    noticed = sum(len(sentence) for sentence in sentences if regex.search(notice, sentence.lower()))
+    marks = sum(char in "#*$%&|<>!?" for char in line)
+    has_stop = any(word.rstrip(")]}\"'»«“”’")[-1:] in set(".!?…") for word in WORD.findall(line))
+    if not WORD.search(line):
+        return None
+    if is_menu or regex.sub(r"^\W+|\W+$", "", line.lower()) in rules.navigation_labels:
+        return "navigation"
+    if noticed > rules.max_notice_share * len(line):
+        return "boilerplate"
+    return None if has_stop and marks <= max(3, rules.max_mark_share * len(line)) else "punctuation"
+
+
+def test_cleaning_and_verdicts_match_a_plain_version(spark, medium_tables):
+    docs, expected = spark.read.parquet(f"{medium_tables}/documents.parquet"), []
+    for key, text in docs.select("doc_id", "text").collect():
+        lines, (words, *_, repeated) = (text or "").split("\n"), measures(text)
+        good = [line for line in lines if not plain_fault(line)]
+        chars, good_chars = (sum(map(len, some)) for some in (lines, good))
+        kept = words >= 50 and 2 * repeated <= words and 10 * good_chars >= 7 * chars
+        expected.append((key, kept, "\n".join(good)))
+    assert_same_rows(rows_of(apply_quality_rules(docs), "doc_id", "kept", "clean_text"), expected)
+
+
 def test_measures_match_brute_force_on_odd_rows(odd_documents):
     judged = apply_quality_rules(odd_documents)
     expected = [(key, *measures(text), "extra") for key, text in ODD_ROWS]

@@ -106,3 +106,16 @@ def test_empty_tables_and_oversized_pieces(documents, table):
     assert packing.pack_pieces(pieces, 8).count() == 0
     with pytest.raises(PythonException, match="between 0 and 8"):
         packing.pack_pieces(table(PIECES, [(1, 0, 9, None, None)]), 8)
+
+
+def test_placement_matches_plain_best_fit_decreasing(table):
+    draw, sequences = random.Random(5), []
+    lengths = {key: draw.randint(1, 70) for key in range(400)}
+    for key in sorted(lengths, key=lambda key: -lengths[key]):
+        fitting = [own for own in sequences if sum(map(lengths.get, own)) + lengths[key] <= 100]
+        # Of equally full sequences, the one that was filled last takes the piece.
+        fullest = max(fitting, key=lambda own: sum(map(lengths.get, own)), default=[])
+        sequences = [[*fullest, key], *(own for own in sequences if own is not fullest)]
+    pieces = table(PIECES, [(key, 0, length, None, None) for key, length in lengths.items()])
+    packed = checked_sequences(packing.pack_pieces(pieces, 100).collect(), 100)
+    assert sorted([row.doc_id for row in rows] for rows in packed.values()) == sorted(sequences)

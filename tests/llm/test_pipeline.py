@@ -66,3 +66,12 @@ def test_stages_take_odd_rows_and_empty_tables(
         assert result.dtypes == docs.dtypes
         assert set(rows_of(result, "score", "Kept", "row", "pii_spans")) == {("extra",) * 4}
     assert stage(spark, docs.limit(0), tables_dir).count() == 0
+
+
+def test_an_empty_corpus_passes_through_all_stages(spark, empty_corpus):
+    assert corpus_pipeline.run(spark, empty_corpus).collect() == []
+
+
+def test_without_labels_the_classifier_keeps_every_document(spark, documents, empty_corpus):
+    docs = documents((CLEAN | JUNK).items())
+    assert rows_of(corpus_pipeline.keep_good_quality(spark, docs, empty_corpus)) == rows_of(docs)

@@ -4,6 +4,8 @@ import random
 from collections import Counter
 from itertools import groupby
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from assayer.llm import substrings
@@ -80,3 +82,25 @@ def test_what_stays_keeps_its_spacing_and_other_columns_stay(documents):
     assert rows_of(result, "doc_id", "kept_text") == [(1, " a\tb  c\n"), (2, ""), (3, "")]
     assert set(rows_of(result, "row", "id", "high", "`a.b`")) == {("extra",) * 4}
     assert remove_repeats(documents([]), 3).collect() == []
+
+
+def test_anchors_whose_hashes_all_collide_change_nothing(documents, monkeypatch):
+    monkeypatch.setattr(substrings, "hashes_of", lambda words: np.ones(len(words), np.uint64))
+    rows = [(i, f"{prose(i, 40)} {prose(1000 + i % 25, 30 + i % 25)}") for i in range(40)]
+    assert_matches_plain_removal(documents(rows), rows, 35)
+
+
+def test_a_passage_in_every_text_is_spread_over_all_parts():
+    passage, size, parts = prose(1, 35), 4000, 16
+    texts = pa.record_batch(
+        {
+            "high": np.random.default_rng(0).integers(-(2**63), 2**63, size),
+            "low": range(size),
+            "text": [f"{passage} end{i}".encode() for i in range(size)],
+            "places": [[0]] * size,
+        }
+    )
+    anchors = substrings._anchors_and_probes(18, parts, texts)
+    for messages in (anchors, substrings._growths(18, 35, parts, texts)):
+        loads = [len(row["entries"]) + len(row["probes"]) for row in messages.to_pylist()]
+        assert max(loads) < 1.3 * sum(loads) / parts
