@@ -56,7 +56,9 @@ def _lines(spark: SparkSession, path: str, piece_bytes: int | None) -> DataFrame
         settings["spark.sql.files.maxPartitionBytes"] = str(piece_bytes)
     session = spark.newSession()
     for name, value in settings.items() - session.conf.getAll.items():
-        session.conf.set(name, value)
+        # A scan depends on SQL and file system settings. Spark refuses to have its core ones set.
+        if session.conf.isModifiable(name) or not name.startswith("spark."):
+            session.conf.set(name, value)
     return session.read.text(path, lineSep="\n").selectExpr(
         "_metadata.file_path AS file",
         "_metadata.file_block_start AS start",

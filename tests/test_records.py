@@ -6,6 +6,7 @@ import random
 import pytest
 
 from assayer.jobs.sms.files import read_message_file
+from assayer.session import build_session
 from assayer.sources import records
 from assayer.sources.delimited import read_numbered_csv
 from tests.support import rows_of
@@ -57,3 +58,9 @@ def test_a_malformed_record_fails_with_its_place(spark, tmp_path, broken):
     (tmp_path / "a.csv").write_text(f"n,t\n1,a\n{broken}\n")
     with pytest.raises(Exception, match=r"Record 2 of .*a\.csv is malformed"):
         read_numbered_csv(spark, str(tmp_path), schema="n INT, t STRING").collect()
+
+
+def test_a_running_session_that_was_given_core_settings_still_reads(spark, tmp_path):
+    (tmp_path / "notes.csv").write_text('note\n"two\nlines"\n')
+    session = build_session(settings={"spark.executor.memory": "2g"})
+    assert read_numbered_csv(session, str(tmp_path)).first().note == "two\nlines"
