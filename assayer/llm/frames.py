@@ -42,6 +42,18 @@ def written(df: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def scratch(df: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`written`, into a new folder that is removed when the block ends."""
+    spark = df.sparkSession
+    path = fresh_folder(spark, "scratch")
+    try:
+        yield written(df, path)
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def on_all_cores(df: DataFrame) -> DataFrame:
     """Deal a scan out to all cores if its rows lie in fewer partitions, by built-in steps alone."""
     cores = df.sparkSession.sparkContext.defaultParallelism

@@ -8,7 +8,7 @@ from assayer.llm.bpe import decode_ids, encode_texts
 from assayer.llm.chunks import tokenizer_file
 from assayer.llm.classifier import QualityClassifier, fit_quality_classifier
 from assayer.llm.frames import on_all_cores
-from assayer.llm.katz import fit_katz
+from assayer.llm.katz import fit_and_score
 from assayer.llm.lexical_search import search_documents
 from assayer.llm.line_rules import apply_quality_rules
 from assayer.llm.packing import PLACEMENT, cut_pieces, pack_pieces
@@ -117,9 +117,8 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every document by a Katz bigram model of six sevenths of the corpus."""
-    docs = _texts(spark, tables_dir)
-    model = fit_katz(docs.where(~is_held_out(7)), order=2)
-    return model.score(docs).select(
+    model, scores = fit_and_score(_texts(spark, tables_dir), ~is_held_out(7), order=2)
+    return scores.select(
         "doc_id",
         is_held_out(7).alias("held_out"),
         "n_tokens",

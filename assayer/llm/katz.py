@@ -8,24 +8,22 @@ probabilities after every context sum to exactly 1. All n-grams of the training
 Parquet tables by order; nothing is pruned, and no table is collected or broadcast whole.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 from functools import cache, partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayer.execution import fresh_folder, task_count
+from assayer.execution import fresh_folder
 from assayer.functions.sql import as_column, constant
 from assayer.llm import ngrams
-from assayer.llm.frames import written
-from assayer.llm.lookups import answers, ask, pack_integers, unpack_integers
-from assayer.llm.ngrams import START, blocks_of, codes_of, ngram_keys, token_codes
-from assayer.llm.texts import utf8
+from assayer.llm.frames import scratch, written
+from assayer.llm.lookups import answers, ask, by_block, unpack_integers
+from assayer.llm.ngrams import START, Spelling
 from assayer.sources.literals import from_rows
 
 # An n-gram is hot if it has over this share of all tokens; fewer than 1 / share can be.
@@ -55,14 +53,14 @@ class Smoothing:
 class KatzModel:
     """A fitted model. Tokens are a text's words, with A to Z in lower case, and one end token.
 
-    ``counts[n]`` holds (``key``, ``count``) of the n-grams, and ``contexts[n]`` holds (``key``,
-    ``total``, ``backoff``) of those that some token follows.
+    ``words`` holds every word's ``code``, ``counts[n]`` holds (``key``, ``count``) of the n-grams,
+    and ``contexts[n]`` holds (``key``, ``total``, ``backoff``) of those that some token follows.
     """
 
+    words: DataFrame
     counts: dict[int, DataFrame]
     contexts: dict[int, DataFrame]
     smoothing: Smoothing
-    short_codes: Broadcast
 
     def score(self, docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
         """Per row: its key, ``n_tokens``, ``n_known``, ``unigram_score`` and ``score``.
@@ -72,25 +70,23 @@ class KatzModel:
         tokens seen in training. A null or empty text is the end token alone. Repeated rows and
         null keys each get a row; other columns are ignored.
         """
-        texts = docs.select(as_column(key).alias("key"), utf8(text).alias("text"))
-        key_type = texts.dtypes[0][1]
-        coded = texts.mapInArrow(
-            partial(_coded_blocks, short=self.short_codes),
-            f"keys ARRAY<{key_type}>, size BIGINT, data BINARY",
-        )
-        blocks = written(coded.withColumn("block", F.monotonically_increasing_id()))
-        block_count, tokens = blocks.selectExpr("count(*)", "coalesce(sum(size), 0)").first()
+        with scratch(ngrams.split_texts(docs, as_column(key), text, F.lit(False))) as split:
+            blocks = written(ngrams.coded_blocks(split, self.words))
+        return self.score_blocks(blocks, key)
+
+    def score_blocks(self, blocks: DataFrame, key: str) -> DataFrame:
+        """Like :meth:`score`, for a table of blocks that are coded by this model's words."""
+        spelling = Spelling.of(self.smoothing.vocabulary, len(self.counts))
+        key_type = blocks.schema["keys"].dataType.elementType.simpleString()
+        (tokens,) = blocks.selectExpr("coalesce(sum(size), 0)").first()
 
         replies = []
         for name, tables in {"counts": self.counts, "contexts": self.contexts}.items():
             for order in sorted(tables, reverse=True):
-                found = ask(blocks, tables[order], partial(_block_keys, order=order), tokens)
+                found = ask(blocks, tables[order], partial(_block_keys, spelling, order), tokens)
                 replies.append(written(found).withColumn("table", F.lit(f"{name}{order}")))
-        sides = (blocks, reduce(DataFrame.union, replies))
-        tasks = min(block_count or 1, task_count(docs.sparkSession))
-        own, told = (side.repartition(tasks, "block").groupBy("block") for side in sides)
-        scores = own.cogroup(told).applyInArrow(
-            partial(_score_block, self.smoothing),
+        scores = by_block(blocks, reduce(DataFrame.union, replies)).applyInArrow(
+            partial(_score_block, self.smoothing, spelling),
             f"key {key_type}, n_tokens BIGINT, n_known BIGINT, unigram_score DOUBLE, score DOUBLE",
         )
         return scores.withColumnRenamed("key", key)
@@ -109,40 +105,26 @@ def fit_katz(
     a context, its total is raised by one, so that no token is impossible. Null texts count as
     empty, and repeated rows count again. A model of no rows gives every text the score 0.
     """
-    if order < 1 or max_discounted < 1:
-        raise ValueError("The order and the greatest discounted count must be at least 1")
-    spark = docs.sparkSession
-    folder = folder or fresh_folder(spark, "katz")
-    texts = docs.select(utf8(text).alias("text"))
-    words = written(ngrams.count_words(texts), f"{folder}/words")
-    short = spark.sparkContext.broadcast(ngrams.short_codes(words))
-    unigrams = words.mapInArrow(partial(_coded_words, short=short), "key BIGINT, count BIGINT")
-    counts, contexts = {1: written(unigrams, f"{folder}/counts/order=1")}, {}
+    split = ngrams.split_texts(docs, F.lit(0), text, F.lit(True))
+    return _fit(split, order, max_discounted, folder)[0]
 
-    spectrum, tokens = _spectrum(words, max_discounted)
-    discounts, hot_count = [good_turing_discounts(spectrum[:-1])], tokens * _HOT_SHARE
-    freed = sum(c * spectrum[c] * (1 - kept) for c, kept in enumerate(discounts[0]))
-    total = tokens + (freed == 0)
-    lower = counts[1].withColumn("lower", _discounted(discounts[0]) / total)
-    for n in range(2, order + 1):
-        grams = written(ngrams.count_ngrams(texts, n, short, tokens), f"{folder}/counts/order={n}")
-        discounts.append(good_turing_discounts(_spectrum(grams, max_discounted)[0][:-1]))
-        grams = grams.withColumns(
-            {"key": F.expr(ngrams.KEY_SQL), "kept": _discounted(discounts[-1])}
-        )
-        weights = _backoff_weights(grams, lower, hot_count)
-        counts[n] = grams.select("key", "count")
-        contexts[n - 1] = written(weights, f"{folder}/contexts/order={n - 1}")
-        totals = contexts[n - 1].selectExpr("key AS prefix", "total")
-        lower = _join_hot_apart(grams, totals, "prefix", F.col("total") > hot_count + 1)
-        lower = lower.selectExpr("key", "count", "kept / total AS lower")
 
-    # Chao's estimate of how many words training has missed.
-    unseen = max(1, spectrum[1] * (spectrum[1] - 1) // (2 * (spectrum[2] + 1)))
-    chance = (freed or 1) / total / unseen
-    smoothing = Smoothing(discounts, tokens, sum(spectrum), total, unseen, chance)
-    from_rows(spark, [astuple(smoothing)], _SMOOTHING).write.parquet(f"{folder}/smoothing")
-    return KatzModel(counts, contexts, smoothing, short)
+def fit_and_score(
+    docs: DataFrame,
+    is_training: Column,
+    order: int = 2,
+    max_discounted: int = 5,
+    folder: str | None = None,
+    key: str = "doc_id",
+    text: str = "text",
+) -> tuple[KatzModel, DataFrame]:
+    """The model of the rows where ``is_training`` is true, and its scores of all rows.
+
+    The same as :func:`fit_katz` and :meth:`KatzModel.score`, but each text is read and coded once.
+    """
+    split = ngrams.split_texts(docs, as_column(key), text, is_training)
+    model, blocks = _fit(split, order, max_discounted, folder)
+    return model, model.score_blocks(blocks, key)
 
 
 def load_katz(spark: SparkSession, folder: str) -> KatzModel:
@@ -152,12 +134,10 @@ def load_katz(spark: SparkSession, folder: str) -> KatzModel:
         return spark.read.parquet(f"{folder}/{name}")
 
     smoothing = Smoothing(*table("smoothing").first())
-    counts, contexts = {1: table("counts/order=1")}, {}
-    for n in range(2, len(smoothing.discounts) + 1):
-        counts[n] = table(f"counts/order={n}").selectExpr(f"{ngrams.KEY_SQL} AS key", "count")
-        contexts[n - 1] = table(f"contexts/order={n - 1}")
-    short = spark.sparkContext.broadcast(ngrams.short_codes(table("words")))
-    return KatzModel(counts, contexts, smoothing, short)
+    orders = range(1, len(smoothing.discounts) + 1)
+    counts = {n: table(f"counts/order={n}") for n in orders}
+    contexts = {n: table(f"contexts/order={n}") for n in orders[:-1]}
+    return KatzModel(table("words"), counts, contexts, smoothing)
 
 
 def good_turing_discounts(spectrum: Sequence[int]) -> list[float]:
@@ -178,6 +158,46 @@ def good_turing_discounts(spectrum: Sequence[int]) -> list[float]:
     return shares
 
 
+def _fit(
+    texts: DataFrame, order: int, max_discounted: int, folder: str | None
+) -> tuple[KatzModel, DataFrame]:
+    """The model of the training texts among split blocks, and all the blocks in its codes."""
+    if order < 1 or max_discounted < 1:
+        raise ValueError("The order and the greatest discounted count must be at least 1")
+    spark = texts.sparkSession
+    folder = folder or fresh_folder(spark, "katz")
+    with scratch(texts) as split:
+        words = written(ngrams.number_words(split), f"{folder}/words")
+        blocks = written(ngrams.coded_blocks(split, words))
+
+    spectrum, tokens = _spectrum(words, max_discounted)
+    spelling, key = Spelling.of(sum(spectrum), order), F.col("key")
+    unigrams = words.select(spelling.word_key(F.col("code")).alias("key"), "count")
+    counts, contexts = {1: written(unigrams, f"{folder}/counts/order=1")}, {}
+    discounts, hot_count = [good_turing_discounts(spectrum[:-1])], tokens * _HOT_SHARE
+    freed = sum(c * spectrum[c] * (1 - kept) for c, kept in enumerate(discounts[0]))
+    total = tokens + (freed == 0)
+    lower = counts[1].withColumn("lower", _discounted(discounts[0]) / total)
+    for n in range(2, order + 1):
+        grams = ngrams.count_ngrams(blocks, n, spelling, tokens)
+        counts[n] = written(grams, f"{folder}/counts/order={n}")
+        discounts.append(good_turing_discounts(_spectrum(counts[n], max_discounted)[0][:-1]))
+        halves = {"prefix": spelling.prefix(key, n), "suffix": spelling.suffix(key, n)}
+        grams = counts[n].withColumns(halves | {"kept": _discounted(discounts[-1])})
+        weights = _backoff_weights(grams, lower, hot_count)
+        contexts[n - 1] = written(weights, f"{folder}/contexts/order={n - 1}")
+        totals = contexts[n - 1].selectExpr("key AS prefix", "total")
+        lower = _join_hot_apart(grams, totals, "prefix", F.col("total") > hot_count + 1)
+        lower = lower.selectExpr("key", "count", "kept / total AS lower")
+
+    # Chao's estimate of how many words training has missed.
+    unseen = max(1, spectrum[1] * (spectrum[1] - 1) // (2 * (spectrum[2] + 1)))
+    chance = (freed or 1) / total / unseen
+    smoothing = Smoothing(discounts, tokens, sum(spectrum), total, unseen, chance)
+    from_rows(spark, [astuple(smoothing)], _SMOOTHING).write.parquet(f"{folder}/smoothing")
+    return KatzModel(words, counts, contexts, smoothing), blocks
+
+
 def _spectrum(counts: DataFrame, max_discounted: int) -> tuple[list[int], int]:
     """How many n-grams have each count from 0 to k + 1, then any greater; and all counts' sum."""
     capped = counts.groupBy(F.least("count", F.lit(max_discounted + 2)))
@@ -213,30 +233,19 @@ def _join_hot_apart(rows: DataFrame, table: DataFrame, key: str, is_hot: Column)
     return cold.unionByName(rows.join(F.broadcast(hot), key))
 
 
-def _coded_words(batches: Iterator[pa.RecordBatch], short: Broadcast) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        keys = codes_of(batch["hash"].to_numpy(), short.value)
-        yield pa.record_batch({"key": keys, "count": batch["count"]})
-
-
-def _coded_blocks(batches: Iterator[pa.RecordBatch], short: Broadcast) -> Iterator[pa.RecordBatch]:
-    for block in blocks_of(batches):
-        codes = token_codes(block["text"], short.value)
-        keys, size = pa.ListArray.from_arrays([0, len(block)], block["key"]), np.array([len(codes)])
-        yield pa.record_batch({"keys": keys, "size": size, "data": pack_integers(codes, size)})
-
-
-def _block_keys(data: bytes, order: int) -> np.ndarray:
-    return ngram_keys(unpack_integers(data), order)
+def _block_keys(spelling: Spelling, order: int, data: bytes) -> np.ndarray:
+    return spelling.keys(unpack_integers(data), order)
 
 
-def _score_block(smoothing: Smoothing, block: pa.Table, replies: pa.Table) -> pa.Table:
+def _score_block(
+    smoothing: Smoothing, spelling: Spelling, block: pa.Table, replies: pa.Table
+) -> pa.Table:
     """Evaluate the backoff recursion for every token of a block, from unigrams upwards."""
     codes = unpack_integers(block["data"][0].as_py())
 
     @cache
     def distinct(order: int) -> tuple[np.ndarray, np.ndarray]:
-        return np.unique(ngram_keys(codes, order), return_inverse=True)
+        return np.unique(spelling.keys(codes, order), return_inverse=True)
 
     def look_up(table: str, order: int, width: int) -> np.ndarray:
         keys, places = distinct(order)

@@ -3,20 +3,26 @@
 Joining one row per token would shuffle many times the corpus and put a common word's rows in one
 task. Here a block asks once for each of its distinct keys, in one row per part of the table, and
 gets one row of values back. A hot key so costs no more than any other.
+
+Keys are longs, or "wide": byte strings of one length. They travel in cells, each of which packs
+the keys that one sender has for one part, with their values.
 """
 
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, PandasCogroupedOps
 
 from assayer.execution import task_count
 from assayer.llm.texts import as_bytes, cut_bytes, flat_bytes, offsets_of
 
+CELLS = "part INT, size BIGINT, keys BINARY, `values` BINARY"
 PART_ROWS = 1 << 19
 LANE_KEYS = 1 << 22
 _BATCH_KEYS = 1 << 18
+_TASK_BLOCKS = 4
 _LARGE_PRIME = 2**31 - 1
 
 
@@ -26,37 +32,52 @@ def ask(
     """The replies (``block``, ``part``, ``parts``, ``values``) of a table to every block's keys.
 
     ``blocks`` has ``block`` and ``data``, from which ``keys_of`` derives the keys; all blocks
-    together have at most ``most_keys``. ``table`` has a unique long ``key`` and long or double
-    values. Where one part would be asked too much, the blocks are dealt into lanes that each get
-    a copy of it.
+    together have at most ``most_keys``. ``table`` has a unique ``key`` and long or double values.
+    Where one part would be asked too much, the blocks are dealt into lanes that each get a copy of
+    it. Each lane of each part is a task of its own, so tasks do not grow with the input.
     """
     parts = max(1, -(-table.count() // PART_ROWS))
     lanes = max(1, round(most_keys / (parts * LANE_KEYS)))
     names = [name for name in table.columns if name != "key"]
+    is_wide = dict(table.dtypes)["key"] == "binary"
 
     def request(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, data in zip(batch["block"], batch["data"], strict=True):
                 yield _requests(block.as_py(), keys_of(data.as_py()), parts)
 
-    def reply(requests: pa.Table, rows: pa.Table) -> pa.Table:
-        return _replies(requests, rows, names, parts)
+    def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _gathered(batches, PART_ROWS):
+            keys = _key_values(rows["key"].combine_chunks())
+            values = np.column_stack([rows[name].to_numpy().view(np.int64) for name in names])
+            ascending = np.argsort(keys, kind="stable")
+            yield to_cells(keys[ascending], values[ascending], parts)
 
-    requests = blocks.select("block", "data").mapInArrow(
-        request, "block BIGINT, part BIGINT, size BIGINT, keys BINARY"
-    )
-    first_task = f"INT(pmod(key, {_LARGE_PRIME}) % {parts} * {lanes})"
+    def reply(requests: pa.Table, offers: pa.Table) -> pa.Table:
+        return _replies(requests, offers, len(names), parts, is_wide)
+
+    requests = blocks.select("block", "data").mapInArrow(request, f"{CELLS}, block BIGINT")
+    first_task = f"part * {lanes}"
     sides = (
-        requests.selectExpr("*", f"INT(part * {lanes} + pmod(xxhash64(block), {lanes})) AS task"),
-        table.selectExpr("*", f"explode(sequence({first_task}, {first_task} + {lanes - 1})) task"),
+        requests.selectExpr("*", f"INT({first_task} + pmod(xxhash64(block), {lanes})) AS task"),
+        table.mapInArrow(offer, CELLS).selectExpr(
+            "*", f"explode(sequence({first_task}, {first_task} + {lanes - 1})) AS task"
+        ),
     )
-    tasks = min(parts * lanes, task_count(blocks.sparkSession))
-    asked, held = (side.repartition(tasks, "task").groupBy("task") for side in sides)
+    asked, held = (side.repartitionById(parts * lanes, "task").groupBy("task") for side in sides)
     return asked.cogroup(held).applyInArrow(
-        reply, "block BIGINT, part BIGINT, parts BIGINT, `values` BINARY"
+        reply, "block BIGINT, part INT, parts BIGINT, `values` BINARY"
     )
 
 
+def by_block(blocks: DataFrame, rows: DataFrame) -> PandasCogroupedOps:
+    """Each block beside the rows that name it, in tasks of a few blocks."""
+    count = blocks.count()
+    tasks = max(1, min(count, task_count(blocks.sparkSession)), count // _TASK_BLOCKS)
+    own, told = (side.repartition(tasks, "block").groupBy("block") for side in (blocks, rows))
+    return own.cogroup(told)
+
+
 def answers(keys: np.ndarray, replies: pa.Table, width: int) -> np.ndarray:
     """For a block's ascending distinct keys, their ``width`` values each, as 64-bit patterns.
 
@@ -71,11 +92,47 @@ def answers(keys: np.ndarray, replies: pa.Table, width: int) -> np.ndarray:
 
 def by_part(keys: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The stable order that groups keys by their hash part, the parts that have any, and sizes."""
+    if _are_wide(keys):
+        keys = np.fromiter(map(zlib.crc32, keys.tolist()), np.int64)
     key_parts = (keys % _LARGE_PRIME % parts).astype(np.min_scalar_type(parts))
     sizes = np.bincount(key_parts)
     return np.argsort(key_parts, kind="stable"), np.flatnonzero(sizes), sizes[sizes > 0]
 
 
+def to_cells(keys: np.ndarray, values: np.ndarray, parts: int) -> pa.RecordBatch:
+    """Ascending keys, each with a row of 64-bit values, as one cell per part that has any."""
+    order, filled, sizes = by_part(keys, parts)
+    keys, offsets = keys[order], offsets_of(sizes)
+    if _are_wide(keys):
+        packed = cut_bytes(offsets * keys.itemsize, keys.view(np.uint8))
+    else:
+        gaps = np.diff(keys, prepend=0)
+        gaps[offsets[:-1]] = keys[offsets[:-1]]
+        packed = pack_integers(gaps, sizes)
+    columns = {"part": filled.astype(np.int32), "size": sizes, "keys": packed}
+    columns["values"] = pack_integers(values[order].ravel(), sizes * values.shape[1])
+    return pa.record_batch(columns)
+
+
+def from_cells(cells: pa.Table, is_wide: bool) -> tuple[np.ndarray, np.ndarray]:
+    """The keys and the rows of values in one or more cells, one cell after the other."""
+    sizes = cells["size"].to_numpy()
+    packed, values = (flat_bytes(cells[name].combine_chunks())[1] for name in ("keys", "values"))
+    if is_wide:
+        keys = packed.view(f"S{len(packed) // sizes.sum()}")
+    else:
+        sums = offsets_of(unpack_integers(packed))
+        keys = sums[1:] - sums[offsets_of(sizes)[:-1]].repeat(sizes)
+    return keys, unpack_integers(values).reshape(len(keys), -1)
+
+
+def key_column(keys: np.ndarray) -> pa.Array:
+    """Keys as the long or binary column of a table."""
+    if _are_wide(keys):
+        return cut_bytes(np.arange(len(keys) + 1) * keys.itemsize, keys.view(np.uint8))
+    return pa.array(keys)
+
+
 def pack_integers(values: np.ndarray, sizes: np.ndarray) -> pa.BinaryArray:
     """Consecutive runs of 64-bit integers as LEB128, in which small numbers take few bytes."""
     rest = values.view(np.uint64)
@@ -105,33 +162,53 @@ def unpack_integers(packed: bytes | np.ndarray) -> np.ndarray:
     return values
 
 
+def _are_wide(keys: np.ndarray) -> bool:
+    return keys.dtype.kind == "S"
+
+
+def _key_values(column: pa.Array) -> np.ndarray:
+    if pa.types.is_integer(column.type):
+        return column.to_numpy()
+    data = flat_bytes(column)[1]
+    return data.view(f"S{len(data) // len(column)}")
+
+
+def _gathered(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """The batches as tables of about so many rows, none of them empty."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        if (size := size + len(batch)) >= rows:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if size:
+        yield pa.Table.from_batches(held)
+
+
 def _requests(block: int, keys: np.ndarray, parts: int) -> pa.RecordBatch:
-    """One row per part, with the gaps between its ascending distinct keys."""
+    """The cells of a block's distinct keys, which have no values."""
     keys = np.sort(keys)
     keys = keys[np.append(True, keys[1:] != keys[:-1])]
-    order, asked, sizes = by_part(keys, parts)
-    keys = keys[order]
-    gaps, firsts = np.diff(keys, prepend=0), offsets_of(sizes)[:-1]
-    gaps[firsts] = keys[firsts]
-    columns = {"block": np.full(len(asked), block), "part": asked, "size": sizes}
-    return pa.record_batch(columns | {"keys": pack_integers(gaps, sizes)})
-
-
-def _replies(requests: pa.Table, rows: pa.Table, names: list[str], parts: int) -> pa.Table:
-    order = np.argsort(rows["key"].to_numpy())
-    # One more entry, with values of 0, stands for every absent key.
-    known, *columns = (
-        np.append(rows[name].to_numpy()[order].view(np.int64), 0) for name in ("key", *names)
-    )
-    table, packed = np.stack(columns, axis=1), []
-    largest = requests["size"].to_numpy().max(initial=1)
-    for batch in requests.to_batches(max(1, _BATCH_KEYS // largest)):
-        sizes = batch["size"].to_numpy()
-        sums = offsets_of(unpack_integers(flat_bytes(batch["keys"])[1]))
-        keys = sums[1:] - sums[offsets_of(sizes)[:-1]].repeat(sizes)
-        at = np.searchsorted(known[:-1], keys)
-        at[known[at] != keys] = -1
-        packed.append(pack_integers(table[at].ravel(), sizes * len(names)))
+    cells = to_cells(keys, np.empty((len(keys), 0), np.int64), parts)
+    return cells.append_column("block", pa.array(np.full(len(cells), block)))
+
+
+def _replies(
+    requests: pa.Table, offers: pa.Table, width: int, parts: int, is_wide: bool
+) -> pa.Table:
+    if len(offers):
+        known, table = from_cells(offers, is_wide)
+        ascending = np.argsort(known)
+        known, table = known[ascending], table[ascending]
+    packed, step = [], max(1, _BATCH_KEYS // requests["size"].to_numpy().max(initial=1))
+    for first in range(0, len(requests), step):
+        cells = requests.slice(first, step)
+        keys, _ = from_cells(cells, is_wide)
+        values = np.zeros((len(keys), width), np.int64)
+        if len(offers):
+            at = np.searchsorted(known[:-1], keys)
+            values = table[at] * (known[at] == keys)[:, None]
+        packed.append(pack_integers(values.ravel(), cells["size"].to_numpy() * width))
     return pa.table(
         {
             "block": requests["block"],

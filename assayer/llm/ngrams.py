@@ -1,160 +1,203 @@
-"""Texts as sequences of word codes, and n-grams as single 64-bit keys.
+"""Texts as blocks of word codes, and n-grams as keys that spell those codes.
 
-The million commonest words have codes of 20 bits, so up to three of them spell a key exactly and
-in few bytes. Any other word or n-gram is keyed by a 63-bit hash with the sign bit set. Short codes
-only save space: every word is counted and scored, however rare.
+Every training word has a code of its own, found by comparing the word itself, and a key holds the
+codes of all its words. So two words or n-grams never share a count, however large the corpus.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assayer.execution import task_count
-from assayer.llm.lookups import by_part
-from assayer.llm.texts import HASH_SEED, as_bytes, hashes_of, offsets_of, slices, split_words
-
-START, END = 1, 2
-SHORT_CODES = 1_000_000
+from assayer.llm.lookups import (
+    CELLS,
+    by_block,
+    from_cells,
+    key_column,
+    pack_integers,
+    to_cells,
+    unpack_integers,
+)
+from assayer.llm.texts import offsets_of, slices, split_words, utf8
+from assayer.operators.ranking import with_row_number
+
+START, END, UNKNOWN = 1, 2, 3
+# Only so many words, of at most so many bytes, are broadcast: 22 MB with their codes.
+COMMON_WORDS, COMMON_WORD_BYTES = 500_000, 32
 BLOCK_BYTES = 8 << 20
 PART_TOKENS = 1 << 21
+KEY_BITS = 63
+
+
+@dataclass(frozen=True)
+class Spelling:
+    """How codes of ``bits`` bits spell a key: in one long, or in bytes if that is too narrow."""
+
+    bits: int
+    is_wide: bool
+
+    @classmethod
+    def of(cls, vocabulary: int, order: int) -> "Spelling":
+        """The spelling for n-grams of up to ``order`` out of so many words."""
+        bits = (vocabulary + UNKNOWN).bit_length()
+        return cls(bits, bits * order > KEY_BITS)
+
+    @property
+    def code_bytes(self) -> int:
+        """The bytes that one code takes in a wide key."""
+        return -(-self.bits // 8)
+
+    def keys(self, codes: np.ndarray, order: int) -> np.ndarray:
+        """The key of the n-gram that ends at each position."""
+        if self.is_wide:
+            codes = codes.astype(">u8").view(np.uint8).reshape(-1, 8)[:, -self.code_bytes :]
+        words = (np.roll(codes, back, axis=0) for back in reversed(range(order)))
+        if self.is_wide:
+            return np.hstack(list(words)).view(f"S{order * self.code_bytes}").ravel()
+        return reduce(lambda keys, word: keys << self.bits | word, words)
+
+    def word_key(self, code: Column) -> Column:
+        """The key of a single word."""
+        return F.unhex(F.lpad(F.hex(code), 2 * self.code_bytes, "0")) if self.is_wide else code
+
+    def prefix(self, key: Column, order: int) -> Column:
+        """The key of an n-gram without its last word."""
+        if self.is_wide:
+            return F.substring(key, 1, (order - 1) * self.code_bytes)
+        return F.shiftright(key, self.bits)
+
+    def suffix(self, key: Column, order: int) -> Column:
+        """The key of an n-gram without its first word."""
+        if self.is_wide:
+            return F.substring(key, self.code_bytes + 1, (order - 1) * self.code_bytes)
+        return key.bitwiseAND((1 << (order - 1) * self.bits) - 1)
+
+
+def split_texts(docs: DataFrame, key: Column, text: str, is_training: Column) -> DataFrame:
+    """Blocks of whole texts, each with its distinct ``words`` and their training ``counts``.
+
+    ``data`` holds, for one text after the other, ``START``, the places of its words in that list
+    (counted from ``UNKNOWN``), and ``END``. A to Z are in lower case.
+    """
+    learns = F.coalesce(is_training, F.lit(False)).alias("learns")
+    texts = docs.select(key.alias("key"), utf8(text).alias("text"), learns)
+    blocks = texts.mapInArrow(
+        _split,
+        f"""keys ARRAY<{texts.dtypes[0][1]}>, learns ARRAY<BOOLEAN>, size BIGINT, data BINARY,
+            words ARRAY<BINARY>, counts ARRAY<BIGINT>""",
+    )
+    return blocks.withColumn("block", F.monotonically_increasing_id())
 
-_CODE_BITS = 20
-_SIGN = -(2**63)
-KEY_SQL = f"""
-    CASE WHEN prefix BETWEEN 0 AND {2 ** (2 * _CODE_BITS) - 1} AND suffix >= 0
-         THEN shiftleft(prefix, {_CODE_BITS}) | (suffix & {2**_CODE_BITS - 1})
-         ELSE xxhash64(prefix, suffix) | {_SIGN}L END"""
-# The five primes of XXH64.
-_P1, _P2, _P3 = map(np.uint64, (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))
-_P4, _P5 = map(np.uint64, (0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5))
 
+def number_words(split: DataFrame) -> DataFrame:
+    """Each training ``word`` with its ``count`` and ``code``; the empty word stands for ``END``.
 
-def count_words(texts: DataFrame) -> DataFrame:
-    """The ``count`` of each word's ``hash`` in the binary column ``text``, and that of ``END``."""
+    Common words get the small codes, which take the fewest bytes in a block.
+    """
+    ends = split.selectExpr("X'' AS word", "BIGINT(size(array_remove(learns, false))) AS count")
+    seen = split.selectExpr("inline(arrays_zip(words, counts)) AS (word, count)").union(ends)
+    counted = seen.where("count > 0").groupBy("word").agg(F.sum("count").alias("count"))
+    ranked = with_row_number(counted, [F.desc("count"), "word"], name="rank")
+    return ranked.selectExpr("word", "count", f"if(word = X'', {END}, rank + {UNKNOWN}L) AS code")
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks_of(batches):
-            distinct, indices, _ = split_words(block["text"], lower_case=True)
-            counts = np.append(np.bincount(indices), len(block))
-            yield pa.record_batch({"hash": np.append(_hashes(distinct), END), "count": counts})
 
-    counted = texts.mapInArrow(count, "hash BIGINT, count BIGINT")
-    return counted.groupBy("hash").agg(F.sum("count").alias("count"))
+def coded_blocks(split: DataFrame, words: DataFrame) -> DataFrame:
+    """The blocks of :func:`split_texts`, whose ``data`` now holds codes of :func:`number_words`.
+
+    The commonest words are broadcast. Each block finds its others by a join, once for each.
+    """
+    is_common = f"code <= {COMMON_WORDS + UNKNOWN} AND length(word) <= {COMMON_WORD_BYTES}"
+    table = words.where(is_common).select("word", "code").toArrow()
+    common = split.sparkSession.sparkContext.broadcast(table.combine_chunks())
+    others = split.select("block", "words").mapInArrow(
+        partial(_other_words, common=common), "block BIGINT, place BIGINT, word BINARY"
+    )
+    found = others.join(words.where(f"NOT ({is_common})").hint("merge"), "word")
+    coded = split.drop("words", "counts").schema
+    pairs = by_block(split.drop("counts"), found.select("block", "place", "code"))
+    return pairs.applyInArrow(partial(_code_block, common), coded)
 
 
-def count_ngrams(texts: DataFrame, order: int, short: Broadcast, tokens: int) -> DataFrame:
-    """The ``count`` of each n-gram, named by the keys of its ``prefix`` and its ``suffix``.
+def count_ngrams(blocks: DataFrame, order: int, spelling: Spelling, tokens: int) -> DataFrame:
+    """The ``key`` and ``count`` of each n-gram in the training texts of coded blocks.
 
-    Most n-grams occur once, so a row for each would hardly shrink before the shuffle. A block sends
-    its own counts as arrays instead, one row per hash part; the ``tokens`` in all set their number.
+    Most n-grams occur once, so a row for each would hardly shrink before the shuffle. A block packs
+    its own counts instead, in one row per hash part; the ``tokens`` in all set their number.
     """
     parts = tokens // PART_TOKENS + 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks_of(batches):
-            codes = token_codes(block["text"], short.value)
-            shorter = ngram_keys(codes, order - 1)
-            ends = np.flatnonzero((np.roll(shorter, 1) != 0) & (codes != START))
-            keys, columns = _summed(shorter[ends - 1], shorter[ends], np.ones_like(ends))
-            dealt, filled, sizes = by_part(keys, parts)
-            offsets = offsets_of(sizes).astype(np.int32)
-            lists = {x: pa.ListArray.from_arrays(offsets, columns[x][dealt]) for x in columns}
-            yield pa.record_batch({"part": filled.astype(np.int32), **lists})
+        for batch in batches:
+            for learns, data in zip(batch["learns"], batch["data"], strict=True):
+                codes = unpack_integers(data.as_py())
+                is_start = codes == START
+                is_counted = learns.values.to_numpy(zero_copy_only=False)[is_start.cumsum() - 1]
+                for back in range(order - 1):
+                    is_counted &= ~np.roll(is_start, back)
+                counted = spelling.keys(codes, order)[is_counted]
+                keys, counts = np.unique(counted, return_counts=True)
+                yield to_cells(keys, counts[:, None], parts)
 
     def add(cells: pa.Table) -> pa.Table:
-        flat = (column.combine_chunks().flatten().to_numpy() for column in cells.columns[1:])
-        return pa.table(_summed(*flat)[1])
-
-    counted = texts.mapInArrow(
-        count, "part INT, prefix ARRAY<BIGINT>, suffix ARRAY<BIGINT>, count ARRAY<BIGINT>"
-    )
-    dealt = counted.repartitionById(min(parts, task_count(texts.sparkSession)), "part")
-    return dealt.groupBy("part").applyInArrow(add, "prefix BIGINT, suffix BIGINT, count BIGINT")
-
-
-def short_codes(words: DataFrame) -> np.ndarray:
-    """Two rows: ascending hashes of at most ``SHORT_CODES`` commonest words, and their codes."""
-    words = words.where(f"hash <> {END}").withColumn("bits", F.length(F.bin("count")))
-    least_bits, room = 64, SHORT_CODES
-    for bits, size in sorted(words.groupBy("bits").count().collect(), reverse=True):
-        if (room := room - size) < 0:
-            break
-        least_bits = bits
-    common = words.where(f"bits >= {least_bits}").select("hash", "count").toArrow()
-    hashes = common.sort_by([("count", "descending"), ("hash", "ascending")])["hash"].to_numpy()
-    order = np.argsort(hashes)
-    return np.stack([np.append(hashes[order], END), np.append(order + END + 1, END)])
-
-
-def codes_of(hashes: np.ndarray, short: np.ndarray) -> np.ndarray:
-    """Each word's short code, or else its hash."""
-    # Searching in ascending order keeps to the processor's cache.
-    order, at = np.argsort(hashes), np.empty_like(hashes)
-    at[order] = np.searchsorted(short[0], hashes[order])
-    return np.where(short[0, at] == hashes, short[1, at], hashes)
-
-
-def blocks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of whole rows with about ``BLOCK_BYTES`` in the column ``text``."""
-    for batch in batches:
-        for rows in slices(batch["text"], BLOCK_BYTES):
-            yield batch[rows]
-
-
-def token_codes(texts: pa.Array, short: np.ndarray) -> np.ndarray:
-    """For one text after the other: ``START``, its words with A to Z in lower case, and ``END``."""
-    distinct, indices, per_text = split_words(texts, lower_case=True)
-    bounds = offsets_of(per_text).repeat(2)[1:-1]
-    codes = codes_of(_hashes(distinct), short)[indices]
-    return np.insert(codes, bounds, np.tile([START, END], len(texts)))
+        keys, counts = from_cells(cells, spelling.is_wide)
+        ascending = np.argsort(keys)
+        keys = keys[ascending]
+        starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        sums = np.add.reduceat(counts[ascending, 0], starts)
+        return pa.table({"key": key_column(keys[starts]), "count": sums})
 
+    cells = blocks.select("learns", "data").mapInArrow(count, CELLS).repartitionById(parts, "part")
+    key_type = "BINARY" if spelling.is_wide else "BIGINT"
+    return cells.groupBy("part").applyInArrow(add, f"key {key_type}, count BIGINT")
 
-def ngram_keys(codes: np.ndarray, order: int) -> np.ndarray:
-    """The key of the n-gram that ends at each position, or 0 where it would begin before START."""
-    keys = codes
-    for _ in range(order - 1):
-        prefixes = np.roll(keys, 1)
-        keys = np.where((prefixes != 0) & (codes != START), joined_keys(prefixes, keys), 0)
-    return keys
 
+def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows in slices(batch["text"], BLOCK_BYTES):
+            yield _split_block(batch[rows])
 
-def joined_keys(prefixes: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
-    """``KEY_SQL``: an n-gram's key, from those of its first and of its last n - 1 tokens."""
-    keys = prefixes << _CODE_BITS | suffixes & (2**_CODE_BITS - 1)
-    hashed = np.flatnonzero((prefixes >> 2 * _CODE_BITS != 0) | (suffixes < 0))
-    state = np.full(len(hashed), HASH_SEED, np.uint64)
-    for values in (prefixes, suffixes):
-        state = _xxhash64(values[hashed].view(np.uint64), state)
-    keys[hashed] = state.view(np.int64) | _SIGN
-    return keys
 
+def _split_block(block: pa.RecordBatch) -> pa.RecordBatch:
+    def listed(values: pa.Array) -> pa.ListArray:
+        return pa.ListArray.from_arrays([0, len(values)], values)
 
-def _summed(
-    prefixes: np.ndarray, suffixes: np.ndarray, counts: np.ndarray
-) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-    """The ascending keys of the distinct n-grams, and their columns with the counts added up."""
-    keys = joined_keys(prefixes, suffixes)
-    order = np.argsort(keys)
-    starts = np.flatnonzero(np.diff(keys[order], prepend=0))
-    firsts, sums = order[starts], np.add.reduceat(counts[order], starts)
-    return keys[firsts], {"prefix": prefixes[firsts], "suffix": suffixes[firsts], "count": sums}
+    distinct, indices, per_text = split_words(block["text"], lower_case=True)
+    learnt = indices[block["learns"].to_numpy(zero_copy_only=False).repeat(per_text)]
+    bounds = offsets_of(per_text).repeat(2)[1:-1]
+    places = np.insert(indices + np.int64(UNKNOWN), bounds, np.tile([START, END], len(block)))
+    size = np.array([len(places)])
+    columns = {
+        "keys": listed(block["key"]),
+        "learns": listed(block["learns"]),
+        "size": size,
+        "data": pack_integers(places, size),
+        "words": listed(distinct),
+        "counts": listed(pa.array(np.bincount(learnt, minlength=len(distinct)))),
+    }
+    return pa.record_batch(columns)
 
 
-def _hashes(words: pa.Array) -> np.ndarray:
-    return hashes_of(as_bytes(words)).view(np.int64) | _SIGN
+def _common_codes(words: pa.Array, common: pa.Table) -> np.ndarray:
+    places = pc.index_in(words, value_set=common["word"])
+    return common["code"].take(places).fill_null(UNKNOWN).to_numpy()
 
 
-def _xxhash64(values: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    """XXH64 of eight bytes, as Spark hashes a long, for whole arrays."""
+def _other_words(batches: Iterator[pa.RecordBatch], common: Broadcast) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for block, words in zip(batch["block"], batch["words"], strict=True):
+            places = np.flatnonzero(_common_codes(words.values, common.value) == UNKNOWN)
+            columns = {"block": np.full(len(places), block.as_py()), "place": places}
+            yield pa.record_batch(columns | {"word": words.values.take(places)})
 
-    def rotated(x: np.ndarray, bits: int) -> np.ndarray:
-        return x << bits | x >> 64 - bits
 
-    state = rotated((seeds + _P5 + 8) ^ rotated(values * _P2, 31) * _P1, 27) * _P1 + _P4
-    state = (state ^ state >> 33) * _P2
-    state = (state ^ state >> 29) * _P3
-    return state ^ state >> 32
+def _code_block(common: Broadcast, block: pa.Table, found: pa.Table) -> pa.Table:
+    codes = np.append(np.arange(UNKNOWN), _common_codes(block["words"][0].values, common.value))
+    codes[found["place"].to_numpy() + UNKNOWN] = found["code"].to_numpy()
+    data = pack_integers(codes[unpack_integers(block["data"][0].as_py())], block["size"].to_numpy())
+    return block.drop_columns(["words", "data"]).append_column("data", data)
