@@ -72,17 +72,19 @@ def pack_pieces(
     fewer than ``partition_bound``. No partition has more than ``partition_pieces`` pieces. An
     exchange is kept only if it saves a sequence, and there are at most ``exchanges`` of them.
 
-    Pieces of equal ``length`` are ordered by ``ties``, so the result does not depend on row order.
-    Repeated rows are each placed. A null length counts as 0; a negative one, or one above
-    ``capacity``, fails the job. Input columns with the five new names are replaced.
+    Pieces of equal ``length`` are ordered by ``ties`` and then by a hash of the whole row, so the
+    result does not depend on row order. Repeated rows are each placed. A null length counts as 0;
+    a negative one, or one above ``capacity``, fails the job. Input columns with the five new names
+    are replaced.
     """
     tagged = pieces.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("id"))
-    rows, row = written(tagged), F.col("row")
+    row = F.col("row")
+    rows = written(tagged.withColumn("digest", F.xxhash64(row.cast("string"))))
     partitions = max(1, -(-rows.count() // partition_pieces))
     slim = rows.select(
         "id",
         F.coalesce(row["length"], F.lit(0)).cast("long").alias("length"),
-        F.struct(*(row[name] for name in ties)).alias("ties"),
+        F.struct(F.struct(*(row[name] for name in ties)), "digest").alias("ties"),
     )
     ranked = with_row_number(slim, [F.desc("length"), "ties", "id"], name="place").drop("ties")
     pending = ranked.withColumns(

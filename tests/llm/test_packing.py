@@ -119,3 +119,14 @@ def test_placement_matches_plain_best_fit_decreasing(table):
     pieces = table(PIECES, [(key, 0, length, None, None) for key, length in lengths.items()])
     packed = checked_sequences(packing.pack_pieces(pieces, 100).collect(), 100)
     assert sorted([row.doc_id for row in rows] for rows in packed.values()) == sorted(sequences)
+
+
+def test_pieces_that_tie_in_key_and_length_are_placed_whatever_their_order(table):
+    schema = "doc_id BIGINT, piece INT, length BIGINT, token_ids BINARY, digest STRING"
+    rows = [(7, 0, 4, bytes([200 + i]) * 16, None) for i in range(9)]
+
+    def placed(pieces):
+        packed = packing.pack_pieces(table(schema, pieces), capacity=10).collect()
+        return {bytes(row.token_ids): (row.sequence_id, row.offset) for row in packed}
+
+    assert placed(rows) == placed(rows[::-1])
