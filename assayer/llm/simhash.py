@@ -75,13 +75,29 @@ def drop_near_duplicates(
 
     It is the one with the least key, null keys last. Rows that tie in key are told apart by a
     digest of their text, and of rows equal in both any one stays.
+
+    The digests of the rows that go are weighed. If they can be broadcast, the only texts that are
+    shuffled are those of such equal rows; otherwise all are, once.
     """
-    digest = F.md5(F.concat(utf8(as_column(key).cast("string")), F.lit(b"\0"), utf8(text)))
+    identity = F.concat(utf8(as_column(key).cast("string")), F.lit(b"\0"), utf8(text))
+    digest = F.unhex(F.md5(identity))
     rank = F.struct(as_column(key).isNull(), as_column(key).alias("key"), digest.alias("digest"))
-    leaders = _leaders(_fingerprints(docs, rank, text, shingle_words), max_distance)
-    winners = leaders.where("leader = first").select("leader.digest")
+    prints = _fingerprints(docs, rank, text, shingle_words)
+    leaders = _leaders(prints, max_distance)
+    winners = leaders.where("leader = first").selectExpr("leader.digest", "true AS wins")
+    copies = prints.groupBy("rank.digest").count().join(winners, "digest", "left")
+    surplus = copies.where("wins IS NULL OR count > 1").drop("count")
+    surplus, found = sized_with(surplus, repeated_winners="count(wins)")
+
     rows = docs.select(F.struct("*").alias("row"), digest.alias("digest"))
-    return rows.dropDuplicates(["digest"]).join(winners, "digest").select("row.*")
+    if not found["is_broadcast"]:
+        losers = surplus.where("wins IS NULL")
+        return rows.dropDuplicates(["digest"]).join(losers, "digest", "left_anti").select("row.*")
+    kept = rows.join(surplus, "digest", "left_anti")
+    if found["repeated_winners"]:
+        repeated = rows.join(surplus.where("wins"), "digest", "left_semi")
+        kept = kept.unionByName(repeated.dropDuplicates(["digest"]))
+    return kept.select("row.*")
 
 
 def hamming_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:

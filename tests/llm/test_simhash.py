@@ -3,6 +3,7 @@ import random
 import pytest
 import xxhash
 
+from assayer import execution
 from assayer.llm import simhash
 from tests.llm.corpus import ODD_ROWS, lower_words, prose
 from tests.support import assert_same_rows, rows_of
@@ -70,8 +71,10 @@ def test_links_connect_exactly_the_close_fingerprints(table, monkeypatch, limit,
     assert groups(prints, links) == brute_groups(prints, limit)
 
 
-def test_one_row_of_each_group_stays(documents):
-    rows = ODD_ROWS + NEAR_COPIES + [(300 + i, prose(10, 60)) for i in range(50)]
+@pytest.mark.parametrize("broadcast_bytes", [execution.BROADCAST_BYTES, 0])
+def test_one_row_of_each_group_stays(documents, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(execution, "BROADCAST_BYTES", broadcast_bytes)
+    rows = ODD_ROWS + NEAR_COPIES + [(300 + i, prose(10, 60)) for i in [0, 0, 1, *range(50)]]
     docs = documents(rows)
     kept = simhash.drop_near_duplicates(docs)
     leaders = {(key, value) for key, value, leader in expected_rows(rows) if key == leader}
