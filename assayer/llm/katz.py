@@ -68,7 +68,8 @@ class KatzModel:
         ``score`` is the model's log10 probability of the whole text, and is always finite.
         ``unigram_score`` is that of add-one unigrams, as a baseline, and ``n_known`` counts the
         tokens seen in training. A null or empty text is the end token alone. Repeated rows and
-        null keys each get a row; other columns are ignored.
+        null keys each get a row; other columns are ignored. A very long text is scored whole, in
+        a block that grows to hold it.
         """
         with scratch(ngrams.split_texts(docs, as_column(key), text, F.lit(False))) as split:
             blocks = written(ngrams.coded_blocks(split, self.words))
