@@ -1,34 +1,58 @@
-"""Command line: list the jobs, or run one and store or show its result."""
+"""Command line: list or run the jobs, fit a study on your own files, or score files with one."""
 
 import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from pathlib import Path
 
 from assayer.jobs.catalog import find_jobs
+from assayer.jobs.studies import Specification, StoredStudy, fit_study
 from assayer.session import build_session
+from assayer.sources.delimited import write_predictions
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that ``arguments`` (default: those of the process) describe."""
-    jobs = find_jobs()
+    options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("assayer").setLevel(logging.INFO)
+    options.command(options)
+
+
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="assayer", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="list the jobs")
+    commands = parser.add_subparsers(required=True)
+    commands.add_parser("list", help="list the jobs").set_defaults(command=_list)
+
     run = commands.add_parser("run", help="run a job")
     run.add_argument("tables_dir", help="the folder of input tables")
-    run.add_argument("--job", choices=jobs, metavar="JOB", default="store_market_year_trend")
+    run.add_argument("--job", choices=find_jobs(), metavar="JOB", default="store_market_year_trend")
     run.add_argument("--output", help="a new folder for the result and the job's reports")
-    options = parser.parse_args(arguments)
+    run.set_defaults(command=_run)
 
-    if options.command == "list":
-        for name, job in jobs.items():
-            print(f"{name:34} {inspect.getdoc(job).splitlines()[0]}")
-        return
+    fit = commands.add_parser("fit", help="fit a study on your own files, and store it")
+    fit.add_argument("specification", type=Path, help="a local TOML file that describes the study")
+    fit.add_argument("input", help="the labelled files")
+    fit.add_argument("study_dir", help="a new folder for the model and its reports")
+    fit.set_defaults(command=_fit)
 
-    logging.basicConfig(format="%(message)s")
-    logging.getLogger("assayer").setLevel(logging.INFO)
-    job = jobs[options.job]
+    score = commands.add_parser("score", help="score files with a stored study")
+    score.add_argument("study_dir", help="the folder that fit wrote")
+    score.add_argument("input", help="files in the format of the labelled ones; no label is needed")
+    score.add_argument("output", help="a new folder for the scored rows, as Parquet")
+    score.add_argument("--only", metavar="COLUMN", help="write just the key and this one, as CSV")
+    score.set_defaults(command=_score)
+    return parser
+
+
+def _list(_options: argparse.Namespace) -> None:
+    for name, job in find_jobs().items():
+        print(f"{name:34} {inspect.getdoc(job).splitlines()[0]}")
+
+
+def _run(options: argparse.Namespace) -> None:
+    job = find_jobs()[options.job]
     has_reports = "output_dir" in inspect.signature(job).parameters
     extras = {"output_dir": options.output} if has_reports else {}
     result = job(build_session(), options.tables_dir, **extras)
@@ -38,5 +62,19 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(50, truncate=False)
 
 
+def _fit(options: argparse.Namespace) -> None:
+    specification = Specification.parse(options.specification.read_text(encoding="utf-8"))
+    fit_study(build_session(), specification, options.input, options.study_dir)
+
+
+def _score(options: argparse.Namespace) -> None:
+    study = StoredStudy.load(build_session(), options.study_dir)
+    scored = study.score(options.input)
+    if options.only:
+        write_predictions(scored, options.output, study.layout.result_key, options.only)
+    else:
+        scored.write.parquet(options.output)
+
+
 if __name__ == "__main__":
     main()
