@@ -15,10 +15,11 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assayer.execution import collect_bounded, sized_with
+from assayer.execution import collect_bounded, sized_with, stored
 from assayer.functions.sql import known_sql, quoted, quoted_all, sql_literal, stack_sql
 from assayer.models.features import Features
 from assayer.operators.columns import aggregate
+from assayer.operators.joins import salted_join
 
 # Every row gets a score for each class; a label with more values than this is rather an id.
 MAX_CLASSES = 100_000
@@ -59,6 +60,7 @@ class NaiveBayes:
     gaussians: dict[str, list[tuple[float | None, float | None]]]
     laplace: float
     fold: str | None
+    is_broadcast: bool = True
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add ``predicted`` and its ``probability``. Null and unknown values are skipped."""
@@ -98,9 +100,14 @@ class NaiveBayes:
                 coalesce(ln({share}), ln({ZERO_FLOOR}D)))))"""
         logs = self.level_counts.selectExpr("cell", f"{factors} AS factors")
         for i, name in enumerate(self.features.categorical):
-            # Every feature joins the same table, so a broadcast of it is built only once.
-            matches = F.expr(f"_cell{i} = concat('{i}:', STRING({quoted(name)}))")
-            df = df.join(logs.toDF(f"_cell{i}", f"_logs{i}"), matches, "left")
+            key, cell = f"_cell{i}", f"concat('{i}:', STRING({quoted(name)}))"
+            table = logs.toDF(key, f"_logs{i}")
+            if self.is_broadcast:
+                # Every feature joins the same table, so its broadcast is built only once.
+                df = df.join(table, F.expr(f"{key} = {cell}"), "left")
+            else:
+                own = table.where(f"startswith({key}, '{i}:')")
+                df = _join_levels(df.selectExpr("*", f"{cell} AS {key}"), own, key)
         return df
 
     def _log_scores(self, df: DataFrame, variant: int) -> str:
@@ -155,12 +162,24 @@ def naive_bayes(
             stats[slot].gaussians[i] if slot in stats and slot[0] not in flat else (None, None)
             for slot in slots
         ]
-    level_counts, levels = _level_counts(rows, features.categorical, classes, fold_count)
+    counts, levels, is_small = _level_counts(rows, features.categorical, classes, fold_count)
     class_rows = [stats[slot].n if slot in stats else 0 for slot in slots]
     label_type = df.schema[label].dataType.simpleString()
-    return NaiveBayes(
-        features, classes, label_type, class_rows, level_counts, levels, gaussians, laplace, fold
-    )
+    learnt = classes, label_type, class_rows, counts, levels, gaussians
+    return NaiveBayes(features, *learnt, laplace, fold, is_small)
+
+
+def _join_levels(rows: DataFrame, levels: DataFrame, key: str) -> DataFrame:
+    """Join one feature of a model that is too large to broadcast as a whole.
+
+    A feature of few levels is still broadcast. For another, the rows of common levels and of null
+    are dealt out by their place, as they need have no key and may be equal in every column.
+    """
+    levels, found = sized_with(levels)
+    if found["is_broadcast"]:
+        return rows.join(levels, key, "left")
+    placed = stored(rows.withColumn("_row_place", F.monotonically_increasing_id()))
+    return salted_join(placed, levels, [key], "_row_place").drop("_row_place")
 
 
 def _class_stats(rows: DataFrame, numeric: Sequence[str], fold_count: int) -> dict[tuple, Any]:
@@ -181,10 +200,10 @@ def _class_stats(rows: DataFrame, numeric: Sequence[str], fold_count: int) -> di
 
 def _level_counts(
     rows: DataFrame, categorical: Sequence[str], classes: Sequence[Any], fold_count: int
-) -> tuple[DataFrame | None, list[int]]:
-    """Per feature and level, its count in each slot; and each feature's number of levels."""
+) -> tuple[DataFrame | None, list[int], bool]:
+    """Each level's count per slot, each feature's number of levels, and if all is broadcast."""
     if not categorical:
-        return None, []
+        return None, [], True
     cells = [(str(i), f"STRING({quoted(name)})") for i, name in enumerate(categorical)]
     values = rows.selectExpr("_label", "_fold", stack_sql(cells, "feature", "level_name"))
     outside = ", ".join(f"count_if(_fold <> {held})" for held in range(1, fold_count + 1))
@@ -200,7 +219,7 @@ def _level_counts(
         ),
         **{f"levels{i}": f"count_if(feature = {i})" for i in range(len(categorical))},
     )
-    return table, [found[f"levels{i}"] for i in range(len(categorical))]
+    return table, [found[f"levels{i}"] for i in range(len(categorical))], found["is_broadcast"]
 
 
 def _array_sql(values: Sequence[Any], element_type: str) -> str:
