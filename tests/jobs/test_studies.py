@@ -64,7 +64,7 @@ def test_a_specification_fills_records_and_keeps_their_defaults():
         (VOYAGE.replace("parquet", "xlsx"), "files.format must be one of"),
         ("survival = 1", "survival must be a table"),
     ],
-    ids=lambda value: value[-24:].strip(),
+    ids=lambda text: "toml" if "\n" in text else text,
 )
 def test_mistakes_in_a_specification_are_named(text, message):
     with pytest.raises(SettingsError, match=message):
