@@ -86,13 +86,13 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _record_ends(text: bytes, is_open: bool) -> list[int]:
+def _record_ends(text: bytes | pa.Buffer, is_open: bool) -> np.ndarray:
     """The places after those lines of a run that end outside quotes and are not blank."""
     data = np.frombuffer(text, np.uint8)
     ends = np.flatnonzero(data == ord("\n")) + 1
     quotes = np.searchsorted(np.flatnonzero(data == ord('"')), ends)
     is_blank = np.diff(ends, prepend=0) == 1 + (data[ends - 2] == ord("\r"))
-    return ends[(quotes % 2 == is_open) & ~is_blank].tolist()
+    return ends[(quotes % 2 == is_open) & ~is_blank]
 
 
 def _starts(counts: DataFrame) -> DataFrame:
@@ -110,7 +110,7 @@ def _records(runs: DataFrame) -> DataFrame:
     def stretches(outer: bool) -> DataFrame:
         cut = F.arrow_udf(
             lambda texts, opened: _stretches(texts, opened, outer),
-            "ARRAY<STRUCT<place: BIGINT, stretch: BINARY>>",
+            "ARRAY<STRUCT<place: INT, stretch: BINARY>>",
         ).asNondeterministic()
         listed = runs.select(*_RUN, "first_no", F.inline(cut("text", "is_open")))
         return listed.selectExpr(*_RUN, "first_no + place AS record_no", "STRING(stretch) record")
@@ -122,9 +122,16 @@ def _records(runs: DataFrame) -> DataFrame:
 
 
 def _stretches(texts: pa.Array, opened: pa.Array, outer: bool) -> pa.Array:
-    listed = []
-    for text, is_open in zip(texts.to_pylist(), opened.to_pylist(), strict=True):
-        bounds = [0, *_record_ends(text, is_open), len(text)]
-        places = {0, len(bounds) - 2} if outer else range(1, len(bounds) - 2)
-        listed.append([(i, text[bounds[i] : bounds[i + 1]]) for i in places])
-    return pa.array(listed, pa.list_(pa.struct({"place": pa.int64(), "stretch": pa.binary()})))
+    """Cuts run by run and by offsets, as an object for each record would take far more memory."""
+    places, stretches = [np.empty(0, np.int32)], [pa.array([], pa.binary())]
+    for text, is_open in zip(texts, opened.to_pylist(), strict=True):
+        data = text.as_buffer()
+        bounds = np.concatenate([[0], _record_ends(data, is_open), [len(data)]]).astype(np.int32)
+        buffers = [None, pa.py_buffer(bounds), data]
+        cut = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+        every = np.arange(len(cut), dtype=np.int32)
+        places.append(np.unique(every[[0, -1]]) if outer else every[1:-1])
+        stretches.append(cut.take(places[-1]) if outer else cut[1:-1])
+    fields = np.concatenate(places), pa.concat_arrays(stretches)
+    entries = pa.StructArray.from_arrays(fields, ["place", "stretch"])
+    return pa.ListArray.from_arrays(np.cumsum([*map(len, places)], dtype=np.int32), entries)

@@ -2,7 +2,9 @@
 
 import csv
 import random
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
 from assayer.jobs.sms.files import read_message_file
@@ -41,6 +43,17 @@ def test_one_file_is_read_by_several_tasks_as_by_one(spark, tmp_path):
     assert split == [(key, text, key + 1) for key, text in rows_of(unsplit)]
 
 
+def test_cutting_a_batch_takes_less_python_memory_than_its_text():
+    texts = pa.array([b'7;"a short\nrecord"\n' * 2000] * 100)
+    tracemalloc.start()
+    listed = records._stretches(texts, pa.array([False] * 100), outer=False)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < texts.nbytes
+    expected = [{"place": i, "stretch": b'7;"a short\nrecord"\n'} for i in range(1, 2000)]
+    assert len(listed) == 100 and listed[0].as_py() == listed[99].as_py() == expected
+
+
 def test_each_file_counts_from_one_and_blank_lines_are_no_records(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(b'\xef\xbb\xbf\n"n"|t\r\n\r\n1|"\n\n"\n\n\n2|b')
     (tmp_path / "b.csv").write_bytes(b"N|T\n3|\n\n")
