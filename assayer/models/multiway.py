@@ -4,28 +4,32 @@ Spark splits all large nodes together, one level at a time. Once a node is small
 grows the whole subtree below it (Panda et al., 2009). Both choose by the same rule.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from typing import Literal
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Row
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from assayer.execution import LoopState, pinned, sized, sized_with, stored
-from assayer.functions.sql import quoted, sql_literal
+from assayer.execution import pinned, sized
+from assayer.functions.sql import quoted
 from assayer.models.features import Features
-from assayer.models.splits import split_scores
+from assayer.models.thresholds import TIE, Coded, run_starts, two_way_losses
+from assayer.models.upper_trees import CodedRows, Node
 from assayer.operators.columns import aggregate, derive, drop_missing, union_by_name
-from assayer.operators.joins import drop_keys, keep_keys, with_group_totals
+from assayer.operators.joins import attach
 from assayer.operators.ranking import with_row_number
+from assayer.sources.literals import from_rows
 
 Criterion = Literal["gini", "error_rate"]
 
 TASK_ROWS = 65_536
-_TIE = 1e-12
 _NODE = ["_criterion", "_node"]
+_CHILD = ["_parent", "_branch"]
 _NODES = """criterion STRING, node STRING, branch STRING, n BIGINT, predicted STRING, errors BIGINT,
             feature STRING, threshold DOUBLE"""
 
@@ -42,126 +46,205 @@ def multiway_trees(
     the least on ties, and ``errors`` counts its other rows. Levels and classes compare as text.
     """
     features.check_label(label)
-    rows = drop_missing(df, [label, *features.names]).selectExpr(
+    complete = drop_missing(df, [label, *features.names]).selectExpr(
         *(f"STRING({quoted(name)}) AS {quoted(name)}" for name in features.categorical),
         *(f"DOUBLE({quoted(name)}) AS {quoted(name)}" for name in features.numeric),
         f"STRING({quoted(label)}) AS _label",
-        f"explode({sql_literal(criteria)}) AS _criterion",
-        "'1' AS _node",
-        "STRING(NULL) AS _branch",
     )
-    state, upper_nodes, lower_rows = LoopState(), [], []
-    while True:
-        rows = state.store(rows)
-        large, found = sized_with(_described(rows).where(f"n > {TASK_ROWS}"), nodes="count(*)")
-        if not found["nodes"]:
-            break
-        lower_rows.append(stored(drop_keys(rows, large, _NODE)))
-        splits = sized(_best_splits(keep_keys(rows, large.where("errors > 0"), _NODE), features))
-        upper_nodes.append(large.join(splits, _NODE, "left"))
-        rows = _in_children(rows, splits, features)
-
+    rows = CodedRows(complete, features)
+    nodes = _large_nodes(rows, criteria)
+    parents = [place for place, x in enumerate(nodes) if x.parent is None or x.feature is not None]
+    children = _named(_described(rows.branch_classes(nodes, parents)), nodes, parents)
     schema = StructType.fromDDL(_NODES)
     arrow_schema = to_arrow_schema(schema)
 
     def grow(table: pa.Table) -> pa.Table:
-        return pa.table(list(zip(*_subtree(table, features), strict=True)), schema=arrow_schema)
-
-    subtrees = union_by_name(rows, *lower_rows).groupBy(*_NODE).applyInArrow(grow, schema)
-    return union_by_name(subtrees, *(nodes.toDF(*schema.names) for nodes in upper_nodes))
-
-
-def _described(rows: DataFrame) -> DataFrame:
-    classes = aggregate(rows, [*_NODE, "_branch", "_label"], size="count(*)")
+        levels = [pa.table(level, schema=arrow_schema) for level in _subtree(table, features)]
+        return pa.concat_tables(levels).combine_chunks()
+
+    small = sized(children.where(f"n <= {TASK_ROWS}").select(*_CHILD, *_NODE))
+    lower_rows = attach(rows.below(nodes, parents), small, _CHILD, "inner")
+    subtrees = lower_rows.groupBy(*_NODE).applyInArrow(grow, schema)
+    splits = from_rows(
+        df.sparkSession,
+        [(x.parent, x.branch, x.feature, x.threshold) for x in nodes if x.parent is not None],
+        "_parent BIGINT, _branch STRING, feature STRING, threshold DOUBLE",
+    )
+    upper = attach(children, splits, _CHILD, "inner").select(*_NODE, "_branch", *schema.names[3:])
+    return union_by_name(subtrees, upper.toDF(*schema.names))
+
+
+def _large_nodes(rows: CodedRows, criteria: Sequence[Criterion]) -> list[Node]:
+    """The stems, and then level by level the nodes that are too large for one task."""
+    nodes = [Node(criterion) for criterion in criteria]
+    parents = list(range(len(nodes)))
+    while parents:
+        large = _described(rows.branch_classes(nodes, parents)).where(f"n > {TASK_ROWS}")
+        impure = []
+        for parent, branch, n, _, errors in large.collect():
+            if errors:
+                impure.append(len(nodes))
+            nodes.append(Node(nodes[parent].criterion, parent, branch, n))
+        candidates = defaultdict(list)
+        if impure:
+            for split in rows.split_scores(nodes, impure).where("branches > 1").collect():
+                candidates[split["_id"]].append(split)
+        for place, own in candidates.items():
+            best = _best_split(own, nodes[place].criterion)
+            nodes[place] = nodes[place]._replace(feature=best.feature, threshold=best.threshold)
+        parents = list(candidates)
+    return nodes
+
+
+def _described(classes: DataFrame) -> DataFrame:
     return aggregate(
         classes,
-        [*_NODE, "_branch"],
+        _CHILD,
         n="sum(size)",
         predicted="min(struct(-size, _label))._label",
         errors="sum(size) - max(size)",
     )
 
 
-def _best_splits(rows: DataFrame, features: Features) -> DataFrame:
-    scores = split_scores(rows, "_label", features, _NODE).where("branches > 1")
-    tied = pinned(derive(scores, score="IF(_criterion = 'gini', gini, error_rate)"))
-    for measure in ("score", "gini"):
-        tied = with_group_totals(tied, _NODE, best=f"min({measure})")
-        tied = tied.where(f"{measure} < best + {_TIE}").drop("best")
-    first = aggregate(tied, _NODE, split="min(struct(feature, threshold))")
-    return first.select(*_NODE, "split.*")
-
-
-def _in_children(rows: DataFrame, splits: DataFrame, features: Features) -> DataFrame:
-    """The rows of the split nodes, each moved on to the child that its value leads to."""
-    branches = {name: quoted(name) for name in features.categorical}
-    branches |= {x: f"IF({quoted(x)} <= _threshold, 'low', 'high')" for x in features.numeric}
-    cases = " ".join(f"WHEN {sql_literal(name)} THEN {sql}" for name, sql in branches.items())
-    split = rows.join(splits.toDF(*_NODE, "_feature", "_threshold"), _NODE)
-    branched = derive(split, _branch=f"CASE _feature {cases} END")
-    is_high = "_threshold IS NOT NULL AND _branch = 'high' AS _is_high"
-    children = branched.selectExpr(*_NODE, "_branch", is_high).distinct()
-    places = sized(with_row_number(children, ["_is_high", "_branch"], _NODE, "_place"))
-    moved = derive(branched.join(places, [*_NODE, "_branch"]), _node="concat(_node, '.', _place)")
-    return moved.drop("_feature", "_threshold", "_is_high", "_place")
-
-
-def _subtree(table: pa.Table, features: Features) -> Iterator[tuple]:
-    """The nodes from one node down. Each value of each feature is a *cell*, numbered in order."""
+def _best_split(tied: list[Row], criterion: Criterion) -> Row:
+    for measure in ("gini" if criterion == "gini" else "error_rate", "gini"):
+        least = min(split[measure] for split in tied)
+        tied = [split for split in tied if split[measure] < least + TIE]
+    return min(tied, key=lambda split: (split.feature, split.threshold))
+
+
+def _named(children: DataFrame, nodes: Sequence[Node], parents: Sequence[int]) -> DataFrame:
+    """Add to the children of the ``parents`` their ``_criterion`` and their path, ``_node``."""
+    spark = children.sparkSession
+    kinds = [(place, nodes[place].threshold is not None) for place in parents]
+    children = pinned(children).join(
+        from_rows(spark, kinds, "_parent BIGINT, _is_two_way BOOLEAN"), "_parent"
+    )
+    children = derive(children, _is_high="_is_two_way AND _branch = 'high'")
+    children = pinned(with_row_number(children, ["_is_high", "_branch"], ["_parent"], "_place"))
+    large = children.where(f"n > {TASK_ROWS}").select(*_CHILD, "_place").collect()
+    places, prefixes = {(parent, branch): place for parent, branch, place in large}, []
+    for x in nodes:
+        is_stem = x.parent is None
+        prefixes.append("" if is_stem else f"{prefixes[x.parent]}{places[x.parent, x.branch]}.")
+    paths = [(place, nodes[place].criterion, prefixes[place]) for place in parents]
+    paths = from_rows(spark, paths, "_parent BIGINT, _criterion STRING, _prefix STRING")
+    return derive(children.join(paths, "_parent"), _node="concat(_prefix, _place)")
+
+
+def _subtree(table: pa.Table, features: Features) -> Iterator[list]:
+    """The columns of the nodes from one node down, a whole level at a time.
+
+    Each value of each feature is a *cell*, numbered in order. ``at`` numbers each row's node.
+    """
     names = sorted(features.names)
-    coded = [np.unique(table[name].to_numpy(), return_inverse=True) for name in names]
-    values = [value for distinct, _ in coded for value in distinct.tolist()]
-    owners = np.arange(len(names)).repeat([len(distinct) for distinct, _ in coded])
-    cells = np.column_stack([codes for _, codes in coded]) + owners.searchsorted(range(len(names)))
-    is_number = np.isin(names, features.numeric)
-    classes, labels = np.unique(table["_label"].to_numpy(), return_inverse=True)
-    criterion, *root = (table[name][0].as_py() for name in (*_NODE, "_branch"))
-
-    waiting = [(*root, np.arange(len(table)))]
-    while waiting:
-        node, branch, rows = waiting.pop()
-        sizes = np.bincount(labels[rows])
-        errors = len(rows) - sizes.max()
-        described = criterion, node, branch, len(rows), classes[sizes.argmax()], errors
-        seen = cells[rows], labels[rows]
-        if not errors or not len(best := _best_cells(*seen, owners, is_number, criterion)):
-            yield *described, None, None
-            continue
-        feature = owners[best[0]]
-        own = cells[rows, feature]
-        if is_number[feature]:
-            children = [("low", rows[own <= best[0]]), ("high", rows[own > best[0]])]
-        else:
-            children = [(values[cell], rows[own == cell]) for cell in np.unique(own)]
-        yield *described, names[feature], values[best[0]] if is_number[feature] else None
-        waiting += [(f"{node}.{place}", *child) for place, child in enumerate(children, start=1)]
+    values, codes = zip(*(Coded.of(table[name]) for name in names), strict=True)
+    owners = np.arange(len(names)).repeat([len(distinct) for distinct in values])
+    cells = np.column_stack(codes) + owners.searchsorted(range(len(names)))
+    is_number, n_cells = np.isin(names, features.numeric), len(owners)
+    thresholds = _listed(values, is_number, pa.float64())
+    words = _listed([*values, pa.array(["low", "high"])], [*~is_number, True], pa.string())
+    cell_features = pa.array(names).take(owners)
+    classes, labels = Coded.of(table["_label"])
+    criterion = table["_criterion"][0].as_py()
+    nodes, branches = (table[name][:1].cast(pa.string()) for name in ("_node", "_branch"))
+
+    at = np.zeros(len(table), np.int64)
+    while len(nodes):
+        sizes, predicted, errors = _class_totals(at, labels, len(classes))
+        at, cells, labels = _where(errors[at] > 0, at, cells, labels)
+        best = _best_cells(at, cells, labels, sizes, owners, is_number, criterion)
+        chosen = pa.array(best, mask=best == n_cells)
+        described = nodes, branches, sizes, classes.take(predicted), errors
+        split = cell_features.take(chosen), thresholds.take(chosen)
+        yield [pa.repeat(criterion, len(nodes)), *described, *split]
+
+        at, cells, labels = _where(best[at] < n_cells, at, cells, labels)
+        feature = owners[best[at]]
+        own = cells[np.arange(len(at)), feature]
+        word = np.where(is_number[feature], n_cells + (own > best[at]), own)
+        children, at = np.unique(at * len(words) + word, return_inverse=True)
+        parents, word = np.divmod(children, len(words))
+        places = pa.array(np.arange(len(parents)) - parents.searchsorted(parents) + 1)
+        nodes = pc.binary_join_element_wise(nodes.take(parents), places.cast(pa.string()), ".")
+        branches = words.take(word)
+
+
+def _listed(values: Sequence[pa.Array], wanted: Sequence[bool], kind: pa.DataType) -> pa.Array:
+    """The arrays end to end, with nulls in place of those that are not wanted."""
+    parts = zip(values, wanted, strict=True)
+    return pa.concat_arrays([x.cast(kind) if keep else pa.nulls(len(x), kind) for x, keep in parts])
+
+
+def _where(kept: np.ndarray, *arrays: np.ndarray) -> list[np.ndarray]:
+    places = np.flatnonzero(kept)
+    return [array.take(places, axis=0) for array in arrays]
+
+
+def _class_totals(at: np.ndarray, labels: np.ndarray, n_classes: int) -> tuple[np.ndarray, ...]:
+    """For each node: its rows, its commonest class (the least on ties) and its other rows."""
+    pairs, counts = np.unique(at * n_classes + labels, return_counts=True)
+    nodes, classes = np.divmod(pairs, n_classes)
+    starts = run_starts(nodes)
+    sizes, most = np.add.reduceat(counts, starts), np.maximum.reduceat(counts, starts)
+    nodes, classes = _where(counts == most[nodes], nodes, classes)
+    return sizes, classes[run_starts(nodes)], sizes - most
 
 
 def _best_cells(
+    at: np.ndarray,
     cells: np.ndarray,
     labels: np.ndarray,
+    sizes: np.ndarray,
     owners: np.ndarray,
     is_number: np.ndarray,
     criterion: Criterion,
 ) -> np.ndarray:
-    """The cells whose splits tie for best. Any cell but a feature's last stands for a split."""
-    present, places = np.unique(cells, return_inverse=True)
-    _, labels, sizes = np.unique(labels, return_inverse=True, return_counts=True)
-    pairs = (places * len(sizes) + labels[:, None]).ravel()
-    counts = np.bincount(pairs, minlength=len(present) * len(sizes)).reshape(-1, len(sizes))
-    features = owners[present]
-    low = counts.cumsum(axis=0) - np.outer(features, sizes)
-    multiway = np.stack([np.bincount(features, loss)[features] for loss in _losses(counts)])
-    two_way = _losses(low) + _losses(sizes - low)
-    gini, error_rate = np.where(is_number[features], two_way, multiway) / len(labels)
-
-    tied = np.flatnonzero((low < sizes).any(axis=1))
-    for scores in (gini if criterion == "gini" else error_rate, gini):
-        tied = tied[scores[tied] < scores[tied].min(initial=1) + _TIE]
-    return present[tied]
-
-
-def _losses(counts: np.ndarray) -> np.ndarray:
-    """For branches by classes: rows times Gini impurity, and rows outside the commonest class."""
-    rows = counts.sum(axis=1)
-    return rows - np.stack([(counts**2).sum(axis=1) / np.maximum(rows, 1), counts.max(axis=1)])
+    """For each node, the cell that stands for its best split, or else the number of cells."""
+    best = np.full(len(sizes), len(owners))
+    if not len(at):
+        return best
+    cell_bits, class_bits = len(owners).bit_length(), int(labels.max()).bit_length()
+    row_keys = (at << cell_bits + class_bits | labels)[:, None]
+    found = []
+    for is_kind, splits in ((~is_number, _level_splits), (is_number, _threshold_splits)):
+        if is_kind.any():
+            keys = cells.compress(is_kind, axis=1) << class_bits | row_keys
+            keys, counts = np.unique(keys, return_counts=True)
+            points = keys >> class_bits
+            segments = (points >> cell_bits) * len(is_number) + owners[points & 2**cell_bits - 1]
+            entries, *losses = splits(segments, points, keys & 2**class_bits - 1, counts)
+            found.append((points[entries], *losses))
+    points, impure, wrong = map(np.concatenate, zip(*found, strict=True))
+
+    nodes = points >> cell_bits
+    tied = np.arange(len(points))
+    for loss in (impure if criterion == "gini" else wrong, impure):
+        scores, least = loss[tied] / sizes[nodes], np.ones(len(sizes))
+        np.minimum.at(least, nodes, scores)
+        tied, nodes = _where(scores < least[nodes] + TIE, tied, nodes)
+    np.minimum.at(best, nodes, points[tied] & 2**cell_bits - 1)
+    return best
+
+
+def _level_splits(
+    segments: np.ndarray, points: np.ndarray, classes: np.ndarray, counts: np.ndarray
+) -> list[np.ndarray]:
+    """An entry and the two losses of each multiway split with at least two branches.
+
+    Each entry counts one class at a *point*, a cell of a node. A *segment* is a node's feature.
+    """
+    branches = run_starts(points)
+    rows, squares = (np.add.reduceat(amounts, branches) for amounts in (counts, counts**2))
+    starts = run_starts(segments[branches])
+    impure = np.add.reduceat(rows - squares / rows, starts)
+    wrong = np.add.reduceat(rows - np.maximum.reduceat(counts, branches), starts)
+    return _where(np.diff(starts, append=len(branches)) > 1, branches[starts], impure, wrong)
+
+
+def _threshold_splits(
+    segments: np.ndarray, points: np.ndarray, classes: np.ndarray, counts: np.ndarray
+) -> list[np.ndarray]:
+    """Like :func:`_level_splits`, for the split above each point but a segment's last."""
+    last_low = np.flatnonzero((points[1:] != points[:-1]) & (segments[1:] == segments[:-1]))
+    return [last_low, *two_way_losses(segments, classes, counts, last_low)]

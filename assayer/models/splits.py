@@ -1,17 +1,32 @@
 """Exact scores for every candidate split of a classification tree.
 
-Classes, levels and values are all rows, so there may be any number of each.
+There may be any number of classes, levels and values. Levels are counted as rows. Values are
+counted on arrays, or as rows too where the classes are too many to list.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import AtomicType, StructType
 
-from assayer.functions.sql import quoted_all
+from assayer.execution import side_by_side
+from assayer.functions.sql import quoted, quoted_all, sql_list
 from assayer.models.features import Features
+from assayer.models.thresholds import (
+    RANGE_COUNTS,
+    Coded,
+    in_blocks,
+    range_counts,
+    range_cuts,
+    range_scores,
+)
 from assayer.operators.columns import aggregate, derive, drop_missing, melt, union_by_name
 from assayer.operators.ranking import with_totals_around
 
+LISTED_CLASSES = 256
+
 
 def split_scores(
     df: DataFrame, label: str, features: Features, by: Sequence[str] = ()
@@ -32,14 +47,18 @@ def split_scores(
 
     scores = []
     if features.categorical:
-        scores.append(_multiway_scores(class_counts(features.categorical, "STRING"), keys))
+        scores.append(multiway_scores(class_counts(features.categorical, "STRING"), keys))
     if features.numeric:
-        scores.append(_threshold_scores(class_counts(features.numeric, "DOUBLE"), keys))
+        if (counts := _counts_by_range(rows, label, features.numeric, by)) is not None:
+            scores.append(range_scores(counts, by))
+        else:
+            scores.append(_threshold_scores(class_counts(features.numeric, "DOUBLE"), keys))
     measures = ("threshold", "branches", "gini", "error_rate")
     return union_by_name(*scores).select(*quoted_all(keys), *measures)
 
 
-def _multiway_scores(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+def multiway_scores(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The score of each key's multiway split, from the rows ``n`` of each ``value`` and class."""
     branches = aggregate(
         counts, [*keys, "value"], size="sum(n)", squares="sum(pow(n, 2))", most="max(n)"
     )
@@ -53,6 +72,47 @@ def _multiway_scores(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return derive(scores, threshold="DOUBLE(NULL)")
 
 
+def _counts_by_range(
+    rows: DataFrame, label: str, numbers: Sequence[str], by: Sequence[str]
+) -> DataFrame | None:
+    """Each block's :func:`range_counts`, if the keys are plain and the classes can be listed."""
+    if not all(isinstance(key.dataType, AtomicType) for key in rows.select(*quoted_all(by)).schema):
+        return None
+    # Groups with equal hashes merely share their cuts.
+    group = f"xxhash64({', '.join(['0', *quoted_all(by)])})"
+    labels = rows.select(quoted(label)).distinct().limit(LISTED_CLASSES + 1)
+    found, cuts = side_by_side(
+        rows.sparkSession, labels.collect, lambda: range_cuts(rows, numbers, group)
+    )
+    classes = [value for (value,) in found]
+    if not 0 < len(classes) <= LISTED_CLASSES or not isinstance(classes[0], str | int | float):
+        return None
+    coded = rows.selectExpr(
+        *quoted_all(by),
+        f"{group} AS _group",
+        f"array_position(array({sql_list(classes)}), {quoted(label)}) AS _class",
+        *(f"DOUBLE({quoted(name)}) AS _number{place}" for place, name in enumerate(numbers)),
+    )
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in in_blocks(batches):
+            groups, firsts = np.zeros(len(block), np.int64), [0]
+            for name in by:
+                codes = block[name].combine_chunks().dictionary_encode("encode").indices.to_numpy()
+                _, firsts, groups = np.unique(
+                    groups * len(block) + codes, return_index=True, return_inverse=True
+                )
+            keys, labels = block.select(by).take(firsts), Coded.of(block["_class"])
+            own_cuts = [cuts.get(key, {}) for key in block["_group"].take(firsts).to_pylist()]
+            for place, name in enumerate(numbers):
+                ends = [own.get(name, ()) for own in own_cuts]
+                column = Coded.of(block[f"_number{place}"])
+                yield range_counts(keys, groups, name, column, labels, ends)
+
+    fields = [*coded.schema.fields[: len(by)], *StructType.fromDDL(RANGE_COUNTS)]
+    return coded.mapInArrow(count, StructType(fields))
+
+
 def _threshold_scores(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each value adds a known amount to a side's sum of squared class counts when it joins it."""
     per_class = with_totals_around(
